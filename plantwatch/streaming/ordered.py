@@ -1,0 +1,122 @@
+"""The frame for jobs whose output depends on the order of the messages.
+
+A trigger may fire in the middle of a 10-second slot, and partitions of a topic run slightly ahead
+of each other. So the events of the newest slots stay pending: their output is written at once, but
+as provisional, and is worked out again with the next micro-batch. Older events are settled, and a
+job keeps only a digest of them. Should a message still arrive that belongs among the settled ones,
+the job starts over from its journal. That is slow but exact: no message is ever dropped as late.
+"""
+
+from abc import abstractmethod
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plantwatch.concurrency import side_by_side
+from plantwatch.functions.times import slot_of
+from plantwatch.storage.scratch import materialize
+from plantwatch.storage.tables import ProvisionalTable, Table
+from plantwatch.storage.warehouse import Warehouse
+from plantwatch.streaming.base import BatchwiseJob
+
+OPEN_SLOTS = 6
+
+
+@dataclass(frozen=True)
+class Step:
+    """The work of one micro-batch.
+
+    `events` are all that were not settled before, each once. They lie at or after the position
+    `start`, which is None if the job begins from nothing. Those before `horizon` settle now.
+    """
+
+    events: DataFrame
+    position: Column
+    start: int | None
+    horizon: int
+    batch: str
+
+    @property
+    def is_settled(self) -> Column:
+        """True for a row that lies before the horizon."""
+        return self.position < self.horizon
+
+    def recall(self, digest: Table, matching: DataFrame | None = None) -> DataFrame:
+        """What a table says about the events that were settled before this step."""
+        if self.start is None:
+            return digest.read().limit(0)
+        return digest.read(matching=matching, before=self.batch)
+
+    def unreported(self, output: DataFrame) -> DataFrame:
+        """Leave out the output for recalled events, which earlier steps have written."""
+        return output if self.start is None else output.where(self.position >= self.start)
+
+    def save(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, or start it anew with them if the job begins from nothing."""
+        write = table.replace if self.start is None else table.append
+        return write(rows, self.batch)
+
+    def report(self, table: ProvisionalTable, output: DataFrame) -> DataFrame:
+        """Write the new rows of `output`, which has the position's column, as settled or not."""
+        return self.save(table, self.unreported(output).withColumn("settled", self.is_settled))
+
+
+class OrderedJob(BatchwiseJob):
+    """A job that works through events in the order of `position`, an integer SQL expression.
+
+    Events have `msg_offset`, `slot` and the columns of `event_columns`. Choose `open_slots` to
+    cover the disorder that the source can have.
+    """
+
+    position: str
+    event_columns: str
+
+    def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
+        super().__init__(warehouse)
+        if open_slots < 1:
+            raise ValueError(f"at least one slot must stay open, not {open_slots}")
+        self._open_slots = open_slots
+        schema = f"msg_offset bigint, slot bigint, {self.event_columns}"
+        self.journal = self._table("journal", schema)
+        self.pending = self._table("pending", schema)
+
+    @abstractmethod
+    def events(self, messages: DataFrame) -> DataFrame:
+        """Turn messages, which have their `slot` already, into at most one event each."""
+
+    @abstractmethod
+    def advance(self, step: Step) -> None:
+        """Write the output for the step's events, and a digest of those that settle."""
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        position = F.expr(self.position)
+        arrivals = self.events(rows.withColumn("slot", slot_of()))
+        events, start = self._unsettled(arrivals, position, batch)
+        slots = events.groupBy("slot").agg(F.min(position).alias("first"))
+        open_slots = slots.orderBy(F.desc("slot")).take(self._open_slots)
+        if not open_slots:
+            return
+        step = Step(events, position, start, min(slot.first for slot in open_slots), batch)
+        side_by_side(
+            self.spark,
+            lambda: self.advance(step),
+            lambda: self.pending.replace(events.where(~step.is_settled), batch),
+        )
+
+    def _unsettled(self, arrivals: DataFrame, position: Column, batch: str) -> tuple[DataFrame, int | None]:
+        """Journal the arrivals; returns the events to work through and where they start."""
+        held = self.pending.read(before=batch)
+        (start,) = held.agg(F.min(position)).first()
+        arrived = self.journal.append(arrivals.join(held, "msg_offset", "left_anti"), batch)
+        if start is None:
+            return arrived, None
+        behind = arrived.where(position < start)
+        if not behind.isEmpty():
+            unseen = behind.join(self.journal.read(before=batch), "msg_offset", "left_anti")
+            if not unseen.isEmpty():
+                return materialize(self.journal.read().distinct(), "journal"), None
+        return held.union(arrived.where(position >= start)), start
+
+    def _output_table(self, name: str, schema: str) -> ProvisionalTable:
+        return ProvisionalTable(self.spark, f"{self.folder}/{name}", schema)
