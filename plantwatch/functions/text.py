@@ -1,17 +1,13 @@
-"""Strict conversions of text fields.
+"""Strict conversions of text fields."""
 
-Spark's own casts accept more than the feeds may contain ("NaN", "1f", "0x1p3", " 2" as an
-integer), so each conversion checks the text against a pattern and yields null for the rest.
-"""
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BLANKS = "".join(map(chr, range(0x21)))
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = (
-    r"\A[\x00-\x20]*+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[\x00-\x20]*+\z"
-)
+# Spark's casts also take an integer with blanks, "1f", "1d" and "0x1p3"; these patterns do not.
+_SPELLING = {"int": "[0-9+-]++", "float": "[^dDfFxX|]++", "double": "[^dDfFxX|]++"}
 
 
 def as_column(value: Column | str) -> Column:
@@ -34,17 +30,22 @@ def trim_blanks(text: Column | str) -> Column:
     return F.btrim(text, F.lit(_BLANKS))
 
 
-def to_integer(text: Column | str) -> Column:
-    """The 32-bit integer that the text spells without blanks, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+def are_numbers(kinds: Mapping[str, str]) -> str:
+    """A SQL condition that holds only if each text spells a finite decimal number of its kind.
 
+    `kinds` maps SQL expressions to "int", "float" or "double". One pattern match covers all the
+    texts, since on every row of the feed a match costs several times as much as a cast.
+    """
+    finite = [
+        f"abs(double(try_cast({text} AS {kind}))) < double('Infinity')" for text, kind in kinds.items()
+    ]
+    pattern = r"\|".join(_SPELLING[kind] for kind in kinds.values())
+    return " AND ".join([*finite, rf"concat_ws('|', {', '.join(kinds)}) RLIKE r'\A{pattern}\z'"])
 
-def to_number(text: Column | str, kind: str) -> Column:
-    """The decimal number that the text spells, if it is finite as a "float" or "double"."""
-    text = as_column(text)
-    value = text.try_cast(kind)
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+
+def to_number(text: str, kind: str) -> Column:
+    """The number in the SQL expression `text` as an "int", "float" or "double", else null."""
+    return F.expr(f"IF({are_numbers({text: kind})}, try_cast({text} AS {kind}), NULL)")
 
 
 def device_token(device_id: Column | str, device_type: Column | str) -> Column:

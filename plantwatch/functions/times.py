@@ -11,16 +11,20 @@ BATCH_SECONDS = 10
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
-# Poll times look like "26-OCT-16 13:02:27"; the month may be in any case.
-_POLL_TIME_FORMAT = "dd-MMM-yy HH:mm:ss"
-_POLL_TIME_SHAPE = r"\A[0-9]{2}-[A-Za-z]{3}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# Poll times look like "05-MAR-24 13:02:27"; the month may be in any case.
+_POLL_TIME_SHAPE = r"\A\d\d-[A-Za-z]{3}-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
 
-def parse_poll_time(text: Column | str) -> Column:
-    """The time that a record's poll_time field names; null unless it is a real time."""
-    text = as_column(text)
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(_POLL_TIME_FORMAT + "X"))
-    return F.when(text.rlike(_POLL_TIME_SHAPE), parsed)
+def parse_poll_time(text: str) -> str:
+    """SQL for the time that the column `text` names; null unless it is a real time.
+
+    Rearranged to ISO form, it can be cast, which takes half the time of parsing by a pattern.
+    """
+    month = f"find_in_set(upper(substr({text}, 4, 3)), '{_MONTHS}')"
+    date = f"'20', substr({text}, 8, 2), '-', {month}, '-', substr({text}, 1, 2)"
+    parsed = f"try_cast(concat({date}, substr({text}, 10), 'Z') AS timestamp_ltz)"
+    return f"IF({text} RLIKE r'{_POLL_TIME_SHAPE}', {parsed}, NULL)"
 
 
 def instant(moment: datetime | str) -> Column:

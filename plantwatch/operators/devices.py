@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from plantwatch.functions.text import to_number
-from plantwatch.operators.keyed import earliest, latest
+from plantwatch.operators.keyed import latest
 from plantwatch.schemas import DEVICE_FIELDS
 
 
@@ -24,7 +24,7 @@ def current_devices(lines: DataFrame) -> DataFrame:
 
 def first_listed_devices(lines: DataFrame) -> DataFrame:
     """One row per id, from its first line, which is how the household map resolves an id."""
-    return earliest(clean_lines(lines.where("id <> ''")), ["id"], ["line_no"])
+    return latest(clean_lines(lines.where("id <> ''")), ["id"], ["-line_no"])
 
 
 def apply_updates(devices: DataFrame, updates: DataFrame) -> DataFrame:

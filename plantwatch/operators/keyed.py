@@ -6,24 +6,21 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest by `order`. Rows that tie must be copies.
+    """Per key, the row that is greatest by the SQL expressions `order`; ties must be copies.
 
-    Each task reduces its own rows first, so a hot key sends one row per task to the shuffle.
+    Either way, each task reduces its own rows first, so a hot key sends one row per task to the
+    shuffle. Spark can do that in a hash table if the values have a fixed width, and else by sorting.
     """
-    return _extreme(rows, keys, order, "max_by")
-
-
-def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is least by `order`; see `latest`."""
-    return _extreme(rows, keys, order, "min_by")
-
-
-def _extreme(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    picks = [F.expr(f"{pick}({name}, {rank}) AS {name}") for name in rows.columns if name not in keys]
+    values = [field for field in rows.schema if field.name not in keys]
+    if len(order) > 1 or not all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
+        return top_per_key(rows, keys, [F.expr(term).desc() for term in order], 1).drop("place")
+    picks = [F.expr(f"max_by({field.name}, {order[0]}) AS {field.name}") for field in values]
     return rows.groupBy(*keys).agg(*picks).selectExpr(*rows.columns)
 
 

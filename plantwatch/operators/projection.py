@@ -4,13 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like `withColumns`, for costly expressions that later filters will test.
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a costly expression that later filters will test.
 
     Catalyst moves a filter below a projection by pasting the projected expression into it, once
-    for each use, which would split every line a dozen times over. Filters cannot pass below the
-    generator whose output they test, so the columns are emitted by a generator of a single row.
+    for each use, which would split every line a dozen times over. A filter cannot pass below the
+    generator whose output it tests, so the value is emitted by a generator of a single row.
     """
-    staged = {f"_{name}": name for name in columns}
-    row = F.struct(*[columns[name].alias(temporary) for temporary, name in staged.items()])
-    return rows.select("*", F.inline(F.array(row))).drop(*columns).withColumnsRenamed(staged)
+    return rows.withColumn(name, F.explode(F.array(value)))

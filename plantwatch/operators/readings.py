@@ -1,14 +1,14 @@
 """From raw telemetry records to typed, flagged readings.
 
-The `parse_*` functions keep every record and say in `reason` why one is invalid; `accepted` and
-`rejected` then part them. They work alike on batch and streaming frames.
+The `parse_*` functions keep every record and mark it as `valid` or not; `accepted` and `rejected`
+then part them. They work alike on batch and streaming frames.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import bad_device, bad_wiring
-from plantwatch.functions.text import null_if_empty, to_integer, to_number
+from plantwatch.functions.text import are_numbers
 from plantwatch.functions.times import parse_poll_time
 from plantwatch.operators.keyed import latest
 from plantwatch.operators.projection import compute_once
@@ -17,9 +17,16 @@ from plantwatch.schemas import READING_COLUMNS, RECORD_FIELDS, SNR
 MIN_FIELDS = 24
 
 _TEXTS = ("equip_addr", "acct_nbr", "hse_id", "node", "serl_nbr")
-_NUMBERS = (SNR, "cm_icfr", "ripples", "upstrm_chnl_bandwidth", "pre_eq_tap_9", "pre_eq_tap_10")
+# Measurements are 32-bit before any comparison, so an SNR of 31.999999999 counts as 32.
+_NUMBERS = {
+    SNR: "float",
+    "cm_icfr": "float",
+    "ripples": "int",
+    "upstrm_chnl_bandwidth": "float",
+    "pre_eq_tap_9": "float",
+    "pre_eq_tap_10": "float",
+}
 _USED_FIELDS = (*_TEXTS, *_NUMBERS, "poll_time")
-_DIAGNOSIS = ("msg_value", "record", "field_count", "reason", "bad_position")
 
 
 def encode_lines(polls: DataFrame) -> DataFrame:
@@ -30,63 +37,63 @@ def encode_lines(polls: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse the pipe-delimited `msg_value`; the other columns pass through."""
-    split = compute_once(lines, {"fields": F.split("msg_value", r"\|")})
-    records = split.selectExpr(
-        *lines.columns,
-        "IF(msg_value <> '', size(fields), 0) AS field_count",
-        *[f"get(fields, {RECORD_FIELDS.index(name)}) AS {name}" for name in _USED_FIELDS],
-    )
-    return _typed(records)
+    split = compute_once(lines, "record", F.split("msg_value", r"\|"))
+    fields = [f"{_field(name)} AS {name}" for name in _USED_FIELDS]
+    return _typed(split.selectExpr("*", *fields), lines.columns)
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
-    """Parse the records of the poll export; `record` keeps all their fields as written."""
-    whole = [f"array({', '.join(RECORD_FIELDS)}) AS record", f"{len(RECORD_FIELDS)} AS field_count"]
-    return _typed(polls.selectExpr("poll_no", *whole, *_USED_FIELDS))
-
-
-def _typed(records: DataFrame) -> DataFrame:
-    numbers = compute_once(records, {name: _number(name) for name in _NUMBERS})
-    first_bad = " ".join(f"WHEN {name} IS NULL THEN {RECORD_FIELDS.index(name)}" for name in _NUMBERS)
-    well_formed = f"field_count >= {MIN_FIELDS} AND equip_addr <> ''"
-    checked = numbers.withColumns(
-        {
-            "bad_position": F.expr(f"IF({well_formed}, CASE {first_bad} END, NULL)"),
-            **{name: null_if_empty(name) for name in _TEXTS},
-            "poll_time": parse_poll_time("poll_time"),
-            "inhome_wiring_flag": bad_wiring().cast("int"),
-            "mer_flag": bad_device().cast("int"),
-        }
-    )
-    reason = F.expr(
-        f"""CASE WHEN field_count = 0 THEN 'empty_line'
-            WHEN field_count < {MIN_FIELDS} THEN 'too_few_fields'
-            WHEN equip_addr IS NULL THEN 'no_equip_addr'
-            WHEN bad_position IS NOT NULL THEN 'bad_number' END"""
-    )
-    return checked.withColumn("reason", reason)
+    """Parse the records of the poll export."""
+    return _typed(polls.selectExpr("*", f"array({', '.join(RECORD_FIELDS)}) AS record"), ["poll_no"])
+
 
+def _field(name: str) -> str:
+    return f"get(record, {RECORD_FIELDS.index(name)})"
 
-def _number(name: str) -> Column:
-    """Measurements are 32-bit before any comparison, so an SNR of 31.999999999 counts as 32."""
-    return to_integer(name) if name == "ripples" else to_number(name, "float")
+
+def _typed(records: DataFrame, passed_on: list[str]) -> DataFrame:
+    typed = records.selectExpr(
+        *passed_on,
+        "record",
+        f"coalesce(equip_addr <> '' AND {are_numbers(_NUMBERS)}, false) AS valid",
+        *[f"nullif({name}, '') AS {name}" for name in _TEXTS],
+        *[f"try_cast({name} AS {kind}) AS {name}" for name, kind in _NUMBERS.items()],
+        f"{parse_poll_time('poll_time')} AS poll_time",
+    )
+    flags = {"inhome_wiring_flag": bad_wiring().cast("int"), "mer_flag": bad_device().cast("int")}
+    return typed.withColumns(flags)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The valid readings among parsed records."""
-    return parsed.where("reason IS NULL").drop(*_DIAGNOSIS)
+    return parsed.where("valid").drop("valid", "record", "msg_value")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The invalid records as they came, with `reason` and, for a bad number, `bad_position`."""
-    return parsed.where("reason IS NOT NULL").drop(*READING_COLUMNS, "poll_time")
+    """The invalid records, each with its fields as written in `record` and what is wrong with it.
+
+    `reason` names the first check that failed; for a bad number, `bad_position` names the field.
+    """
+    first_bad = " ".join(
+        f"WHEN ({are_numbers({_field(name): kind})}) IS NOT TRUE THEN {RECORD_FIELDS.index(name)}"
+        for name, kind in _NUMBERS.items()
+    )
+    invalid = parsed.where("NOT valid").drop("valid", "poll_time", *READING_COLUMNS)
+    return invalid.selectExpr(
+        "*",
+        "IF(record <> array(''), size(record), 0) AS field_count",
+        f"""CASE WHEN field_count = 0 THEN 'empty_line'
+            WHEN field_count < {MIN_FIELDS} THEN 'too_few_fields'
+            WHEN coalesce({_field("equip_addr")}, '') = '' THEN 'no_equip_addr'
+            ELSE 'bad_number' END AS reason""",
+        f"IF(reason = 'bad_number', CASE {first_bad} END, NULL) AS bad_position",
+    )
 
 
 def require_valid(parsed: DataFrame) -> DataFrame:
     """Like `accepted`, but the first invalid record fails the Spark job that meets it."""
-    complaint = F.raise_error(F.concat(F.lit("invalid telemetry record: "), "reason"))
-    valid = F.when(F.col("reason").isNull(), True).otherwise(complaint)
-    return parsed.where(valid).drop(*_DIAGNOSIS)
+    complaint = "concat('invalid telemetry record: ', concat_ws('|', record))"
+    return accepted(parsed.withColumn("valid", F.expr(f"IF(valid, true, raise_error({complaint}))")))
 
 
 def message_readings(messages: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def poll_readings(polls: DataFrame) -> DataFrame:
 
 def timed(readings: DataFrame) -> DataFrame:
     """The readings whose poll time is known."""
-    return compute_once(readings, {"poll_time": F.col("poll_time")}).where("poll_time IS NOT NULL")
+    return compute_once(readings, "poll_time", F.col("poll_time")).where("poll_time IS NOT NULL")
 
 
 def housed(readings: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.functions.text import null_if_empty, to_integer
+from plantwatch.functions.text import null_if_empty, to_number
 from plantwatch.operators.projection import compute_once
 
 DEFAULT_MAX_AGE = 30
@@ -28,15 +28,15 @@ _AGES_BY_MARITAL = """
 
 def parse_bank_lines(lines: DataFrame) -> DataFrame:
     """Split each `raw_line` at every ';' and say what `kind` it is: account, header or bad."""
-    split = compute_once(lines, {"fields": F.split("raw_line", ";")})
-    unquoted = {position: F.expr(f"replace(get(fields, {position}), '\"')") for position in (1, 2, 3, 5)}
+    split = compute_once(lines, "fields", F.split("raw_line", ";"))
+    unquoted = [f"replace(get(fields, {position}), '\"')" for position in range(6)]
     typed = split.withColumns(
         {
-            "age": to_integer(F.get("fields", 0)),
-            "job": null_if_empty(unquoted[1]),
-            "marital": null_if_empty(unquoted[2]),
-            "education": null_if_empty(unquoted[3]),
-            "balance": to_integer(unquoted[5]),
+            "age": to_number("get(fields, 0)", "int"),
+            "job": null_if_empty(F.expr(unquoted[1])),
+            "marital": null_if_empty(F.expr(unquoted[2])),
+            "education": null_if_empty(F.expr(unquoted[3])),
+            "balance": to_number(unquoted[5], "int"),
         }
     )
     kind = F.expr(

@@ -93,7 +93,7 @@ def read_device_json(spark: SparkSession, location: str) -> DataFrame:
     schema = text_schema((*[name.upper() for name in DEVICE_JSON_FIELDS], "broken"))
     lines = spark.read.text(location).toDF("line").where("trim(line) <> ''")
     device = F.from_json("line", schema, {"columnNameOfCorruptRecord": "broken"})
-    return compute_once(lines, {"device": device}).selectExpr(
+    return compute_once(lines, "device", device).selectExpr(
         *[f"device.{name.upper()} AS {name}" for name in DEVICE_JSON_FIELDS],
         "line",
         "coalesce(device.broken IS NULL AND device.ID <> '', false) AS readable",

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from plantwatch.concurrency import side_by_side
 from plantwatch.operators.devices import clean_lines, first_listed_devices, households
 from plantwatch.operators.health import HOUSE_MODEM
-from plantwatch.operators.keyed import earliest, latest
+from plantwatch.operators.keyed import latest
 from plantwatch.operators.paths import with_two_upstream
 from plantwatch.operators.readings import (
     accepted,
@@ -34,18 +34,19 @@ def record_messages(
     The lines are parsed once, and cut down right away to the bad ones and each house modem's last
     reading. Only that is cached. The `uses` are given these last readings and run alongside.
     """
-    parsed = parse_lines(messages).drop("poll_time", "received_at")
+    parsed = parse_lines(messages).drop("poll_time", "received_at", "record")
     kept = parsed.withColumns(
         {
-            "bad_offset": F.expr("IF(reason IS NULL, NULL, msg_offset)"),
-            "msg_value": F.expr("IF(reason IS NULL, NULL, msg_value)"),
+            "bad_offset": F.expr("IF(valid, NULL, msg_offset)"),
+            "msg_value": F.expr("IF(valid, NULL, msg_value)"),
         }
     )
     with cached(latest(kept, [*HOUSE_MODEM, "bad_offset"], ["msg_offset"])) as reduced:
         readings = accepted(reduced)
+        bad_lines = rejected(parse_lines(reduced.where("NOT valid").select("msg_offset", "msg_value")))
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.quarantine("messages").append(rejected(reduced), batch),
+            lambda: warehouse.quarantine("messages").append(bad_lines, batch),
             lambda: warehouse.households.upsert(readings, batch),
             *[lambda use=use: use(readings) for use in uses],
         )
@@ -167,7 +168,7 @@ class DeduplicationJob(BatchwiseJob):
 def _first_deliveries(readings: DataFrame) -> DataFrame:
     """A reading without a poll time cannot be told to be a copy, so it is a group of its own."""
     marked = readings.withColumn("untimed", F.expr("IF(poll_time IS NULL, msg_offset, NULL)"))
-    return earliest(marked, ["equip_addr", "poll_time", "untimed"], ["msg_offset"]).drop("untimed")
+    return latest(marked, ["equip_addr", "poll_time", "untimed"], ["-msg_offset"]).drop("untimed")
 
 
 class PacketJob(BatchwiseJob):

@@ -41,7 +41,7 @@ class _RollupHistoryJob(TopologyBound, OrderedJob):
 
     def events(self, messages: DataFrame) -> DataFrame:
         """Every message is an event, since it marks its slot as used; a bad one has no house."""
-        return parse_lines(messages).withColumn("hse_id", F.expr("IF(reason IS NULL, hse_id, NULL)"))
+        return parse_lines(messages).withColumn("hse_id", F.expr("IF(valid, hse_id, NULL)"))
 
     def advance(self, step: Step) -> None:
         readings = housed(step.events)
@@ -148,7 +148,7 @@ class BatchGateJob(OrderedJob):
         )
 
     def events(self, messages: DataFrame) -> DataFrame:
-        return parse_lines(messages).withColumn("invalid", F.expr("reason IS NOT NULL"))
+        return parse_lines(messages).withColumn("invalid", F.expr("NOT valid"))
 
     def advance(self, step: Step) -> None:
         fates = step.events.groupBy("slot").agg(

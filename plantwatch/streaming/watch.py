@@ -143,7 +143,7 @@ class SilentModemJob(BatchwiseJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         # Bad lines move the clock too; they are gathered under the modem null.
-        modem = F.expr("IF(reason IS NULL, equip_addr, NULL) AS equip_addr")
+        modem = F.expr("IF(valid, equip_addr, NULL) AS equip_addr")
         sighting = "struct(received_at AS last_seen_at, msg_offset, hse_id, node, mer_flag)"
         newest = parse_lines(source).groupBy(modem).agg(F.expr(f"max({sighting}) AS newest"))
         return super().writer(newest.select("equip_addr", "newest.*")).outputMode("update")
