@@ -16,22 +16,23 @@ def is_located() -> Column:
     )
 
 
-def great_circle_metres(start: Column, end: Column) -> Column:
-    """The haversine distance between two structs with `latitude` and `longitude` in degrees."""
-    north = F.sin(F.radians(end["latitude"] - start["latitude"]) / 2)
-    east = F.sin(F.radians(end["longitude"] - start["longitude"]) / 2)
-    narrowing = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
-    half_chord = F.sqrt(north**2 + narrowing * east**2)
-    return F.asin(F.least(half_chord, F.lit(1.0))) * (2 * EARTH_RADIUS_METRES)
+def great_circle_metres(start: str, end: str) -> str:
+    """SQL for the haversine distance between two structs with `latitude` and `longitude`."""
+    north, east = (
+        f"pow(sin(radians({end}.{axis} - {start}.{axis}) / 2), 2)"
+        for axis in ("latitude", "longitude")
+    )
+    narrowing = f"cos(radians({start}.latitude)) * cos(radians({end}.latitude))"
+    return f"{2 * EARTH_RADIUS_METRES}D * asin(least(sqrt({north} + {narrowing} * {east}), 1D))"
 
 
 def earth_centred() -> dict[str, Column]:
     """`x`, `y` and `z` in metres from the Earth's centre: no seam at the poles or date line."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    from_axis = f"{EARTH_RADIUS_METRES}D * cos(radians(latitude))"
     return {
-        "x": F.cos(latitude) * F.cos(longitude) * EARTH_RADIUS_METRES,
-        "y": F.cos(latitude) * F.sin(longitude) * EARTH_RADIUS_METRES,
-        "z": F.sin(latitude) * EARTH_RADIUS_METRES,
+        "x": F.expr(f"{from_axis} * cos(radians(longitude))"),
+        "y": F.expr(f"{from_axis} * sin(radians(longitude))"),
+        "z": F.expr(f"{EARTH_RADIUS_METRES}D * sin(radians(latitude))"),
     }
 
 

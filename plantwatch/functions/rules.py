@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantwatch.functions.text import as_column
 from plantwatch.schemas import SNR
 
 # Limits of the bad-wiring rule, the bad-device rule and the rollup.
@@ -25,19 +24,19 @@ def bad_wiring() -> Column:
 
 def bad_device() -> Column:
     """A signal-to-noise ratio too low for reliable service. Such a reading is called red."""
-    return F.col(SNR) < SNR_LIMIT
+    return F.expr(f"{SNR} < {SNR_LIMIT}")
 
 
-def mostly_red(red: Column | str = "red", total: Column | str = "modems") -> Column:
-    """True if at least half are red; a tie is red."""
-    return as_column(red) >= as_column(total) * RED_SHARE
+def mostly_red(red: str = "red", total: str = "modems") -> Column:
+    """True if `red` is at least half of `total`, both given as SQL; a tie is red."""
+    return F.expr(f"{red} >= {total} * {RED_SHARE}D")
 
 
-def health_flag(red: Column | str = "red", total: Column | str = "modems") -> Column:
+def health_flag(red: str = "red", total: str = "modems") -> Column:
     """`mostly_red` as the tables store it: 1.0 for red, 0.0 for green."""
     return mostly_red(red, total).cast("float")
 
 
-def map_colour(flag: Column | str = "mer_flag") -> Column:
-    """The colour of a device on the map. A device that was never flagged is green."""
-    return F.when(as_column(flag) == 1, "red").otherwise("green")
+def map_colour() -> Column:
+    """The `colour` of a device on the map. A device that was never flagged is green."""
+    return F.expr("IF(mer_flag = 1, 'red', 'green') AS colour")

@@ -10,11 +10,6 @@ _BLANKS = "".join(map(chr, range(0x21)))
 _SPELLING = {"int": "[0-9+-]++", "float": "[^dDfFxX|]++", "double": "[^dDfFxX|]++"}
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def null_if_empty(text: Column | str) -> Column:
     """Read '' as a missing value."""
     return F.nullif(text, F.lit(""))
@@ -37,7 +32,8 @@ def are_numbers(kinds: Mapping[str, str]) -> str:
     texts, since on every row of the feed a match costs several times as much as a cast.
     """
     finite = [
-        f"abs(double(try_cast({text} AS {kind}))) < double('Infinity')" for text, kind in kinds.items()
+        f"abs(double(try_cast({text} AS {kind}))) < double('Infinity')"
+        for text, kind in kinds.items()
     ]
     pattern = r"\|".join(_SPELLING[kind] for kind in kinds.values())
     return " AND ".join([*finite, rf"concat_ws('|', {', '.join(kinds)}) RLIKE r'\A{pattern}\z'"])

@@ -1,12 +1,11 @@
 """Poll times, days and batch slots. Everything is UTC, whatever the session's time zone."""
 
 from datetime import UTC, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantwatch.functions.text import as_column
-
 BATCH_SECONDS = 10
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
@@ -21,7 +20,9 @@ def parse_poll_time(text: str) -> str:
 
     Rearranged to ISO form, it can be cast, which takes half the time of parsing by a pattern.
     """
-    month = f"find_in_set(upper(substr({text}, 4, 3)), '{_MONTHS}')"
+    # Not `upper`, whose Unicode tables take every executor seconds to load.
+    name = f"translate(substr({text}, 4, 3), '{ascii_lowercase}', '{ascii_uppercase}')"
+    month = f"find_in_set({name}, '{_MONTHS}')"
     date = f"'20', substr({text}, 8, 2), '-', {month}, '-', substr({text}, 1, 2)"
     parsed = f"try_cast(concat({date}, substr({text}, 10), 'Z') AS timestamp_ltz)"
     return f"IF({text} RLIKE r'{_POLL_TIME_SHAPE}', {parsed}, NULL)"
@@ -34,30 +35,30 @@ def instant(moment: datetime | str) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
-def period_number(time: Column | str, seconds: int) -> Column:
-    """The number of whole periods of the given length between the epoch and `time`."""
-    micros, length = F.unix_micros(time), F.lit(seconds * MICROS_PER_SECOND)
-    return F.call_function("div", micros - F.pmod(micros, length), length)
+def period_number(time: str, seconds: int) -> Column:
+    """The number of whole periods of the given length between the epoch and the column `time`."""
+    micros, length = f"unix_micros({time})", seconds * MICROS_PER_SECOND
+    return F.expr(f"({micros} - pmod({micros}, {length:d})) DIV {length:d}")
 
 
-def utc_day(time: Column | str) -> Column:
-    """The UTC calendar day of a timestamp."""
+def utc_day(time: str) -> Column:
+    """The UTC calendar day of a timestamp column."""
     return F.date_from_unix_date(period_number(time, SECONDS_PER_DAY).cast("int"))
 
 
-def minute_start(time: Column | str) -> Column:
-    """The start of the minute of a timestamp."""
-    return F.timestamp_seconds(period_number(time, 60) * 60)
+def period_start(time: str, seconds: int) -> Column:
+    """A timestamp column, rounded down to a multiple of `seconds` since the epoch."""
+    return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
-def slot_of(received_at: Column | str = "received_at") -> Column:
-    """The number of the 10-second slot in which a message arrived.
+def slot_of_arrival() -> Column:
+    """The number of the 10-second slot that holds `received_at`.
 
     Jobs that speak of batches go by slots, so their results do not depend on when a trigger fired.
     """
-    return period_number(received_at, BATCH_SECONDS)
+    return period_number("received_at", BATCH_SECONDS)
 
 
-def slot_start(slot: Column | str = "slot") -> Column:
-    """The time at which a numbered slot begins."""
-    return F.timestamp_seconds(as_column(slot) * BATCH_SECONDS)
+def slot_start() -> Column:
+    """The time at which the slot numbered `slot` begins, as `batch_start`."""
+    return F.expr(f"timestamp_seconds(slot * {BATCH_SECONDS}) AS batch_start")

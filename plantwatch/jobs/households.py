@@ -44,7 +44,7 @@ def save_topology_flags(warehouse: Warehouse, polls: DataFrame, devices: DataFra
         device_token("feeder_id", "feeder_type").alias("next_device_of_interest"),
         F.lit(0).alias("topology_level"),
     )
-    rows = materialize(rows, "topology-flags")
+    rows = materialize(rows)
     width = F.greatest(F.length("device_of_interest"), F.length("next_device_of_interest"))
     side_by_side(
         warehouse.spark,

@@ -39,9 +39,9 @@ def load_device_json(warehouse: Warehouse, location: str) -> None:
 
 
 def load_devices(warehouse: Warehouse, devices: DataFrame) -> None:
-    """Upsert stored devices with their paths straight into the lookup table, without the JSON."""
+    """Upsert devices with their paths straight into the lookup table, without the JSON."""
     warehouse.create()
-    warehouse.lookup.devices.upsert(with_paths(with_coordinates(devices), devices))
+    warehouse.lookup.devices.upsert(with_paths(with_coordinates(devices)))
 
 
 def apply_flag_writes(warehouse: Warehouse, flag_writes: DataFrame) -> None:
@@ -63,16 +63,18 @@ def reload_topology(warehouse: Warehouse, update_lines: DataFrame) -> DataFrame:
     table = warehouse.lookup.devices
     before = table.read()
     updates = with_coordinates(current_devices(update_lines))
-    devices, _ = side_by_side(
+    whole_row = f"struct({', '.join(before.columns)})"
+    old_rows = before.selectExpr("id", f"{whole_row} AS old").hint("merge")
+    after = with_paths(apply_updates(before.drop("path"), updates))
+    changed = after.join(old_rows, "id", "left").where(f"NOT {whole_row} <=> old")
+    rerouted = "NOT array_join(path, '|') <=> array_join(old.path, '|') AS rerouted"
+    changed = materialize(changed.selectExpr(*before.columns, rerouted))
+    side_by_side(
         warehouse.spark,
-        lambda: materialize(apply_updates(before.drop("path"), updates), "devices"),
+        lambda: table.upsert(changed),
         lambda: warehouse.quarantine("topology_lines").append(lines_without_id(update_lines)),
     )
-    whole_row = f"struct({', '.join(before.columns)})"
-    compared = with_paths(devices, devices).join(before.selectExpr("id", f"{whole_row} AS old"), "id", "left")
-    written = table.upsert(compared.where(f"NOT {whole_row} <=> old"))
-    routes = written.join(before.selectExpr("id", "path AS old_path"), "id", "left")
-    return routes.where("NOT array_join(path, '|') <=> array_join(old_path, '|')").select("id")
+    return changed.where("rerouted").select("id")
 
 
 def query_as_text(

@@ -12,8 +12,9 @@ from plantwatch.operators.devices import (
     households,
     lines_without_id,
 )
+from plantwatch.operators.keyed import attach
 from plantwatch.operators.lookup import with_node_path
-from plantwatch.operators.paths import ends_in_loop, on_loop, with_paths
+from plantwatch.operators.paths import LINK, ends_in_loop, on_loop, with_paths
 from plantwatch.reports.topology import loops
 from plantwatch.schemas import HOUSEHOLD_MAP_FIELDS
 from plantwatch.sources.files import write_device_json, write_household_map
@@ -25,8 +26,7 @@ def export_devices(lines: DataFrame, folder: str) -> str:
 
     Beside them, `quarantine` gets the lines without an id and `loops` the devices on a loop.
     """
-    devices = materialize(current_devices(lines), "devices")
-    placed = with_paths(devices, devices)
+    placed = with_paths(current_devices(lines))
     location = f"{folder}/devices"
     side_by_side(
         lines.sparkSession,
@@ -44,17 +44,34 @@ def map_households(lines: DataFrame, folder: str) -> DataFrame:
     first line. `broken` gets the households whose climb ends at an unknown id or in a loop.
     Returns the map with the `line_no` of each line.
     """
-    devices = materialize(first_listed_devices(lines), "devices")
-    placed = with_paths(households(clean_lines(lines)), devices, device_token("id", "device_type"))
-    mapped = placed.withColumn("upstream_path", F.array_join("carried", "|"))
-    mapped = mapped.select("line_no", *HOUSEHOLD_MAP_FIELDS).fillna("")
-    problem = F.when(ends_in_loop(), "loop").otherwise("unknown_id")
-    broken = placed.where("stop_id IS NOT NULL").select(
-        "line_no", "id", "house_id", "stop_id", problem.alias("problem")
-    )
+    climbs = materialize(household_climbs(lines))
+    mapped = climbs.select("line_no", *HOUSEHOLD_MAP_FIELDS).fillna("")
+    broken = climbs.where("problem IS NOT NULL")
+    broken = broken.select("line_no", "id", "house_id", "stop_id", "problem")
     side_by_side(
         lines.sparkSession,
         lambda: write_household_map(mapped, f"{folder}/map"),
         lambda: broken.write.parquet(f"{folder}/broken"),
     )
     return mapped
+
+
+def household_climbs(lines: DataFrame) -> DataFrame:
+    """Each household line with its `upstream_path`, and any `problem` met at `stop_id`.
+
+    A line takes over the whole line of the device above it, cut short where its own id comes up.
+    """
+    named = first_listed_devices(lines).select(*LINK, device_token("id", "device_type").alias("token"))
+    chains = with_paths(named, carry="token").withColumn("circles", ends_in_loop())
+    chains = chains.selectExpr("id AS upstream_device_id", "line", "carried", "stop_id", "circles")
+    homes = attach(households(clean_lines(lines)), chains.hint("merge"), ["upstream_device_id"], "left")
+    climbs = homes.selectExpr("*", "nullif(int(array_position(line, id)), 0) AS own_place").selectExpr(
+        "line_no",
+        *HOUSEHOLD_MAP_FIELDS[:-1],
+        "array_join(coalesce(slice(carried, 1, own_place - 1), carried), '|') AS upstream_path",
+        """CASE WHEN own_place IS NOT NULL THEN id WHEN line IS NULL THEN upstream_device_id
+            ELSE stop_id END AS stop_id""",
+        "circles OR own_place IS NOT NULL AS circles",
+    )
+    problem = "CASE WHEN circles THEN 'loop' WHEN stop_id IS NOT NULL THEN 'unknown_id' END"
+    return climbs.withColumn("problem", F.expr(problem)).drop("circles")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.operators.keyed import attach
-from plantwatch.storage.scratch import materialize, materialize_counting
+from plantwatch.storage.scratch import materialize, materialize_measuring
 
 ARROW_BATCHES_PER_PIECE = 50
 
@@ -22,10 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels; these links form a much smaller graph, which is solved in the same way. Naming nearby
     nodes alike keeps the number of passes at two or three for chains of any length.
     """
-    local = materialize(_contract_pieces(edges.select("a", "b").orderBy("a", "b")), "labels")
+    local = materialize(_contract_pieces(edges.select("a", "b").orderBy("a", "b")))
     least = local.groupBy("node").agg(F.expr("min(label) AS a"))
     clashes = attach(local, least, ["node"]).where("a <> label").selectExpr("a", "label AS b")
-    clashes, count = materialize_counting(clashes.distinct(), "label-links")
+    clashes, count = materialize_measuring(clashes.distinct(), "count(*)")
     if not count:
         return least.toDF("node", "label")
     relabelled = attach(least, connected_components(clashes).toDF("a", "label"), ["a"], "left")

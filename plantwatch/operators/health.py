@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plantwatch.functions.rules import health_flag
 from plantwatch.operators.devices import households
 from plantwatch.operators.keyed import attach, latest, sums
-from plantwatch.operators.paths import self_and_path, with_paths, with_two_upstream
+from plantwatch.operators.paths import LINK, with_feeder, with_paths, with_two_upstream
 from plantwatch.operators.readings import housed
 from plantwatch.schemas import SNR
 
@@ -44,10 +44,11 @@ def house_links(devices: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame
 
     A house with several households on one tap still lies under that tap once.
     """
-    ids = {0: "id", 1: "first_id", 2: "second_id"}
-    places = ", ".join(f"{ids[level]}, {level}" for level in levels)
-    links = with_two_upstream(households(devices), devices).selectExpr(
-        "house_id AS hse_id", f"stack({len(levels)}, {places}) AS (device_id, topology_level)"
+    ids = ("id", "feeder_id", "second_id")
+    climb = with_two_upstream if max(levels) > 1 else with_feeder
+    places = ", ".join(f"struct({ids[n]} AS device_id, {n} AS topology_level)" for n in levels)
+    links = climb(households(devices), devices).selectExpr(
+        "house_id AS hse_id", f"inline(array({places}))"
     )
     return links.where("device_id IS NOT NULL").distinct()
 
@@ -55,11 +56,8 @@ def house_links(devices: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame
 def main_households(devices: DataFrame) -> DataFrame:
     """Per house, the household listed last, and the device that feeds it (null if none does)."""
     homes = households(devices).select("house_id", "line_no", "id", "upstream_device_id")
-    return with_two_upstream(latest(homes, ["house_id"], ["line_no"]), devices).selectExpr(
-        "house_id AS hse_id",
-        "id AS household_id",
-        "first_id AS feeder_id",
-        "first_type AS feeder_type",
+    return with_feeder(latest(homes, ["house_id"], ["line_no"]), devices).selectExpr(
+        "house_id AS hse_id", "id AS household_id", "feeder_id", "feeder_type"
     )
 
 
@@ -70,33 +68,32 @@ def level_totals(links: DataFrame, houses: DataFrame) -> DataFrame:
     return grouped.agg(F.expr("count(*) AS houses"), *sums(*counts))
 
 
-def with_shared_house(devices: DataFrame) -> DataFrame:
-    """Add `shared_house`: the house id if another device has it too, else null."""
+def with_house_values(devices: DataFrame, houses: DataFrame) -> DataFrame:
+    """Add the columns of each device's row in `houses`, null if it has none."""
+    return attach(devices, houses.withColumnRenamed("hse_id", "house_id"), ["house_id"], "left")
+
+
+def shared_houses(devices: DataFrame) -> DataFrame:
+    """The houses with several households, as `hse_id` and once more as `shared_house`."""
     shared = households(devices).groupBy("house_id").count().where("count > 1")
-    named = shared.selectExpr("house_id", "house_id AS shared_house")
-    return attach(devices, named, ["house_id"], "left")
+    return shared.selectExpr("house_id AS hse_id", "house_id AS shared_house")
+
+
+def place_houses(devices: DataFrame, houses: DataFrame) -> DataFrame:
+    """The devices with their paths and the counts of their own house, ready for `tree_totals`."""
+    counted = houses.selectExpr("*", "1L AS houses").join(shared_houses(devices), "hse_id", "left")
+    return with_paths(with_house_values(devices.select(*LINK, "house_id"), counted))
 
 
-def tree_totals(placed: DataFrame, houses: DataFrame) -> DataFrame:
-    """Like `level_totals`, per device, for all houses at or below it at any depth.
+def tree_totals(placed: DataFrame, *counts: str) -> DataFrame:
+    """Per device, the sum of the named counts over all houses at or below it, at any depth.
 
-    `placed` are the devices with their paths. Only the rare house with several households can
-    reach a device twice, so only these keep their identity through the shuffle; all others are
-    summed up inside each task.
+    Only the rare house with several households can reach a device twice, so only these keep their
+    identity through the shuffle; all others are summed up inside each task.
     """
-    counts = [name for name in houses.columns if name != "hse_id"]
-    homes = with_shared_house(households(placed)).withColumnRenamed("house_id", "hse_id")
-    spread = attach(homes, houses, ["hse_id"]).select(
-        F.explode(self_and_path()).alias("device_id"), "shared_house", F.expr("1L AS houses"), *counts
+    spread = placed.where("houses IS NOT NULL").selectExpr(
+        "explode(line) AS device_id", "shared_house", *counts
     )
-    once = [
-        F.expr(f"IF(shared_house IS NULL, sum({name}), max({name})) AS {name}")
-        for name in ("houses", *counts)
-    ]
+    once = [F.expr(f"IF(shared_house IS NULL, sum({n}), max({n})) AS {n}") for n in counts]
     per_share = spread.groupBy("device_id", "shared_house").agg(*once)
-    return per_share.groupBy("device_id").agg(*sums("houses", *counts))
-
-
-def placed_households(devices: DataFrame) -> DataFrame:
-    """The households with their whole paths."""
-    return with_paths(households(devices), devices)
+    return per_share.groupBy("device_id").agg(*sums(*counts))

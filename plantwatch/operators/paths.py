@@ -2,125 +2,150 @@
 
 A path lists the devices reached by following `upstream_device_id`, nearest first. It stops before
 an id that is missing, unknown, the start's own or already listed, so gaps and loops in the export
-end a path instead of the job. `devices` is read several times and should be a stored table.
+end a path instead of the job. A device's line is the device itself followed by its path.
+
+Cables rarely leave their node. So the devices are shuffled once, by node, and each task follows
+the links inside pieces of bounded size; a node too large for one task is split. Only the lines that
+cross from piece to piece are then completed by joins. The node is no more than a hint for placing
+the rows: the paths are the same whatever it holds.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.operators.keyed import attach
-from plantwatch.storage.scratch import materialize_counting
+from plantwatch.operators.keyed import restrict
+from plantwatch.operators.walk import walk_pieces
+from plantwatch.storage.scratch import materialize_measuring
 
-HOPS_PER_PASS = 5
+# The columns that `with_paths` needs of a device.
+LINK = ("id", "upstream_device_id", "node_number")
 
+ARROW_BATCHES_PER_PIECE = 100
+HOPS_PER_PASS = 3
+MAX_BROADCAST_IDS = 500_000
 
-def with_two_upstream(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add the start of each row's path: `first_id`, its `first_type`, and `second_id`."""
-    known = devices.selectExpr("id AS upstream_device_id", "id AS above_id")
-    feeders = attach(devices, known, ["upstream_device_id"], "left").selectExpr(
-        "id AS upstream_device_id", "id AS feeder_id", "device_type AS feeder_type", "above_id"
-    )
-    fed = "NOT feeder_id <=> id"
-    return attach(rows, feeders, ["upstream_device_id"], "left").selectExpr(
-        *rows.columns,
-        f"IF({fed}, feeder_id, NULL) AS first_id",
-        f"IF({fed}, feeder_type, NULL) AS first_type",
-        f"IF({fed} AND NOT above_id <=> id AND above_id <> feeder_id, above_id, NULL) AS second_id",
+
+def with_feeder(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add the first device of each row's path: `feeder_id`, `feeder_type`, `feeder_upstream`."""
+    feeders = devices.selectExpr(
+        "id AS feeder_id", "device_type AS feeder_type", "upstream_device_id AS feeder_upstream"
     )
+    # Null-safe for the same reason as in `keyed.attach`: one feeder may be a hot key.
+    feeds = "feeder_id <=> upstream_device_id AND NOT feeder_id <=> id"
+    return rows.join(feeders, F.expr(feeds), "left")
+
 
+def with_two_upstream(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Like `with_feeder`, and add the second device of the path as `second_id`."""
+    feeds = "second_id <=> feeder_upstream AND NOT second_id <=> id AND second_id <> feeder_id"
+    known = devices.selectExpr("id AS second_id")
+    return with_feeder(rows, devices).join(known, F.expr(feeds), "left")
 
-def with_paths(rows: DataFrame, devices: DataFrame, carry: Column | None = None) -> DataFrame:
-    """Add each row's whole `path`, and the `stop_id` before which it ends (null at a true root).
 
-    `rows` need `id` and `upstream_device_id`. `carry` is an expression over a device's columns; if
-    given, the array `carried` holds its value for each device of the path. That saves exploding
-    the paths and joining them back, where the top of a large tree would be a hot key.
+def with_paths(devices: DataFrame, carry: str | None = None) -> DataFrame:
+    """Add each device's `path` and `line`, and the `stop_id` before which they end, if any.
+
+    All columns pass through a checkpoint, so select the needed ones first, and join before rather
+    than after: the arrays are then never shuffled. If the column `carry` is named, the array
+    `carried` holds its value for each device of the line. That saves exploding the paths and
+    joining them back, where the top of a large tree would be a hot key.
     """
-    arrays = ["path"] if carry is None else ["path", "carried"]
-    named = rows.select("upstream_device_id").union(devices.select("upstream_device_id"))
-    feeders = devices.join(named.toDF("id").distinct(), "id", "left_semi")
-    chains = _climb(feeders, carry, arrays).withColumnRenamed("id", "upstream_device_id")
-    joined = attach(rows, chains, ["upstream_device_id"], "left").selectExpr(
-        "*", "CAST(array_position(path, id) AS int) AS own_place"
-    )
-    return joined.selectExpr(
-        *rows.columns,
-        *[
-            f"IF(own_place > 0, slice({name}, 1, own_place - 1), coalesce({name}, array())) AS {name}"
-            for name in arrays
-        ],
-        "CASE WHEN own_place > 0 THEN id WHEN path IS NULL THEN upstream_device_id"
-        " ELSE stop_id END AS stop_id",
+    arrays = {"line": "id", "carried": carry} if carry else {"line": "id"}
+    walked, pieces = materialize_measuring(_walk_by_node(devices, arrays), "count_if(opens_piece)")
+    if pieces > 1:
+        walked = _join_pieces(walked, list(arrays))
+    return walked.selectExpr(
+        *devices.columns, *arrays, "slice(line, 2, size(line)) AS path", "stop_id"
     )
 
 
 def on_loop() -> Column:
     """For rows of `with_paths`: following the links leads back to the device itself."""
-    return F.expr("coalesce(stop_id = id, false)")
+    return F.expr("stop_id <=> id")
 
 
 def ends_in_loop() -> Column:
     """For rows of `with_paths`: the device is on a loop or hangs below one."""
-    return F.expr("coalesce(stop_id = id OR array_contains(path, stop_id), false)")
+    return F.expr("coalesce(array_contains(line, stop_id), false)")
+
+
+def _walk_by_node(devices: DataFrame, arrays: dict[str, str]) -> DataFrame:
+    added = devices.selectExpr(
+        "*",
+        *[f"array({source}, NULL) AS {name}" for name, source in arrays.items()],
+        "string(NULL) AS stop_id",
+        "true AS unfinished",
+        "true AS opens_piece",
+    )
+    by_node = devices.hint("rebalance", "node_number").sortWithinPartitions("node_number")
+    walk = partial(walk_pieces, arrays=arrays, batches_per_piece=ARROW_BATCHES_PER_PIECE)
+    return by_node.mapInArrow(walk, added.schema)
 
 
-def self_and_path() -> Column:
-    """For rows of `with_paths`: the device's own id followed by its path."""
-    return F.expr("concat(array(id), path)")
+def _join_pieces(walked: DataFrame, arrays: list[str]) -> DataFrame:
+    """Complete the unfinished lines with those of the gates, where they enter other pieces."""
+    exits = walked.where("unfinished").selectExpr("stop_id AS id")
+    gates = restrict(walked.select("id", *arrays, "stop_id", "unfinished"), exits)
+    chains, ids = _climb(gates, arrays)
+    if not ids:
+        return walked
+    return _close_loops(_extend(walked, _onward(chains, ids), arrays), arrays)
 
 
-def _climb(feeders: DataFrame, carry: Column | None, arrays: list[str]) -> DataFrame:
-    """For each feeder, the chain that starts at the feeder itself.
+def _climb(climbing: DataFrame, arrays: list[str]) -> tuple[DataFrame, int]:
+    """The whole lines of the gates, and how many ids they hold in all.
 
-    Pointer jumping: a pass joins every unfinished chain several times to the chains of the pass
-    before, so their reach grows sixfold per pass and 200 levels take three passes. Finished
-    chains are not written again, and devices that feed nothing, the bulk of a plant, stay out.
+    Pointer jumping: a pass joins every unfinished line several times to the lines of the pass
+    before, so their reach grows fourfold per pass. Finished lines are not written again.
     """
-    start = [F.array("id").alias("path")]
-    if carry is not None:
-        start.append(F.array(carry).alias("carried"))
-    chains = climbing = feeders.select(
-        "id",
-        *start,
-        F.expr("upstream_device_id AS stop_id"),
-        F.expr("upstream_device_id IS NOT NULL AS unfinished"),
-    )
-    finished = []
+    finished, finished_ids = [], 0
     while True:
-        extended = _close_loops(_extend(climbing, chains, arrays), arrays)
-        stored, unfinished = materialize_counting(extended, "paths", F.col("unfinished"))
+        stored, ids, open_ids = materialize_measuring(
+            climbing, "sum(size(line))", "sum(IF(unfinished, size(line), 0))"
+        )
         chains = reduce(DataFrame.union, finished, stored)
-        if not unfinished:
-            return chains.drop("unfinished")
-        finished.append(stored.where("NOT unfinished"))
+        if not open_ids:
+            return chains, finished_ids + ids
+        onward = _onward(chains, finished_ids + ids)
         climbing = stored.where("unfinished")
+        for _ in range(HOPS_PER_PASS):
+            climbing = _extend(climbing, onward, arrays)
+        climbing = _close_loops(climbing, arrays)
+        finished.append(stored.where("NOT unfinished"))
+        finished_ids += ids - open_ids
 
 
-def _extend(climbing: DataFrame, chains: DataFrame, arrays: list[str]) -> DataFrame:
-    onward = chains.toDF(*[f"next_{name}" for name in chains.columns])
-    # A chain that has ended joins on its own id, so ended chains do not pile up on one key.
-    link = F.expr("next_id = IF(unfinished, stop_id, id)")
-    goes_on = "unfinished AND next_id IS NOT NULL"
-    for _ in range(HOPS_PER_PASS):
-        climbing = climbing.join(onward, link, "left").selectExpr(
-            "id",
-            *[f"IF({goes_on}, concat({name}, next_{name}), {name}) AS {name}" for name in arrays],
-            f"IF({goes_on}, next_stop_id, stop_id) AS stop_id",
-            f"{goes_on} AND next_unfinished AS unfinished",
-        )
-    return climbing
+def _onward(chains: DataFrame, ids: int) -> DataFrame:
+    renamed = chains.toDF(*[f"next_{name}" for name in chains.columns])
+    return F.broadcast(renamed) if ids <= MAX_BROADCAST_IDS else renamed.hint("merge")
 
 
-def _close_loops(chains: DataFrame, arrays: list[str]) -> DataFrame:
-    """Cut each chain that has run into itself back to the point where it first repeats."""
-    measured = chains.selectExpr(
-        "*", "IF(array_contains(path, stop_id), size(array_distinct(path)), NULL) AS loop_end"
+def _extend(rows: DataFrame, onward: DataFrame, arrays: list[str]) -> DataFrame:
+    # A line that has ended joins on its own id, so ended lines do not pile up on one key.
+    joined = rows.join(onward, F.expr("next_id = IF(unfinished, stop_id, id)"), "left")
+    goes_on = "unfinished AND next_id IS NOT NULL"
+    return _revise(
+        joined,
+        rows.columns,
+        **{name: f"IF({goes_on}, concat({name}, next_{name}), {name})" for name in arrays},
+        stop_id=f"IF({goes_on}, next_stop_id, stop_id)",
+        unfinished=f"{goes_on} AND next_unfinished",
     )
-    return measured.selectExpr(
-        "id",
-        *[f"coalesce(slice({name}, 1, loop_end), {name}) AS {name}" for name in arrays],
-        "coalesce(get(path, loop_end), stop_id) AS stop_id",
-        "unfinished AND loop_end IS NULL AS unfinished",
+
+
+def _close_loops(rows: DataFrame, arrays: list[str]) -> DataFrame:
+    """Cut each line that has run into itself back to the point where it first repeats."""
+    loop_end = "IF(array_contains(line, stop_id), size(array_distinct(line)), NULL) AS loop_end"
+    return _revise(
+        rows.selectExpr("*", loop_end),
+        rows.columns,
+        **{name: f"coalesce(slice({name}, 1, loop_end), {name})" for name in arrays},
+        stop_id="coalesce(get(line, loop_end), stop_id)",
+        unfinished="unfinished AND loop_end IS NULL",
     )
+
+
+def _revise(rows: DataFrame, columns: list[str], **new_values: str) -> DataFrame:
+    return rows.selectExpr(*[f"{new_values.get(name, name)} AS {name}" for name in columns])

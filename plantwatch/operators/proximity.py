@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plantwatch.functions.geo import chord_metres, earth_centred
 from plantwatch.operators.components import connected_components
 from plantwatch.operators.keyed import attach, restrict
-from plantwatch.storage.scratch import materialize, materialize_counting
+from plantwatch.storage.scratch import materialize, materialize_measuring
 
 _AXES = "xyz"
 _SPLITS_PER_AXIS = 4
@@ -35,7 +35,7 @@ def proximity_clusters(points: DataFrame, radius_metres: float) -> DataFrame:
         raise ValueError(f"the radius must be positive, not {radius_metres}")
     reach = chord_metres(radius_metres)
     side = 0.999 * reach / math.sqrt(len(_AXES))
-    placed = materialize(_in_cells(points, side), "points")
+    placed = materialize(_in_cells(points, side))
     labels = connected_components(_linked_cells(placed, side, reach)).toDF("box", "label")
     labelled = attach(placed, labels, ["box"], "left").selectExpr("id", "coalesce(label, box) AS label")
     clusters = labelled.groupBy("label").agg(
@@ -54,18 +54,18 @@ def _in_cells(points: DataFrame, side: float) -> DataFrame:
 
 def _linked_cells(points: DataFrame, side: float, reach: float) -> DataFrame:
     """The pairs of cells (`a`, `b`) that have two points within `reach` of each other."""
-    boxes = materialize(_outline(points, "box"), "boxes")
+    boxes = materialize(_outline(points, "box"))
     pairs = _neighbouring_cells(boxes, side)
     links = []
     while True:
-        pairs, unsure = materialize_counting(_judge(pairs, reach), "pairs", F.expr("NOT linked"))
+        pairs, unsure = materialize_measuring(_judge(pairs, reach), "count_if(NOT linked)")
         links.append(pairs.where("linked").select("a", "b").distinct())
         if not unsure:
             return reduce(DataFrame.union, links)
         undecided = attach(pairs.where("NOT linked"), links[-1], ["a", "b"], "left_anti")
         in_question = undecided.select(F.explode(F.array("a_box", "b_box")).alias("box"))
-        points = materialize(_split(points, restrict(boxes, in_question)), "points")
-        boxes = materialize(_outline(points, "whole", "box"), "boxes")
+        points = materialize(_split(points, restrict(boxes, in_question)))
+        boxes = materialize(_outline(points, "whole", "box"))
         pairs = undecided.selectExpr("a", "b", "a_box AS a_whole", "b_box AS b_whole")
         pairs = pairs.join(_as_side(boxes, "a"), "a_whole").join(_as_side(boxes, "b"), "b_whole")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.operators.keyed import attach
-from plantwatch.storage.scratch import materialize_counting
+from plantwatch.storage.scratch import materialize_measuring
 
 ROWS_PER_PIECE = 65_536
 MAX_CUTS = 32_768
@@ -32,7 +32,7 @@ def scan(
     adjacent rows, and are null at the two ends of a sequence.
     """
     totals = totals or {}
-    stored, count = materialize_counting(rows, "sequence")
+    stored, count = materialize_measuring(rows, "count(*)")
     at = F.struct(*order)
     shown = F.struct(*neighbours)
     is_cut = count > 2 * ROWS_PER_PIECE

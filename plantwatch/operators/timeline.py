@@ -42,7 +42,7 @@ def level_timeline(closing: DataFrame, links: DataFrame, period: str, order: str
         {"modems": F.sum("joined").over(so_far), "red": F.sum("moved").over(so_far)}
     )
     is_new = F.expr("modems = joined")
-    was_red = ~is_new & mostly_red(F.expr("red - moved"), F.expr("modems - joined"))
+    was_red = ~is_new & mostly_red("(red - moved)", "(modems - joined)")
     return counts.select(
         *DEVICE_LEVEL,
         period,

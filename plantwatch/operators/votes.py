@@ -15,34 +15,45 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import RED_SHARE, mostly_red
 from plantwatch.operators.keyed import attach
-from plantwatch.storage.scratch import materialize, materialize_counting
+from plantwatch.storage.scratch import materialize, materialize_measuring
 
-MAX_SUBTREE = 10_000
+MAX_SUBTREE = 100_000
+DEVICES_PER_BUNDLE = 20_000
 
 
-def vote_upwards(forest: DataFrame) -> DataFrame:
+def vote_upwards(forest: DataFrame, max_subtree: int = MAX_SUBTREE) -> DataFrame:
     """Count `voters` and `red_voters` for every device that has any.
 
     `forest` has one row per device: `id`; `line`, the device followed by its ancestors, free of
     loops; and the `voters` and `red_voters` that it has of its own. Each child with voters adds
-    one voter to its parent, a red one if at least half of its own voters are red.
+    one voter to its parent, a red one if at least half of its own voters are red. `forest` is read
+    several times and should be stored.
     """
     decided = []
     while True:
-        forest, devices = materialize_counting(forest, "forest")
-        sizes = forest.select(F.explode("line").alias("id")).groupBy("id").count()
-        oversized = sizes.where(F.col("count") > MAX_SUBTREE).select("id")
-        trunk, trunk_size = materialize_counting(oversized, "trunk")
+        sizes = forest.selectExpr("explode(line) AS id", "element_at(line, -1) AS root")
+        sizes = sizes.groupBy("id", F.expr("id = root AS is_root")).count()
+        is_trunk = f"count > {max_subtree:d}"
+        tops, devices, trunk_size = materialize_measuring(
+            sizes.where(f"is_root OR {is_trunk}"),
+            "sum(IF(is_root, count, 0))",
+            f"count_if({is_trunk})",
+        )
         if not trunk_size:
             decided.append(_decide(forest.withColumn("trunk_depth", F.lit(0)), devices))
             return reduce(DataFrame.union, decided).select("id", "voters", "red_voters")
 
-        ancestors = forest.select(F.expr("id AS member"), F.explode("line").alias("id"))
-        depths = attach(ancestors, trunk, ["id"], "left_semi").groupBy(F.expr("member AS id"))
-        branches = forest.join(depths.agg(F.expr("int(count(*)) AS trunk_depth")), "id", "left")
-        branches = branches.fillna({"trunk_depth": 0}).where("trunk_depth < size(line)")
-        decided.append(materialize(_decide(branches, devices), "votes"))
-        forest = _pass_on(decided[-1], forest.join(trunk, "id", "left_semi"))
+        trunk = tops.where(is_trunk).select("id")
+        decided.append(materialize(_decide(_branches(forest, trunk), devices)))
+        forest = materialize(_pass_on(decided[-1], forest.join(trunk, "id", "left_semi")))
+
+
+def _branches(forest: DataFrame, trunk: DataFrame) -> DataFrame:
+    """The devices outside the trunk, with the number of trunk devices above as `trunk_depth`."""
+    ancestors = forest.selectExpr("id AS member", "explode(line) AS id")
+    depths = attach(ancestors, trunk, ["id"], "left_semi").groupBy(F.expr("member AS id"))
+    measured = forest.join(depths.agg(F.expr("int(count(*)) AS trunk_depth")), "id", "left")
+    return measured.fillna({"trunk_depth": 0}).where("trunk_depth < size(line)")
 
 
 def _pass_on(decided: DataFrame, trunk: DataFrame) -> DataFrame:
@@ -59,7 +70,7 @@ def _pass_on(decided: DataFrame, trunk: DataFrame) -> DataFrame:
 
 
 def _decide(branches: DataFrame, devices: int) -> DataFrame:
-    """Hold the vote in each subtree, bundling small subtrees to about MAX_SUBTREE devices."""
+    """Hold the vote in each subtree, with small subtrees bundled together."""
 
     def count_votes(bundle: pd.DataFrame) -> pd.DataFrame:
         parent = pd.Index(bundle["id"]).get_indexer(bundle["parent"])
@@ -71,7 +82,7 @@ def _decide(branches: DataFrame, devices: int) -> DataFrame:
             np.add.at(voters, parent[voting], 1)
         return bundle[["id", "parent"]].assign(voters=voters, red_voters=red)[voters > 0]
 
-    bundles = devices // MAX_SUBTREE + 1
+    bundles = devices // DEVICES_PER_BUNDLE + 1
     bundled = branches.selectExpr(
         f"pmod(xxhash64(element_at(line, -trunk_depth - 1)), {bundles}) AS bundle",
         "id",

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.operators.devices import with_coordinates
 from plantwatch.operators.keyed import latest
-from plantwatch.operators.lookup import combine_lookup
-from plantwatch.operators.paths import with_paths
+from plantwatch.operators.lookup import combine_lookup, with_node_path
+from plantwatch.operators.paths import LINK, with_paths
 from plantwatch.plans.inputs import Inputs
 from plantwatch.reports import dashboard
-from plantwatch.storage.scratch import materialize
 
 
 def device_explorer(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
     """Each requested device, or just `device_id`, with its ancestors and descendants."""
     data = Inputs(spark, data_dir)
-    lookup = data.flagged_warehouse().lookup.read()
+    lookup = _lookup(data)
     if device_id is not None:
         return dashboard.explore_device(lookup, device_id)
     return dashboard.explore(lookup, data.table("device_requests"))
@@ -23,7 +22,7 @@ def device_explorer(spark: SparkSession, data_dir: str, device_id: str | None =
 def device_point_lookup(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
     """The lookup row for each request, or just for `device_id`, and whether there is one."""
     data = Inputs(spark, data_dir)
-    lookup = data.flagged_warehouse().lookup.read()
+    lookup = _lookup(data)
     if device_id is not None:
         return dashboard.answer_request(lookup, device_id)
     return dashboard.answer_requests(lookup, data.table("device_requests"))
@@ -76,9 +75,12 @@ def household_info_page(spark: SparkSession, data_dir: str, row_limit: int = 100
 
 
 def _mapped_devices(data: Inputs) -> DataFrame:
-    devices = data.stored_devices()
-    placed = with_paths(with_coordinates(devices), devices)
-    return materialize(placed.select("id", "latitude", "longitude", "path"), "routes")
+    return with_paths(with_coordinates(data.devices()).select(*LINK, "latitude", "longitude"))
+
+
+def _lookup(data: Inputs) -> DataFrame:
+    placed = with_paths(with_coordinates(data.devices()))
+    return combine_lookup(with_node_path(placed), data.flags())
 
 
 def _lookup_without_paths(data: Inputs) -> DataFrame:

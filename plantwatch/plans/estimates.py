@@ -30,7 +30,7 @@ def signal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def affected_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many billing accounts below each device ever had a red reading."""
     data = Inputs(spark, data_dir)
-    return estimates.affected_accounts(data.poll_readings(), data.stored_devices())
+    return estimates.affected_accounts(data.poll_readings(), data.devices())
 
 
 def modem_snr_trend(
@@ -56,7 +56,7 @@ def next_reading_red_forecast(
 ) -> DataFrame:
     """Forecasts and outcomes from `cutoff` on, by a model that has seen only the time before."""
     examples = forecast_examples(Inputs(spark, data_dir).poll_readings())
-    examples = materialize(examples.where("next_red IS NOT NULL"), "examples")
+    examples = materialize(examples.where("next_red IS NOT NULL"))
     is_training = F.col("next_time") < instant(cutoff)
     model = RedForecastModel.fit(examples.where(is_training))
     model.save(spark, model_dir or scratch_folder(spark, "model"))
@@ -69,7 +69,7 @@ def impairment_clusters(spark: SparkSession, data_dir: str, model_dir: str | Non
     """Each modem's group of similar echo signatures, beside the verdict of the wiring rule."""
     readings = Inputs(spark, data_dir).poll_readings()
     signatures = readings.select("equip_addr", "poll_no", "inhome_wiring_flag", *impairments.FEATURES)
-    modems = materialize(latest(signatures, ["equip_addr"], ["poll_no"]), "signatures")
+    modems = materialize(latest(signatures, ["equip_addr"], ["poll_no"]))
     model = impairments.ImpairmentModel.fit(modems)
     model.save(spark, model_dir or scratch_folder(spark, "model"))
     return model.assign(modems).select("equip_addr", "cluster", "inhome_wiring_flag")

@@ -15,55 +15,55 @@ def house_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def upstream_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modem health rolled up to the first and second device above each household."""
     data = Inputs(spark, data_dir)
-    return health.upstream_health(data.house_modems(), data.stored_devices())
+    return health.upstream_health(data.house_modems(), data.devices())
 
 
 def health_rollup_full_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rule flags rolled up through every level of the tree."""
     data = Inputs(spark, data_dir)
-    return health.tree_health(data.house_modems(), data.stored_devices())
+    return health.tree_health(data.house_modems(), data.devices())
 
 
 def health_rollup_by_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole tree flagged from the bottom up, each device by a vote of its direct children."""
     data = Inputs(spark, data_dir)
-    return health.health_by_vote(data.house_modems(), data.stored_devices())
+    return health.health_by_vote(data.house_modems(), data.devices())
 
 
 def fault_root_causes(spark: SparkSession, data_dir: str, min_houses: int = 3) -> DataFrame:
     """The topmost red devices, at which repairs should start."""
     data = Inputs(spark, data_dir)
-    return health.root_causes(data.house_modems(), data.stored_devices(), min_houses)
+    return health.root_causes(data.house_modems(), data.devices(), min_houses)
 
 
 def house_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reporting household, whether its trouble is the plant, its wiring or a modem."""
     data = Inputs(spark, data_dir)
-    return health.triage(data.house_modems(), data.stored_devices())
+    return health.triage(data.house_modems(), data.devices())
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many devices would be red under other SNR limits and red shares."""
     data = Inputs(spark, data_dir)
-    return health.sweep_thresholds(data.house_modems(), data.stored_devices())
+    return health.sweep_thresholds(data.house_modems(), data.devices())
 
 
 def device_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first-level device's health as it stood at the end of each day."""
     data = Inputs(spark, data_dir)
-    return health.daily_feeder_health(data.poll_readings(), data.stored_devices())
+    return health.daily_feeder_health(data.poll_readings(), data.devices())
 
 
 def amplifier_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal quality by the number of amplifiers above a household."""
     data = Inputs(spark, data_dir)
-    return health.health_by_cascade(data.house_modems(), data.stored_devices())
+    return health.health_by_cascade(data.house_modems(), data.devices())
 
 
 def modem_peer_comparison(spark: SparkSession, data_dir: str, gap_db: float = 3.0) -> DataFrame:
     """The modems whose signal is far worse than that of the others on their tap."""
     data = Inputs(spark, data_dir)
-    return health.worse_than_peers(data.house_modems(), data.stored_devices(), gap_db)
+    return health.worse_than_peers(data.house_modems(), data.devices(), gap_db)
 
 
 def health_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:

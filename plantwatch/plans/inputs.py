@@ -44,13 +44,9 @@ class Inputs:
         return house_modems(self.poll_readings(), "poll_no")
 
     def devices(self) -> DataFrame:
-        """The devices of the topology export, for a query that reads them once."""
+        """The devices of the topology export."""
         return current_devices(self.table("topology_rows"))
 
-    def stored_devices(self) -> DataFrame:
-        """The devices, written down once for a query that reads them several times."""
-        return materialize(self.devices(), "devices")
-
     def flags(self) -> DataFrame:
         """The last flag written for each id."""
         return latest_flags(self.table("flag_writes"))
@@ -64,7 +60,7 @@ class Inputs:
         warehouse = self.new_warehouse()
         side_by_side(
             self.spark,
-            lambda: load_devices(warehouse, self.stored_devices()),
+            lambda: load_devices(warehouse, self.devices()),
             lambda: apply_flag_writes(warehouse, self.table("flag_writes")),
         )
         return warehouse
@@ -73,6 +69,6 @@ class Inputs:
         """The result of a new job that has streamed all messages."""
         job = job_type(self.new_warehouse(), **settings)
         if isinstance(job, TopologyBound):
-            job.use_topology(self.stored_devices())
+            job.use_topology(self.devices())
         job.catch_up(self.stream())
         return job.result()

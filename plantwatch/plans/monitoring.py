@@ -46,11 +46,9 @@ def topology_refresh_stream(
 ) -> DataFrame:
     """The monitor's three-level state after it took in the topology updates at `refresh_at`."""
     data = Inputs(spark, data_dir)
-    updated = apply_updates(data.devices(), current_devices(data.table("topology_updates")))
-    (monitor, topic), updated = side_by_side(
-        spark, lambda: _monitor_until(data, refresh_at), lambda: materialize(updated, "devices")
-    )
-    monitor.use_topology(updated)
+    monitor, topic = _monitor_until(data, refresh_at)
+    updates = current_devices(data.table("topology_updates"))
+    monitor.use_topology(apply_updates(data.devices(), updates))
     monitor.catch_up(topic.read_stream(spark))
     return monitor.result()
 
@@ -92,7 +90,7 @@ def device_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monitored_lookup(data: Inputs, monitor_type: type[HealthMonitor | LegacyMonitor]) -> DataFrame:
-    warehouse, devices = data.new_warehouse(), data.stored_devices()
+    warehouse, devices = data.new_warehouse(), data.devices()
 
     def run_monitor() -> None:
         monitor = monitor_type(warehouse)
@@ -111,7 +109,7 @@ def _monitor_until(data: Inputs, moment: datetime | str) -> tuple[HealthMonitor,
     topic = FolderTopic(scratch_folder(data.spark, "topic"))
     side_by_side(
         data.spark,
-        lambda: monitor.use_topology(data.stored_devices()),
+        lambda: monitor.use_topology(data.devices()),
         lambda: topic.append(messages.where(is_early)),
     )
     monitor.catch_up(topic.read_stream(data.spark))

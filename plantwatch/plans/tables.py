@@ -30,7 +30,7 @@ def lookup_flag_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup table after the flag writes have been applied to it."""
     data = Inputs(spark, data_dir)
     warehouse = data.new_warehouse()
-    load_devices(warehouse, data.stored_devices())
+    load_devices(warehouse, data.devices())
     apply_flag_writes(warehouse, data.table("flag_writes"))
     return warehouse.lookup.read().select(*LOOKUP_COLUMNS)
 
@@ -53,5 +53,5 @@ def topology_flags_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topology flag table after each house's flag and next device have been saved to it."""
     data = Inputs(spark, data_dir)
     warehouse = data.new_warehouse()
-    save_topology_flags(warehouse, data.table("modem_polls"), data.stored_devices())
+    save_topology_flags(warehouse, data.table("modem_polls"), data.devices())
     return warehouse.topology_flags.read()

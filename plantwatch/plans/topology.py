@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.jobs.topology import export_devices, map_households
-from plantwatch.operators.paths import with_paths
+from plantwatch.operators.paths import LINK, with_paths
 from plantwatch.plans.inputs import Inputs
 from plantwatch.reports import topology
 from plantwatch.sources.files import DEVICE_JSON_FIELDS, read_device_json
@@ -25,34 +25,34 @@ def household_topology_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every household, the device at each level above it."""
-    return topology.levels_above(Inputs(spark, data_dir).stored_devices())
+    return topology.levels_above(Inputs(spark, data_dir).devices())
 
 
 def subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every device, how much of the network depends on it."""
-    return topology.dependants(Inputs(spark, data_dir).stored_devices())
+    return topology.dependants(Inputs(spark, data_dir).devices())
 
 
 def topology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flaws of the topology export, line by line."""
     data = Inputs(spark, data_dir)
-    return topology.audit(data.table("topology_rows"), data.stored_devices())
+    return topology.audit(data.table("topology_rows"), data.devices())
 
 
 def topology_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that a loop in the upstream links cuts off from any root."""
-    devices = Inputs(spark, data_dir).stored_devices()
-    return topology.loops(with_paths(devices, devices))
+    devices = Inputs(spark, data_dir).devices()
+    return topology.loops(with_paths(devices.select(*LINK)))
 
 
 def plant_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected trees of the plant, with the fragments that hang on no optical node."""
-    return topology.trees(Inputs(spark, data_dir).stored_devices())
+    return topology.trees(Inputs(spark, data_dir).devices())
 
 
 def route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length in metres of each located device's route to its root."""
-    return topology.route_lengths(Inputs(spark, data_dir).stored_devices())
+    return topology.route_lengths(Inputs(spark, data_dir).devices())
 
 
 def flagged_device_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,18 @@ Relatives come from the stored `path` arrays, so a subtree of any depth takes on
 query per level. Ids typed by a user are only ever compared as values.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import map_colour
 from plantwatch.functions.text import empty_if_null, trim_blanks
 from plantwatch.operators.keyed import attach, restrict, top_per_key
-from plantwatch.operators.paths import self_and_path
 from plantwatch.schemas import LOOKUP_COLUMNS, READING_COLUMNS
 
 MAX_ROUTES = 300
 
+# A flagged id that is no device has a null path.
+_LINE = "concat(array(id), coalesce(path, array()))"
 _SHOWN = (
     "id",
     "device_type",
@@ -58,9 +59,8 @@ def explore_device(lookup: DataFrame, device_id: str) -> DataFrame:
 
 def ancestors_of(lookup: DataFrame, device_id: str) -> DataFrame:
     """One device and the devices on its path; no rows for an unknown id."""
-    line = lookup.where(F.col("id") == device_id).select(
-        F.expr("id AS selected_id"), F.posexplode(_line()).alias("hops", "id")
-    )
+    selected = lookup.where(F.col("id") == device_id)
+    line = selected.selectExpr("id AS selected_id", f"posexplode({_LINE}) AS (hops, id)")
     # The broadcast holds the path of a single row.
     related = lookup.join(F.broadcast(line), "id")
     return _drawn(related.withColumn("relation", F.expr("IF(hops = 0, 'self', 'ancestor')")))
@@ -82,8 +82,7 @@ def children(devices: DataFrame, flags: DataFrame, requests: DataFrame) -> DataF
     return (
         restrict(devices, wanted)
         .join(flags, "id", "left")
-        .select("id", "upstream_device_id", "device_type", "house_id", "mer_flag")
-        .withColumn("colour", map_colour())
+        .select("id", "upstream_device_id", "device_type", "house_id", "mer_flag", map_colour())
     )
 
 
@@ -96,10 +95,12 @@ def routes_from_below(devices: DataFrame, requests: DataFrame, max_routes: int =
     """The points of the lines up to each requested device from its first descendants by id."""
     below = _descendants(devices, requests).select("selected_id", "id", "hops")
     drawn = top_per_key(below, ["selected_id"], ["id"], max_routes)
-    points = attach(drawn, devices.select("id", "path"), ["id"]).select(
+    # Spark sizes an array as if it had one element, and would broadcast far too many paths.
+    paths = devices.select("id", "path").hint("merge")
+    points = attach(drawn, paths, ["id"]).selectExpr(
         "selected_id",
-        F.expr("id AS descendant_id"),
-        F.posexplode(F.slice(self_and_path(), 1, F.col("hops") + 1)).alias("step", "id"),
+        "id AS descendant_id",
+        f"posexplode(slice({_LINE}, 1, hops + 1)) AS (step, id)",
     )
     return _with_position(points, devices)
 
@@ -158,21 +159,16 @@ def as_text(result: DataFrame) -> DataFrame:
     return by_position.select(*texts).toDF(*result.columns)
 
 
-def _line() -> Column:
-    """Like `self_and_path`, also for a flagged id that is no device and so has no path."""
-    return F.coalesce(self_and_path(), F.array("id"))
-
-
 def _lines_up(devices: DataFrame, requests: DataFrame) -> DataFrame:
     selected = restrict(devices, requests.selectExpr("device_id AS id"))
-    return selected.select(F.expr("id AS selected_id"), F.posexplode(_line()).alias("step", "id"))
+    return selected.selectExpr("id AS selected_id", f"posexplode({_LINE}) AS (step, id)")
 
 
 def _descendants(devices: DataFrame, requests: DataFrame) -> DataFrame:
     """Each row once for every requested id on its path, as `selected_id` at `hops` above it."""
-    above = devices.select("*", F.posexplode("path").alias("position", "selected_id")).drop("path")
+    above = devices.selectExpr("*", "posexplode(path) AS (position, selected_id)").drop("path")
     below = restrict(above, requests.selectExpr("device_id AS selected_id"))
-    return below.withColumn("hops", F.col("position") + 1)
+    return below.selectExpr("*", "position + 1 AS hops")
 
 
 def _with_position(points: DataFrame, devices: DataFrame) -> DataFrame:
@@ -180,4 +176,4 @@ def _with_position(points: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def _drawn(related: DataFrame) -> DataFrame:
-    return related.select("selected_id", "relation", "hops", *_SHOWN, map_colour().alias("colour"))
+    return related.select("selected_id", "relation", "hops", *_SHOWN, map_colour())

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.times import utc_day
-from plantwatch.operators.health import placed_households
-from plantwatch.operators.keyed import attach
+from plantwatch.operators.health import with_house_values
+from plantwatch.operators.paths import LINK, with_paths
 from plantwatch.operators.readings import housed, timed
 from plantwatch.schemas import SNR
-from plantwatch.storage.scratch import materialize
 
 # Sketches keep 2^12 hashes, for a standard error of 1.6%.
 SKETCH_BITS = 12
@@ -42,12 +41,13 @@ def affected_accounts(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """
     names = ("accounts", "affected_accounts")
     billed = housed(readings).where("acct_nbr IS NOT NULL")
-    houses = billed.groupBy(F.expr("hse_id AS house_id")).agg(*_sketches("acct_nbr", *names))
-    homes = attach(placed_households(devices), houses, ["house_id"]).select("id", "path", *names)
-    homes = materialize(homes, "sketches")
+    houses = billed.groupBy("hse_id").agg(*_sketches("acct_nbr", *names))
+    placed = with_paths(with_house_values(devices.select(*LINK, "house_id"), houses))
+    homes = placed.where("accounts IS NOT NULL")
     feeders = homes.where("size(path) > 0").groupBy("path").agg(*_unions(names))
-    spread = feeders.select(F.explode("path").alias("device_id"), *names).union(homes.drop("path"))
-    return spread.groupBy("device_id").agg(*_unions(names)).select("device_id", *_estimates(names))
+    spread = feeders.selectExpr("explode(path) AS device_id", *names)
+    merged = spread.union(homes.select("id", *names)).groupBy("device_id").agg(*_unions(names))
+    return merged.select("device_id", *_estimates(names))
 
 
 def signal_percentiles(readings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -16,12 +16,13 @@ from plantwatch.operators.health import (
     house_counts,
     house_links,
     level_totals,
-    placed_households,
+    place_houses,
     tree_totals,
     with_health_flag,
+    with_house_values,
 )
 from plantwatch.operators.keyed import attach, latest, sums
-from plantwatch.operators.paths import on_loop, self_and_path, with_paths, with_two_upstream
+from plantwatch.operators.paths import LINK, on_loop, with_feeder, with_paths
 from plantwatch.operators.readings import housed, timed
 from plantwatch.operators.sequences import scan
 from plantwatch.operators.timeline import level_timeline
@@ -47,21 +48,20 @@ def upstream_health(modems: DataFrame, devices: DataFrame) -> DataFrame:
 
 def tree_health(modems: DataFrame, devices: DataFrame) -> DataFrame:
     """Both rule flags counted for every device over all the modems below it."""
-    return with_health_flag(tree_totals(placed_households(devices), _house_faults(modems)))
+    placed = place_houses(devices, _house_faults(modems))
+    return with_health_flag(tree_totals(placed, "houses", "modems", "red", "bad_wiring"))
 
 
 def health_by_vote(modems: DataFrame, devices: DataFrame) -> DataFrame:
     """Flag each device by a vote of its own house and its direct children, whatever their size."""
-    placed = with_paths(devices, devices).where(~on_loop()).withColumn("line", self_and_path())
-    own_votes = house_counts(modems).select(
-        F.expr("hse_id AS house_id"), mostly_red().cast("bigint").alias("own_vote")
-    )
-    forest = attach(placed, own_votes, ["house_id"], "left").selectExpr(
+    own_votes = house_counts(modems).select("hse_id", mostly_red().alias("votes_red"))
+    placed = with_paths(with_house_values(devices.select(*LINK, "house_id"), own_votes))
+    loop_entry = "nullif(int(array_position(line, stop_id)), 0)"
+    forest = placed.where(~on_loop()).selectExpr(
         "id",
-        "IF(array_contains(line, stop_id), slice(line, 1, int(array_position(line, stop_id)) - 1),"
-        " line) AS line",
-        "bigint(own_vote IS NOT NULL) AS voters",
-        "coalesce(own_vote, 0) AS red_voters",
+        f"coalesce(slice(line, 1, {loop_entry} - 1), line) AS line",
+        "bigint(votes_red IS NOT NULL) AS voters",
+        "bigint(votes_red IS TRUE) AS red_voters",
     )
     votes = vote_upwards(forest).withColumnRenamed("id", "device_id")
     return votes.withColumn("mer_flag", health_flag("red_voters", "voters"))
@@ -69,31 +69,29 @@ def health_by_vote(modems: DataFrame, devices: DataFrame) -> DataFrame:
 
 def root_causes(modems: DataFrame, devices: DataFrame, min_houses: int = 3) -> DataFrame:
     """The topmost red devices that serve at least `min_houses`: one repair order per fault."""
-    placed = with_paths(devices, devices)
-    totals = tree_totals(placed, house_counts(modems))
-    red = totals.where((F.col("houses") >= min_houses) & mostly_red())
-    candidates = placed.where(~on_loop()).selectExpr("id AS device_id", "device_type", "path")
-    suspects = materialize(candidates.join(red, "device_id"), "suspects")
+    counts = ("houses", "modems", "red")
+    placed = place_houses(devices, house_counts(modems))
+    red = tree_totals(placed, *counts).where(f"houses >= {min_houses:d}").where(mostly_red())
+    lines = placed.where(~on_loop()).selectExpr("id AS device_id", "line")
+    suspects = materialize(lines.hint("merge").join(red, "device_id"))
 
-    above = suspects.selectExpr("device_id AS suspect_id", "posexplode(path) AS (hops, device_id)")
+    above = suspects.selectExpr("device_id AS suspect_id", "posexplode(line) AS (hops, device_id)")
     blamed = attach(above, suspects.select("device_id"), ["device_id"], "left_semi")
-    blamed = blamed.groupBy("suspect_id").agg(F.expr("max_by(device_id, hops) AS cause_id"))
-    causes = suspects.join(blamed, F.expr("device_id = suspect_id"), "left")
-    own = [
-        F.expr(f"max(IF(cause_id IS NULL, {name}, NULL)) AS {name}")
-        for name in ("device_type", "houses", "modems", "red")
-    ]
-    return causes.groupBy(F.expr("coalesce(cause_id, device_id) AS device_id")).agg(
-        *own, F.expr("count(cause_id) AS suspects_below")
+    causes = latest(blamed, ["suspect_id"], ["hops"]).groupBy("device_id")
+    return (
+        causes.agg(F.expr("count(*) - 1 AS suspects_below"))
+        .join(suspects, "device_id")
+        .join(devices.selectExpr("id AS device_id", "device_type"), "device_id")
+        .select("device_id", "device_type", *counts, "suspects_below")
     )
 
 
 def triage(modems: DataFrame, devices: DataFrame) -> DataFrame:
     """For each reporting household, whether to blame the plant, its wiring, a modem or nothing."""
-    homes = with_two_upstream(households(devices), devices).selectExpr(
-        "id AS household_id", "house_id AS hse_id", "first_id AS feeder_id"
+    homes = with_feeder(households(devices), devices).selectExpr(
+        "id AS household_id", "house_id AS hse_id", "feeder_id"
     )
-    homes = materialize(attach(homes, _house_faults(modems), ["hse_id"]), "homes")
+    homes = materialize(attach(homes, _house_faults(modems), ["hse_id"]))
     fed = homes.where("feeder_id IS NOT NULL").select("feeder_id", "hse_id", "modems", "red").distinct()
     feeders = fed.groupBy("feeder_id").agg(
         F.expr("sum(modems) AS feeder_modems"), F.expr("sum(red) AS feeder_red")
@@ -104,15 +102,15 @@ def triage(modems: DataFrame, devices: DataFrame) -> DataFrame:
         "coalesce(feeder_modems - modems, 0) AS neighbour_modems",
         "coalesce(feeder_red - red, 0) AS neighbour_red",
     )
-    shared_trouble = F.expr("neighbour_modems > 0") & mostly_red("neighbour_red", "neighbour_modems")
+    neighbours_red = mostly_red("neighbour_red", "neighbour_modems")
     cause = (
-        F.when(F.expr("red > 0") & shared_trouble, "plant")
+        F.when(F.expr("red > 0 AND neighbour_modems > 0") & neighbours_red, "plant")
         .when(F.expr("bad_wiring > 0"), "wiring")
         .when(F.expr("red > 0"), "modem")
         .otherwise("none")
     )
-    return compared.select(
-        "household_id", "house_id", "feeder_id", "neighbour_modems", "neighbour_red", cause.alias("cause")
+    return compared.withColumn("cause", cause).select(
+        "household_id", "house_id", "feeder_id", "neighbour_modems", "neighbour_red", "cause"
     )
 
 
@@ -158,10 +156,15 @@ def daily_feeder_health(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 def health_by_cascade(modems: DataFrame, devices: DataFrame) -> DataFrame:
     """Signal quality by the number of amplifiers between a household and its root."""
-    placed = with_paths(households(devices), devices, carry=F.expr("device_type <=> 'amplifier'"))
-    cascades = placed.groupBy(
-        F.expr("size(array_remove(carried, false)) AS amplifiers"), F.expr("house_id AS hse_id")
-    ).agg(F.expr("count(*) AS households"))
+    marked = devices.selectExpr(*LINK, "house_id", "device_type <=> 'amplifier' AS amplifies")
+    cascades = (
+        households(with_paths(marked, carry="amplifies"))
+        .groupBy(
+            F.expr("size(array_remove(carried, false)) - int(amplifies) AS amplifiers"),
+            F.expr("house_id AS hse_id"),
+        )
+        .agg(F.expr("count(*) AS households"))
+    )
     houses = house_counts(modems, F.expr(f"sum({SNR}) AS snr_sum"))
     return (
         attach(cascades, houses, ["hse_id"], "left")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from plantwatch.functions.geo import is_located
 from plantwatch.functions.rules import mostly_red
 from plantwatch.operators.devices import households, with_coordinates
-from plantwatch.operators.health import house_counts
-from plantwatch.operators.keyed import attach
+from plantwatch.operators.health import house_counts, with_house_values
 from plantwatch.operators.proximity import proximity_clusters
 
 ZOOM_LEVELS = (10, 100, 1000)
@@ -40,5 +39,5 @@ def trouble_spots(modems: DataFrame, devices: DataFrame, radius_metres: float =
 def _located_households(modems: DataFrame, devices: DataFrame) -> DataFrame:
     """Households with a position; `is_red` is null if their house has not reported."""
     located = with_coordinates(households(devices)).where(is_located())
-    houses = house_counts(modems).select(F.expr("hse_id AS house_id"), mostly_red().alias("is_red"))
-    return attach(located, houses, ["house_id"], "left")
+    houses = house_counts(modems).select("hse_id", mostly_red().alias("is_red"))
+    return with_house_values(located, houses)

@@ -31,7 +31,7 @@ def stale_rows(readings: DataFrame) -> DataFrame:
 def stays(readings: DataFrame) -> DataFrame:
     """For each modem that has changed house, its stays in order, with their start and end."""
     modem, order = ["equip_addr"], ["poll_time", "poll_no"]
-    seen = materialize(timed(housed(readings)).select(*modem, "hse_id", *order), "sightings")
+    seen = materialize(timed(housed(readings)).select(*modem, "hse_id", *order))
     houses = seen.groupBy(*modem, "hse_id").count().groupBy(*modem)
     movers = houses.agg(F.expr("count(*) AS houses"), F.expr("sum(count) AS total")).where("houses > 1")
     steps = scan(attach(seen, movers, modem), modem, order, totals={"rank": "1"}, neighbours=["hse_id"])

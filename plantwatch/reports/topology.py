@@ -1,15 +1,14 @@
-"""The shape and the flaws of the device tree. `devices` should be a stored table."""
+"""The shape and the flaws of the device tree."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.geo import great_circle_metres, is_located
 from plantwatch.operators.devices import clean_lines, households, lines_without_id, with_coordinates
-from plantwatch.operators.health import with_shared_house
+from plantwatch.operators.health import shared_houses, with_house_values
 from plantwatch.operators.keyed import attach, sums
-from plantwatch.operators.paths import ends_in_loop, self_and_path, with_paths
+from plantwatch.operators.paths import LINK, ends_in_loop, with_paths
 from plantwatch.schemas import DEVICE_FIELDS
-from plantwatch.storage.scratch import materialize
 
 _DEVICE_ISSUES = {
     "dangling_upstream": "upstream_device_id IS NOT NULL AND upstream_known IS NULL",
@@ -22,24 +21,24 @@ _DEVICE_ISSUES = {
 
 def levels_above(devices: DataFrame) -> DataFrame:
     """For every household, the device at each level: itself at 0, then those on its path."""
-    placed = with_paths(households(devices), devices, carry=F.col("device_type"))
-    levels = placed.select("*", F.posexplode(self_and_path()).alias("topology_level", "device_id"))
+    placed = with_paths(devices.select(*LINK, "house_id", "device_type"), carry="device_type")
+    levels = households(placed).selectExpr("*", "posexplode(line) AS (topology_level, device_id)")
     return levels.selectExpr(
         "id AS household_id",
         "topology_level",
         "house_id",
         "device_id",
-        "IF(topology_level = 0, device_type, get(carried, topology_level - 1)) AS device_type",
+        "carried[topology_level] AS device_type",
     )
 
 
 def dependants(devices: DataFrame) -> DataFrame:
     """For every device, its depth and the size and height of what hangs below it."""
-    placed = with_paths(with_shared_house(devices), devices)
-    spread = placed.select(
-        F.posexplode(self_and_path()).alias("hops", "id"),
-        F.expr("size(path) AS depth"),
-        F.expr("house_id IS NOT NULL AS is_household"),
+    marked = with_house_values(devices.select(*LINK, "house_id"), shared_houses(devices))
+    spread = with_paths(marked).selectExpr(
+        "posexplode(line) AS (hops, id)",
+        "size(line) - 1 AS depth",
+        "house_id IS NOT NULL AS is_household",
         "shared_house",
     )
     # Only a house with several households can be met twice; all others are summed up at once.
@@ -70,7 +69,8 @@ def audit(lines: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
     known = devices.selectExpr("id AS upstream_device_id", "true AS upstream_known")
-    examined = attach(with_shared_house(devices), known, ["upstream_device_id"], "left")
+    examined = with_house_values(devices, shared_houses(devices))
+    examined = attach(examined, known, ["upstream_device_id"], "left")
     examined = with_coordinates(examined).withColumn("located", is_located())
     found = ", ".join(f"IF({test}, '{issue}', NULL)" for issue, test in _DEVICE_ISSUES.items())
     flawed = examined.selectExpr("line_no", f"explode(array({found})) AS issue", "id")
@@ -78,8 +78,8 @@ def audit(lines: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def loops(placed: DataFrame) -> DataFrame:
-    """The devices that reach no root, each with the loop it runs into. Takes devices with paths."""
-    trapped = placed.where(ends_in_loop()).withColumn("line", self_and_path())
+    """Of devices with their paths, those that reach no root, each with the loop it runs into."""
+    trapped = placed.where(ends_in_loop())
     entered = trapped.selectExpr("id", "line", "int(array_position(line, stop_id)) AS entry")
     return entered.selectExpr(
         "id",
@@ -91,54 +91,58 @@ def loops(placed: DataFrame) -> DataFrame:
 
 def trees(devices: DataFrame) -> DataFrame:
     """One row per root with the size and extent of its tree; `detached` unless an optical node."""
-    rooted = with_paths(with_coordinates(devices), devices).where(~ends_in_loop())
-    members = rooted.withColumns({"root_id": F.element_at(self_and_path(), -1), "located": is_located()})
+    described = devices.select(*LINK, "device_type", "house_id", "latitude", "longitude")
+    members = with_paths(with_coordinates(described)).where(~ends_in_loop())
     extent = [
         F.expr(f"{end}(IF(located, {axis}, NULL)) AS {end}_{axis}")
         for axis in ("latitude", "longitude")
         for end in ("min", "max")
     ]
-    sizes = members.groupBy("root_id").agg(
-        F.expr("count(*) AS devices"),
-        F.expr("count(house_id) AS households"),
-        F.expr("count_if(device_type = 'amplifier') AS amplifiers"),
-        F.expr("max(size(path)) AS max_depth"),
-        *extent,
+    sizes = (
+        members.withColumn("located", is_located())
+        .groupBy(F.expr("element_at(line, -1) AS root_id"))
+        .agg(
+            F.expr("count(*) AS devices"),
+            F.expr("count(house_id) AS households"),
+            F.expr("count_if(device_type = 'amplifier') AS amplifiers"),
+            F.expr("max(size(line)) - 1 AS max_depth"),
+            *extent,
+        )
     )
-    roots = devices.selectExpr(
-        "id AS root_id", "device_type AS root_type", "NOT device_type <=> 'optical_node' AS detached"
+    roots = members.where("size(line) = 1").selectExpr(
+        "id AS root_id",
+        "device_type AS root_type",
+        "NOT device_type <=> 'optical_node' AS detached",
     )
     return roots.join(sizes, "root_id")
 
 
 def route_lengths(devices: DataFrame) -> DataFrame:
     """The length of each located device's route to its root, skipping devices with no position."""
-    devices = with_coordinates(devices)
-    point = F.struct("id", "latitude", "longitude")
-    placed = with_paths(devices.where(is_located()), devices, carry=F.when(is_located(), point))
-    routes = placed.select("id", F.concat(F.array(point), F.array_compact("carried")).alias("route"))
-    legs = F.size("route") - 1
-    metres = F.zip_with(F.slice("route", 1, legs), F.slice("route", 2, legs), great_circle_metres)
-    return routes.select(
+    point = F.when(is_located(), F.struct("id", "latitude", "longitude"))
+    placed = with_paths(with_coordinates(devices).select(*LINK, point.alias("point")), carry="point")
+    routes = placed.where("point IS NOT NULL").selectExpr("id", "array_compact(carried) AS route")
+    leg = great_circle_metres("point", "route[greatest(step - 1, 0)]")
+    legs = f"transform(route, (point, step) -> {leg})"
+    return routes.selectExpr(
         "id",
-        F.expr("element_at(route, -1).id AS end_id"),
-        F.expr("size(route) AS points"),
-        F.aggregate(metres, F.lit(0.0), lambda total, leg: total + leg).alias("route_metres"),
+        "element_at(route, -1).id AS end_id",
+        "size(route) AS points",
+        f"aggregate({legs}, 0D, (total, leg) -> total + leg) AS route_metres",
     )
 
 
 def below_flagged(devices: DataFrame, flags: DataFrame) -> DataFrame:
     """The households with a red device on their path, with the nearest and the topmost one."""
-    marked = devices.join(flags, "id", "left").selectExpr(
-        "id", "house_id", "upstream_device_id", "mer_flag <=> 1 AS flagged"
-    )
-    marked = materialize(marked, "devices")
-    placed = with_paths(households(marked), marked, carry=F.col("flagged"))
-    return placed.where("array_contains(carried, true)").selectExpr(
+    marked = devices.join(flags, "id", "left")
+    marked = marked.selectExpr(*LINK, "house_id", "mer_flag <=> 1 AS flagged")
+    placed = households(with_paths(marked, carry="flagged"))
+    above = placed.selectExpr("*", "slice(carried, 2, size(carried)) AS flags")
+    return above.where("array_contains(flags, true)").selectExpr(
         "id AS household_id",
         "house_id",
-        "size(array_remove(carried, false)) AS flagged_above",
-        "element_at(path, int(array_position(carried, true))) AS nearest_id",
-        "int(array_position(carried, true)) AS nearest_hops",
-        "element_at(path, -int(array_position(reverse(carried), true))) AS topmost_id",
+        "size(array_remove(flags, false)) AS flagged_above",
+        "line[int(array_position(flags, true))] AS nearest_id",
+        "int(array_position(flags, true)) AS nearest_hops",
+        "element_at(line, -int(array_position(reverse(flags), true))) AS topmost_id",
     )

@@ -64,7 +64,7 @@ def _numbered(records: DataFrame, name: str) -> DataFrame:
     split = ["file_path", "file_block_start"]
     places = [f"_metadata.{column}" for column in split]
     located = records.selectExpr("*", *places, "monotonically_increasing_id() AS row_id")
-    located = materialize(located, "records")
+    located = materialize(located)
     sizes = located.groupBy(*split).agg(F.expr("count(*) AS size"), F.expr("max(row_id) AS last_id"))
     last_number = F.sum("size").over(Window.orderBy(*split))
     shifts = sizes.select(*split, (last_number - F.col("last_id")).alias("shift"))

@@ -1,49 +1,51 @@
-"""Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
+"""Intermediate results in the cluster's shared checkpoint folder, safe from executor loss.
+
+With `spark.cleaner.referenceTracking.cleanCheckpoints` on, Spark clears each checkpoint once nothing
+uses it any more. A stream that runs for days needs that.
+"""
 
 import re
 import tempfile
+import threading
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not _LOCAL_MASTER.fullmatch(context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plantwatch-"))
-    return context.getCheckpointDir()
+_choosing_root = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The location of a new, unused folder below `spark.checkpoint.dir`."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark).rstrip('/')}/plantwatch-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark).rstrip('/')}/plantwatch-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into scratch Parquet and read them back.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a reliable checkpoint, for steps that read them several times."""
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
 
-    Besides cutting the lineage, this tells the optimizer the true size of the rows, so it
-    broadcasts them only while they are small, and lets later steps read only some columns.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
 
-
-def materialize_counting(
-    rows: DataFrame, label: str, condition: Column | None = None
-) -> tuple[DataFrame, int]:
-    """`materialize`, and count the rows (that meet `condition`) in the same pass."""
+def materialize_measuring(rows: DataFrame, *measures: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """`materialize`, followed by the value of each SQL aggregate, taken in the same pass."""
     seen = Observation()
-    tally = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(seen, tally.alias("rows")), label)
-    return stored, seen.get["rows"]
+    named = [F.expr(f"{measure} AS m{index}") for index, measure in enumerate(measures)]
+    stored = materialize(rows.observe(seen, *named))
+    values = seen.get
+    return stored, *(values[f"m{index}"] or 0 for index in range(len(measures)))
+
+
+def _shared_root(spark: SparkSession) -> str:
+    """The folder that the session names. Only a local session may go without and get its own."""
+    context = spark.sparkContext
+    with _choosing_root:
+        in_use = context.getCheckpointDir()
+        root = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if not root:
+            if not _LOCAL_MASTER.fullmatch(context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="plantwatch-")
+        if not in_use:
+            context.setCheckpointDir(root)
+        return root

@@ -6,7 +6,7 @@ New installations want `HealthMonitor`. These jobs reproduce the old numbers, fl
 from pyspark.sql import Column, DataFrame
 
 from plantwatch.concurrency import side_by_side
-from plantwatch.functions.times import slot_of
+from plantwatch.functions.times import slot_of_arrival
 from plantwatch.operators import counters
 from plantwatch.operators.health import main_households, with_health_flag
 from plantwatch.operators.keyed import latest, restrict
@@ -57,7 +57,7 @@ class FeederCounterJob(HouseCounterJob):
         self.feeders = self._keyed_table("feeders", counters.FEEDER_COUNTERS, key=["device_id"])
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        touched = keys_to_refresh(self.feeders, self._count_houses(rows, batch, slot_of()))
+        touched = keys_to_refresh(self.feeders, self._count_houses(rows, batch, slot_of_arrival()))
         homes, needed = self.topology.read(), None
         if touched is not None:
             homes = homes.selectExpr("*", "coalesce(feeder_id, household_id) AS branch")

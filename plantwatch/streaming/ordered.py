@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
-from plantwatch.functions.times import slot_of
+from plantwatch.functions.times import slot_of_arrival
 from plantwatch.storage.scratch import materialize
 from plantwatch.storage.tables import ProvisionalTable, Table
 from plantwatch.storage.warehouse import Warehouse
@@ -91,7 +91,7 @@ class OrderedJob(BatchwiseJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         position = F.expr(self.position)
-        arrivals = self.events(rows.withColumn("slot", slot_of()))
+        arrivals = self.events(rows.withColumn("slot", slot_of_arrival()))
         events, start = self._unsettled(arrivals, position, batch)
         slots = events.groupBy("slot").agg(F.min(position).alias("first"))
         open_slots = slots.orderBy(F.desc("slot")).take(self._open_slots)
@@ -115,7 +115,7 @@ class OrderedJob(BatchwiseJob):
         if not behind.isEmpty():
             unseen = behind.join(self.journal.read(before=batch), "msg_offset", "left_anti")
             if not unseen.isEmpty():
-                return materialize(self.journal.read().distinct(), "journal"), None
+                return materialize(self.journal.read().distinct()), None
         return held.union(arrived.where(position >= start)), start
 
     def _output_table(self, name: str, schema: str) -> ProvisionalTable:

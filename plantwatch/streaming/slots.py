@@ -75,7 +75,7 @@ class AlertJob(_RollupHistoryJob):
         step.report(self.alerts, turned.withColumn("alert", F.expr("IF(is_red, 'raised', 'cleared')")))
 
     def result(self) -> DataFrame:
-        batch_start = slot_start().alias("batch_start")
+        batch_start = slot_start()
         return self.alerts.read().select(*DEVICE_LEVEL, batch_start, "alert", "modems", "red")
 
 
@@ -120,7 +120,7 @@ class SnapshotJob(_RollupHistoryJob):
     def result(self) -> DataFrame:
         so_far = Window.partitionBy("topology_level").orderBy("slot")
         return self.moves.read().select(
-            slot_start().alias("batch_start"),
+            slot_start(),
             "topology_level",
             F.sum("appeared").over(so_far).alias("devices"),
             F.sum("reddened").over(so_far).alias("red_devices"),
@@ -166,7 +166,7 @@ class BatchGateJob(OrderedJob):
 
     def result(self) -> DataFrame:
         return self.fates.read().select(
-            slot_start().alias("batch_start"),
+            slot_start(),
             "messages",
             "invalid_messages",
             "first_invalid_offset",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plantwatch.concurrency import side_by_side
-from plantwatch.functions.times import MICROS_PER_SECOND, minute_start, slot_of, slot_start
+from plantwatch.functions.times import BATCH_SECONDS, MICROS_PER_SECOND, period_start
 from plantwatch.operators.keyed import sums, top_per_key
 from plantwatch.operators.readings import message_readings, parse_lines
 from plantwatch.schemas import SNR
@@ -38,7 +38,7 @@ class PreviewJob(BatchwiseJob):
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        readings = message_readings(rows).withColumn("batch_start", slot_start(slot_of()))
+        readings = message_readings(rows).withColumn("batch_start", period_start("received_at", BATCH_SECONDS))
         written = self.previews.append(self._first(readings), batch)
         if self._show:
             written.orderBy(F.desc("batch_start"), "place").show(self._row_limit, truncate=False)
@@ -111,7 +111,7 @@ class MinuteHealthJob(BatchwiseJob):
         with cached(narrow.withColumn("late", delay > self._allowed_micros)) as readings:
             parts = readings.where("poll_time IS NOT NULL").select(
                 "node",
-                minute_start("poll_time").alias("poll_minute"),
+                period_start("poll_time", 60).alias("poll_minute"),
                 F.expr("int(NOT late) AS readings"),
                 F.expr("IF(late, 0, mer_flag) AS red_readings"),
                 F.expr("int(late) AS late_readings"),
