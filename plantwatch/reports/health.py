@@ -182,7 +182,7 @@ def worse_than_peers(modems: DataFrame, devices: DataFrame, gap_db: float = 3.0)
     """
     links = house_links(devices, (1,)).selectExpr("hse_id", "device_id AS feeder_id")
     peers = attach(modems, links, ["hse_id"]).selectExpr("feeder_id", *HOUSE_MODEM, f"{SNR} AS snr")
-    peers = materialize(peers, "peers")
+    peers = materialize(peers)
     histogram = peers.groupBy("feeder_id", "snr").agg(F.expr("count(*) AS ties"))
     ranked = scan(histogram, ["feeder_id"], ["snr"], totals={"last_rank": "ties"})
     sizes = peers.groupBy("feeder_id").agg(F.expr("count(*) AS peers")).where("peers >= 3")

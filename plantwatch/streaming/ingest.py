@@ -112,7 +112,7 @@ class MappedReadingsJob(StreamJob):
         super().__init__(warehouse)
         self._location = f"{self.folder}/readings"
         self.household_map = self._table(
-            "household_map", "line_no bigint, id string, house_id string, first_id string, second_id string"
+            "household_map", "line_no bigint, id string, house_id string, feeder_id string, second_id string"
         )
 
     def use_topology_lines(self, lines: DataFrame) -> None:
@@ -131,7 +131,7 @@ class MappedReadingsJob(StreamJob):
             "hse_id",
             "mer_flag",
             "id AS household_id",
-            "first_id AS first_upstream_id",
+            "feeder_id AS first_upstream_id",
             "second_id AS second_upstream_id",
         )
         return enriched.writeStream.format("parquet").option("path", self._location)
