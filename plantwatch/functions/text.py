@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BLANKS = "".join(map(chr, range(0x21)))
+_DIGITS_TO_TRY = {"float": (6, 7, 8), "double": (15, 16)}
+# Enough decimal places for the smallest double.
+_MAX_DECIMALS = 325
 # Spark's casts also take an integer with blanks, "1f", "1d" and "0x1p3"; these patterns do not.
 _SPELLING = {"int": "[0-9+-]++", "float": "[^dDfFxX|]++", "double": "[^dDfFxX|]++"}
 
@@ -44,6 +47,17 @@ def to_number(text: str, kind: str) -> Column:
     return F.expr(f"IF({are_numbers({text: kind})}, try_cast({text} AS {kind}), NULL)")
 
 
+def plain_decimal(column: str, kind: str) -> Column:
+    """A "float" or "double" column as its shortest decimal text, without an exponent."""
+    text = f"string({column})"
+    # Where it uses an exponent, Java 17 may also print more digits than it takes.
+    shorter = [f"format_string('%.{digits - 1}e', {column})" for digits in _DIGITS_TO_TRY[kind]]
+    exact = [f"IF({kind}({attempt}) = {column}, {attempt}, NULL)" for attempt in shorter]
+    shortest = f"double(coalesce({', '.join(exact)}, {text}))"
+    spelled_out = f"format_number({shortest}, '0.0{'#' * _MAX_DECIMALS}')"
+    return F.expr(f"IF(contains({text}, 'E'), {spelled_out}, {text})")
+
+
 def device_token(device_id: Column | str, device_type: Column | str) -> Column:
     """Name a device as `id_type`, the form used in household maps and flag writes."""
     return F.concat(device_id, F.lit("_"), empty_if_null(device_type))

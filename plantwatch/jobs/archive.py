@@ -1,6 +1,6 @@
 """The long-term archive of polled readings: typed, flagged, and in one folder per UTC day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
@@ -9,7 +9,7 @@ from plantwatch.operators.keyed import attach
 from plantwatch.operators.readings import accepted, parse_polls, rejected
 from plantwatch.schemas import READING_COLUMNS, READING_DDL
 from plantwatch.storage import folders
-from plantwatch.storage.tables import Table, distinct_table
+from plantwatch.storage.tables import KeyedTable, distinct_table
 
 _READINGS = f"poll_no bigint, poll_time timestamp, {READING_DDL}, poll_day date"
 _QUARANTINE = "poll_no bigint, record array<string>, reason string, bad_position int"
@@ -28,41 +28,53 @@ class ReadingsArchive:
         self.spark = spark
         self.location = f"{folder}/readings"
         self.quarantine = distinct_table(spark, f"{folder}/quarantine", _QUARANTINE)
-        self.manifest = Table(spark, f"{folder}/manifest", _MANIFEST)
+        self.manifest = KeyedTable(spark, f"{folder}/manifest", _MANIFEST, key=["poll_day"])
 
     def add(self, polls: DataFrame) -> None:
-        """Archive the readings of an export that are not there yet, and recount the manifest.
+        """Archive the readings of an export that are not there yet, and recount their days.
 
         Days are added to, not overwritten, because an export also brings late rows of past days.
+        The folders of other days are not read, so the cost does not grow with the archive.
         """
         parsed = parse_polls(polls)
+        readings = accepted(parsed).select(
+            "poll_no", "poll_time", *READING_COLUMNS, utc_day("poll_time").alias("poll_day")
+        )
+        same_days = F.lit(True)
+        if folders.exists(self.spark, self.location):
+            same_days = _on_days_of(readings)
+            archived = self.read().where(same_days).select(*_IDENTITY)
+            readings = attach(readings, archived, _IDENTITY, "left_anti")
         side_by_side(
             self.spark,
-            lambda: self._add_readings(accepted(parsed)),
+            lambda: self._append(readings),
             lambda: self.quarantine.append(rejected(parsed)),
         )
-        days = self.read().groupBy("poll_day")
-        self.manifest.replace(
-            days.agg(
-                F.expr("count(*) AS readings"),
-                F.expr("count(DISTINCT equip_addr) AS modems"),
-                F.expr("sum(mer_flag) AS red_readings"),
-                F.expr("sum(inhome_wiring_flag) AS bad_wiring_readings"),
-                F.expr("min(poll_no) AS first_poll_no"),
-                F.expr("max(poll_no) AS last_poll_no"),
-            )
-        )
+        self.manifest.upsert(_count_days(self.read().where(same_days)))
 
     def read(self) -> DataFrame:
         """All archived readings; a filter on `poll_day` reads only those folders."""
         return self.spark.read.schema(_READINGS).parquet(self.location)
 
-    def _add_readings(self, readings: DataFrame) -> None:
-        readings = readings.select(
-            "poll_no", "poll_time", *READING_COLUMNS, utc_day("poll_time").alias("poll_day")
-        )
-        if folders.exists(self.spark, self.location):
-            readings = attach(readings, self.read().select(*_IDENTITY), _IDENTITY, "left_anti")
+    def _append(self, readings: DataFrame) -> None:
         # Rebalancing gives each day few files, yet lets many tasks write a large day.
         by_day = readings.hint("rebalance", "poll_day").write.partitionBy("poll_day")
         by_day.mode("append").parquet(self.location)
+
+
+def _on_days_of(readings: DataFrame) -> Column:
+    """A filter for the days that occur. Poll times have two-digit years, which bounds the list."""
+    days = [row.poll_day for row in readings.select("poll_day").distinct().collect()]
+    day = F.col("poll_day")
+    return day.isin([known for known in days if known]) | (day.isNull() & F.lit(None in days))
+
+
+def _count_days(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("poll_day").agg(
+        F.expr("count(*) AS readings"),
+        F.expr("count(DISTINCT equip_addr) AS modems"),
+        F.expr("sum(mer_flag) AS red_readings"),
+        F.expr("sum(inhome_wiring_flag) AS bad_wiring_readings"),
+        F.expr("min(poll_no) AS first_poll_no"),
+        F.expr("max(poll_no) AS last_poll_no"),
+    )

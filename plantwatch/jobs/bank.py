@@ -8,7 +8,7 @@ from plantwatch.storage.warehouse import Warehouse
 
 
 def load_bank(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Store the accounts and offer them to SQL as `bank`. Headers are dropped, bad lines kept aside."""
+    """Store the accounts and offer them to SQL as `bank`; drop headers, set bad lines aside."""
     parsed = parse_bank_lines(lines)
     accounts, _ = side_by_side(
         warehouse.spark,

@@ -9,7 +9,6 @@ from plantwatch.functions.text import device_token
 from plantwatch.operators.health import house_counts, house_modems, main_households
 from plantwatch.operators.keyed import latest
 from plantwatch.operators.readings import message_readings, poll_readings
-from plantwatch.schemas import READING_COLUMNS
 from plantwatch.storage.scratch import materialize
 from plantwatch.storage.warehouse import BEFORE_ANY_MESSAGE, Warehouse
 
@@ -19,7 +18,7 @@ MAX_KEY_LENGTH = 30
 
 def backfill_households(warehouse: Warehouse, polls: DataFrame) -> None:
     """Load each modem's last poll. It never displaces a row that came from a live message."""
-    newest = latest(poll_readings(polls).select("poll_no", *READING_COLUMNS), ["equip_addr"], ["poll_no"])
+    newest = latest(poll_readings(polls), ["equip_addr"], ["poll_no"])
     warehouse.households.append(newest.withColumn("msg_offset", F.lit(BEFORE_ANY_MESSAGE)))
 
 

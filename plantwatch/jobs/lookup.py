@@ -6,31 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
-from plantwatch.operators.devices import (
-    apply_updates,
-    current_devices,
-    lines_without_id,
-    with_coordinates,
-)
-from plantwatch.operators.lookup import with_target
+from plantwatch.operators.devices import current_devices, lines_without_id, with_coordinates
+from plantwatch.operators.keyed import latest
+from plantwatch.operators.lookup import split_path, with_target
 from plantwatch.operators.paths import with_paths
 from plantwatch.reports.dashboard import as_text
 from plantwatch.schemas import DEVICE_FIELDS
 from plantwatch.sources.database import Database
-from plantwatch.sources.files import read_device_json
+from plantwatch.sources.files import FILE_PLACE, read_device_json
 from plantwatch.storage.scratch import materialize
 from plantwatch.storage.warehouse import Warehouse
 
+_FIELDS = f"struct({', '.join(DEVICE_FIELDS)})"
+_PATH_DIGEST = "sha2(array_join(path, '|'), 256)"
+
 
 def load_device_json(warehouse: Warehouse, location: str) -> None:
-    """Create the dashboard's tables if needed and upsert the devices of exported JSON lines."""
+    """Create the dashboard's tables if needed and upsert the devices of exported JSON lines.
+
+    Of several lines for one id, the last counts. Lines that give no device are set aside.
+    """
     warehouse.create()
     lines = read_device_json(warehouse.spark, location)
-    devices = lines.where("readable").selectExpr(
+    listed = latest(lines.where("readable"), ["id"], FILE_PLACE).selectExpr(
         *[f"nullif({name}, '') AS {name}" for name in DEVICE_FIELDS], "node_path"
     )
-    path = F.expr(r"IF(node_path <> '', split(node_path, r'\|'), array())")
-    devices = with_coordinates(devices.dropDuplicates(["id"])).withColumn("path", path)
+    devices = with_coordinates(listed).withColumn("path", split_path("node_path"))
     side_by_side(
         warehouse.spark,
         lambda: warehouse.lookup.devices.upsert(devices),
@@ -38,10 +39,15 @@ def load_device_json(warehouse: Warehouse, location: str) -> None:
     )
 
 
+def lookup_rows(devices: DataFrame) -> DataFrame:
+    """Devices as the lookup table stores them: with numeric coordinates and their paths."""
+    return with_paths(with_coordinates(devices.select(*DEVICE_FIELDS)))
+
+
 def load_devices(warehouse: Warehouse, devices: DataFrame) -> None:
     """Upsert devices with their paths straight into the lookup table, without the JSON."""
     warehouse.create()
-    warehouse.lookup.devices.upsert(with_paths(with_coordinates(devices)))
+    warehouse.lookup.devices.upsert(lookup_rows(devices))
 
 
 def apply_flag_writes(warehouse: Warehouse, flag_writes: DataFrame) -> None:
@@ -61,14 +67,15 @@ def reload_topology(warehouse: Warehouse, update_lines: DataFrame) -> DataFrame:
     or whose path has changed.
     """
     table = warehouse.lookup.devices
-    before = table.read()
-    updates = with_coordinates(current_devices(update_lines))
-    whole_row = f"struct({', '.join(before.columns)})"
-    old_rows = before.selectExpr("id", f"{whole_row} AS old").hint("merge")
-    after = with_paths(apply_updates(before.drop("path"), updates))
-    changed = after.join(old_rows, "id", "left").where(f"NOT {whole_row} <=> old")
-    rerouted = "NOT array_join(path, '|') <=> array_join(old.path, '|') AS rerouted"
-    changed = materialize(changed.selectExpr(*before.columns, rerouted))
+    # A digest stands in for the old path, so that the paths themselves are never shuffled.
+    stored = table.read().selectExpr("id", f"{_FIELDS} AS old", f"{_PATH_DIGEST} AS old_digest")
+    updates = with_coordinates(current_devices(update_lines)).selectExpr("id", f"{_FIELDS} AS new")
+    merged = stored.join(updates, "id", "full").selectExpr(
+        "coalesce(new, old) AS device", "NOT coalesce(new, old) <=> old AS edited", "old_digest"
+    )
+    placed = with_paths(merged.select("device.*", "edited", "old_digest"))
+    rerouted = F.expr(f"NOT {_PATH_DIGEST} <=> old_digest")
+    changed = materialize(placed.withColumn("rerouted", rerouted).where("edited OR rerouted"))
     side_by_side(
         warehouse.spark,
         lambda: table.upsert(changed),

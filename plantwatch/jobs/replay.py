@@ -25,7 +25,7 @@ def replay_export(polls: DataFrame, topology_lines: DataFrame, folder: str) -> D
         lambda: topic.publish(encode_lines(polls)),
     )
     monitor = HealthMonitor(warehouse)
-    monitor.use_topology(warehouse.lookup.devices.read())
+    monitor.use_paths(warehouse.lookup.devices.read())
     monitor.catch_up(topic.read_stream(spark))
     red = warehouse.lookup.read().where("mer_flag = 1")
     return red.select(

@@ -4,21 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
-from plantwatch.functions.text import device_token
-from plantwatch.operators.devices import (
-    clean_lines,
-    current_devices,
-    first_listed_devices,
-    households,
-    lines_without_id,
-)
-from plantwatch.operators.keyed import attach
-from plantwatch.operators.lookup import with_node_path
-from plantwatch.operators.paths import LINK, ends_in_loop, on_loop, with_paths
+from plantwatch.functions.text import device_token, null_if_empty, token_id
+from plantwatch.operators.devices import clean_lines, current_devices, households, lines_without_id
+from plantwatch.operators.lookup import split_path, with_node_path
+from plantwatch.operators.paths import ends_in_loop, on_loop, with_paths
 from plantwatch.reports.topology import loops
 from plantwatch.schemas import HOUSEHOLD_MAP_FIELDS
 from plantwatch.sources.files import write_device_json, write_household_map
-from plantwatch.storage.scratch import materialize
 
 
 def export_devices(lines: DataFrame, folder: str) -> str:
@@ -44,7 +36,7 @@ def map_households(lines: DataFrame, folder: str) -> DataFrame:
     first line. `broken` gets the households whose climb ends at an unknown id or in a loop.
     Returns the map with the `line_no` of each line.
     """
-    climbs = materialize(household_climbs(lines))
+    climbs = _household_climbs(lines)
     mapped = climbs.select("line_no", *HOUSEHOLD_MAP_FIELDS).fillna("")
     broken = climbs.where("problem IS NOT NULL")
     broken = broken.select("line_no", "id", "house_id", "stop_id", "problem")
@@ -56,22 +48,42 @@ def map_households(lines: DataFrame, folder: str) -> DataFrame:
     return mapped
 
 
-def household_climbs(lines: DataFrame) -> DataFrame:
+def mapped_paths(household_map: DataFrame) -> DataFrame:
+    """The `id`, `house_id` and `path` of each line of a household map."""
+    return household_map.select(
+        null_if_empty("id").alias("id"),
+        "house_id",
+        F.transform(split_path("upstream_path"), token_id).alias("path"),
+    )
+
+
+def _household_climbs(lines: DataFrame) -> DataFrame:
     """Each household line with its `upstream_path`, and any `problem` met at `stop_id`.
 
-    A line takes over the whole line of the device above it, cut short where its own id comes up.
+    Only an id's first line stands for the device. The other lines climb without an id, so that
+    nothing hangs on them, and are cut short afterwards where their own id comes up.
     """
-    named = first_listed_devices(lines).select(*LINK, device_token("id", "device_type").alias("token"))
-    chains = with_paths(named, carry="token").withColumn("circles", ends_in_loop())
-    chains = chains.selectExpr("id AS upstream_device_id", "line", "carried", "stop_id", "circles")
-    homes = attach(households(clean_lines(lines)), chains.hint("merge"), ["upstream_device_id"], "left")
-    climbs = homes.selectExpr("*", "nullif(int(array_position(line, id)), 0) AS own_place").selectExpr(
+    cleaned = clean_lines(lines).withColumnRenamed("id", "own_id")
+    first_lines = lines.where("id <> ''").groupBy("id").agg(F.expr("min(line_no) AS line_no"))
+    climbers = cleaned.join(first_lines, "line_no", "left")
+    climbers = climbers.withColumn("token", device_token("id", "device_type")).drop("device_type")
+    climbs = households(with_paths(climbers, carry="token")).withColumns(
+        {
+            "own_place": F.expr("nullif(int(array_position(path, own_id)), 0)"),
+            "ends_in_loop": ends_in_loop(),
+        }
+    )
+    steps = "coalesce(own_place - 1, size(path))"
+    return climbs.selectExpr(
         "line_no",
-        *HOUSEHOLD_MAP_FIELDS[:-1],
-        "array_join(coalesce(slice(carried, 1, own_place - 1), carried), '|') AS upstream_path",
-        """CASE WHEN own_place IS NOT NULL THEN id WHEN line IS NULL THEN upstream_device_id
-            ELSE stop_id END AS stop_id""",
-        "circles OR own_place IS NOT NULL AS circles",
+        "own_id AS id",
+        "house_id",
+        "gnis_id",
+        "latitude",
+        "longitude",
+        "node_number",
+        f"array_join(slice(carried, 2, {steps}), '|') AS upstream_path",
+        "IF(own_place IS NULL, stop_id, own_id) AS stop_id",
+        """CASE WHEN ends_in_loop OR own_place IS NOT NULL THEN 'loop'
+            WHEN stop_id IS NOT NULL THEN 'unknown_id' END AS problem""",
     )
-    problem = "CASE WHEN circles THEN 'loop' WHEN stop_id IS NOT NULL THEN 'unknown_id' END"
-    return climbs.withColumn("problem", F.expr(problem)).drop("circles")

@@ -1 +1 @@
-"""Models learned from the poll history. Spark passes over the data; the models are a few numbers."""
+"""Models learned from the poll history. Spark passes over the data; a model is a few numbers."""

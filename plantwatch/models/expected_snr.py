@@ -1,5 +1,6 @@
 """A linear model of how much of the SNR the wiring measurements explain."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import Self
@@ -30,32 +31,19 @@ class ExpectedSnrModel(SavedModel):
         The small system is solved by pseudo-inverse, so the fitted values are exact even where a
         feature is constant, as the channel width often is, or follows from the others.
         """
-        columns = (*FEATURES, SNR)
-        pairs = list(combinations_with_replacement(range(len(columns)), 2))
-        moments = readings.selectExpr(
-            "count(*) AS readings",
-            f"array({', '.join(f'avg({name})' for name in columns)}) AS means",
-            f"array({', '.join(f'min({name}) < max({name})' for name in FEATURES)}) AS varies",
-            f"array({', '.join(f'covar_pop({columns[i]}, {columns[j]})' for i, j in pairs)}) AS spread",
-        ).first()
+        means, covariance = _moments(readings, (*FEATURES, SNR))
+        varying = np.flatnonzero(covariance.diagonal()[:-1] > 0)
+        scale = np.sqrt(covariance[varying, varying])
+        correlation = covariance[np.ix_(varying, varying)] / np.outer(scale, scale)
+        with_snr = covariance[varying, -1] / scale
         weights = np.zeros(len(FEATURES))
-        if not moments.readings:
-            return cls(0.0, weights.tolist())
-
-        covariance = np.zeros((len(columns), len(columns)))
-        for (i, j), value in zip(pairs, moments.spread, strict=True):
-            covariance[i, j] = covariance[j, i] = value
-        used = np.flatnonzero(moments.varies)
-        scale = np.sqrt(covariance[used, used])
-        correlation = covariance[np.ix_(used, used)] / np.outer(scale, scale)
-        solution, *_ = np.linalg.lstsq(correlation, covariance[used, -1] / scale, _RANK_TOLERANCE)
-        weights[used] = solution / scale
-        *feature_means, mean_snr = moments.means
-        return cls(float(mean_snr - weights @ feature_means), weights.tolist())
+        weights[varying] = np.linalg.lstsq(correlation, with_snr, _RANK_TOLERANCE)[0] / scale
+        return cls(float(means[-1] - weights @ means[:-1]), weights.tolist())
 
     def predict(self) -> Column:
         """The SNR that the model expects of a reading."""
-        terms = [F.col(name).cast("double") * w for name, w in zip(FEATURES, self.weights, strict=True)]
+        weighted = zip(FEATURES, self.weights, strict=True)
+        terms = [F.col(name).cast("double") * weight for name, weight in weighted]
         return sum(terms, F.lit(self.intercept))
 
     def compare_modems(self, readings: DataFrame) -> DataFrame:
@@ -65,3 +53,23 @@ class ExpectedSnrModel(SavedModel):
             F.expr(f"avg({SNR}) AS mean_snr"),
             F.avg(self.predict()).alias("expected_snr"),
         )
+
+
+def _moments(readings: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the covariance matrix of the columns; all zero if there are no rows.
+
+    Products are summed relative to one of the rows. That keeps the sums small enough to subtract
+    without losing digits, and gives a constant column a variance of exactly zero.
+    """
+    origin = readings.select(*columns).first()
+    if origin is None:
+        return np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+    shifted = readings.selectExpr(*[f"{name} - {origin[name]!r}D AS {name}" for name in columns])
+    terms = ["1D", *columns]
+    products = [f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2)]
+    sums = np.zeros((len(terms), len(terms)))
+    upper = np.triu_indices(len(terms))
+    sums[upper] = sums.T[upper] = shifted.selectExpr(*products).first()
+    averages = sums / sums[0, 0]
+    offsets = averages[0, 1:]
+    return np.array(origin) + offsets, averages[1:, 1:] - np.outer(offsets, offsets)

@@ -36,10 +36,9 @@ class ImpairmentModel(SavedModel):
     @classmethod
     def fit(cls, modems: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> Self:
         """Learn from one row per modem. They are read several times and should be stored."""
-        means, factors = modems.select(
-            F.array(*[F.expr(f"coalesce(avg({name}), 0)") for name in FEATURES]),
-            F.array(*[F.expr(f"IF(min({n}) < max({n}), 1 / stddev_pop({n}), 0)") for n in FEATURES]),
-        ).first()
+        averages = [F.expr(f"coalesce(avg({n}), 0)") for n in FEATURES]
+        scales = [F.expr(f"IF(min({n}) < max({n}), 1 / stddev_pop({n}), 0)") for n in FEATURES]
+        means, factors = modems.select(F.array(*averages), F.array(*scales)).first()
         model = cls(means, factors, np.zeros((clusters, len(FEATURES))).tolist())
         points, weights = _grid_summary(model._scaled(modems))
         if not len(points):
@@ -55,11 +54,12 @@ class ImpairmentModel(SavedModel):
 
     def _scaled(self, modems: DataFrame) -> DataFrame:
         scaling = zip(FEATURES, self.means, self.factors, _SCALED, strict=True)
-        return modems.selectExpr("*", *[f"({f} - {mean!r}D) * {by!r}D AS {s}" for f, mean, by, s in scaling])
+        scaled = [f"({raw} - {mean!r}D) * {by!r}D AS {name}" for raw, mean, by, name in scaling]
+        return modems.selectExpr("*", *scaled)
 
     def _measured(self, modems: DataFrame) -> DataFrame:
         distances = ", ".join(
-            " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(_SCALED, centre, strict=True))
+            " + ".join(f"pow({x} - {at!r}D, 2)" for x, at in zip(_SCALED, centre, strict=True))
             for centre in self.centres
         )
         measured = self._scaled(modems).selectExpr("*", f"array({distances}) AS distances")

@@ -4,13 +4,14 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import SNR_LIMIT
 from plantwatch.models.saved import SavedModel
 from plantwatch.operators.readings import snr_history
-from plantwatch.operators.sequences import scan
+from plantwatch.operators.sequences import Following, Previous, scan
 from plantwatch.schemas import SNR
 
 # The edges of the SNR bands, in dB from the limit: narrow where a reading could go either way.
@@ -25,15 +26,13 @@ _CELL_PRIOR = 20
 def forecast_examples(readings: DataFrame) -> DataFrame:
     """Each reading with the SNR before it and, if there is one, the time and flag of the next."""
     history = snr_history(readings).withColumnRenamed(SNR, "snr")
-    linked = scan(history, ["equip_addr"], ["poll_time"], neighbours=["poll_time", "snr", "mer_flag"])
-    return linked.selectExpr(
-        "poll_no",
-        "equip_addr",
-        "snr",
-        "previous.snr AS previous_snr",
-        "following.poll_time AS next_time",
-        "following.mer_flag AS next_red",
-    )
+    neighbours = {
+        "previous_snr": Previous("snr"),
+        "next_time": Following("poll_time"),
+        "next_red": Following("mer_flag"),
+    }
+    linked = scan(history, ["equip_addr"], ["poll_time"], neighbours)
+    return linked.select("poll_no", "equip_addr", "snr", *neighbours)
 
 
 def _cell() -> Column:
@@ -45,7 +44,8 @@ def _cell() -> Column:
     return F.expr(f"({now}) * {_BANDS + 1} + coalesce({before}, {_BANDS})")
 
 
-def _shrunk(red, examples, towards, prior: int):
+def _shrunk(red: ArrayLike, examples: ArrayLike, towards: ArrayLike, prior: int) -> np.ndarray:
+    """The share of red among the examples, after adding `prior` more with the share `towards`."""
     return (red + prior * towards) / (examples + prior)
 
 
@@ -62,7 +62,8 @@ class RedForecastModel(SavedModel):
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         """Learn from the rows of `forecast_examples` that have a next reading."""
-        counts = examples.groupBy(_cell()).agg(F.count("next_red"), F.count_if(F.expr("next_red = 1")))
+        outcomes = [F.expr("count(next_red)"), F.expr("count_if(next_red = 1)")]
+        counts = examples.groupBy(_cell()).agg(*outcomes)
         seen, red = np.zeros((2, _BANDS, _BANDS + 1))
         for cell, cell_seen, cell_red in counts.collect():
             seen.flat[cell], red.flat[cell] = cell_seen, cell_red
@@ -70,7 +71,8 @@ class RedForecastModel(SavedModel):
         overall = red.sum() / max(seen.sum(), 1)
         by_colour = np.empty(_BANDS)
         for colour in (slice(0, _RED_BANDS), slice(_RED_BANDS, _BANDS)):
-            by_colour[colour] = _shrunk(red[colour].sum(), seen[colour].sum(), overall, _COLOUR_PRIOR)
+            colour_red, colour_seen = red[colour].sum(), seen[colour].sum()
+            by_colour[colour] = _shrunk(colour_red, colour_seen, overall, _COLOUR_PRIOR)
         by_band = _shrunk(red.sum(axis=1), seen.sum(axis=1), by_colour, _CELL_PRIOR)
         return cls(_shrunk(red, seen, by_band[:, None], _CELL_PRIOR).ravel().tolist())
 

@@ -14,7 +14,9 @@ DEFAULT_SINCE = "2024-01-01 00:00:00"
 MIN_READINGS = 5
 
 
-def snr_trends(readings: DataFrame, since: datetime | str = DEFAULT_SINCE, days_ahead: float = 7) -> DataFrame:
+def snr_trends(
+    readings: DataFrame, since: datetime | str = DEFAULT_SINCE, days_ahead: float = 7
+) -> DataFrame:
     """Each modem's least-squares line, read at its last poll and `days_ahead` later."""
     start = instant(since)
     day = (F.unix_seconds("poll_time") - F.unix_seconds(start)) / SECONDS_PER_DAY

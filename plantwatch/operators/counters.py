@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import mostly_red
 from plantwatch.operators.health import HOUSE_MODEM, with_health_flag
-from plantwatch.operators.keyed import attach, sums
+from plantwatch.operators.keyed import sums
 from plantwatch.operators.readings import housed
-from plantwatch.operators.sequences import scan
+from plantwatch.operators.sequences import First, Previous, Total, scan
 
 _MARK = "struct<slot: bigint, msg_offset: bigint, mer_flag: int>"
 MODEM_MARKS = f"hse_id string, equip_addr string, oldest {_MARK}, opening {_MARK}, newest {_MARK}"
@@ -109,27 +109,27 @@ def second_level_counters(feeders: DataFrame) -> DataFrame:
     return with_health_flag(counters).withColumn("topology_level", F.lit(2))
 
 
-def counter_changes(readings: DataFrame) -> DataFrame:
+def counter_changes(readings: DataFrame, *, stored: bool = False) -> DataFrame:
     """For every reading, the counters of its house right after it."""
-    columns = ["msg_offset", *HOUSE_MODEM, "mer_flag"]
-    linked = scan(readings.select(columns), HOUSE_MODEM, ["msg_offset"], neighbours=["mer_flag"])
-    steps = linked.selectExpr(
-        *columns,
-        "CAST(previous IS NULL AS int) AS joined",
-        "coalesce(mer_flag - previous.mer_flag, 0) AS moved",
+    order = ["msg_offset"]
+    flags = readings.select(*order, *HOUSE_MODEM, "mer_flag")
+    linked = scan(flags, HOUSE_MODEM, order, {"flag_before": Previous("mer_flag")}, stored=stored)
+    per_house = {
+        "modems": Total("int(flag_before IS NULL)"),
+        "moved": Total("coalesce(mer_flag - flag_before, 0)"),
+        "first_flag": First("mer_flag"),
+    }
+    summed = scan(linked, ["hse_id"], order, per_house)
+    return with_health_flag(
+        summed.selectExpr(*order, *HOUSE_MODEM, "modems", "first_flag + moved AS red")
     )
-    summed = scan(steps, ["hse_id"], ["msg_offset"], totals={"modems": "joined", "drift": "moved"})
-    openers = readings.groupBy("hse_id").agg(F.expr("min_by(mer_flag, msg_offset) AS first_flag"))
-    counters = attach(summed, openers, ["hse_id"]).selectExpr(
-        "msg_offset", *HOUSE_MODEM, "modems", "first_flag + drift AS red"
-    )
-    return with_health_flag(counters)
 
 
 def first_and_last(readings: DataFrame) -> DataFrame:
     """Each house modem's first and last reading, which lead to the same counters as all of them."""
-    ends = readings.groupBy(*HOUSE_MODEM).agg(
-        F.expr("struct(min(msg_offset) AS msg_offset, min_by(mer_flag, msg_offset) AS mer_flag) AS a"),
-        F.expr("struct(max(msg_offset) AS msg_offset, max_by(mer_flag, msg_offset) AS mer_flag) AS z"),
+    first, last = (
+        f"struct({end}(msg_offset) AS msg_offset, {end}_by(mer_flag, msg_offset) AS mer_flag)"
+        for end in ("min", "max")
     )
-    return ends.selectExpr(*HOUSE_MODEM, "inline(array_distinct(array(a, z)))")
+    ends = readings.groupBy(*HOUSE_MODEM).agg(F.expr(f"array({first}, {last}) AS ends"))
+    return ends.selectExpr(*HOUSE_MODEM, "inline(array_distinct(ends))")

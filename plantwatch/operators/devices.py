@@ -35,7 +35,8 @@ def apply_updates(devices: DataFrame, updates: DataFrame) -> DataFrame:
 
 def with_coordinates(devices: DataFrame) -> DataFrame:
     """Turn the text of `latitude` and `longitude` into doubles, null unless it is a number."""
-    return devices.withColumns({name: to_number(name, "double") for name in ("latitude", "longitude")})
+    degrees = {axis: to_number(axis, "double") for axis in ("latitude", "longitude")}
+    return devices.withColumns(degrees)
 
 
 def households(devices: DataFrame) -> DataFrame:

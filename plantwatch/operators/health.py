@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import health_flag
 from plantwatch.operators.devices import households
-from plantwatch.operators.keyed import attach, latest, sums
+from plantwatch.operators.keyed import attach, latest, restrict, sums
 from plantwatch.operators.paths import LINK, with_feeder, with_paths, with_two_upstream
 from plantwatch.operators.readings import housed
 from plantwatch.schemas import SNR
@@ -21,6 +21,10 @@ HOUSE_MODEM = ("hse_id", "equip_addr")
 DEVICE_LEVEL = ("device_id", "topology_level")
 LEVELS = (0, 1, 2)
 
+MODEM_FLAGS = "hse_id string, equip_addr string, msg_offset bigint, mer_flag int"
+HOUSE_LINKS = "hse_id string, device_id string, topology_level int"
+DEVICE_COUNTS = "device_id string, topology_level int, modems bigint, red bigint"
+
 
 def house_modems(readings: DataFrame, order: str) -> DataFrame:
     """The SNR and both flags of each house modem's last reading by the column `order`."""
@@ -53,6 +57,20 @@ def house_links(devices: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame
     return links.where("device_id IS NOT NULL").distinct()
 
 
+def links_along_paths(placed: DataFrame) -> DataFrame:
+    """`house_links` for devices that have their `path` already, which takes no join."""
+    nearest = f"concat(array(id), slice(path, 1, {max(LEVELS)}))"
+    links = households(placed).selectExpr(
+        "house_id AS hse_id", f"posexplode({nearest}) AS (topology_level, device_id)"
+    )
+    return links.where("device_id IS NOT NULL").select("hse_id", *DEVICE_LEVEL).distinct()
+
+
+def links_around(links: DataFrame, houses: DataFrame) -> DataFrame:
+    """All links of the devices under which one of `houses` lies: what it takes to recount them."""
+    return restrict(links, restrict(links, houses.select("hse_id")).select("device_id"))
+
+
 def main_households(devices: DataFrame) -> DataFrame:
     """Per house, the household listed last, and the device that feeds it (null if none does)."""
     homes = households(devices).select("house_id", "line_no", "id", "upstream_device_id")

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+MAX_BROADCAST_IDS = 500_000
+
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by the SQL expressions `order`; ties must be copies.
 
-    Either way, each task reduces its own rows first, so a hot key sends one row per task to the
-    shuffle. Spark can do that in a hash table if the values have a fixed width, and else by sorting.
+    Each task reduces its own rows first, so a hot key sends one row per task to the shuffle.
+    Spark can do that in a hash table if the values have a fixed width, and else by sorting.
     """
     values = [field for field in rows.schema if field.name not in keys]
     if len(order) > 1 or not all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
@@ -38,8 +40,10 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, which may have hot keys, to a `lookup` with one row per key.
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, which may have hot keys, to a `lookup` with few rows per key.
 
     Adaptive execution splits a hot key over several tasks only if the join has shuffles of its
     own, and a plain join shares them with any aggregation on the same key before or after it.
@@ -55,6 +59,14 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return attach(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
+def broadcast_if_few(side: DataFrame, ids: int) -> DataFrame:
+    """Mark a join side for broadcast if the `ids` counted in it are few, else for a merge join.
+
+    Spark's own estimate cannot decide this: it sizes an array as if it had one element.
+    """
+    return F.broadcast(side) if ids <= MAX_BROADCAST_IDS else side.hint("merge")
+
+
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up the named columns under their own names."""
     return [F.expr(f"sum({name}) AS {name}") for name in names]

@@ -1,6 +1,6 @@
 """The rows of the lookup table: devices, their paths and the flags written for them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.text import token_id
@@ -12,6 +12,11 @@ def with_node_path(devices: DataFrame) -> DataFrame:
     return devices.withColumn("node_path", F.array_join("path", "|"))
 
 
+def split_path(joined: str) -> Column:
+    """The elements of a path that the column `joined` holds as text, with '|' between them."""
+    return F.expr(rf"IF({joined} <> '', split({joined}, r'\|'), array())")
+
+
 def with_target(flag_writes: DataFrame) -> DataFrame:
     """Add the `id` that each flag write is meant for, null if it names none."""
     return flag_writes.withColumn("id", token_id("device_key"))
@@ -20,7 +25,7 @@ def with_target(flag_writes: DataFrame) -> DataFrame:
 def latest_flags(flag_writes: DataFrame) -> DataFrame:
     """Per id, the flag and level of its last write, even where that write set them to null."""
     targeted = with_target(flag_writes).where("id IS NOT NULL")
-    return latest(targeted.select("id", "mer_flag", "topology_level", "write_no"), ["id"], ["write_no"])
+    return latest(targeted.drop("device_key"), ["id"], ["write_no"])
 
 
 def combine_lookup(devices: DataFrame, flags: DataFrame) -> DataFrame:

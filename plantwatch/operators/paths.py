@@ -15,16 +15,15 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.operators.keyed import restrict
+from plantwatch.operators.keyed import broadcast_if_few
 from plantwatch.operators.walk import walk_pieces
-from plantwatch.storage.scratch import materialize_measuring
+from plantwatch.storage.scratch import materialize, materialize_measuring
 
 # The columns that `with_paths` needs of a device.
 LINK = ("id", "upstream_device_id", "node_number")
 
 ARROW_BATCHES_PER_PIECE = 100
 HOPS_PER_PASS = 3
-MAX_BROADCAST_IDS = 500_000
 
 
 def with_feeder(rows: DataFrame, devices: DataFrame) -> DataFrame:
@@ -51,10 +50,14 @@ def with_paths(devices: DataFrame, carry: str | None = None) -> DataFrame:
     than after: the arrays are then never shuffled. If the column `carry` is named, the array
     `carried` holds its value for each device of the line. That saves exploding the paths and
     joining them back, where the top of a large tree would be a hot key.
+
+    Ids must be unique. A row whose id is null gets a path too, but lies on none.
     """
     arrays = {"line": "id", "carried": carry} if carry else {"line": "id"}
-    walked, pieces = materialize_measuring(_walk_by_node(devices, arrays), "count_if(opens_piece)")
-    if pieces > 1:
+    walked, pieces, unfinished = materialize_measuring(
+        _walk_by_node(devices, arrays), "count_if(opens_piece)", "count_if(unfinished)"
+    )
+    if pieces > 1 and unfinished:
         walked = _join_pieces(walked, list(arrays))
     return walked.selectExpr(
         *devices.columns, *arrays, "slice(line, 2, size(line)) AS path", "stop_id"
@@ -86,12 +89,15 @@ def _walk_by_node(devices: DataFrame, arrays: dict[str, str]) -> DataFrame:
 
 def _join_pieces(walked: DataFrame, arrays: list[str]) -> DataFrame:
     """Complete the unfinished lines with those of the gates, where they enter other pieces."""
-    exits = walked.where("unfinished").selectExpr("stop_id AS id")
-    gates = restrict(walked.select("id", *arrays, "stop_id", "unfinished"), exits)
+    leaving = walked.where("unfinished")
+    exits = leaving.selectExpr("stop_id AS id").distinct()
+    exits = broadcast_if_few(*materialize_measuring(exits, "count(*)"))
+    gates = walked.select("id", *arrays, "stop_id", "unfinished").join(exits, "id", "left_semi")
     chains, ids = _climb(gates, arrays)
     if not ids:
         return walked
-    return _close_loops(_extend(walked, _onward(chains, ids), arrays), arrays)
+    completed = _close_loops(_extend(leaving, _onward(chains, ids), arrays), arrays)
+    return walked.where("NOT unfinished").union(materialize(completed))
 
 
 def _climb(climbing: DataFrame, arrays: list[str]) -> tuple[DataFrame, int]:
@@ -118,8 +124,7 @@ def _climb(climbing: DataFrame, arrays: list[str]) -> tuple[DataFrame, int]:
 
 
 def _onward(chains: DataFrame, ids: int) -> DataFrame:
-    renamed = chains.toDF(*[f"next_{name}" for name in chains.columns])
-    return F.broadcast(renamed) if ids <= MAX_BROADCAST_IDS else renamed.hint("merge")
+    return broadcast_if_few(chains.toDF(*[f"next_{name}" for name in chains.columns]), ids)
 
 
 def _extend(rows: DataFrame, onward: DataFrame, arrays: list[str]) -> DataFrame:

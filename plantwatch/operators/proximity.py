@@ -37,7 +37,8 @@ def proximity_clusters(points: DataFrame, radius_metres: float) -> DataFrame:
     side = 0.999 * reach / math.sqrt(len(_AXES))
     placed = materialize(_in_cells(points, side))
     labels = connected_components(_linked_cells(placed, side, reach)).toDF("box", "label")
-    labelled = attach(placed, labels, ["box"], "left").selectExpr("id", "coalesce(label, box) AS label")
+    labelled = attach(placed, labels, ["box"], "left")
+    labelled = labelled.selectExpr("id", "coalesce(label, box) AS label")
     clusters = labelled.groupBy("label").agg(
         F.expr("min(id) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )
@@ -45,7 +46,7 @@ def proximity_clusters(points: DataFrame, radius_metres: float) -> DataFrame:
 
 
 def _in_cells(points: DataFrame, side: float) -> DataFrame:
-    """Name each point's cell in `box`. The name starts with a wide tile, so near cells sort alike."""
+    """Name each point's cell in `box`. Names start with a wide tile, so near cells sort alike."""
     spatial = points.withColumns(earth_centred()).select("id", *_AXES)
     cell = [F.floor(F.col(axis) / side) for axis in _AXES]
     tile = [F.floor(index / _CELLS_PER_TILE) for index in cell]
@@ -58,7 +59,7 @@ def _linked_cells(points: DataFrame, side: float, reach: float) -> DataFrame:
     pairs = _neighbouring_cells(boxes, side)
     links = []
     while True:
-        pairs, unsure = materialize_measuring(_judge(pairs, reach), "count_if(NOT linked)")
+        pairs, unsure = materialize_measuring(_compare(pairs, reach), "count_if(NOT linked)")
         links.append(pairs.where("linked").select("a", "b").distinct())
         if not unsure:
             return reduce(DataFrame.union, links)
@@ -96,7 +97,7 @@ def _neighbouring_cells(cells: DataFrame, side: float) -> DataFrame:
     return pairs.selectExpr("*", "a_box AS a", "b_box AS b")
 
 
-def _judge(pairs: DataFrame, reach: float) -> DataFrame:
+def _compare(pairs: DataFrame, reach: float) -> DataFrame:
     """Drop the pairs of boxes that are out of reach, and mark those proven to be `linked`."""
     box_gap = " + ".join(
         f"pow(greatest(a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis}, 0D), 2)"
@@ -110,10 +111,8 @@ def _judge(pairs: DataFrame, reach: float) -> DataFrame:
 
 def _split(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """Move the points of `boxes` into parts: single positions if they are few, else sub-boxes."""
-    sub_box = ", ".join(
-        f"least(width_bucket({axis}, min_{axis}, max_{axis}, {_SPLITS_PER_AXIS}), {_SPLITS_PER_AXIS})"
-        for axis in _AXES
-    )
+    slices = [f"width_bucket({a}, min_{a}, max_{a}, {_SPLITS_PER_AXIS})" for a in _AXES]
+    sub_box = ", ".join(f"least({index}, {_SPLITS_PER_AXIS})" for index in slices)
     part = f"IF(points <= {_MAX_PARTS}, concat_ws(':', x, y, z), concat_ws(':', box, {sub_box}))"
     located = attach(points.select("box", *_AXES), boxes.drop("whole", *_AXES), ["box"])
     return located.selectExpr("box AS whole", f"{part} AS box", *_AXES)

@@ -42,9 +42,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _typed(split.selectExpr("*", *fields), lines.columns)
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
-    """Parse the records of the poll export."""
-    return _typed(polls.selectExpr("*", f"array({', '.join(RECORD_FIELDS)}) AS record"), ["poll_no"])
+def parse_polls(polls: DataFrame, *passed_on: str) -> DataFrame:
+    """Parse the records of the poll export; `poll_no` and the fields named pass through."""
+    records = polls.selectExpr("*", f"array({', '.join(RECORD_FIELDS)}) AS record")
+    return _typed(records, ["poll_no", *passed_on])
 
 
 def _field(name: str) -> str:
@@ -93,7 +94,8 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def require_valid(parsed: DataFrame) -> DataFrame:
     """Like `accepted`, but the first invalid record fails the Spark job that meets it."""
     complaint = "concat('invalid telemetry record: ', concat_ws('|', record))"
-    return accepted(parsed.withColumn("valid", F.expr(f"IF(valid, true, raise_error({complaint}))")))
+    checked = F.expr(f"IF(valid, true, raise_error({complaint}))")
+    return accepted(parsed.withColumn("valid", checked))
 
 
 def message_readings(messages: DataFrame) -> DataFrame:
@@ -101,9 +103,9 @@ def message_readings(messages: DataFrame) -> DataFrame:
     return accepted(parse_lines(messages))
 
 
-def poll_readings(polls: DataFrame) -> DataFrame:
-    """The valid readings of the poll export, with their `poll_no`."""
-    return accepted(parse_polls(polls))
+def poll_readings(polls: DataFrame, *passed_on: str) -> DataFrame:
+    """The valid readings of the poll export, with their `poll_no` and the fields named."""
+    return accepted(parse_polls(polls, *passed_on))
 
 
 def timed(readings: DataFrame) -> DataFrame:
@@ -125,7 +127,8 @@ def snr_history(readings: DataFrame) -> DataFrame:
 def packet_lines(packets: DataFrame) -> DataFrame:
     """The lines of the packets that are valid UTF-8, numbered from 0, without line endings."""
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    lines = packets.select("packet_id", F.posexplode(F.split(text, "\n")).alias("line_index", "line"))
+    pieces = F.posexplode(F.split(text, "\n"))
+    lines = packets.select("packet_id", pieces.alias("line_index", "line"))
     line = F.col("line")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.select("packet_id", "line_index", bare.alias("msg_value"))

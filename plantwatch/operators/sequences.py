@@ -5,9 +5,10 @@ piece gets its own window, and a summary of one row per piece tells it what came
 The results are exact wherever the cuts fall.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantwatch.operators.keyed import attach
@@ -17,70 +18,128 @@ ROWS_PER_PIECE = 65_536
 MAX_CUTS = 32_768
 
 
+class Measure(ABC):
+    """A column that `scan` derives from the SQL expression `value`, which must never be null."""
+
+    def __init__(self, value: str):
+        self.value = F.expr(value)
+
+    @abstractmethod
+    def inside(self, rows: WindowSpec) -> Column:
+        """The measure as far as the row's own piece can tell."""
+
+    @abstractmethod
+    def outside(self, pieces: WindowSpec, position: Column) -> Column:
+        """What the other pieces contribute: an aggregate per piece, under a window over these."""
+
+    def combine(self, inside: Column, outside: Column) -> Column:
+        """The measure over the whole sequence. `outside` is null if no piece contributes."""
+        return F.coalesce(inside, outside)
+
+
+class Previous(Measure):
+    """The value in the row before; null in a key's first row."""
+
+    def inside(self, rows: WindowSpec) -> Column:
+        return F.lag(self.value).over(rows)
+
+    def outside(self, pieces: WindowSpec, position: Column) -> Column:
+        return F.lag(F.max_by(self.value, position)).over(pieces)
+
+
+class Following(Measure):
+    """The value in the row after; null in a key's last row."""
+
+    def inside(self, rows: WindowSpec) -> Column:
+        return F.lead(self.value).over(rows)
+
+    def outside(self, pieces: WindowSpec, position: Column) -> Column:
+        return F.lead(F.min_by(self.value, position)).over(pieces)
+
+
+class First(Measure):
+    """The value in the key's first row."""
+
+    def inside(self, rows: WindowSpec) -> Column:
+        return F.first(self.value).over(_up_to(rows, Window.currentRow))
+
+    def outside(self, pieces: WindowSpec, position: Column) -> Column:
+        return F.first(F.min_by(self.value, position)).over(_up_to(pieces, -1))
+
+    def combine(self, inside: Column, outside: Column) -> Column:
+        return F.coalesce(outside, inside)
+
+
+class Total(Measure):
+    """The sum of the values up to and including the row."""
+
+    def inside(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(_up_to(rows, Window.currentRow))
+
+    def outside(self, pieces: WindowSpec, position: Column) -> Column:
+        return F.sum(F.sum(self.value)).over(_up_to(pieces, -1))
+
+    def combine(self, inside: Column, outside: Column) -> Column:
+        return inside + F.coalesce(outside, F.lit(0))
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    measures: Mapping[str, Measure],
     *,
-    totals: Mapping[str, str] | None = None,
-    neighbours: Sequence[str] = (),
+    stored: bool = False,
 ) -> DataFrame:
-    """Walk through each key's rows in `order`, which must be unique within a key.
+    """Add the `measures`, taken along each key's rows in `order`, which is unique within a key.
 
-    `totals` maps new column names to integer SQL expressions, each summed up to and including the
-    row. With `neighbours`, the structs `previous` and `following` hold those columns of the
-    adjacent rows, and are null at the two ends of a sequence.
+    The rows are read several times, so they are checkpointed first unless they are `stored`.
     """
-    totals = totals or {}
-    stored, count = materialize_measuring(rows, "count(*)")
-    at = F.struct(*order)
-    shown = F.struct(*neighbours)
-    is_cut = count > 2 * ROWS_PER_PIECE
-    pieces = _cut(stored, keys, order, count) if is_cut else stored.withColumn("piece", F.lit(0))
-
-    inside = Window.partitionBy(*keys, "piece").orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {name: F.sum(F.expr(term)).over(so_far) for name, term in totals.items()}
-    if neighbours:
-        added |= {"previous": F.lag(shown).over(inside), "following": F.lead(shown).over(inside)}
-    if not is_cut:
-        return pieces.withColumns(added).drop("piece")
+    rows, count = (rows, rows.count()) if stored else materialize_measuring(rows, "count(*)")
+    if count <= 2 * ROWS_PER_PIECE:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: measure.inside(whole) for name, measure in measures.items()})
 
+    pieces = _cut(rows, keys, order, count)
+    within = Window.partitionBy(*keys, "piece").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("piece")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: F.sum(F.sum(F.expr(term))).over(earlier) for name, term in totals.items()}
-    if neighbours:
-        carried["previous"] = F.lag(F.max_by(shown, at)).over(across)
-        carried["following"] = F.lead(F.min_by(shown, at)).over(across)
-    summary = pieces.where("cuts IS NOT NULL").groupBy(*keys, "piece")
-    summary = summary.agg(*[value.alias(f"carried_{name}") for name, value in carried.items()])
-
-    for name in added:
-        carry = F.col(f"carried_{name}")
-        if name in totals:
-            added[name] = added[name] + F.coalesce(carry, F.lit(0))
-        else:
-            added[name] = F.coalesce(added[name], carry)
+    position = F.expr(_position(order))
+    outside = [m.outside(across, position).alias(f"outside_{name}") for name, m in measures.items()]
+    combined = [
+        m.combine(m.inside(within), F.col(f"outside_{name}")).alias(name)
+        for name, m in measures.items()
+    ]
     # Only keys that were cut have a summary, so it has at most 2 * MAX_CUTS rows.
-    joined = attach(pieces, F.broadcast(summary), [*keys, "piece"], "left")
-    return joined.withColumns(added).select(*rows.columns, *added)
+    summary = pieces.where("cuts IS NOT NULL").groupBy(*keys, "piece").agg(*outside)
+    informed = attach(pieces, F.broadcast(summary), [*keys, "piece"], "left")
+    return informed.select(*rows.columns, *combined)
 
 
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Number each key's pieces in `piece`; `cuts` is null for a key that stays whole.
 
     One row in `stride`, picked by its hash, starts a new piece. So a key gets cuts in proportion
-    to its rows, however they are spread over `order`, and most keys get none.
+    to its rows, however they are spread over `order`, and most keys get none. The limit bounds
+    the broadcast: it could only make a piece longer, never lose a row.
     """
     stride = max(ROWS_PER_PIECE, 2 * count // MAX_CUTS)
-    most = min(MAX_CUTS, 2 * count // stride + 16)
-    at = f"struct({', '.join(order)})"
+    most_cuts = min(MAX_CUTS, 2 * count // stride + 16)
+    position = _position(order)
     picked = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
-    bounded = picked.select(*keys, *order).orderBy(*keys, *order).limit(most)
-    cuts = bounded.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({at})) AS cuts"))
+    bounded = picked.select(*keys, *order).orderBy(*keys, *order).limit(most_cuts)
+    cuts = bounded.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({position})) AS cuts"))
     pieces = attach(rows, F.broadcast(cuts), keys, "left").withColumn("piece", F.lit(0))
     # A binary search for the number of cuts at or before the row.
-    for step in (1 << bit for bit in reversed(range(most.bit_length()))):
-        passed = f"get(cuts, piece + {step - 1}) <= {at}"
+    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+        passed = f"get(cuts, piece + {step - 1}) <= {position}"
         pieces = pieces.withColumn("piece", F.expr(f"piece + IF({passed}, {step}, 0)"))
     return pieces
+
+
+def _position(order: Sequence[str]) -> str:
+    """SQL that sorts like `order`. A lone column stays bare, which allows a hash aggregation."""
+    return order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+
+
+def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)

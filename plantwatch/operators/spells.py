@@ -42,7 +42,8 @@ def find_spells(sightings: DataFrame, timeout_seconds: int) -> DataFrame:
     )
     in_order = Window.partitionBy("hse_id").orderBy("period")
     silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
-    opening = F.when(silence <= timeout_seconds * MICROS_PER_SECOND, None).otherwise(F.col("first_at"))
+    goes_on = silence <= timeout_seconds * MICROS_PER_SECOND
+    opening = F.when(goes_on, None).otherwise(F.col("first_at"))
     starts = periods.withColumn("opening", opening).select(
         "hse_id", "period", F.max("opening").over(in_order).alias("first_at")
     )

@@ -1,4 +1,8 @@
-"""How health develops over time: flag changes per modem, and counts per device and period."""
+"""How health develops over time: flag changes per modem, and counts per device and period.
+
+Only changes are rolled up, never the whole state per period. The windows here hold one row per
+period, so they grow with the time span and not with a key's traffic.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,36 +10,42 @@ from pyspark.sql import functions as F
 from plantwatch.functions.rules import mostly_red
 from plantwatch.operators.health import DEVICE_LEVEL, HOUSE_MODEM
 from plantwatch.operators.keyed import attach, sums
-from plantwatch.operators.sequences import scan
+from plantwatch.operators.sequences import Previous, scan
 
 
-def flag_transitions(readings: DataFrame) -> DataFrame:
+def flag_transitions(readings: DataFrame, *, stored: bool = False) -> DataFrame:
     """The readings whose flag differs from that of their house modem's reading before."""
-    linked = scan(readings, HOUSE_MODEM, ["msg_offset"], neighbours=["msg_offset", "mer_flag"])
-    return linked.where("mer_flag <> previous.mer_flag").selectExpr(
-        *readings.columns, "previous.msg_offset AS previous_offset"
-    )
+    before = {"previous_offset": Previous("msg_offset"), "previous_flag": Previous("mer_flag")}
+    linked = scan(readings, HOUSE_MODEM, ["msg_offset"], before, stored=stored)
+    return linked.where("mer_flag <> previous_flag").drop("previous_flag")
 
 
-def level_timeline(closing: DataFrame, links: DataFrame, period: str, order: str) -> DataFrame:
-    """Each device's counts at the end of every period in which one of its modems reported.
+def count_changes(closing: DataFrame, period: str, order: str) -> DataFrame:
+    """What each period adds to a house's modems (`joined`) and to its red ones (`moved`).
 
-    `closing` has one row per house modem and period, with the `mer_flag` of its last reading then.
-    The flag in force is that of the row with the greatest `order` so far, so silent modems carry
-    forward. Only the changes are rolled up, never the whole state per period. The windows hold one
-    row per period, so they grow with the time span and not with a key's traffic.
-
-    Besides `modems` and `red`, the result tells whether the device `is_new`, `is_red`, `was_red`.
+    `closing` has one row per house modem and period, with the `mer_flag` of its last reading then,
+    and so has the result. The flag in force is that of the row with the greatest `order` so far.
     """
     history = Window.partitionBy(*HOUSE_MODEM).orderBy(period)
     in_force = F.max_by("mer_flag", order)
     now = in_force.over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = in_force.over(history.rowsBetween(Window.unboundedPreceding, -1))
     flags = closing.select("hse_id", period, now.alias("flag"), before.alias("flag_before"))
-    by_house = flags.groupBy("hse_id", period).agg(
-        F.expr("count_if(flag_before IS NULL) AS joined"),
-        F.expr("sum(flag - coalesce(flag_before, 0)) AS moved"),
+    return flags.selectExpr(
+        "hse_id",
+        period,
+        "int(flag_before IS NULL) AS joined",
+        "flag - coalesce(flag_before, 0) AS moved",
     )
+
+
+def level_timeline(changes: DataFrame, links: DataFrame, period: str) -> DataFrame:
+    """Each device's counts at the end of every period for which it has `count_changes`.
+
+    Silent modems carry forward. Besides `modems` and `red`, the result tells whether the device
+    `is_new`, `is_red` and `was_red`.
+    """
+    by_house = changes.groupBy("hse_id", period).agg(*sums("joined", "moved"))
     by_device = attach(by_house, links, ["hse_id"]).groupBy(*DEVICE_LEVEL, period)
     so_far = Window.partitionBy(*DEVICE_LEVEL).orderBy(period)
     counts = by_device.agg(*sums("joined", "moved")).withColumns(

@@ -6,15 +6,13 @@ bounded size is decided inside one task. What remains is the trunk, the devices
 that below them; it is smaller by orders of magnitude and is treated the same way in the next pass.
 """
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import RED_SHARE, mostly_red
-from plantwatch.operators.keyed import attach
+from plantwatch.operators.keyed import attach, broadcast_if_few
 from plantwatch.storage.scratch import materialize, materialize_measuring
 
 MAX_SUBTREE = 100_000
@@ -29,31 +27,36 @@ def vote_upwards(forest: DataFrame, max_subtree: int = MAX_SUBTREE) -> DataFrame
     one voter to its parent, a red one if at least half of its own voters are red. `forest` is read
     several times and should be stored.
     """
-    decided = []
-    while True:
-        sizes = forest.selectExpr("explode(line) AS id", "element_at(line, -1) AS root")
-        sizes = sizes.groupBy("id", F.expr("id = root AS is_root")).count()
-        is_trunk = f"count > {max_subtree:d}"
-        tops, devices, trunk_size = materialize_measuring(
-            sizes.where(f"is_root OR {is_trunk}"),
-            "sum(IF(is_root, count, 0))",
-            f"count_if({is_trunk})",
-        )
-        if not trunk_size:
-            decided.append(_decide(forest.withColumn("trunk_depth", F.lit(0)), devices))
-            return reduce(DataFrame.union, decided).select("id", "voters", "red_voters")
-
-        trunk = tops.where(is_trunk).select("id")
-        decided.append(materialize(_decide(_branches(forest, trunk), devices)))
-        forest = materialize(_pass_on(decided[-1], forest.join(trunk, "id", "left_semi")))
-
-
-def _branches(forest: DataFrame, trunk: DataFrame) -> DataFrame:
-    """The devices outside the trunk, with the number of trunk devices above as `trunk_depth`."""
-    ancestors = forest.selectExpr("id AS member", "explode(line) AS id")
-    depths = attach(ancestors, trunk, ["id"], "left_semi").groupBy(F.expr("member AS id"))
-    measured = forest.join(depths.agg(F.expr("int(count(*)) AS trunk_depth")), "id", "left")
-    return measured.fillna({"trunk_depth": 0}).where("trunk_depth < size(line)")
+    members = forest.selectExpr(
+        "*", "get(line, 1) AS parent", "size(line) AS depth", "element_at(line, -1) AS root"
+    )
+    trees, devices, large_count = materialize_measuring(
+        members.groupBy("root").count(), "sum(count)", f"count_if(count > {max_subtree:d})"
+    )
+    whole_trees = members.withColumn("subtree", F.xxhash64("root"))
+    if not large_count:
+        return _decide(whole_trees, devices).drop("parent")
+
+    large_roots = trees.where(F.col("count") > max_subtree).select("root")
+    large_roots = broadcast_if_few(large_roots, large_count)
+    small = attach(whole_trees, large_roots, ["root"], "left_anti")
+    trunk, branches = _part_trunk(attach(members, large_roots, ["root"], "left_semi"), max_subtree)
+    decided = materialize(_decide(small.drop("line").unionByName(branches), devices))
+    remaining = materialize(_pass_on(decided, trunk))
+    return decided.drop("parent").union(vote_upwards(remaining, max_subtree))
+
+
+def _part_trunk(members: DataFrame, max_subtree: int) -> tuple[DataFrame, DataFrame]:
+    """The trunk, and the other devices with a number for the `subtree` off it that they are in."""
+    above = members.selectExpr("id AS member", "posexplode(line) AS (hops, id)")
+    crowded = above.groupBy("id").count().where(F.col("count") > max_subtree).select("id")
+    trunk_ids = broadcast_if_few(*materialize_measuring(crowded, "count(*)"))
+    subtrees = (
+        attach(above, trunk_ids, ["id"], "left_anti")
+        .groupBy(F.expr("member AS id"))
+        .agg(F.expr("max_by(xxhash64(id), hops) AS subtree"))
+    )
+    return members.join(trunk_ids, "id", "left_semi"), members.drop("line").join(subtrees, "id")
 
 
 def _pass_on(decided: DataFrame, trunk: DataFrame) -> DataFrame:
@@ -84,12 +87,7 @@ def _decide(branches: DataFrame, devices: int) -> DataFrame:
 
     bundles = devices // DEVICES_PER_BUNDLE + 1
     bundled = branches.selectExpr(
-        f"pmod(xxhash64(element_at(line, -trunk_depth - 1)), {bundles}) AS bundle",
-        "id",
-        "get(line, 1) AS parent",
-        "size(line) AS depth",
-        "voters",
-        "red_voters",
+        f"pmod(subtree, {bundles}) AS bundle", "id", "parent", "depth", "voters", "red_voters"
     )
     schema = "id string, parent string, voters bigint, red_voters bigint"
     return bundled.groupBy("bundle").applyInPandas(count_votes, schema)

@@ -1,4 +1,4 @@
-"""The step of `operators.paths` that runs inside a task: following links among a piece's devices."""
+"""The step of `operators.paths` that runs inside a task: following the links within a piece."""
 
 import sys
 from collections.abc import Iterator, Mapping
@@ -26,7 +26,7 @@ def walk_pieces(
     """
     for piece in map(pa.concat_batches, batched(batches, batches_per_piece)):
         upstream = piece["upstream_device_id"]
-        parent = pc.index_in(upstream, piece["id"]).fill_null(_NONE).to_numpy()
+        parent = pc.index_in(upstream, piece["id"], skip_nulls=True).fill_null(_NONE).to_numpy()
         looped = _on_loops(parent)
         for first in range(0, len(piece), _WALKS_AT_ONCE):
             rows = piece.slice(first, _WALKS_AT_ONCE)
@@ -45,7 +45,7 @@ def walk_pieces(
 
 
 def _on_loops(parent: np.ndarray) -> np.ndarray:
-    """Mark the devices on loops: only they are still reached after more hops than there are rows."""
+    """Mark the devices on loops: only they are reached after more hops than there are rows."""
     reached = np.append(parent, _NONE)
     for _ in range(len(parent).bit_length()):
         reached = reached[reached]

@@ -59,7 +59,10 @@ SECOND_LEVEL = (
 )
 
 HOUSE_COUNTERS = statement(
-    f"SELECT hse_id, modems, red, {FLAG} AS mer_flag, equip_addr AS last_equip_addr FROM {_FINAL_STEP}",
+    f"""
+    SELECT hse_id, modems, red, {FLAG} AS mer_flag, equip_addr AS last_equip_addr
+    FROM {_FINAL_STEP}
+    """,
     _STEPS,
 )
 
@@ -82,7 +85,8 @@ COUNTER_CHANGES = statement(
 COUNTER_DRIFT = statement(
     f"""
     SELECT hse_id, h.modems, h.red AS exact_red, s.red AS incremental_red,
-        (2 * h.red >= h.modems)::FLOAT AS exact_flag, (2 * s.red >= s.modems)::FLOAT AS incremental_flag
+        (2 * h.red >= h.modems)::FLOAT AS exact_flag,
+        (2 * s.red >= s.modems)::FLOAT AS incremental_flag
     FROM {_FINAL_STEP} s JOIN message_houses h USING (hse_id) WHERE exact_flag <> incremental_flag
     """,
     _STEPS,

@@ -19,7 +19,9 @@ def device_explorer(spark: SparkSession, data_dir: str, device_id: str | None =
     return dashboard.explore(lookup, data.table("device_requests"))
 
 
-def device_point_lookup(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
+def device_point_lookup(
+    spark: SparkSession, data_dir: str, device_id: str | None = None
+) -> DataFrame:
     """The lookup row for each request, or just for `device_id`, and whether there is one."""
     data = Inputs(spark, data_dir)
     lookup = _lookup(data)
@@ -45,7 +47,8 @@ def routes_from_descendants(
 ) -> DataFrame:
     """The map points up to each requested device from its first `max_routes` descendants."""
     data = Inputs(spark, data_dir)
-    return dashboard.routes_from_below(_mapped_devices(data), data.table("device_requests"), max_routes)
+    requests = data.table("device_requests")
+    return dashboard.routes_from_below(_mapped_devices(data), requests, max_routes)
 
 
 def subtree_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def modem_snr_trend(
     return trend.snr_trends(Inputs(spark, data_dir).poll_readings(), since)
 
 
-def expected_snr_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def expected_snr_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each modem's mean SNR beside what its wiring predicts; the model is saved to `model_dir`."""
     readings = Inputs(spark, data_dir).poll_readings()
     model = ExpectedSnrModel.fit(readings)
@@ -65,11 +67,13 @@ def next_reading_red_forecast(
     )
 
 
-def impairment_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def impairment_clusters(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each modem's group of similar echo signatures, beside the verdict of the wiring rule."""
     readings = Inputs(spark, data_dir).poll_readings()
-    signatures = readings.select("equip_addr", "poll_no", "inhome_wiring_flag", *impairments.FEATURES)
-    modems = materialize(latest(signatures, ["equip_addr"], ["poll_no"]))
+    columns = ["equip_addr", "poll_no", "inhome_wiring_flag", *impairments.FEATURES]
+    modems = materialize(latest(readings.select(columns), ["equip_addr"], ["poll_no"]))
     model = impairments.ImpairmentModel.fit(modems)
     model.save(spark, model_dir or scratch_folder(spark, "model"))
     return model.assign(modems).select("equip_addr", "cluster", "inhome_wiring_flag")

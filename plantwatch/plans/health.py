@@ -72,7 +72,9 @@ def health_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.health_grid(data.house_modems(), data.devices())
 
 
-def red_household_clusters(spark: SparkSession, data_dir: str, radius_metres: float = 100.0) -> DataFrame:
+def red_household_clusters(
+    spark: SparkSession, data_dir: str, radius_metres: float = 100.0
+) -> DataFrame:
     """Red households grouped into trouble spots by how close they lie."""
     data = Inputs(spark, data_dir)
     return maps.trouble_spots(data.house_modems(), data.devices(), radius_metres)

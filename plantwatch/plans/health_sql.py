@@ -18,7 +18,8 @@ _TREE = (
     """tree AS (
         SELECT device_id, count(DISTINCT hse_id) AS houses, count(*) AS modems,
             sum(mer_flag)::BIGINT AS red, sum(inhome_wiring_flag)::BIGINT AS bad_wiring
-        FROM (SELECT DISTINCT at_id AS device_id, house_id AS hse_id FROM devices JOIN walk USING (id))
+        FROM (SELECT DISTINCT at_id AS device_id, house_id AS hse_id
+            FROM devices JOIN walk USING (id))
         JOIN poll_modems USING (hse_id) GROUP BY ALL)""",
 )
 
@@ -64,14 +65,16 @@ HEALTH_BY_VOTE = statement(
             SELECT f.id, f.upstream_device_id, f.depth, own + count(v.id),
                 own_red + count(*) FILTER (2 * v.red_voters >= v.voters)
             FROM forest f LEFT JOIN votes v ON v.parent = f.id AND v.voters > 0
-            WHERE f.depth = (SELECT max(depth) FROM forest WHERE depth < (SELECT min(depth) FROM votes))
+            WHERE f.depth = (
+                SELECT max(depth) FROM forest WHERE depth < (SELECT min(depth) FROM votes))
             GROUP BY f.id, f.upstream_device_id, f.depth, own, own_red)""",
     ),
 )
 
 ROOT_CAUSES = statement(
     """
-    WITH suspects AS (FROM tree WHERE houses >= 3 AND 2 * red >= modems AND device_id NOT IN (FROM looped)),
+    WITH suspects AS (
+        FROM tree WHERE houses >= 3 AND 2 * red >= modems AND device_id NOT IN (FROM looped)),
     stacked AS (
         FROM walk WHERE hops > 0 AND id IN (SELECT device_id FROM suspects)
             AND at_id IN (SELECT device_id FROM suspects))
@@ -86,7 +89,8 @@ ROOT_CAUSES = statement(
 HOUSE_TRIAGE = statement(
     """
     SELECT household_id, house_id, feeder_id, neighbour_modems, neighbour_red,
-        CASE WHEN red > 0 AND neighbour_modems > 0 AND 2 * neighbour_red >= neighbour_modems THEN 'plant'
+        CASE WHEN red > 0 AND neighbour_modems > 0 AND 2 * neighbour_red >= neighbour_modems
+            THEN 'plant'
             WHEN bad_wiring > 0 THEN 'wiring' WHEN red > 0 THEN 'modem' ELSE 'none' END AS cause
     FROM (
         SELECT d.id AS household_id, house_id, at_id AS feeder_id, red, bad_wiring,
@@ -103,7 +107,8 @@ HOUSE_TRIAGE = statement(
 
 THRESHOLD_SWEEP = statement(
     """
-    SELECT snr_limit::INTEGER AS snr_limit, red_percent, topology_level, count(device_id) AS devices,
+    SELECT snr_limit::INTEGER AS snr_limit, red_percent, topology_level,
+        count(device_id) AS devices,
         count(*) FILTER (100 * len(list_filter(snrs, lambda snr: snr < snr_limit))
             >= red_percent * len(snrs)) AS red_devices
     FROM (SELECT *, unnest([0, 1, 2]) AS topology_level FROM (
@@ -123,7 +128,8 @@ DAILY_FEEDER_HEALTH = statement(
         WHERE topology_level = 1 AND poll_time IS NOT NULL),
     standing AS (
         SELECT device_id, poll_day, mer_flag
-        FROM (SELECT DISTINCT device_id, heard_on AS poll_day FROM heard) JOIN heard USING (device_id)
+        FROM (SELECT DISTINCT device_id, heard_on AS poll_day FROM heard)
+        JOIN heard USING (device_id)
         WHERE heard_on <= poll_day
         QUALIFY row_number() OVER (PARTITION BY device_id, poll_day, hse_id, equip_addr
             ORDER BY poll_time DESC, poll_no DESC) = 1)
@@ -176,12 +182,16 @@ HEALTH_GRID = statement(
 )
 
 TROUBLE_SPOTS = statement(
-    "SELECT id AS household_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY id",
+    """
+    SELECT id AS household_id, min(other) AS cluster_id, count(*) AS cluster_size
+    FROM reach GROUP BY id
+    """,
     POLL_MODEMS,
     DEVICES,
     (
         """spots AS (
-            FROM devices JOIN poll_houses ON hse_id = house_id WHERE located AND 2 * red >= modems)""",
+            FROM devices JOIN poll_houses ON hse_id = house_id
+            WHERE located AND 2 * red >= modems)""",
         f"""near AS (
             SELECT a.id AS a_id, b.id AS b_id
             FROM spots a JOIN spots b ON b.lat BETWEEN a.lat - 0.001 AND a.lat + 0.001

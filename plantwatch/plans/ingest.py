@@ -53,11 +53,7 @@ def household_info_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_topology_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its household and that household's first two upstream devices."""
-    data = Inputs(spark, data_dir)
-    job = MappedReadingsJob(data.new_warehouse())
-    job.use_topology_lines(data.table("topology_rows"))
-    job.catch_up(data.stream())
-    return job.result()
+    return Inputs(spark, data_dir).run_stream(MappedReadingsJob)
 
 
 def packet_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +70,8 @@ def household_info_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.new_warehouse()
     backfill_households(warehouse, data.table("modem_polls"))
     actions = merge_messages(warehouse, data.table("telemetry_messages"))
-    return warehouse.read_households().join(actions, "equip_addr", "left").fillna({"action": "kept"})
+    merged = warehouse.read_households().join(actions, "equip_addr", "left")
+    return merged.fillna({"action": "kept"})
 
 
 def readings_archive(spark: SparkSession, data_dir: str) -> DataFrame:

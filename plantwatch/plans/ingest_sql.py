@@ -16,7 +16,9 @@ from plantwatch.schemas import RECORD_FIELDS
 _LINE = " || '|' || ".join(f"coalesce({name}, '')" for name in RECORD_FIELDS)
 PUBLISHED_MESSAGES = f"SELECT poll_no, {_LINE} AS msg_value FROM modem_polls"
 
-ENRICHED_READINGS = statement(f"SELECT msg_offset, {READING}, poll_time FROM message_readings", MESSAGES)
+ENRICHED_READINGS = statement(
+    f"SELECT msg_offset, {READING}, poll_time FROM message_readings", MESSAGES
+)
 
 QUARANTINED_MESSAGES = statement(
     """
@@ -43,7 +45,8 @@ FIRST_DELIVERIES = statement(
     """
     SELECT msg_offset, equip_addr, poll_time, hse_id, equip_stats_snr_val, mer_flag
     FROM message_readings
-    QUALIFY poll_time IS NULL OR msg_offset = min(msg_offset) OVER (PARTITION BY equip_addr, poll_time)
+    QUALIFY poll_time IS NULL
+        OR msg_offset = min(msg_offset) OVER (PARTITION BY equip_addr, poll_time)
     """,
     MESSAGES,
 )
@@ -91,7 +94,8 @@ MERGED_HOUSEHOLD_TABLE = statement(
 ARCHIVE_MANIFEST = statement(
     """
     SELECT poll_time::DATE AS poll_day, count(*) AS readings, count(DISTINCT equip_addr) AS modems,
-        sum(mer_flag)::BIGINT AS red_readings, sum(inhome_wiring_flag)::BIGINT AS bad_wiring_readings,
+        sum(mer_flag)::BIGINT AS red_readings,
+        sum(inhome_wiring_flag)::BIGINT AS bad_wiring_readings,
         min(poll_no) AS first_poll_no, max(poll_no) AS last_poll_no
     FROM poll_readings GROUP BY ALL
     """,

@@ -11,7 +11,7 @@ from plantwatch.operators.health import house_modems
 from plantwatch.operators.lookup import latest_flags
 from plantwatch.operators.readings import message_readings, poll_readings
 from plantwatch.sources.dataset import read_table, stream_table
-from plantwatch.storage.scratch import materialize, scratch_folder
+from plantwatch.storage.scratch import scratch_folder
 from plantwatch.storage.warehouse import Warehouse
 from plantwatch.streaming.base import StreamJob, TopologyBound
 
@@ -69,6 +69,6 @@ class Inputs:
         """The result of a new job that has streamed all messages."""
         job = job_type(self.new_warehouse(), **settings)
         if isinstance(job, TopologyBound):
-            job.use_topology(self.devices())
+            job.use_topology(self.table("topology_rows"))
         job.catch_up(self.stream())
         return job.result()

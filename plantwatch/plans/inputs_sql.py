@@ -29,7 +29,7 @@ def number(text: str, kind: str) -> str:
 
 
 def readings_of(name: str, records: str) -> tuple[str, ...]:
-    """`<name>_parsed` and `<name>_readings`, from a query whose list `f` holds a record's fields."""
+    """`<name>_parsed` and `<name>_readings`, from a query whose list `f` holds the fields."""
     parsed = f"""{name}_parsed AS (
         SELECT *, nullif(f[1], '') AS equip_addr, nullif(f[3], '') AS acct_nbr,
             nullif(f[7], '') AS hse_id, nullif(f[9], '') AS node, nullif(f[14], '') AS serl_nbr,
@@ -41,10 +41,12 @@ def readings_of(name: str, records: str) -> tuple[str, ...]:
             {number("f[24]", "FLOAT")} AS pre_eq_tap_10,
             IF(regexp_full_match(
                     f[13], '\\d\\d-[A-Za-z]{{3}}-\\d\\d ([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d'),
-                try_strptime(f[13][:7] || '20' || f[13][8:], '%d-%b-%Y %H:%M:%S'), NULL) AS poll_time,
+                try_strptime(f[13][:7] || '20' || f[13][8:], '%d-%b-%Y %H:%M:%S'), NULL)
+                AS poll_time,
             CASE WHEN equip_stats_snr_val IS NULL THEN 9 WHEN cm_icfr IS NULL THEN 19
                 WHEN ripples IS NULL THEN 20 WHEN upstrm_chnl_bandwidth IS NULL THEN 21
-                WHEN pre_eq_tap_9 IS NULL THEN 22 WHEN pre_eq_tap_10 IS NULL THEN 23 END AS first_bad,
+                WHEN pre_eq_tap_9 IS NULL THEN 22
+                WHEN pre_eq_tap_10 IS NULL THEN 23 END AS first_bad,
             equip_addr IS NOT NULL AND first_bad IS NULL AS valid
         FROM ({records}))"""
     readings = f"""{name}_readings AS (
@@ -57,7 +59,8 @@ def readings_of(name: str, records: str) -> tuple[str, ...]:
 
 def last_per(rows: str, keys: str, order: str) -> str:
     """SQL for the row with the greatest `order` of each key."""
-    return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order} DESC) = 1)"
+    place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {order} DESC)"
+    return f"(FROM {rows} QUALIFY {place} = 1)"
 
 
 def lines_of(table: str) -> str:
@@ -66,7 +69,8 @@ def lines_of(table: str) -> str:
     return f"""(
         SELECT line_no, {fields},
             {number("latitude", "DOUBLE")} AS lat, {number("longitude", "DOUBLE")} AS lon,
-            coalesce(abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0), false) AS located
+            coalesce(abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0), false)
+                AS located
         FROM {table})"""
 
 
@@ -138,7 +142,8 @@ LINE_WALK = (
 )
 UPDATED_WALK = (
     *DEVICES,
-    f"updates AS {last_per(lines_of('topology_updates') + ' WHERE id IS NOT NULL', 'id', 'line_no')}",
+    f"update_lines AS {lines_of('topology_updates')}",
+    f"updates AS {last_per('update_lines WHERE id IS NOT NULL', 'id', 'line_no')}",
     "updated AS (SELECT * FROM (FROM updates UNION ALL FROM devices ANTI JOIN updates USING (id)))",
     walk_of("updated_walk", "updated", "updated"),
 )

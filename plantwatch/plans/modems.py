@@ -18,6 +18,12 @@ def unmapped_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.unknown_houses(data.poll_readings(), data.devices())
 
 
+def house_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmapped house ids that are only a padded spelling of a mapped one."""
+    data = Inputs(spark, data_dir)
+    return coverage.house_id_suggestions(data.poll_readings(), data.devices())
+
+
 def node_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modems that report another node than the topology gives their house."""
     data = Inputs(spark, data_dir)

@@ -11,7 +11,8 @@ from plantwatch.plans.inputs_sql import (
 
 REPORTING_SHARE = statement(
     """
-    SELECT node_number, count(DISTINCT house_id) AS houses, count(DISTINCT hse_id) AS reporting_houses,
+    SELECT node_number, count(DISTINCT house_id) AS houses,
+        count(DISTINCT hse_id) AS reporting_houses,
         reporting_houses / houses AS coverage
     FROM devices LEFT JOIN (SELECT DISTINCT hse_id FROM poll_readings) ON hse_id = house_id
     WHERE house_id IS NOT NULL GROUP BY node_number
@@ -42,7 +43,9 @@ MISPLACED_MODEMS = statement(
     DEVICES,
 )
 
-_NEWEST = last_per("message_readings WHERE poll_time IS NOT NULL", "equip_addr", "(poll_time, msg_offset)")
+_NEWEST = last_per(
+    "message_readings WHERE poll_time IS NOT NULL", "equip_addr", "(poll_time, msg_offset)"
+)
 STALE_ROWS = statement(
     f"""
     SELECT equip_addr, s.msg_offset AS stored_offset, n.msg_offset AS newest_offset,
@@ -57,10 +60,12 @@ STAYS = statement(
     """
     WITH runs AS (
         SELECT *, row_number() OVER (PARTITION BY equip_addr ORDER BY poll_time, poll_no) AS place,
-            place - row_number() OVER (PARTITION BY equip_addr, hse_id ORDER BY poll_time, poll_no) AS run
+            place - row_number()
+                OVER (PARTITION BY equip_addr, hse_id ORDER BY poll_time, poll_no) AS run
         FROM poll_readings WHERE poll_time IS NOT NULL AND hse_id IS NOT NULL)
     SELECT equip_addr, (row_number() OVER modem)::INTEGER AS stay_no, hse_id,
-        min(poll_time) AS valid_from, lead(min(poll_time)) OVER modem AS valid_to, count(*) AS readings
+        min(poll_time) AS valid_from, lead(min(poll_time)) OVER modem AS valid_to,
+        count(*) AS readings
     FROM runs GROUP BY equip_addr, hse_id, run
     WINDOW modem AS (PARTITION BY equip_addr ORDER BY min(place))
     QUALIFY count(*) OVER (PARTITION BY equip_addr) > 1
@@ -74,7 +79,8 @@ RED_EPISODES = statement(
         SELECT *, lead(poll_time) OVER modem AS next_time, row_number() OVER modem
             - row_number() OVER (PARTITION BY equip_addr, mer_flag ORDER BY poll_time) AS run
         FROM history WINDOW modem AS (PARTITION BY equip_addr ORDER BY poll_time))
-    SELECT equip_addr, min(poll_time) AS started_at, arg_max_null(next_time, poll_time) AS recovered_at,
+    SELECT equip_addr, min(poll_time) AS started_at,
+        arg_max_null(next_time, poll_time) AS recovered_at,
         date_diff('second', started_at, recovered_at) AS seconds_red, count(*) AS readings,
         min(snr) AS min_snr
     FROM runs WHERE snr < 32 GROUP BY equip_addr, run
@@ -91,7 +97,8 @@ DAILY_NODE_HEALTH = statement(
             avg(mer_flag) AS red_share
         FROM poll_readings WHERE poll_time IS NOT NULL GROUP BY ALL)
     SELECT d.*, p.red_share AS previous_red_share
-    FROM days d LEFT JOIN days p ON p.node IS NOT DISTINCT FROM d.node AND p.poll_day = d.poll_day - 1
+    FROM days d LEFT JOIN days p ON p.node IS NOT DISTINCT FROM d.node
+        AND p.poll_day = d.poll_day - 1
     """,
     POLLS,
 )
@@ -107,3 +114,14 @@ WORST_MODEMS = statement(
     """,
     POLLS,
 )
+
+HOUSE_ID_SUGGESTIONS = statement(
+    rf"""
+    SELECT hse_id, min(house_id) AS suggested_house_id, readings, modems
+    FROM ({UNKNOWN_HOUSES}) JOIN devices
+        ON regexp_replace(hse_id, '^[\x00-\x20]*0*|[\x00-\x20]+$', '', 'g')
+            = regexp_replace(house_id, '^[\x00-\x20]*0*|[\x00-\x20]+$', '', 'g')
+    GROUP BY ALL HAVING count(DISTINCT house_id) = 1
+    """,
+    DEVICES,
+)

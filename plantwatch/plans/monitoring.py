@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
 from plantwatch.functions.times import instant
-from plantwatch.jobs.lookup import load_devices
+from plantwatch.jobs.lookup import lookup_rows
 from plantwatch.jobs.replay import replay_export
+from plantwatch.jobs.topology import map_households, mapped_paths
 from plantwatch.operators.devices import apply_updates, current_devices
+from plantwatch.operators.health import house_links
 from plantwatch.plans.inputs import Inputs
+from plantwatch.sources.files import read_household_map
 from plantwatch.sources.topics import FolderTopic
-from plantwatch.storage.scratch import materialize, scratch_folder
+from plantwatch.storage.scratch import scratch_folder
+from plantwatch.streaming.base import StreamJob
 from plantwatch.streaming.changes import SpellJob, TransitionJob
 from plantwatch.streaming.legacy import LegacyMonitor
 from plantwatch.streaming.monitor import HealthMonitor, HouseStateJob
@@ -23,12 +27,22 @@ DEFAULT_BREAK = "2024-03-05 00:00:00"
 
 def network_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device with the flag and level that the monitor leaves in the lookup table."""
-    return _monitored_lookup(Inputs(spark, data_dir), HealthMonitor)
+    data = Inputs(spark, data_dir)
+    monitor, placed = HealthMonitor(data.new_warehouse()), lookup_rows(data.devices())
+    monitor.use_paths(placed)
+    return _monitored_lookup(monitor, placed, data.stream())
 
 
 def network_health_stream_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device with the flag and level that the first deployment would have left."""
-    return _monitored_lookup(Inputs(spark, data_dir), LegacyMonitor)
+    data = Inputs(spark, data_dir)
+    monitor = LegacyMonitor(data.new_warehouse())
+    placed, _ = side_by_side(
+        spark,
+        lambda: lookup_rows(data.devices()),
+        lambda: monitor.use_topology(data.table("topology_rows")),
+    )
+    return _monitored_lookup(monitor, placed, data.stream())
 
 
 def health_state_restart(
@@ -48,11 +62,21 @@ def topology_refresh_stream(
     data = Inputs(spark, data_dir)
     monitor, topic = _monitor_until(data, refresh_at)
     updates = current_devices(data.table("topology_updates"))
-    monitor.use_topology(apply_updates(data.devices(), updates))
+    monitor.use_links(house_links(apply_updates(data.devices(), updates)))
     monitor.catch_up(topic.read_stream(spark))
     return monitor.result()
 
 
+def household_map_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's three-level state when it takes its topology from the household map CSV."""
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "household-map")
+    map_households(data.table("topology_rows"), folder)
+    monitor = HealthMonitor(data.new_warehouse())
+    monitor.use_paths(mapped_paths(read_household_map(spark, f"{folder}/map")))
+    monitor.catch_up(data.stream())
+    return monitor.result()
+
+
 def export_replay_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The red devices after both exports have gone through every job in turn."""
     data = Inputs(spark, data_dir)
@@ -89,17 +113,13 @@ def device_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).run_stream(AlertJob)
 
 
-def _monitored_lookup(data: Inputs, monitor_type: type[HealthMonitor | LegacyMonitor]) -> DataFrame:
-    warehouse, devices = data.new_warehouse(), data.devices()
-
-    def run_monitor() -> None:
-        monitor = monitor_type(warehouse)
-        monitor.use_topology(devices)
-        monitor.catch_up(data.stream())
-
-    # The two write different columns of the lookup table, so neither has to wait for the other.
-    side_by_side(data.spark, lambda: load_devices(warehouse, devices), run_monitor)
-    return warehouse.lookup.read().select("id", "device_type", "house_id", "mer_flag", "topology_level")
+def _monitored_lookup(monitor: StreamJob, placed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Load the devices and run the monitor; the two write different columns of the lookup table."""
+    lookup = monitor.warehouse.lookup
+    side_by_side(
+        monitor.spark, lambda: lookup.devices.upsert(placed), lambda: monitor.catch_up(messages)
+    )
+    return lookup.read().select("id", "device_type", "house_id", "mer_flag", "topology_level")
 
 
 def _monitor_until(data: Inputs, moment: datetime | str) -> tuple[HealthMonitor, FolderTopic]:
@@ -109,7 +129,7 @@ def _monitor_until(data: Inputs, moment: datetime | str) -> tuple[HealthMonitor,
     topic = FolderTopic(scratch_folder(data.spark, "topic"))
     side_by_side(
         data.spark,
-        lambda: monitor.use_topology(data.devices()),
+        lambda: monitor.use_topology(data.table("topology_rows")),
         lambda: topic.append(messages.where(is_early)),
     )
     monitor.catch_up(topic.read_stream(data.spark))

@@ -17,6 +17,7 @@ from plantwatch.plans.inputs_sql import (
     readings_of,
     statement,
 )
+from plantwatch.plans.topology_sql import HOUSEHOLD_MAP
 
 
 def _level_state(links: str, modems: str) -> str:
@@ -75,12 +76,25 @@ LEVEL_STATE_AFTER_UPDATES = statement(
     (*UPDATED_WALK, links_of("updated_links", "updated", "updated_walk")),
 )
 
+_MAP_LINKS = f"""map_links AS (
+    SELECT DISTINCT house_id AS hse_id, topology_level,
+        IF(topology_level = 0, id, split_part(tokens[topology_level], '_', 1)) AS device_id
+    FROM (SELECT *, string_split(upstream_path, '|') AS tokens, unnest([0, 1, 2]) AS topology_level
+        FROM ({HOUSEHOLD_MAP}))
+    WHERE device_id <> '')"""
+
+LEVEL_STATE_BY_HOUSEHOLD_MAP = statement(
+    f"FROM {_level_state('map_links', 'message_modems')}", MESSAGE_MODEMS, (_MAP_LINKS,)
+)
+
 RED_DEVICES_AFTER_REPLAY = statement(
     f"""
     SELECT id, device_type, latitude, longitude, house_id, node_path, s.topology_level
     FROM lookup JOIN {_highest_level("replay_modems")} s ON device_id = id WHERE s.mer_flag = 1
     """,
-    readings_of("replay", f"SELECT poll_no, string_split(msg_value, '|') AS f FROM ({PUBLISHED_MESSAGES})"),
+    readings_of(
+        "replay", f"SELECT poll_no, string_split(msg_value, '|') AS f FROM ({PUBLISHED_MESSAGES})"
+    ),
     house_modems_of("replay", "poll_no"),
     LINKS,
     LOOKUP,
@@ -107,10 +121,12 @@ HOUSE_SPELLS = statement(
         SELECT *, count(*) FILTER (expired) OVER (PARTITION BY hse_id ORDER BY received_at) AS spell
         FROM gaps),
     marked AS (
-        SELECT *, msg_offset = max(msg_offset) OVER (PARTITION BY hse_id, spell, equip_addr) AS is_last
+        SELECT *, msg_offset = max(msg_offset)
+            OVER (PARTITION BY hse_id, spell, equip_addr) AS is_last
         FROM numbered)
     SELECT *, {FLAG} AS mer_flag FROM (
-        SELECT hse_id, min(received_at) AS first_at, max(received_at) AS last_at, count(*) AS readings,
+        SELECT hse_id, min(received_at) AS first_at, max(received_at) AS last_at,
+            count(*) AS readings,
             count(DISTINCT equip_addr) AS modems, count(*) FILTER (is_last AND snr < 32) AS red
         FROM marked GROUP BY hse_id, spell)
     """,

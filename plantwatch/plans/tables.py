@@ -40,11 +40,14 @@ def lookup_topology_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     warehouse = data.flagged_warehouse()
     rerouted = reload_topology(warehouse, data.table("topology_updates"))
-    marked = warehouse.lookup.read().join(rerouted.withColumn("path_changed", F.lit(True)), "id", "left")
+    rerouted = rerouted.withColumn("path_changed", F.lit(True))
+    marked = warehouse.lookup.read().join(rerouted, "id", "left")
     return marked.select(*LOOKUP_COLUMNS, "path_changed").fillna({"path_changed": False})
 
 
-def lookup_text_scan(spark: SparkSession, data_dir: str, sql: str = "SELECT * FROM lookup") -> DataFrame:
+def lookup_text_scan(
+    spark: SparkSession, data_dir: str, sql: str = "SELECT * FROM lookup"
+) -> DataFrame:
     """The result of a query on the flagged lookup table, with every value as trimmed text."""
     return query_as_text(Inputs(spark, data_dir).flagged_warehouse(), sql)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.jobs.topology import export_devices, map_households
+from plantwatch.operators.devices import current_devices
 from plantwatch.operators.paths import LINK, with_paths
 from plantwatch.plans.inputs import Inputs
 from plantwatch.reports import topology
@@ -39,6 +40,12 @@ def topology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.audit(data.table("topology_rows"), data.devices())
 
 
+def topology_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the topology updates would change, field by field, to check before loading them."""
+    data = Inputs(spark, data_dir)
+    return topology.field_changes(data.devices(), current_devices(data.table("topology_updates")))
+
+
 def topology_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that a loop in the upstream links cuts off from any root."""
     devices = Inputs(spark, data_dir).devices()

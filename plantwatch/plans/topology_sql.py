@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of `plans.topology`."""
 
-from plantwatch.plans.inputs_sql import DEVICES, FLAGS, LINE_WALK, LOOPED, WALK, statement
+from plantwatch.plans.inputs_sql import (
+    DEVICES,
+    FLAGS,
+    LINE_WALK,
+    LOOPED,
+    UPDATED_WALK,
+    WALK,
+    statement,
+)
 from plantwatch.schemas import DEVICE_FIELDS, HOUSEHOLD_MAP_FIELDS
 
 
@@ -39,7 +47,8 @@ HOUSEHOLD_MAP = statement(
 
 HOUSEHOLD_LEVELS = statement(
     """
-    SELECT h.id AS household_id, hops AS topology_level, h.house_id, d.id AS device_id, d.device_type
+    SELECT h.id AS household_id, hops AS topology_level, h.house_id, d.id AS device_id,
+        d.device_type
     FROM devices h JOIN walk USING (id) JOIN devices d ON d.id = at_id WHERE h.house_id IS NOT NULL
     """,
     WALK,
@@ -86,10 +95,13 @@ PLANT_TREES = statement(
     """
     SELECT r.id AS root_id, r.device_type AS root_type,
         r.device_type IS DISTINCT FROM 'optical_node' AS detached, count(*) AS devices,
-        count(d.house_id) AS households, count(*) FILTER (d.device_type = 'amplifier') AS amplifiers,
+        count(d.house_id) AS households,
+        count(*) FILTER (d.device_type = 'amplifier') AS amplifiers,
         max(hops) AS max_depth,
-        min(d.lat) FILTER (d.located) AS min_latitude, max(d.lat) FILTER (d.located) AS max_latitude,
-        min(d.lon) FILTER (d.located) AS min_longitude, max(d.lon) FILTER (d.located) AS max_longitude
+        min(d.lat) FILTER (d.located) AS min_latitude,
+        max(d.lat) FILTER (d.located) AS max_latitude,
+        min(d.lon) FILTER (d.located) AS min_longitude,
+        max(d.lon) FILTER (d.located) AS max_longitude
     FROM devices d JOIN walk USING (id) JOIN devices r ON r.id = at_id
     WHERE NOT EXISTS (FROM devices u WHERE u.id = r.upstream_device_id) GROUP BY ALL
     """,
@@ -113,7 +125,8 @@ ROUTE_LENGTHS = statement(
 HOUSEHOLDS_BELOW_FLAGGED = statement(
     """
     SELECT id AS household_id, house_id, count(*)::INTEGER AS flagged_above,
-        arg_min(at_id, hops) AS nearest_id, min(hops) AS nearest_hops, arg_max(at_id, hops) AS topmost_id
+        arg_min(at_id, hops) AS nearest_id, min(hops) AS nearest_hops,
+        arg_max(at_id, hops) AS topmost_id
     FROM devices JOIN walk USING (id)
     WHERE house_id IS NOT NULL AND hops > 0 AND at_id IN (SELECT id FROM flags WHERE mer_flag = 1)
     GROUP BY ALL
@@ -121,3 +134,15 @@ HOUSEHOLDS_BELOW_FLAGGED = statement(
     WALK,
     FLAGS,
 )
+
+FIELD_CHANGES = statement(
+    " UNION ALL ".join(
+        f"""
+        SELECT u.id, d.id IS NULL AS is_new, '{name}' AS field, d.{name} AS old_value,
+            u.{name} AS new_value
+        FROM updates u LEFT JOIN devices d ON d.id = u.id WHERE d.{name} IS DISTINCT FROM u.{name}
+        """
+        for name in DEVICE_FIELDS
+    ),
+    UPDATED_WALK,
+)

@@ -22,12 +22,16 @@ def node_sliding_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).run_stream(SlidingWindowJob)
 
 
-def node_minute_health_stream(spark: SparkSession, data_dir: str, allowed_seconds: int = 600) -> DataFrame:
+def node_minute_health_stream(
+    spark: SparkSession, data_dir: str, allowed_seconds: int = 600
+) -> DataFrame:
     """Each node's timely, red and late readings by the minute in which they were measured."""
     return Inputs(spark, data_dir).run_stream(MinuteHealthJob, allowed_seconds=allowed_seconds)
 
 
-def silent_modems_stream(spark: SparkSession, data_dir: str, silence_seconds: int = 600) -> DataFrame:
+def silent_modems_stream(
+    spark: SparkSession, data_dir: str, silence_seconds: int = 600
+) -> DataFrame:
     """The modems that have stopped reporting, with their last reading."""
     return Inputs(spark, data_dir).run_stream(SilentModemJob, silence_seconds=silence_seconds)
 

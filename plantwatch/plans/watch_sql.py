@@ -23,8 +23,10 @@ SLIDING_WINDOWS = statement(
 
 MINUTE_HEALTH = statement(
     """
-    SELECT node, date_trunc('minute', poll_time) AS poll_minute, count(*) FILTER (NOT late) AS readings,
-        count(*) FILTER (NOT late AND snr < 32) AS red_readings, count(*) FILTER (late) AS late_readings
+    SELECT node, date_trunc('minute', poll_time) AS poll_minute,
+        count(*) FILTER (NOT late) AS readings,
+        count(*) FILTER (NOT late AND snr < 32) AS red_readings,
+        count(*) FILTER (late) AS late_readings
     FROM (SELECT *, received_at > poll_time + INTERVAL 600 SECOND AS late FROM message_readings)
     WHERE poll_time IS NOT NULL GROUP BY ALL
     """,

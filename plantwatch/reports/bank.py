@@ -66,5 +66,5 @@ def ages_by_marital(spark: SparkSession, *statuses: str) -> DataFrame:
     chosen = statuses or MARITAL_STATUSES[:1]
     for status in chosen:
         if status not in MARITAL_STATUSES:
-            raise ValueError(f"marital must be one of {', '.join(MARITAL_STATUSES)}, not {status!r}")
+            raise ValueError(f"marital must be one of {MARITAL_STATUSES}, not {status!r}")
     return spark.sql(_AGES_BY_MARITAL, args={"statuses": F.lit(list(chosen))})

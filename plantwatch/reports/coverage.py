@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantwatch.functions.text import trim_blanks
 from plantwatch.operators.devices import households, mapped_houses
 from plantwatch.operators.health import HOUSE_MODEM
 from plantwatch.operators.keyed import attach, latest, sums
@@ -38,11 +39,27 @@ def unknown_houses(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def house_id_suggestions(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """The unknown house ids that match exactly one known house but for blanks and leading zeros."""
+    bare_id = F.ltrim(trim_blanks("hse_id"), F.lit("0")).alias("bare_id")
+    known = mapped_houses(devices).groupBy(bare_id).agg(
+        F.expr("min(hse_id) AS suggested_house_id"), F.expr("count(*) AS candidates")
+    )
+    unknown = unknown_houses(housed(readings), devices).select("*", bare_id)
+    return attach(unknown, known.where("candidates = 1"), ["bare_id"]).select(
+        "hse_id", "suggested_house_id", "readings", "modems"
+    )
+
+
 def misplaced_modems(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """The modems whose last reading names a node that no household of their house is on."""
-    modems = latest(readings.select("equip_addr", "hse_id", "node", "poll_no"), ["equip_addr"], ["poll_no"])
-    nodes = households(devices).where("node_number IS NOT NULL").groupBy(F.expr("house_id AS hse_id"))
-    nodes = nodes.agg(F.expr("sort_array(collect_set(node_number)) AS nodes"))
+    modems = latest(readings, ["equip_addr"], ["poll_no"])
+    nodes = (
+        households(devices)
+        .where("node_number IS NOT NULL")
+        .groupBy(F.expr("house_id AS hse_id"))
+        .agg(F.expr("sort_array(collect_set(node_number)) AS nodes"))
+    )
     compared = attach(modems.where("node IS NOT NULL"), nodes, ["hse_id"])
     return compared.where("NOT exists(nodes, mapped -> endswith(mapped, node))").selectExpr(
         "equip_addr", "hse_id", "node", "array_join(nodes, '|') AS mapped_nodes"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import map_colour
-from plantwatch.functions.text import empty_if_null, trim_blanks
+from plantwatch.functions.text import empty_if_null, plain_decimal, trim_blanks
 from plantwatch.operators.keyed import attach, restrict, top_per_key
 from plantwatch.schemas import LOOKUP_COLUMNS, READING_COLUMNS
 
@@ -48,7 +48,9 @@ def explore(lookup: DataFrame, requests: DataFrame) -> DataFrame:
     upward = _lines_up(lookup, requests).selectExpr(
         "selected_id", "IF(step = 0, 'self', 'ancestor') AS relation", "step AS hops", "id"
     )
-    downward = _descendants(lookup, requests).selectExpr("selected_id", "'descendant'", "hops", "id")
+    downward = _descendants(lookup, requests).selectExpr(
+        "selected_id", "'descendant' AS relation", "hops", "id"
+    )
     return _drawn(attach(upward.union(downward), lookup.select(*_SHOWN), ["id"]))
 
 
@@ -91,7 +93,9 @@ def routes_to_root(devices: DataFrame, requests: DataFrame) -> DataFrame:
     return _with_position(_lines_up(devices, requests), devices)
 
 
-def routes_from_below(devices: DataFrame, requests: DataFrame, max_routes: int = MAX_ROUTES) -> DataFrame:
+def routes_from_below(
+    devices: DataFrame, requests: DataFrame, max_routes: int = MAX_ROUTES
+) -> DataFrame:
     """The points of the lines up to each requested device from its first descendants by id."""
     below = _descendants(devices, requests).select("selected_id", "id", "hops")
     drawn = top_per_key(below, ["selected_id"], ["id"], max_routes)
@@ -153,10 +157,14 @@ def household_page(household_info: DataFrame, row_limit: int = 100) -> DataFrame
 
 
 def as_text(result: DataFrame) -> DataFrame:
-    """Any query result with every value as trimmed text and '' for null, as a table widget wants."""
+    """Any query result with every value as trimmed text and '' for null, for a table widget."""
     by_position = result.toDF(*[f"c{position}" for position in range(len(result.columns))])
-    texts = [trim_blanks(empty_if_null(F.col(name).cast("string"))) for name in by_position.columns]
-    return by_position.select(*texts).toDF(*result.columns)
+    texts = [
+        plain_decimal(name, kind) if kind in ("float", "double") else F.col(name).cast("string")
+        for name, kind in by_position.dtypes
+    ]
+    trimmed = [trim_blanks(empty_if_null(text)) for text in texts]
+    return by_position.select(*trimmed).toDF(*result.columns)
 
 
 def _lines_up(devices: DataFrame, requests: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def affected_accounts(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """
     names = ("accounts", "affected_accounts")
     billed = housed(readings).where("acct_nbr IS NOT NULL")
-    houses = billed.groupBy("hse_id").agg(*_sketches("acct_nbr", *names))
+    # With this many groups Spark sorts its input to build sketches, so repeats go first.
+    accounts = billed.groupBy("hse_id", "acct_nbr").agg(F.expr("max(mer_flag) AS mer_flag"))
+    houses = accounts.groupBy("hse_id").agg(*_sketches("acct_nbr", *names))
     placed = with_paths(with_house_values(devices.select(*LINK, "house_id"), houses))
     homes = placed.where("accounts IS NOT NULL")
     feeders = homes.where("size(path) > 0").groupBy("path").agg(*_unions(names))

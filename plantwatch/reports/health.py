@@ -24,8 +24,8 @@ from plantwatch.operators.health import (
 from plantwatch.operators.keyed import attach, latest, sums
 from plantwatch.operators.paths import LINK, on_loop, with_feeder, with_paths
 from plantwatch.operators.readings import housed, timed
-from plantwatch.operators.sequences import scan
-from plantwatch.operators.timeline import level_timeline
+from plantwatch.operators.sequences import Total, scan
+from plantwatch.operators.timeline import count_changes, level_timeline
 from plantwatch.operators.votes import vote_upwards
 from plantwatch.schemas import SNR
 from plantwatch.storage.scratch import materialize
@@ -36,7 +36,7 @@ SWEPT_RED_PERCENTS = (25, 50, 75)
 
 def mapped_house_health(modems: DataFrame, devices: DataFrame) -> DataFrame:
     """The counts and the flag of each house that the topology knows."""
-    return with_health_flag(house_counts(modems).join(mapped_houses(devices), "hse_id", "left_semi"))
+    return with_health_flag(_mapped(house_counts(modems), devices))
 
 
 def upstream_health(modems: DataFrame, devices: DataFrame) -> DataFrame:
@@ -92,8 +92,8 @@ def triage(modems: DataFrame, devices: DataFrame) -> DataFrame:
         "id AS household_id", "house_id AS hse_id", "feeder_id"
     )
     homes = materialize(attach(homes, _house_faults(modems), ["hse_id"]))
-    fed = homes.where("feeder_id IS NOT NULL").select("feeder_id", "hse_id", "modems", "red").distinct()
-    feeders = fed.groupBy("feeder_id").agg(
+    fed = homes.where("feeder_id IS NOT NULL").select("feeder_id", "hse_id", "modems", "red")
+    feeders = fed.distinct().groupBy("feeder_id").agg(
         F.expr("sum(modems) AS feeder_modems"), F.expr("sum(red) AS feeder_red")
     )
     compared = attach(homes, feeders, ["feeder_id"], "left").selectExpr(
@@ -124,7 +124,9 @@ def sweep_thresholds(
 
     All limits ride through one rollup as separate columns and become rows only at the very end.
     """
-    below = [F.expr(f"count_if({SNR} < {limit:d}) AS below_{i}") for i, limit in enumerate(snr_limits)]
+    below = [
+        F.expr(f"count_if({SNR} < {limit:d}) AS below_{i}") for i, limit in enumerate(snr_limits)
+    ]
     houses = modems.groupBy("hse_id").agg(F.expr("count(*) AS modems"), *below)
     every_level = modems.sparkSession.range(len(LEVELS), numPartitions=1)
     totals = level_totals(house_links(devices), houses).unionByName(
@@ -150,7 +152,8 @@ def daily_feeder_health(readings: DataFrame, devices: DataFrame) -> DataFrame:
         *HOUSE_MODEM, utc_day("poll_time").alias("poll_day"), "poll_time", "poll_no", "mer_flag"
     )
     closing = latest(dated, [*HOUSE_MODEM, "poll_day"], ["poll_time", "poll_no"])
-    days = level_timeline(closing, house_links(devices, (1,)), "poll_day", "poll_day")
+    changes = count_changes(closing, period="poll_day", order="poll_day")
+    days = level_timeline(changes, house_links(devices, (1,)), "poll_day")
     return with_health_flag(days.select("device_id", "poll_day", "modems", "red"))
 
 
@@ -184,7 +187,7 @@ def worse_than_peers(modems: DataFrame, devices: DataFrame, gap_db: float = 3.0)
     peers = attach(modems, links, ["hse_id"]).selectExpr("feeder_id", *HOUSE_MODEM, f"{SNR} AS snr")
     peers = materialize(peers)
     histogram = peers.groupBy("feeder_id", "snr").agg(F.expr("count(*) AS ties"))
-    ranked = scan(histogram, ["feeder_id"], ["snr"], totals={"last_rank": "ties"})
+    ranked = scan(histogram, ["feeder_id"], ["snr"], {"last_rank": Total("ties")})
     sizes = peers.groupBy("feeder_id").agg(F.expr("count(*) AS peers")).where("peers >= 3")
     middle = attach(ranked, sizes, ["feeder_id"]).where(
         "2 * last_rank >= peers AND 2 * (last_rank - ties) <= peers"
@@ -196,7 +199,7 @@ def worse_than_peers(modems: DataFrame, devices: DataFrame, gap_db: float = 3.0)
 
 def counter_drift(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """The mapped houses whose incremental counter gives another flag than a true count."""
-    houses = house_counters(modem_marks(readings)).join(mapped_houses(devices), "hse_id", "left_semi")
+    houses = _mapped(house_counters(modem_marks(readings)), devices)
     flagged = houses.select(
         "hse_id",
         "modems",
@@ -208,5 +211,9 @@ def counter_drift(readings: DataFrame, devices: DataFrame) -> DataFrame:
     return flagged.where("exact_flag <> incremental_flag")
 
 
+def _mapped(houses: DataFrame, devices: DataFrame) -> DataFrame:
+    return houses.join(mapped_houses(devices), "hse_id", "left_semi")
+
+
 def _house_faults(modems: DataFrame) -> DataFrame:
     return house_counts(modems, F.expr("sum(inhome_wiring_flag) AS bad_wiring"))

@@ -14,7 +14,9 @@ from plantwatch.operators.proximity import proximity_clusters
 ZOOM_LEVELS = (10, 100, 1000)
 
 
-def health_grid(modems: DataFrame, devices: DataFrame, zooms: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
+def health_grid(
+    modems: DataFrame, devices: DataFrame, zooms: Sequence[int] = ZOOM_LEVELS
+) -> DataFrame:
     """Households, reporting ones and red ones per map cell, for each number of cells per degree."""
     zoomed = _located_households(modems, devices).withColumn(
         "cells_per_degree", F.explode(F.lit(list(zooms)))

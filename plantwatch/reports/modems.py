@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plantwatch.functions.times import utc_day
 from plantwatch.operators.keyed import attach, sums, top_per_key
 from plantwatch.operators.readings import housed, snr_history, timed
-from plantwatch.operators.sequences import scan
+from plantwatch.operators.sequences import Following, Previous, Total, scan
 from plantwatch.schemas import SNR
 from plantwatch.storage.scratch import materialize
 
@@ -32,18 +32,25 @@ def stays(readings: DataFrame) -> DataFrame:
     """For each modem that has changed house, its stays in order, with their start and end."""
     modem, order = ["equip_addr"], ["poll_time", "poll_no"]
     seen = materialize(timed(housed(readings)).select(*modem, "hse_id", *order))
-    houses = seen.groupBy(*modem, "hse_id").count().groupBy(*modem)
-    movers = houses.agg(F.expr("count(*) AS houses"), F.expr("sum(count) AS total")).where("houses > 1")
-    steps = scan(attach(seen, movers, modem), modem, order, totals={"rank": "1"}, neighbours=["hse_id"])
-    arrivals = steps.where("NOT hse_id <=> previous.hse_id").drop("previous", "following")
-    numbered = scan(arrivals, modem, order, totals={"stay": "1"}, neighbours=["poll_time", "rank"])
-    return numbered.selectExpr(
+    per_house = seen.groupBy(*modem, "hse_id").count()
+    per_modem = per_house.groupBy(*modem).agg(
+        F.expr("count(*) AS houses"), F.expr("sum(count) AS total")
+    )
+    of_movers = attach(seen, per_modem.where("houses > 1"), modem)
+    steps = scan(of_movers, modem, order, {"rank": Total("1"), "came_from": Previous("hse_id")})
+    per_stay = {
+        "stay_no": Total("1"),
+        "valid_to": Following("poll_time"),
+        "next_rank": Following("rank"),
+    }
+    arrivals = scan(steps.where("NOT hse_id <=> came_from"), modem, order, per_stay)
+    return arrivals.selectExpr(
         "equip_addr",
-        "int(stay) AS stay_no",
+        "int(stay_no) AS stay_no",
         "hse_id",
         "poll_time AS valid_from",
-        "following.poll_time AS valid_to",
-        "coalesce(following.rank, total + 1) - rank AS readings",
+        "valid_to",
+        "coalesce(next_rank, total + 1) - rank AS readings",
     )
 
 
@@ -53,7 +60,7 @@ def red_episodes(readings: DataFrame) -> DataFrame:
     The readings of a run and the green one after it have the same number of greens before them.
     """
     history = snr_history(readings).drop("poll_no")
-    counted = scan(history, ["equip_addr"], ["poll_time"], totals={"greens": "1 - mer_flag"})
+    counted = scan(history, ["equip_addr"], ["poll_time"], {"greens": Total("1 - mer_flag")})
     runs = counted.groupBy("equip_addr", F.expr("greens + mer_flag AS run")).agg(
         F.expr("min(poll_time) AS started_at"),
         F.expr("max(IF(mer_flag = 0, poll_time, NULL)) AS recovered_at"),
@@ -104,5 +111,6 @@ def worst_modems(readings: DataFrame, min_readings: int = 5, places: int = 10) -
     candidates = counts.where((F.col("readings") >= min_readings) & (F.col("red_readings") > 0))
     # With its 25 decimal places, this tells apart any two shares of up to 10^12 readings.
     share = F.expr("CAST(red_readings AS decimal(13, 0)) / CAST(readings AS decimal(24, 0))")
-    ranked = top_per_key(candidates, ["node"], [share.desc(), F.desc("readings"), "equip_addr"], places)
+    worst_first = [share.desc(), F.desc("readings"), "equip_addr"]
+    ranked = top_per_key(candidates, ["node"], worst_first, places)
     return ranked.select("node", "place", "equip_addr", "readings", "red_readings", "min_snr")

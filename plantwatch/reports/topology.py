@@ -59,11 +59,12 @@ def dependants(devices: DataFrame) -> DataFrame:
 
 def audit(lines: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per line of the export and `issue` that it has."""
-    nameless = lines_without_id(lines).selectExpr("line_no", "'no_id' AS issue", "string(NULL) AS id")
+    lines = clean_lines(lines)
+    nameless = lines_without_id(lines).selectExpr("line_no", "'no_id' AS issue", "id")
 
     fields = f"struct({', '.join(DEVICE_FIELDS)})"
     final = devices.selectExpr("id", "line_no AS final_no", f"{fields} AS final_fields")
-    replaced = attach(clean_lines(lines.where("id <> ''")), final, ["id"]).where("line_no < final_no")
+    replaced = attach(lines.where("id IS NOT NULL"), final, ["id"]).where("line_no < final_no")
     replaced = replaced.selectExpr(
         "line_no", f"IF({fields} <=> final_fields, 'repeated_line', 'conflicting_line')", "id"
     )
@@ -77,6 +78,19 @@ def audit(lines: DataFrame, devices: DataFrame) -> DataFrame:
     return nameless.union(replaced).union(flawed.where("issue IS NOT NULL"))
 
 
+def field_changes(devices: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per device of `updates` and field in which it differs from the device it replaces."""
+    old = devices.selectExpr("id", f"struct({', '.join(DEVICE_FIELDS)}) AS old")
+    fields = ", ".join(
+        f"struct('{name}' AS field, old.{name} AS old_value, {name} AS new_value)"
+        for name in DEVICE_FIELDS
+    )
+    compared = updates.join(old, "id", "left").selectExpr(
+        "id", "old IS NULL AS is_new", f"inline(array({fields}))"
+    )
+    return compared.where("NOT old_value <=> new_value")
+
+
 def loops(placed: DataFrame) -> DataFrame:
     """Of devices with their paths, those that reach no root, each with the loop it runs into."""
     trapped = placed.where(ends_in_loop())
@@ -120,7 +134,8 @@ def trees(devices: DataFrame) -> DataFrame:
 def route_lengths(devices: DataFrame) -> DataFrame:
     """The length of each located device's route to its root, skipping devices with no position."""
     point = F.when(is_located(), F.struct("id", "latitude", "longitude"))
-    placed = with_paths(with_coordinates(devices).select(*LINK, point.alias("point")), carry="point")
+    points = with_coordinates(devices).select(*LINK, point.alias("point"))
+    placed = with_paths(points, carry="point")
     routes = placed.where("point IS NOT NULL").selectExpr("id", "array_compact(carried) AS route")
     leg = great_circle_metres("point", "route[greatest(step - 1, 0)]")
     legs = f"transform(route, (point, step) -> {leg})"

@@ -12,6 +12,8 @@ from plantwatch.schemas import DEVICE_FIELDS, HOUSEHOLD_MAP_FIELDS, RECORD_FIELD
 from plantwatch.storage.scratch import materialize
 
 DEVICE_JSON_FIELDS = (*DEVICE_FIELDS, "node_path")
+# The columns that order records by file name, then by their place in the file.
+FILE_PLACE = ("file_path", "file_block_start", "row_id")
 
 # Standard CSV quoting, with the blanks around values kept.
 _CSV = {
@@ -33,13 +35,16 @@ def read_poll_export(spark: SparkSession, location: str, *, line_breaks: bool =
     return _numbered(reader.csv(location, header=True, multiLine=line_breaks), "poll_no")
 
 
-def read_topology_export(spark: SparkSession, location: str, *, by_position: bool = False) -> DataFrame:
+def read_topology_export(
+    spark: SparkSession, location: str, *, by_position: bool = False, line_breaks: bool = True
+) -> DataFrame:
     """The plant's CSV export, numbered in `line_no`.
 
     Columns are found by the names in the header, in any case and order; only ID and
-    UPSTREAM_DEVICE_ID must be there. With `by_position` the header is skipped instead.
+    UPSTREAM_DEVICE_ID must be there. With `by_position` the header is skipped instead. For
+    `line_breaks`, see `read_poll_export`.
     """
-    reader = spark.read.options(header=True, **_CSV)
+    reader = spark.read.options(header=True, multiLine=line_breaks, **_CSV)
     if by_position:
         return _numbered(reader.schema(text_schema(DEVICE_FIELDS)).csv(location), "line_no")
     lines = reader.csv(location, enforceSchema=False)
@@ -47,8 +52,8 @@ def read_topology_export(spark: SparkSession, location: str, *, by_position: boo
     missing = [name.upper() for name in _REQUIRED_TOPOLOGY_FIELDS if name not in lines.columns]
     if missing:
         raise ValueError(f"the topology export has no column {' or '.join(missing)}")
-    fields = [name if name in lines.columns else f"string(NULL) AS {name}" for name in DEVICE_FIELDS]
-    return _numbered(lines.selectExpr(*fields), "line_no")
+    absent = [f"string(NULL) AS {name}" for name in DEVICE_FIELDS if name not in lines.columns]
+    return _numbered(lines.selectExpr("*", *absent).select(*DEVICE_FIELDS), "line_no")
 
 
 def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -56,19 +61,27 @@ def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
     return _numbered(spark.read.text(location).selectExpr("value AS raw_line"), "line_no")
 
 
+def _with_place(records: DataFrame) -> DataFrame:
+    """Add the columns of `FILE_PLACE` to records that come straight from files."""
+    return records.selectExpr(
+        "*",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS row_id",
+    )
+
+
 def _numbered(records: DataFrame, name: str) -> DataFrame:
     """Number file records from 1, by file name and place in the file, however Spark splits them.
 
     Each split counts its own records; only the one row per split is put in a global order.
     """
-    split = ["file_path", "file_block_start"]
-    places = [f"_metadata.{column}" for column in split]
-    located = records.selectExpr("*", *places, "monotonically_increasing_id() AS row_id")
-    located = materialize(located)
-    sizes = located.groupBy(*split).agg(F.expr("count(*) AS size"), F.expr("max(row_id) AS last_id"))
+    split = FILE_PLACE[:2]
+    placed = materialize(_with_place(records))
+    sizes = placed.groupBy(*split).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
     last_number = F.sum("size").over(Window.orderBy(*split))
     shifts = sizes.select(*split, (last_number - F.col("last_id")).alias("shift"))
-    return attach(located, shifts, split).selectExpr(f"row_id + shift AS {name}", *records.columns)
+    return attach(placed, shifts, split).selectExpr(f"row_id + shift AS {name}", *records.columns)
 
 
 def write_household_map(household_map: DataFrame, location: str) -> None:
@@ -85,16 +98,21 @@ def read_household_map(spark: SparkSession, location: str) -> DataFrame:
 def write_device_json(devices: DataFrame, location: str) -> None:
     """Write one JSON object per device, with upper-case names and an empty CHILDREN object."""
     fields = [f"coalesce({name}, '') AS {name.upper()}" for name in DEVICE_JSON_FIELDS]
-    devices.selectExpr(*fields, "CAST(map() AS map<string, string>) AS CHILDREN").write.json(location)
+    no_children = "CAST(map() AS map<string, string>) AS CHILDREN"
+    devices.selectExpr(*fields, no_children).write.json(location)
 
 
 def read_device_json(spark: SparkSession, location: str) -> DataFrame:
-    """Parse device JSON lines. `line` is the raw text; `readable` is false if it gives no device."""
+    """Parse device JSON lines into `DEVICE_JSON_FIELDS`.
+
+    Each row also has its raw `line`, its `FILE_PLACE`, and whether it is `readable` as a device.
+    """
     schema = text_schema((*[name.upper() for name in DEVICE_JSON_FIELDS], "broken"))
-    lines = spark.read.text(location).toDF("line").where("trim(line) <> ''")
+    lines = _with_place(spark.read.text(location).selectExpr("value AS line"))
     device = F.from_json("line", schema, {"columnNameOfCorruptRecord": "broken"})
-    return compute_once(lines, "device", device).selectExpr(
+    return compute_once(lines.where("trim(line) <> ''"), "device", device).selectExpr(
         *[f"device.{name.upper()} AS {name}" for name in DEVICE_JSON_FIELDS],
         "line",
+        *FILE_PLACE,
         "coalesce(device.broken IS NULL AND device.ID <> '', false) AS readable",
     )

@@ -1,11 +1,8 @@
 """Folder checks on any file system that Spark can reach. Nothing here deletes or moves files."""
 
-from pyspark.sql import SparkSession
-
+from collections.abc import Iterator
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -20,8 +17,19 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def finished_subfolders(spark: SparkSession, location: str) -> list[str]:
-    """The sorted names of the subfolders whose Spark write ran to its end."""
-    file_system, markers = _resolve(spark, f"{location}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or ()
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+def finished_subfolders(spark: SparkSession, location: str) -> Iterator[str]:
+    """The names of the subfolders whose Spark write ran to its end, from the last to the first.
+
+    They are checked one at a time, so a caller that needs only the last few pays only for these.
+    """
+    file_system, pattern = _resolve(spark, f"{location}/*")
+    for entry in reversed(file_system.globStatus(pattern) or ()):
+        folder = entry.getPath()
+        if file_system.exists(folder.suffix("/_SUCCESS")):
+            yield folder.getName()
+
+
+def _resolve(spark: SparkSession, location: str):
+    """PySpark has no file API of its own, so this reaches for the Hadoop one that Spark uses."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

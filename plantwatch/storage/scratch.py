@@ -1,10 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss.
 
-With `spark.cleaner.referenceTracking.cleanCheckpoints` on, Spark clears each checkpoint once nothing
-uses it any more. A stream that runs for days needs that.
+With `spark.cleaner.referenceTracking.cleanCheckpoints` on, Spark clears each checkpoint once
+nothing uses it any more. A stream that runs for days needs that.
 """
 
-import re
 import tempfile
 import threading
 import uuid
@@ -12,7 +11,6 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _choosing_root = threading.Lock()
 
 
@@ -43,7 +41,7 @@ def _shared_root(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         root = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if not root:
-            if not _LOCAL_MASTER.fullmatch(context.master):
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="plantwatch-")
         if not in_use:

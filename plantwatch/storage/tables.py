@@ -9,8 +9,9 @@ failure, the new commit takes the place of the first attempt, which makes writes
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +74,7 @@ class Table:
 
     def is_written(self) -> bool:
         """True once any write has been committed, even one without rows."""
-        return bool(self._commits())
+        return self._next_number() > 0
 
     def read(self, *, matching: DataFrame | None = None, before: str = "") -> DataFrame:
         """The table's rows.
@@ -86,14 +87,14 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add rows that are already merged among themselves; returns them as stored."""
-        commits = self._commits()
-        if self._compact_after and len(commits) >= self._compact_after:
+        limit = self._compact_after
+        if limit and len(list(islice(self._newest_first(), limit))) == limit:
             self.compact()
-        return self._write(rows, _next_number(commits), _ADD, batch)
+        return self._write(rows, self._next_number(), _ADD, batch)
 
     def replace(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Make `rows` the whole content of the table; returns them as stored."""
-        return self._write(rows, _next_number(self._commits()), _ALL, batch)
+        return self._write(rows, self._next_number(), _ALL, batch)
 
     def compact(self) -> None:
         """Fold the commits into one, but for that of a micro-batch that may yet be run again."""
@@ -104,25 +105,31 @@ class Table:
             self._write(self._rows(commits, None), commits[-1].number, _ALL, "")
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that neither a reader nor a retry needs, for a retention job to clear."""
+        """The folders that neither a new reader nor a retry needs, for a retention job to clear."""
         commits = self._commits()
-        needed = commits + (self._commits(commits[-1].batch) if commits else [])
+        needed = {*commits, *self._commits(commits[-1].batch if commits else "")}
         return [self._folder(commit) for commit in self._history() if commit not in needed]
 
-    def _history(self) -> list[Commit]:
-        return [Commit.parse(name) for name in folders.finished_subfolders(self.spark, self.location)]
+    def _history(self) -> Iterator[Commit]:
+        return map(Commit.parse, folders.finished_subfolders(self.spark, self.location))
 
-    def _commits(self, before: str = "") -> list[Commit]:
-        """The commits that make up the table now, oldest first."""
-        live, batches_seen = [], {before}
-        for commit in reversed(self._history()):
+    def _newest_first(self, before: str = "") -> Iterator[Commit]:
+        """The commits that make up the table now, with only the last attempt at each batch."""
+        batches_seen = {before}
+        for commit in self._history():
             if commit.batch and commit.batch in batches_seen:
                 continue
             batches_seen.add(commit.batch)
-            live.append(commit)
+            yield commit
             if commit.kind == _ALL:
-                break
-        return live[::-1]
+                return
+
+    def _commits(self, before: str = "") -> list[Commit]:
+        return list(self._newest_first(before))[::-1]
+
+    def _next_number(self) -> int:
+        newest = next(self._history(), None)
+        return newest.number + 1 if newest else 0
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.location}/{commit.name}"
@@ -135,7 +142,9 @@ class Table:
         rows = self._scan(commits)
         if matching is not None:
             rows = restrict(rows, matching)
-        return self._merge(rows) if self._merge and len(commits) > 1 else rows
+        if self._merge and len(commits) > 1:
+            rows = self._merge(rows).selectExpr(*self.schema.names)
+        return rows
 
     def _write(self, rows: DataFrame, number: int, kind: str, batch: str) -> DataFrame:
         if "_" in batch:
@@ -147,10 +156,6 @@ class Table:
         return self._scan([commit])
 
 
-def _next_number(commits: Sequence[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 0
-
-
 class KeyedTable(Table):
     """A table with one row per key.
 

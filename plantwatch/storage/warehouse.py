@@ -20,6 +20,7 @@ _LOOKUP_FLAGS = "id string, mer_flag float, topology_level int, write_no bigint"
 _TOPOLOGY_FLAGS = """
     device_of_interest string, mer_flag float, next_device_of_interest string, topology_level int
 """
+_BANK = "line_no bigint, age int, job string, marital string, education string, balance int"
 _QUARANTINES = {
     "messages": """
         msg_offset bigint, msg_value string, field_count int, reason string, bad_position int
@@ -57,6 +58,12 @@ class LookupTable:
         """Upsert `id`, `mer_flag` and `topology_level`; every other column keeps its value."""
         self.flags.append(flags.withColumn("write_no", F.lit(AFTER_ANY_WRITE)), batch)
 
+    def restate_flags(self, flags: DataFrame) -> None:
+        """Like `set_flags`, and withdraw every other flag that was set that way."""
+        standing = self.flags.read().where(F.col("write_no") == AFTER_ANY_WRITE)
+        withdrawn = standing.where("mer_flag IS NOT NULL").join(flags, "id", "left_anti")
+        self.set_flags(flags.unionByName(withdrawn.select("id"), allowMissingColumns=True))
+
     def read(self) -> DataFrame:
         """The lookup columns, and the path once more as the array `path`."""
         rows = combine_lookup(with_node_path(self.devices.read()), self.flags.read())
@@ -96,13 +103,18 @@ class Warehouse:
     @property
     def bank(self) -> Table:
         """The accounts of the tutorial's bank file."""
-        schema = "line_no bigint, age int, job string, marital string, education string, balance int"
-        return Table(self.spark, f"{self.root}/bank", schema)
+        return Table(self.spark, f"{self.root}/bank", _BANK)
 
     def quarantine(self, source: str) -> Table:
         """The rows of one kind of input that were set aside for repair."""
         return distinct_table(self.spark, f"{self.root}/quarantine/{source}", _QUARANTINES[source])
 
+    def tables(self) -> list[Table]:
+        """All of these tables, for upkeep."""
+        lookup = [self.lookup.devices, self.lookup.flags]
+        quarantines = map(self.quarantine, _QUARANTINES)
+        return [*lookup, self.households, self.topology_flags, self.bank, *quarantines]
+
     def job_folder(self, job: str) -> str:
         """Where a streaming job keeps its progress, its state and the tables of its own."""
         return f"{self.root}/jobs/{job}"

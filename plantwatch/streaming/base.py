@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantwatch.functions.times import BATCH_SECONDS
+from plantwatch.operators.health import HOUSE_MODEM, MODEM_FLAGS
 from plantwatch.storage.tables import KeyedTable, Table
 from plantwatch.storage.warehouse import Warehouse
 
@@ -42,6 +43,10 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def tables(self) -> list[Table]:
+        """The job's own tables, for upkeep."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
     def _checkpointed(self, source: DataFrame) -> DataStreamWriter:
         return self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
 
@@ -51,9 +56,13 @@ class StreamJob(ABC):
     def _keyed_table(self, name: str, schema: str, **options) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, **options)
 
+    def _modem_flags_table(self) -> KeyedTable:
+        """Each house modem's flag by its last message."""
+        return self._keyed_table("modems", MODEM_FLAGS, key=HOUSE_MODEM, order=["msg_offset"])
+
 
 class BatchwiseJob(StreamJob):
-    """A job that brings its tables up to date with ordinary DataFrame code after each micro-batch."""
+    """A job that updates its tables with ordinary DataFrame code after each micro-batch."""
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: str) -> None:
@@ -73,19 +82,18 @@ class TopologyBound(StreamJob):
 
     topology_schema: str
 
-    @property
-    def topology(self) -> Table:
-        """The job's own view of the topology."""
-        return self._table("topology", self.topology_schema)
+    def __init__(self, warehouse: Warehouse, **settings):
+        super().__init__(warehouse, **settings)
+        self.topology = self._table("topology", self.topology_schema)
 
     @abstractmethod
-    def _condense_topology(self, devices: DataFrame) -> DataFrame:
-        """The rows of `topology` for these devices."""
+    def _condense_topology(self, lines: DataFrame) -> DataFrame:
+        """The rows of the table `topology`, given the lines of an export."""
 
-    def use_topology(self, devices: DataFrame) -> None:
-        """Set the topology before the first run. The job's history rests on it, so it then stays."""
+    def use_topology(self, lines: DataFrame) -> None:
+        """Set the topology before the first run. It then stays: the job's history rests on it."""
         if not self.topology.is_written():
-            self.topology.replace(self._condense_topology(devices))
+            self.topology.replace(self._condense_topology(lines))
 
     def _checkpointed(self, source: DataFrame) -> DataStreamWriter:
         if not self.topology.is_written():

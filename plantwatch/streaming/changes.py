@@ -7,15 +7,14 @@ from plantwatch.concurrency import side_by_side
 from plantwatch.functions.times import MICROS_PER_SECOND
 from plantwatch.operators import spells
 from plantwatch.operators.counters import counter_changes, first_and_last
-from plantwatch.operators.devices import mapped_houses
-from plantwatch.operators.health import HOUSE_MODEM
+from plantwatch.operators.devices import current_devices, mapped_houses
+from plantwatch.operators.health import HOUSE_MODEM, MODEM_FLAGS
 from plantwatch.operators.keyed import latest
 from plantwatch.operators.readings import housed, message_readings
 from plantwatch.operators.timeline import flag_transitions
 from plantwatch.storage.tables import COMPACT_AFTER
 from plantwatch.storage.warehouse import Warehouse
 from plantwatch.streaming.base import TopologyBound
-from plantwatch.streaming.monitor import MODEM_FLAGS
 from plantwatch.streaming.ordered import OPEN_SLOTS, OrderedJob, Step
 
 
@@ -36,7 +35,7 @@ class TransitionJob(_HouseReadingsJob):
 
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
         super().__init__(warehouse, open_slots)
-        self.modems = self._keyed_table("modems", MODEM_FLAGS, key=HOUSE_MODEM, order=["msg_offset"])
+        self.modems = self._modem_flags_table()
         self.transitions = self._output_table(
             "transitions", f"msg_offset bigint, {self.event_columns}, previous_offset bigint"
         )
@@ -44,10 +43,11 @@ class TransitionJob(_HouseReadingsJob):
     def advance(self, step: Step) -> None:
         known = step.recall(self.modems, step.events.select(*HOUSE_MODEM))
         readings = step.events.drop("slot").unionByName(known, allowMissingColumns=True)
+        transitions = flag_transitions(readings, stored=step.from_nothing)
         last_settled = latest(step.events.where(step.is_settled), HOUSE_MODEM, ["msg_offset"])
         side_by_side(
             self.spark,
-            lambda: step.report(self.transitions, flag_transitions(readings)),
+            lambda: step.report(self.transitions, transitions),
             lambda: step.save(self.modems, last_settled),
         )
 
@@ -62,15 +62,20 @@ class CounterChangeJob(TopologyBound, _HouseReadingsJob):
     topology_schema = "hse_id string"
 
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
-        super().__init__(warehouse, open_slots)
-        self.modems = self._table("modems", MODEM_FLAGS, merge=first_and_last, compact_after=COMPACT_AFTER)
+        super().__init__(warehouse, open_slots=open_slots)
+        self.modems = self._table(
+            "modems", MODEM_FLAGS, merge=first_and_last, compact_after=COMPACT_AFTER
+        )
         self.changes = self._output_table(
             "changes",
-            "msg_offset bigint, hse_id string, equip_addr string, modems bigint, red bigint, mer_flag float",
+            """
+            msg_offset bigint, hse_id string, equip_addr string, modems bigint, red bigint,
+            mer_flag float
+            """,
         )
 
-    def _condense_topology(self, devices: DataFrame) -> DataFrame:
-        return mapped_houses(devices)
+    def _condense_topology(self, lines: DataFrame) -> DataFrame:
+        return mapped_houses(current_devices(lines))
 
     def events(self, messages: DataFrame) -> DataFrame:
         return super().events(messages).join(self.topology.read(), "hse_id", "left_semi")
@@ -80,7 +85,7 @@ class CounterChangeJob(TopologyBound, _HouseReadingsJob):
         readings = step.events.select(known.columns).union(known)
         side_by_side(
             self.spark,
-            lambda: step.report(self.changes, counter_changes(readings)),
+            lambda: step.report(self.changes, counter_changes(readings, stored=step.from_nothing)),
             lambda: step.save(self.modems, first_and_last(step.events.where(step.is_settled))),
         )
 
@@ -94,7 +99,9 @@ class SpellJob(_HouseReadingsJob):
     name = "spells"
     position = "unix_micros(received_at)"
 
-    def __init__(self, warehouse: Warehouse, timeout_seconds: int = 60, open_slots: int = OPEN_SLOTS):
+    def __init__(
+        self, warehouse: Warehouse, timeout_seconds: int = 60, open_slots: int = OPEN_SLOTS
+    ):
         super().__init__(warehouse, open_slots)
         if timeout_seconds < 1:
             raise ValueError(f"the timeout must be at least a second, not {timeout_seconds}")
@@ -114,8 +121,8 @@ class SpellJob(_HouseReadingsJob):
         last_at = F.unix_micros("last_at")
         expired = last_at + self._timeout_seconds * MICROS_PER_SECOND < step.horizon
         written = step.save(self.spells, found.withColumn("settled", expired))
-        still_open = spells.carry_over(sightings.where(last_at < step.horizon), written.where(~expired))
-        self.open_spells.replace(still_open, step.batch)
+        settled = sightings.where(last_at < step.horizon)
+        self.open_spells.replace(spells.carry_over(settled, written.where(~expired)), step.batch)
 
     def result(self) -> DataFrame:
         return self.spells.read()

@@ -1,6 +1,7 @@
 """Jobs that turn the raw feed into readings: parse, set aside, match, deduplicate, upsert."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,13 @@ from plantwatch.operators.readings import (
     undecodable_packets,
 )
 from plantwatch.schemas import READING_COLUMNS, READING_DDL, SNR
-from plantwatch.storage.tables import distinct_table
 from plantwatch.storage.warehouse import Warehouse
-from plantwatch.streaming.base import BatchwiseJob, StreamJob, cached
+from plantwatch.streaming.base import BatchwiseJob, StreamJob, TopologyBound, cached
+
+
+def quarantine_messages(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
+    """Set the malformed lines among a micro-batch's messages aside, with the reason."""
+    warehouse.quarantine("messages").append(rejected(parse_lines(messages)), batch)
 
 
 def record_messages(
@@ -43,12 +48,12 @@ def record_messages(
     )
     with cached(latest(kept, [*HOUSE_MODEM, "bad_offset"], ["msg_offset"])) as reduced:
         readings = accepted(reduced)
-        bad_lines = rejected(parse_lines(reduced.where("NOT valid").select("msg_offset", "msg_value")))
+        bad_lines = reduced.where("NOT valid").select("msg_offset", "msg_value")
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.quarantine("messages").append(bad_lines, batch),
+            lambda: quarantine_messages(warehouse, bad_lines.hint("rebalance"), batch),
             lambda: warehouse.households.upsert(readings, batch),
-            *[lambda use=use: use(readings) for use in uses],
+            *[partial(use, readings) for use in uses],
         )
 
 
@@ -63,7 +68,8 @@ class ReadingsJob(StreamJob):
         self._location = f"{self.folder}/readings"
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        readings = self._valid(parse_lines(source)).select("msg_offset", *READING_COLUMNS, "poll_time")
+        valid = self._valid(parse_lines(source))
+        readings = valid.select("msg_offset", *READING_COLUMNS, "poll_time")
         return readings.writeStream.format("parquet").option("path", self._location)
 
     def result(self) -> DataFrame:
@@ -77,7 +83,7 @@ class QuarantineJob(BatchwiseJob):
     name = "quarantine"
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self.warehouse.quarantine("messages").append(rejected(parse_lines(rows)), batch)
+        quarantine_messages(self.warehouse, rows, batch)
 
     def result(self) -> DataFrame:
         return self.warehouse.quarantine("messages").read()
@@ -99,10 +105,13 @@ class HouseholdJob(BatchwiseJob):
         return self.warehouse.read_households()
 
 
-class MappedReadingsJob(StreamJob):
+class MappedReadingsJob(TopologyBound):
     """Appends each reading once per household line of its house, with the two devices above."""
 
     name = "mapped_readings"
+    topology_schema = """
+        line_no bigint, id string, house_id string, feeder_id string, second_id string
+    """
     _SCHEMA = """
         msg_offset bigint, line_no bigint, equip_addr string, hse_id string, mer_flag int,
         household_id string, first_upstream_id string, second_upstream_id string
@@ -111,19 +120,12 @@ class MappedReadingsJob(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._location = f"{self.folder}/readings"
-        self.household_map = self._table(
-            "household_map", "line_no bigint, id string, house_id string, feeder_id string, second_id string"
-        )
 
-    def use_topology_lines(self, lines: DataFrame) -> None:
-        """Store the map against which every batch of the next run is matched."""
-        mapped = with_two_upstream(households(clean_lines(lines)), first_listed_devices(lines))
-        self.household_map.replace(mapped)
+    def _condense_topology(self, lines: DataFrame) -> DataFrame:
+        return with_two_upstream(households(clean_lines(lines)), first_listed_devices(lines))
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        if not self.household_map.is_written():
-            raise RuntimeError("the job has no household map yet; call use_topology_lines first")
-        matched = message_readings(source).join(self.household_map.read(), F.expr("hse_id = house_id"))
+        matched = message_readings(source).join(self.topology.read(), F.expr("hse_id = house_id"))
         enriched = matched.selectExpr(
             "msg_offset",
             "line_no",
@@ -179,15 +181,11 @@ class PacketJob(BatchwiseJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         place = "packet_id bigint, line_index int"
-        self.readings = distinct_table(self.spark, f"{self.folder}/readings", f"{place}, {READING_DDL}")
-        self.bad_lines = distinct_table(
-            self.spark,
-            f"{self.folder}/bad_lines",
-            f"{place}, msg_value string, reason string, bad_position int",
-        )
-        self.bad_packets = distinct_table(
-            self.spark, f"{self.folder}/bad_packets", "packet_id bigint, payload binary"
-        )
+        fault = "msg_value string, reason string, bad_position int"
+        each_row_once = partial(self._table, merge=DataFrame.distinct)
+        self.readings = each_row_once("readings", f"{place}, {READING_DDL}")
+        self.bad_lines = each_row_once("bad_lines", f"{place}, {fault}")
+        self.bad_packets = each_row_once("bad_packets", "packet_id bigint, payload binary")
 
     def process(self, rows: DataFrame, batch: str) -> None:
         with cached(rows.select("packet_id", "payload").distinct()) as packets:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from plantwatch.concurrency import side_by_side
 from plantwatch.functions.times import slot_of_arrival
 from plantwatch.operators import counters
+from plantwatch.operators.devices import current_devices
 from plantwatch.operators.health import main_households, with_health_flag
 from plantwatch.operators.keyed import latest, restrict
 from plantwatch.operators.readings import message_readings
@@ -30,15 +31,16 @@ class HouseCounterJob(TopologyBound, BatchwiseJob):
         )
         self.houses = self._keyed_table("houses", counters.HOUSE_COUNTERS, key=["hse_id"])
 
-    def _condense_topology(self, devices: DataFrame) -> DataFrame:
-        return main_households(devices)
+    def _condense_topology(self, lines: DataFrame) -> DataFrame:
+        return main_households(current_devices(lines))
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self._count_houses(rows, batch, slot=None)
 
     def result(self) -> DataFrame:
-        houses = with_health_flag(self.houses.read().join(self.topology.read(), "hse_id", "left_semi"))
-        return houses.select("hse_id", "modems", "red", "mer_flag", "last_equip_addr")
+        houses = with_health_flag(self.houses.read())
+        mapped = houses.join(self.topology.read(), "hse_id", "left_semi")
+        return mapped.select("hse_id", "modems", "red", "mer_flag", "last_equip_addr")
 
     def _count_houses(self, messages: DataFrame, batch: str, slot: Column | None) -> DataFrame:
         """Take in messages; returns the `hse_id` of the houses that they touched."""
@@ -64,7 +66,8 @@ class FeederCounterJob(HouseCounterJob):
             homes = restrict(homes, restrict(homes, touched).select("branch"))
             needed = homes.select("hse_id")
         houses = self.houses.read(matching=needed).join(homes, "hse_id")
-        self._write_flags(houses, self.feeders.upsert(counters.feeder_counters(houses), batch), batch)
+        feeders = self.feeders.upsert(counters.feeder_counters(houses), batch)
+        self._write_flags(houses, feeders, batch)
 
     def result(self) -> DataFrame:
         return with_health_flag(self.feeders.read().select("device_id", "modems", "red"))

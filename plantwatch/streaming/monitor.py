@@ -1,8 +1,8 @@
 """The monitoring job: readings in, red and green flags out, on three levels of the device tree.
 
-State lies in three keyed tables: house modems, houses and devices. A micro-batch upserts the first
-and recounts only the houses and devices that it touched. Every step recomputes rather than adds,
-so a batch that is repeated, cut elsewhere or out of order leads to the same tables.
+The state is a keyed table with each house modem's last flag. A micro-batch upserts it and recounts
+only the houses or devices that it touched. Counts are recomputed rather than added to, so a batch
+that is repeated, cut elsewhere or out of order leads to the same tables.
 """
 
 import threading
@@ -11,90 +11,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from plantwatch.operators.devices import current_devices
 from plantwatch.operators.health import (
+    DEVICE_COUNTS,
     DEVICE_LEVEL,
-    HOUSE_MODEM,
-    LEVELS,
+    HOUSE_LINKS,
     house_counts,
     house_links,
     house_modems,
+    level_totals,
+    links_along_paths,
+    links_around,
     with_health_flag,
 )
-from plantwatch.operators.keyed import attach, restrict
+from plantwatch.operators.keyed import latest
 from plantwatch.operators.readings import housed, message_readings, poll_readings
 from plantwatch.storage.warehouse import BEFORE_ANY_MESSAGE, Warehouse
 from plantwatch.streaming.base import BatchwiseJob, TopologyBound, keys_to_refresh
 from plantwatch.streaming.ingest import record_messages
 
-MODEM_FLAGS = "hse_id string, equip_addr string, msg_offset bigint, mer_flag int"
-HOUSE_LINKS = "hse_id string, device_id string, topology_level int"
-
 _HOUSES = "hse_id string, modems bigint, red bigint"
-_DEVICES = "device_id string, levels array<struct<topology_level: int, modems: bigint, red: bigint>>"
-
-
-class HouseStateJob(BatchwiseJob):
-    """Keeps every house's count of modems and red modems, optionally starting from the polls."""
-
-    name = "house_state"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.modems = self._keyed_table("modems", MODEM_FLAGS, key=HOUSE_MODEM, order=["msg_offset"])
-        self.houses = self._keyed_table("houses", _HOUSES, key=["hse_id"])
-        self.initial_houses = self._table("initial_houses", _HOUSES)
-
-    def bootstrap(self, polls: DataFrame) -> None:
-        """Start from each house modem's last poll. Only the first call on a warehouse has effect."""
-        if self.initial_houses.is_written():
-            return
-        history = house_modems(poll_readings(polls), "poll_no")
-        loaded = self.modems.append(history.withColumn("msg_offset", F.lit(BEFORE_ANY_MESSAGE)))
-        self.houses.replace(house_counts(self.modems.read()))
-        self.initial_houses.replace(house_counts(loaded))
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        self._recount_houses(message_readings(rows), batch)
 
-    def result(self) -> DataFrame:
-        """Each house's counts and flag, and the flag with which it was bootstrapped, if it was."""
-        initial = with_health_flag(self.initial_houses.read())
-        initial = initial.selectExpr("hse_id", "mer_flag AS initial_flag")
-        return with_health_flag(self.houses.read()).join(initial, "hse_id", "left")
+class HealthMonitor(TopologyBound, BatchwiseJob):
+    """Keeps the household table and the flags of the lookup table current.
 
-    def _recount_houses(self, readings: DataFrame, batch: str) -> DataFrame:
-        """Take in readings; returns the `hse_id` of the houses that they touched."""
-        touched = self.modems.upsert(housed(readings), batch).select("hse_id")
-        modems = self.modems.read(matching=keys_to_refresh(self.houses, touched))
-        return self.houses.upsert(house_counts(modems), batch).select("hse_id")
-
-
-class HealthMonitor(TopologyBound, HouseStateJob):
-    """Keeps the household table and the flags of the lookup table current."""
+    Its topology can be switched at any time, even between two batches of a running job. Houses
+    then count under their new devices at once, from the stored state. That includes houses which
+    the old topology did not know. A device left without modems loses its flag.
+    """
 
     name = "health"
     topology_schema = HOUSE_LINKS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.devices = self._keyed_table("devices", _DEVICES, key=["device_id"])
+        self.modems = self._modem_flags_table()
+        self.devices = self._keyed_table("devices", DEVICE_COUNTS, key=DEVICE_LEVEL)
         self._turn = threading.Lock()
 
-    def _condense_topology(self, devices: DataFrame) -> DataFrame:
-        return house_links(devices)
+    def use_topology(self, lines: DataFrame) -> None:
+        """Set or switch the topology, given the lines of an export."""
+        self.use_links(self._condense_topology(lines))
 
-    def use_topology(self, devices: DataFrame) -> None:
-        """Set or switch the topology, before a run or between two batches of a running one.
+    def use_paths(self, placed: DataFrame) -> None:
+        """Set or switch the topology, given the `id`, `house_id` and `path` of the households."""
+        self.use_links(links_along_paths(placed))
 
-        Houses count under their new devices at once, from the stored state. That includes houses
-        which the old topology did not know. A device left without modems loses its flag.
-        """
+    def use_links(self, links: DataFrame) -> None:
+        """Set or switch the topology, given the rows of `house_links`."""
         with self._turn:
-            links = self.topology.replace(self._condense_topology(devices))
-            if self.houses.is_written():
-                counted = attach(links, self.houses.read(), ["hse_id"])
-                former = self.devices.read().select("device_id")
-                self._save_devices(counted.unionByName(former, allowMissingColumns=True), "")
+            links = self.topology.replace(links)
+            if self.modems.is_written():
+                counts = self.devices.replace(level_totals(links, house_counts(self.modems.read())))
+                self.warehouse.lookup.restate_flags(_highest_level_flags(counts))
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         self.warehouse.create()
@@ -106,28 +76,55 @@ class HealthMonitor(TopologyBound, HouseStateJob):
 
     def result(self) -> DataFrame:
         """The whole state: counts and flag of every device at each level at which it has modems."""
-        levels = self.devices.read().selectExpr("device_id", "inline(levels)")
-        return with_health_flag(levels.select(*DEVICE_LEVEL, "modems", "red"))
+        return with_health_flag(self.devices.read())
+
+    def _condense_topology(self, lines: DataFrame) -> DataFrame:
+        return house_links(current_devices(lines))
 
-    def _roll_up(self, readings: DataFrame, batch: str) -> None:
-        touched = keys_to_refresh(self.devices, self._recount_houses(readings, batch))
+    def _roll_up(self, last_readings: DataFrame, batch: str) -> None:
+        touched = self.modems.append(housed(last_readings), batch)
         links, needed = self.topology.read(), None
-        if touched is not None:
-            links = restrict(links, restrict(links, touched).select("device_id"))
+        if self.devices.is_written():
+            links = links_around(links, touched)
             needed = links.select("hse_id")
-        self._save_devices(attach(links, self.houses.read(matching=needed), ["hse_id"]), batch)
-
-    def _save_devices(self, counted_links: DataFrame, batch: str) -> None:
-        """Store each device's counts per level, and flag it in the lookup by its highest level."""
-        per_level = ", ".join(
-            f"struct({level} AS topology_level,"
-            f" sum(modems) FILTER (WHERE topology_level = {level}) AS modems,"
-            f" sum(red) FILTER (WHERE topology_level = {level}) AS red)"
-            for level in LEVELS
-        )
-        totals = counted_links.groupBy("device_id").agg(F.expr(f"array({per_level}) AS levels"))
-        totals = totals.withColumn("levels", F.expr("filter(levels, level -> level.modems > 0)"))
-        highest = self.devices.upsert(totals, batch).selectExpr(
-            "device_id AS id", "try_element_at(levels, -1) AS highest"
-        )
-        self.warehouse.lookup.set_flags(with_health_flag(highest.select("id", "highest.*")), batch)
+        houses = house_counts(self.modems.read(matching=needed))
+        counts = self.devices.upsert(level_totals(links, houses), batch)
+        self.warehouse.lookup.set_flags(_highest_level_flags(counts), batch)
+
+
+def _highest_level_flags(counts: DataFrame) -> DataFrame:
+    """The lookup table shows a device by the highest level at which it has modems."""
+    flags = with_health_flag(counts).selectExpr("device_id AS id", "mer_flag", "topology_level")
+    return latest(flags, ["id"], ["topology_level"])
+
+
+class HouseStateJob(BatchwiseJob):
+    """Keeps every house's count of modems and red modems, optionally starting from the polls."""
+
+    name = "house_state"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.modems = self._modem_flags_table()
+        self.houses = self._keyed_table("houses", _HOUSES, key=["hse_id"])
+        self.initial_houses = self._table("initial_houses", _HOUSES)
+
+    def bootstrap(self, polls: DataFrame) -> None:
+        """Start from each house modem's last poll. Only a warehouse's first call has any effect."""
+        if self.initial_houses.is_written():
+            return
+        history = house_modems(poll_readings(polls), "poll_no")
+        loaded = self.modems.append(history.withColumn("msg_offset", F.lit(BEFORE_ANY_MESSAGE)))
+        self.houses.replace(house_counts(self.modems.read()))
+        self.initial_houses.replace(house_counts(loaded))
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        touched = self.modems.upsert(housed(message_readings(rows)), batch).select("hse_id")
+        modems = self.modems.read(matching=keys_to_refresh(self.houses, touched))
+        self.houses.upsert(house_counts(modems), batch)
+
+    def result(self) -> DataFrame:
+        """Each house's counts and flag, and the flag with which it was bootstrapped, if it was."""
+        initial = with_health_flag(self.initial_houses.read())
+        initial = initial.selectExpr("hse_id", "mer_flag AS initial_flag")
+        return with_health_flag(self.houses.read()).join(initial, "hse_id", "left")

@@ -27,8 +27,8 @@ OPEN_SLOTS = 6
 class Step:
     """The work of one micro-batch.
 
-    `events` are all that were not settled before, each once. They lie at or after the position
-    `start`, which is None if the job begins from nothing. Those before `horizon` settle now.
+    `events` are all that were not settled before, each once, read from stored tables. They lie at
+    or after the position `start`. Those before `horizon` settle now.
     """
 
     events: DataFrame
@@ -37,6 +37,11 @@ class Step:
     horizon: int
     batch: str
 
+    @property
+    def from_nothing(self) -> bool:
+        """True if `events` are all that the job has ever seen."""
+        return self.start is None
+
     @property
     def is_settled(self) -> Column:
         """True for a row that lies before the horizon."""
@@ -44,17 +49,17 @@ class Step:
 
     def recall(self, digest: Table, matching: DataFrame | None = None) -> DataFrame:
         """What a table says about the events that were settled before this step."""
-        if self.start is None:
+        if self.from_nothing:
             return digest.read().limit(0)
         return digest.read(matching=matching, before=self.batch)
 
     def unreported(self, output: DataFrame) -> DataFrame:
         """Leave out the output for recalled events, which earlier steps have written."""
-        return output if self.start is None else output.where(self.position >= self.start)
+        return output if self.from_nothing else output.where(self.position >= self.start)
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, or start it anew with them if the job begins from nothing."""
-        write = table.replace if self.start is None else table.append
+        write = table.replace if self.from_nothing else table.append
         return write(rows, self.batch)
 
     def report(self, table: ProvisionalTable, output: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ class OrderedJob(BatchwiseJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         position = F.expr(self.position)
         arrivals = self.events(rows.withColumn("slot", slot_of_arrival()))
-        events, start = self._unsettled(arrivals, position, batch)
+        events, start = self._unsettled(arrivals, batch)
         slots = events.groupBy("slot").agg(F.min(position).alias("first"))
         open_slots = slots.orderBy(F.desc("slot")).take(self._open_slots)
         if not open_slots:
@@ -104,8 +109,11 @@ class OrderedJob(BatchwiseJob):
             lambda: self.pending.replace(events.where(~step.is_settled), batch),
         )
 
-    def _unsettled(self, arrivals: DataFrame, position: Column, batch: str) -> tuple[DataFrame, int | None]:
+    def _unsettled(self, arrivals: DataFrame, batch: str) -> tuple[DataFrame, int | None]:
         """Journal the arrivals; returns the events to work through and where they start."""
+        if not self.pending.is_written():
+            return self.journal.replace(arrivals, batch), None
+        position = F.expr(self.position)
         held = self.pending.read(before=batch)
         (start,) = held.agg(F.min(position)).first()
         arrived = self.journal.append(arrivals.join(held, "msg_offset", "left_anti"), batch)

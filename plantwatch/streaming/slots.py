@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
 from plantwatch.functions.times import slot_start
-from plantwatch.operators.health import DEVICE_LEVEL, HOUSE_MODEM, LEVELS, house_links, with_health_flag
-from plantwatch.operators.keyed import attach, latest, restrict
+from plantwatch.operators.devices import current_devices
+from plantwatch.operators.health import (
+    DEVICE_COUNTS,
+    DEVICE_LEVEL,
+    HOUSE_LINKS,
+    HOUSE_MODEM,
+    LEVELS,
+    house_links,
+    links_around,
+    with_health_flag,
+)
+from plantwatch.operators.keyed import attach, latest
 from plantwatch.operators.readings import housed, message_readings, parse_lines
-from plantwatch.operators.timeline import level_timeline
+from plantwatch.operators.timeline import count_changes, level_timeline
 from plantwatch.schemas import READING_DDL
 from plantwatch.storage.warehouse import Warehouse
 from plantwatch.streaming.base import TopologyBound, cached
-from plantwatch.streaming.monitor import HOUSE_LINKS, MODEM_FLAGS
 from plantwatch.streaming.ordered import OPEN_SLOTS, OrderedJob, Step
 
-_DEVICE_COUNTS = "device_id string, topology_level int, modems bigint, red bigint"
-
 
 class _RollupHistoryJob(TopologyBound, OrderedJob):
     """Follows the counts of every device from slot to slot."""
@@ -29,15 +36,15 @@ class _RollupHistoryJob(TopologyBound, OrderedJob):
     levels: tuple[int, ...]
 
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
-        super().__init__(warehouse, open_slots)
-        self.modems = self._keyed_table("modems", MODEM_FLAGS, key=HOUSE_MODEM, order=["msg_offset"])
+        super().__init__(warehouse, open_slots=open_slots)
+        self.modems = self._modem_flags_table()
 
     @abstractmethod
     def _report(self, step: Step, timeline: DataFrame) -> None:
         """Write the output, given the new rows of `level_timeline`."""
 
-    def _condense_topology(self, devices: DataFrame) -> DataFrame:
-        return house_links(devices, self.levels)
+    def _condense_topology(self, lines: DataFrame) -> DataFrame:
+        return house_links(current_devices(lines), self.levels)
 
     def events(self, messages: DataFrame) -> DataFrame:
         """Every message is an event, since it marks its slot as used; a bad one has no house."""
@@ -45,13 +52,7 @@ class _RollupHistoryJob(TopologyBound, OrderedJob):
 
     def advance(self, step: Step) -> None:
         readings = housed(step.events)
-        closing = latest(readings, [*HOUSE_MODEM, "slot"], ["msg_offset"])
-        links = self.topology.read()
-        if step.start is not None:
-            links = restrict(links, restrict(links, readings.select("hse_id")).select(*DEVICE_LEVEL))
-            known = step.recall(self.modems, links.select("hse_id"))
-            closing = closing.unionByName(known.withColumn("slot", F.lit(step.start - 1)))
-        timeline = step.unreported(level_timeline(closing, links, "slot", "msg_offset"))
+        timeline = self._timeline(step, readings)
         last_settled = latest(readings.where(step.is_settled), HOUSE_MODEM, ["msg_offset"])
         side_by_side(
             self.spark,
@@ -59,6 +60,19 @@ class _RollupHistoryJob(TopologyBound, OrderedJob):
             lambda: step.save(self.modems, last_settled),
         )
 
+    def _timeline(self, step: Step, readings: DataFrame) -> DataFrame:
+        closing = latest(readings, [*HOUSE_MODEM, "slot"], ["msg_offset"])
+        links = self.topology.read()
+        if step.from_nothing:
+            # Most readings change nothing. They matter only for revising provisional output.
+            changes = count_changes(closing, "slot", "msg_offset").where("joined > 0 OR moved <> 0")
+        else:
+            links = links_around(links, readings)
+            known = step.recall(self.modems, links.select("hse_id"))
+            closing = closing.unionByName(known.withColumn("slot", F.lit(step.start - 1)))
+            changes = count_changes(closing, "slot", "msg_offset")
+        return step.unreported(level_timeline(changes, links, "slot"))
+
 
 class AlertJob(_RollupHistoryJob):
     """Raises an alert when a batch leaves a device red that was green, and clears it again."""
@@ -68,15 +82,14 @@ class AlertJob(_RollupHistoryJob):
 
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
         super().__init__(warehouse, open_slots)
-        self.alerts = self._output_table("alerts", f"slot bigint, alert string, {_DEVICE_COUNTS}")
+        self.alerts = self._output_table("alerts", f"slot bigint, alert string, {DEVICE_COUNTS}")
 
     def _report(self, step: Step, timeline: DataFrame) -> None:
-        turned = timeline.where("is_red <> was_red")
-        step.report(self.alerts, turned.withColumn("alert", F.expr("IF(is_red, 'raised', 'cleared')")))
+        alert = F.expr("IF(is_red, 'raised', 'cleared')")
+        step.report(self.alerts, timeline.where("is_red <> was_red").withColumn("alert", alert))
 
     def result(self) -> DataFrame:
-        batch_start = slot_start()
-        return self.alerts.read().select(*DEVICE_LEVEL, batch_start, "alert", "modems", "red")
+        return self.alerts.read().select(*DEVICE_LEVEL, slot_start(), "alert", "modems", "red")
 
 
 class SnapshotJob(_RollupHistoryJob):
@@ -90,7 +103,7 @@ class SnapshotJob(_RollupHistoryJob):
 
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
         super().__init__(warehouse, open_slots)
-        self.devices = self._keyed_table("devices", _DEVICE_COUNTS, key=DEVICE_LEVEL)
+        self.devices = self._keyed_table("devices", DEVICE_COUNTS, key=DEVICE_LEVEL)
         self.moves = self._output_table(
             "moves", "slot bigint, topology_level int, appeared bigint, reddened bigint"
         )
@@ -140,7 +153,8 @@ class BatchGateJob(OrderedJob):
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
         super().__init__(warehouse, open_slots)
         self.fates = self._output_table(
-            "fates", "slot bigint, messages bigint, invalid_messages bigint, first_invalid_offset bigint"
+            "fates",
+            "slot bigint, messages bigint, invalid_messages bigint, first_invalid_offset bigint"
         )
         self.readings = self._output_table("readings", f"msg_offset bigint, {READING_DDL}")
         self.held_back = self._output_table(

@@ -38,7 +38,8 @@ class PreviewJob(BatchwiseJob):
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        readings = message_readings(rows).withColumn("batch_start", period_start("received_at", BATCH_SECONDS))
+        batch_start = period_start("received_at", BATCH_SECONDS)
+        readings = message_readings(rows).withColumn("batch_start", batch_start)
         written = self.previews.append(self._first(readings), batch)
         if self._show:
             written.orderBy(F.desc("batch_start"), "place").show(self._row_limit, truncate=False)
@@ -57,7 +58,9 @@ class SlidingWindowJob(BatchwiseJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        schema = "window_start timestamp, node string, readings bigint, red_readings bigint, min_snr float"
+        schema = """
+            window_start timestamp, node string, readings bigint, red_readings bigint, min_snr float
+        """
         self.windows = self._table("windows", schema, merge=self._totals)
 
     def process(self, rows: DataFrame, batch: str) -> None:
@@ -92,10 +95,9 @@ class MinuteHealthJob(BatchwiseJob):
     def __init__(self, warehouse: Warehouse, allowed_seconds: int = 600):
         super().__init__(warehouse)
         self._allowed_micros = allowed_seconds * MICROS_PER_SECOND
+        counts = "readings bigint, red_readings bigint, late_readings bigint"
         self.minutes = self._table(
-            "minutes",
-            "node string, poll_minute timestamp, readings bigint, red_readings bigint, late_readings bigint",
-            merge=self._totals,
+            "minutes", f"node string, poll_minute timestamp, {counts}", merge=self._totals
         )
         self.set_aside = self._table(
             "set_aside",
@@ -127,7 +129,8 @@ class MinuteHealthJob(BatchwiseJob):
 
     @staticmethod
     def _totals(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("node", "poll_minute").agg(*sums("readings", "red_readings", "late_readings"))
+        counts = sums("readings", "red_readings", "late_readings")
+        return parts.groupBy("node", "poll_minute").agg(*counts)
 
 
 class SilentModemJob(BatchwiseJob):
@@ -138,7 +141,9 @@ class SilentModemJob(BatchwiseJob):
     def __init__(self, warehouse: Warehouse, silence_seconds: int = 600):
         super().__init__(warehouse)
         self._silence_micros = silence_seconds * MICROS_PER_SECOND
-        schema = "equip_addr string, last_seen_at timestamp, hse_id string, node string, mer_flag int"
+        schema = """
+            equip_addr string, last_seen_at timestamp, hse_id string, node string, mer_flag int
+        """
         self.last_seen = self._keyed_table("last_seen", schema, key=["equip_addr"])
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -181,7 +186,8 @@ class ChattySourceJob(BatchwiseJob):
             f"'{kind}', approx_top_k({column}, {listed}, {tracked})"
             for kind, column in self._SOURCES.items()
         )
-        summary = message_readings(source).selectExpr("count(*) AS total", f"map({sketches}) AS top")
+        readings = message_readings(source)
+        summary = readings.selectExpr("count(*) AS total", f"map({sketches}) AS top")
         return super().writer(summary).outputMode("complete")
 
     def process(self, rows: DataFrame, batch: str) -> None:
