@@ -28,7 +28,7 @@ def as_rows(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Require the same columns, types and rows, in any row order; doubles may differ by rounding."""
+    """Require the same columns, types and rows, in any order; doubles may differ by rounding."""
     actual, expected = _plain(actual), _plain(expected)
     assert list(actual.schema) == list(expected.schema), f"{actual.schema}\n!=\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
@@ -38,7 +38,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    naive = pa.timestamp("us")
+    types = [naive if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 
