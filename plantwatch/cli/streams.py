@@ -19,6 +19,7 @@ from plantwatch.cli.options import (
 )
 from plantwatch.functions.times import BATCH_SECONDS
 from plantwatch.jobs.topology import mapped_paths
+from plantwatch.operators.health import house_links
 from plantwatch.sources import files, topics
 from plantwatch.storage.warehouse import Warehouse
 from plantwatch.streaming import changes, ingest, legacy, slots, watch
@@ -84,7 +85,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     if args.household_map:
         job.use_paths(mapped_paths(files.read_household_map(spark, args.household_map)))
     elif loaded.is_written():
-        job.use_paths(loaded.read())
+        job.use_links(house_links(loaded.read()))
     else:
         raise UsageError("the lookup table is empty: run load-lookup, or give --household-map")
     _run(job, messages, args)

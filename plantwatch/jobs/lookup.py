@@ -17,9 +17,6 @@ from plantwatch.sources.files import FILE_PLACE, read_device_json
 from plantwatch.storage.scratch import materialize
 from plantwatch.storage.warehouse import Warehouse
 
-_FIELDS = f"struct({', '.join(DEVICE_FIELDS)})"
-_PATH_DIGEST = "sha2(array_join(path, '|'), 256)"
-
 
 def load_device_json(warehouse: Warehouse, location: str) -> None:
     """Create the dashboard's tables if needed and upsert the devices of exported JSON lines.
@@ -67,15 +64,8 @@ def reload_topology(warehouse: Warehouse, update_lines: DataFrame) -> DataFrame:
     or whose path has changed.
     """
     table = warehouse.lookup.devices
-    # A digest stands in for the old path, so that the paths themselves are never shuffled.
-    stored = table.read().selectExpr("id", f"{_FIELDS} AS old", f"{_PATH_DIGEST} AS old_digest")
-    updates = with_coordinates(current_devices(update_lines)).selectExpr("id", f"{_FIELDS} AS new")
-    merged = stored.join(updates, "id", "full").selectExpr(
-        "coalesce(new, old) AS device", "NOT coalesce(new, old) <=> old AS edited", "old_digest"
-    )
-    placed = with_paths(merged.select("device.*", "edited", "old_digest"))
-    rerouted = F.expr(f"NOT {_PATH_DIGEST} <=> old_digest")
-    changed = materialize(placed.withColumn("rerouted", rerouted).where("edited OR rerouted"))
+    updates = with_coordinates(current_devices(update_lines))
+    changed = materialize(_changed_devices(table.read(), updates))
     side_by_side(
         warehouse.spark,
         lambda: table.upsert(changed),
@@ -84,6 +74,27 @@ def reload_topology(warehouse: Warehouse, update_lines: DataFrame) -> DataFrame:
     return changed.where("rerouted").select("id")
 
 
+def _changed_devices(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The devices that the updates leave `edited` or `rerouted`, with their new paths.
+
+    A path is the same as before if it is as long and uses no link that has changed. So the old
+    paths need not be shuffled to be compared.
+    """
+    fields = f"struct({', '.join(DEVICE_FIELDS)})"
+    before = stored.selectExpr("id", f"{fields} AS old", "size(path) AS old_depth")
+    merged = before.join(updates.selectExpr("id", f"{fields} AS update"), "id", "full")
+    after = merged.withColumn("new", F.coalesce("update", "old")).selectExpr(
+        "new.*",
+        "old_depth",
+        "NOT new <=> old AS edited",
+        "NOT new.upstream_device_id <=> old.upstream_device_id AS relinked",
+    )
+    uses_new_link = F.expr("array_contains(slice(carried, 1, size(path)), true)")
+    rerouted = uses_new_link | F.expr("NOT size(path) <=> old_depth")
+    placed = with_paths(after, carry="relinked").withColumn("rerouted", rerouted)
+    return placed.where("edited OR rerouted").select(*stored.columns, "rerouted")
+
+
 def query_as_text(
     warehouse: Warehouse,
     sql: str,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from plantwatch.concurrency import side_by_side
 from plantwatch.jobs.lookup import load_device_json
 from plantwatch.jobs.topology import export_devices
+from plantwatch.operators.health import house_links
 from plantwatch.operators.readings import encode_lines
 from plantwatch.sources.topics import FolderTopic
 from plantwatch.storage.warehouse import Warehouse
@@ -25,7 +26,7 @@ def replay_export(polls: DataFrame, topology_lines: DataFrame, folder: str) -> D
         lambda: topic.publish(encode_lines(polls)),
     )
     monitor = HealthMonitor(warehouse)
-    monitor.use_paths(warehouse.lookup.devices.read())
+    monitor.use_links(house_links(warehouse.lookup.devices.read()))
     monitor.catch_up(topic.read_stream(spark))
     red = warehouse.lookup.read().where("mer_flag = 1")
     return red.select(

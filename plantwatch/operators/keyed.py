@@ -59,12 +59,17 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return attach(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
+def are_few(ids: int) -> bool:
+    """True if a frame that holds this many ids in all can be broadcast."""
+    return ids <= MAX_BROADCAST_IDS
+
+
 def broadcast_if_few(side: DataFrame, ids: int) -> DataFrame:
     """Mark a join side for broadcast if the `ids` counted in it are few, else for a merge join.
 
     Spark's own estimate cannot decide this: it sizes an array as if it had one element.
     """
-    return F.broadcast(side) if ids <= MAX_BROADCAST_IDS else side.hint("merge")
+    return F.broadcast(side) if are_few(ids) else side.hint("merge")
 
 
 def sums(*names: str) -> list[Column]:

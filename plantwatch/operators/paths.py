@@ -15,7 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.operators.keyed import broadcast_if_few
+from plantwatch.operators.keyed import are_few, broadcast_if_few
 from plantwatch.operators.walk import walk_pieces
 from plantwatch.storage.scratch import materialize, materialize_measuring
 
@@ -58,7 +58,7 @@ def with_paths(devices: DataFrame, carry: str | None = None) -> DataFrame:
         _walk_by_node(devices, arrays), "count_if(opens_piece)", "count_if(unfinished)"
     )
     if pieces > 1 and unfinished:
-        walked = _join_pieces(walked, list(arrays))
+        walked = _join_pieces(walked, unfinished, list(arrays))
     return walked.selectExpr(
         *devices.columns, *arrays, "slice(line, 2, size(line)) AS path", "stop_id"
     )
@@ -87,17 +87,22 @@ def _walk_by_node(devices: DataFrame, arrays: dict[str, str]) -> DataFrame:
     return by_node.mapInArrow(walk, added.schema)
 
 
-def _join_pieces(walked: DataFrame, arrays: list[str]) -> DataFrame:
+def _join_pieces(walked: DataFrame, unfinished: int, arrays: list[str]) -> DataFrame:
     """Complete the unfinished lines with those of the gates, where they enter other pieces."""
     leaving = walked.where("unfinished")
-    exits = leaving.selectExpr("stop_id AS id").distinct()
-    exits = broadcast_if_few(*materialize_measuring(exits, "count(*)"))
-    gates = walked.select("id", *arrays, "stop_id", "unfinished").join(exits, "id", "left_semi")
-    chains, ids = _climb(gates, arrays)
+    exits, most_exits = leaving.selectExpr("stop_id AS id").distinct(), unfinished
+    if not are_few(most_exits):
+        exits, most_exits = materialize_measuring(exits, "count(*)")
+    gates = walked.join(broadcast_if_few(exits, most_exits), "id", "left_semi")
+    chains, ids = _climb(gates.select("id", *arrays, "stop_id", "unfinished"), arrays)
     if not ids:
         return walked
-    completed = _close_loops(_extend(leaving, _onward(chains, ids), arrays), arrays)
-    return walked.where("NOT unfinished").union(materialize(completed))
+    onward = _onward(chains, ids)
+    if are_few(ids):
+        return _close_loops(_extend(walked, onward, arrays), arrays)
+    # This join shuffles, so finished lines stay out of it and its result is kept.
+    completed = materialize(_close_loops(_extend(leaving, onward, arrays), arrays))
+    return walked.where("NOT unfinished").union(completed)
 
 
 def _climb(climbing: DataFrame, arrays: list[str]) -> tuple[DataFrame, int]:

@@ -20,7 +20,7 @@ class Database:
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a query that the database itself runs."""
         reader = spark.read.format("jdbc").options(**self.options)
-        return reader.options(url=self.url, dbtable=f"({sql}) result").load()
+        return reader.options(url=self.url, dbtable=f"({sql}) answer").load()
 
     def save(self, rows: DataFrame, table: str, columns: Sequence[str]) -> None:
         """Append the named columns to `table` in bulk, creating it if it is missing."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantwatch.operators.keyed import latest, restrict
+from plantwatch.operators.keyed import attach, latest, restrict
 from plantwatch.storage import folders
 
 COMMIT_NO = "commit_no"
@@ -189,6 +189,14 @@ class KeyedTable(Table):
         return self.append(rows, batch)
 
     def _rows(self, commits: Sequence[Commit], matching: DataFrame | None) -> DataFrame:
+        if len(commits) < 2 or self._order != [COMMIT_NO]:
+            return self._winners(commits, matching)
+        # The first commit holds the bulk. It is not shuffled while the later ones are small.
+        base, later = self._winners(commits[:1], matching), self._winners(commits[1:], matching)
+        overwritten = self._scan(commits[1:]).select(self.key)
+        return attach(base, overwritten, self.key, "left_anti").union(later)
+
+    def _winners(self, commits: Sequence[Commit], matching: DataFrame | None) -> DataFrame:
         if len(commits) < 2:
             return super()._rows(commits, matching)
         if COMMIT_NO in self._order:

@@ -12,6 +12,8 @@ from plantwatch.operators.health import HOUSE_MODEM, MODEM_FLAGS
 from plantwatch.storage.tables import KeyedTable, Table
 from plantwatch.storage.warehouse import Warehouse
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class StreamJob(ABC):
     """A streaming job. Made anew on the same warehouse, it resumes where the last one stopped."""
@@ -72,6 +74,8 @@ class BatchwiseJob(StreamJob):
         return source.writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # Set on the stream's own copy of the session: a small cached batch gets few partitions.
+        rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
         # Batch ids start again with a new checkpoint; the query's id tells the two runs apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.process(rows, f"{query_id}-{batch_id}")

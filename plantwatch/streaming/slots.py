@@ -22,8 +22,9 @@ from plantwatch.operators.keyed import attach, latest
 from plantwatch.operators.readings import housed, message_readings, parse_lines
 from plantwatch.operators.timeline import count_changes, level_timeline
 from plantwatch.schemas import READING_DDL
+from plantwatch.storage.scratch import materialize
 from plantwatch.storage.warehouse import Warehouse
-from plantwatch.streaming.base import TopologyBound, cached
+from plantwatch.streaming.base import TopologyBound
 from plantwatch.streaming.ordered import OPEN_SLOTS, OrderedJob, Step
 
 
@@ -111,20 +112,21 @@ class SnapshotJob(_RollupHistoryJob):
     def _report(self, step: Step, timeline: DataFrame) -> None:
         slots = step.events.select("slot").distinct()
         every_level = slots.withColumn("topology_level", F.explode(F.lit(list(self.levels))))
-        with cached(timeline):
-            moves = (
-                timeline.unionByName(every_level, allowMissingColumns=True)
-                .groupBy("slot", "topology_level")
-                .agg(
-                    F.expr("count_if(is_new) AS appeared"),
-                    F.expr("count_if(is_red) - count_if(was_red) AS reddened"),
-                )
-            )
-            side_by_side(
-                self.spark,
-                lambda: step.report(self.moves, moves),
-                lambda: step.save(self.devices, latest(timeline, DEVICE_LEVEL, ["slot"])),
+        timeline = materialize(timeline)
+        moves = (
+            timeline.unionByName(every_level, allowMissingColumns=True)
+            .groupBy("slot", "topology_level")
+            .agg(
+                F.expr("count_if(is_new) AS appeared"),
+                F.expr("count_if(is_red) - count_if(was_red) AS reddened"),
             )
+        )
+        closing = latest(timeline, DEVICE_LEVEL, ["slot"])
+        side_by_side(
+            self.spark,
+            lambda: step.report(self.moves, moves),
+            lambda: step.save(self.devices, closing),
+        )
 
     def snapshot(self) -> DataFrame:
         """The counts and flag of every device and level after the latest batch."""

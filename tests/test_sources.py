@@ -90,5 +90,5 @@ def test_a_database_runs_the_query_itself_and_hides_its_options():
     database.query(session, "SELECT 1")
     with_options = session.read.format("jdbc").options
     with_options.assert_called_once_with(password="made-up")
-    with_options().options.assert_called_once_with(url=database.url, dbtable="(SELECT 1) result")
+    with_options().options.assert_called_once_with(url=database.url, dbtable="(SELECT 1) answer")
     assert "made-up" not in repr(database)
