@@ -17,17 +17,15 @@ from plantwatch.cli.options import (
     register,
     settings_for,
 )
-from plantwatch.cli.streams import TOPIC_JOBS
+from plantwatch.cli.streams import JOBS, open_job
 from plantwatch.jobs.lookup import query_as_text
 from plantwatch.plans.catalog import QUERIES
 from plantwatch.reports import bank, dashboard
 from plantwatch.storage.warehouse import Warehouse
-from plantwatch.streaming.ingest import PacketJob
 
 COMMANDS: list[Command] = []
 command = partial(register, COMMANDS)
 
-_JOBS = {**TOPIC_JOBS, PacketJob.name: PacketJob}
 _DELIVERY = (
     option("--output", "write all rows to this new folder as Parquet instead of printing"),
     option("--rows", "how many rows to print", type=int, default=100),
@@ -59,12 +57,10 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(query_as_text(warehouse, args.statement, dict(args.bind), database_of(args)), args)
 
 
-@command(option("job", "the streaming job", choices=_JOBS), WAREHOUSE, SETTINGS, *_DELIVERY)
+@command(option("job", "the streaming job", choices=JOBS), WAREHOUSE, SETTINGS, *_DELIVERY)
 def result(spark: SparkSession, args: Namespace) -> None:
     """Show what a streaming job has produced so far, even while it runs."""
-    job_type = _JOBS[args.job]
-    job = job_type(Warehouse(spark, args.warehouse), **settings_for(job_type, args.set))
-    _deliver(job.result(), args)
+    _deliver(open_job(JOBS[args.job], spark, args).result(), args)
 
 
 @command(

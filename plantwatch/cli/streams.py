@@ -21,6 +21,7 @@ from plantwatch.functions.times import BATCH_SECONDS
 from plantwatch.jobs.topology import mapped_paths
 from plantwatch.operators.health import house_links
 from plantwatch.sources import files, topics
+from plantwatch.storage.tables import Table
 from plantwatch.storage.warehouse import Warehouse
 from plantwatch.streaming import changes, ingest, legacy, slots, watch
 from plantwatch.streaming.base import StreamJob, TopologyBound
@@ -56,6 +57,7 @@ TOPIC_JOBS = {
         legacy.LegacyMonitor,
     )
 }
+JOBS = {**TOPIC_JOBS, ingest.PacketJob.name: ingest.PacketJob}
 
 _SOURCE = (
     *TOPIC,
@@ -66,6 +68,11 @@ _TRIGGER = (
     option("--every", "seconds between micro-batches", type=int, default=BATCH_SECONDS),
     option("--once", "process what is there, then stop", action="store_true"),
 )
+_TABLES = (
+    WAREHOUSE,
+    option("--job", "take this job's own tables instead of the shared ones", choices=JOBS),
+    SETTINGS,
+)
 
 
 @command(
@@ -102,8 +109,8 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run any of the streaming jobs on the telemetry topic."""
-    messages, job_type = _messages(spark, args), TOPIC_JOBS[args.job]
-    job = job_type(Warehouse(spark, args.warehouse), **settings_for(job_type, args.set))
+    messages = _messages(spark, args)
+    job = open_job(TOPIC_JOBS[args.job], spark, args)
     if isinstance(job, TopologyBound):
         if args.topology:
             job.use_topology(files.read_topology_export(spark, args.topology))
@@ -126,21 +133,35 @@ def packets(spark: SparkSession, args: Namespace) -> None:
     _run(ingest.PacketJob(Warehouse(spark, args.warehouse)), read(spark, args.folder), args)
 
 
-@command(WAREHOUSE, option("--job", "this job's tables instead", choices=TOPIC_JOBS), SETTINGS)
+@command(*_TABLES)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold each table's commits into one, and print the folders that are no longer needed.
+    """Fold each table's commits into one. Run it while no job writes to these tables."""
+    for table in _tables(spark, args):
+        table.compact()
+
+
+@command(*_TABLES)
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the table folders that are no longer needed. It is safe while jobs run.
 
-    Run it while no job writes to these tables. It deletes nothing.
+    A retention job can clear them once the queries that were running at the time have ended.
     """
-    owner = Warehouse(spark, args.warehouse)
-    if args.job:
-        owner = TOPIC_JOBS[args.job](owner, **settings_for(TOPIC_JOBS[args.job], args.set))
-    for table in owner.tables():
-        table.compact()
+    for table in _tables(spark, args):
         for folder in table.obsolete_folders():
             print(folder)
 
 
+def open_job(job_type: type[StreamJob], spark: SparkSession, args: Namespace) -> StreamJob:
+    """The job on the warehouse that the arguments name, with their settings."""
+    return job_type(Warehouse(spark, args.warehouse), **settings_for(job_type, args.set))
+
+
+def _tables(spark: SparkSession, args: Namespace) -> list[Table]:
+    if args.job:
+        return open_job(JOBS[args.job], spark, args).tables()
+    return Warehouse(spark, args.warehouse).tables()
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return topic_of(args, group=args.group, batch_limit=args.batch_limit).read_stream(spark)
 

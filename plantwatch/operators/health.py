@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import health_flag
 from plantwatch.operators.devices import households
-from plantwatch.operators.keyed import attach, latest, restrict, sums
+from plantwatch.operators.keyed import attach, counted_keys, latest, restrict, sums
 from plantwatch.operators.paths import LINK, with_feeder, with_paths, with_two_upstream
 from plantwatch.operators.readings import housed
 from plantwatch.schemas import SNR
@@ -66,9 +66,11 @@ def links_along_paths(placed: DataFrame) -> DataFrame:
     return links.where("device_id IS NOT NULL").select("hse_id", *DEVICE_LEVEL).distinct()
 
 
-def links_around(links: DataFrame, houses: DataFrame) -> DataFrame:
-    """All links of the devices under which one of `houses` lies: what it takes to recount them."""
-    return restrict(links, restrict(links, houses.select("hse_id")).select("device_id"))
+def links_around(links: DataFrame, houses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What it takes to recount the devices above `houses`: all their links, all their houses."""
+    devices = counted_keys(restrict(links, houses.select("hse_id")).select("device_id"))
+    around = restrict(links, devices)
+    return around, counted_keys(around.select("hse_id"))
 
 
 def main_households(devices: DataFrame) -> DataFrame:

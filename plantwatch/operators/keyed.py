@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from plantwatch.storage.scratch import materialize_measuring
+
 MAX_BROADCAST_IDS = 500_000
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
@@ -72,6 +74,15 @@ def broadcast_if_few(side: DataFrame, ids: int) -> DataFrame:
     return F.broadcast(side) if are_few(ids) else side.hint("merge")
 
 
+def counted_keys(keys: DataFrame) -> DataFrame:
+    """The distinct rows of `keys`, computed now and marked for broadcast if they are few.
+
+    Use it on keys that were picked from a large table before they `restrict` another. Spark takes
+    them to be as many as that table's rows, and would shuffle all of the other table.
+    """
+    return broadcast_if_few(*materialize_measuring(keys.distinct(), "count(*)"))
+
+
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up the named columns under their own names."""
     return [F.expr(f"sum({name}) AS {name}") for name in names]

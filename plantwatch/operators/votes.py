@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import RED_SHARE, mostly_red
-from plantwatch.operators.keyed import attach, broadcast_if_few
+from plantwatch.operators.keyed import attach, broadcast_if_few, counted_keys
 from plantwatch.storage.scratch import materialize, materialize_measuring
 
 MAX_SUBTREE = 100_000
@@ -50,7 +50,7 @@ def _part_trunk(members: DataFrame, max_subtree: int) -> tuple[DataFrame, DataFr
     """The trunk, and the other devices with a number for the `subtree` off it that they are in."""
     above = members.selectExpr("id AS member", "posexplode(line) AS (hops, id)")
     crowded = above.groupBy("id").count().where(F.col("count") > max_subtree).select("id")
-    trunk_ids = broadcast_if_few(*materialize_measuring(crowded, "count(*)"))
+    trunk_ids = counted_keys(crowded)
     subtrees = (
         attach(above, trunk_ids, ["id"], "left_anti")
         .groupBy(F.expr("member AS id"))

@@ -15,7 +15,7 @@ from plantwatch.operators.health import house_links
 from plantwatch.plans.inputs import Inputs
 from plantwatch.sources.files import read_household_map
 from plantwatch.sources.topics import FolderTopic
-from plantwatch.storage.scratch import scratch_folder
+from plantwatch.storage.scratch import materialize, scratch_folder
 from plantwatch.streaming.base import StreamJob
 from plantwatch.streaming.changes import SpellJob, TransitionJob
 from plantwatch.streaming.legacy import LegacyMonitor
@@ -60,9 +60,11 @@ def topology_refresh_stream(
 ) -> DataFrame:
     """The monitor's three-level state after it took in the topology updates at `refresh_at`."""
     data = Inputs(spark, data_dir)
-    monitor, topic = _monitor_until(data, refresh_at)
-    updates = current_devices(data.table("topology_updates"))
-    monitor.use_links(house_links(apply_updates(data.devices(), updates)))
+    updated = apply_updates(data.devices(), current_devices(data.table("topology_updates")))
+    (monitor, topic), new_links = side_by_side(
+        spark, lambda: _monitor_until(data, refresh_at), lambda: materialize(house_links(updated))
+    )
+    monitor.use_links(new_links)
     monitor.catch_up(topic.read_stream(spark))
     return monitor.result()
 

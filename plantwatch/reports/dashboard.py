@@ -60,12 +60,19 @@ def explore_device(lookup: DataFrame, device_id: str) -> DataFrame:
 
 
 def ancestors_of(lookup: DataFrame, device_id: str) -> DataFrame:
-    """One device and the devices on its path; no rows for an unknown id."""
-    selected = lookup.where(F.col("id") == device_id)
-    line = selected.selectExpr("id AS selected_id", f"posexplode({_LINE}) AS (hops, id)")
-    # The broadcast holds the path of a single row.
-    related = lookup.join(F.broadcast(line), "id")
-    return _drawn(related.withColumn("relation", F.expr("IF(hops = 0, 'self', 'ancestor')")))
+    """One device and the devices on its path; no rows for an unknown id.
+
+    That one path is fetched first, so that the filter on its ids reaches the files.
+    """
+    selected = lookup.where(F.col("id") == device_id).where("path IS NOT NULL").select("path")
+    line = [device_id, *(above for row in selected.collect() for above in row.path)]
+    hops = F.array_position(F.lit(line), F.col("id")).cast("int") - 1
+    described = {
+        "selected_id": F.lit(device_id),
+        "relation": F.when(hops == 0, "self").otherwise("ancestor"),
+        "hops": hops,
+    }
+    return _drawn(lookup.where(F.col("id").isin(line)).withColumns(described))
 
 
 def descendants_of(lookup: DataFrame, device_id: str) -> DataFrame:

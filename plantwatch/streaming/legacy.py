@@ -9,8 +9,8 @@ from plantwatch.concurrency import side_by_side
 from plantwatch.functions.times import slot_of_arrival
 from plantwatch.operators import counters
 from plantwatch.operators.devices import current_devices
-from plantwatch.operators.health import main_households, with_health_flag
-from plantwatch.operators.keyed import latest, restrict
+from plantwatch.operators.health import links_around, main_households, with_health_flag
+from plantwatch.operators.keyed import counted_keys, latest
 from plantwatch.operators.readings import message_readings
 from plantwatch.storage.tables import COMPACT_AFTER
 from plantwatch.storage.warehouse import Warehouse
@@ -62,9 +62,8 @@ class FeederCounterJob(HouseCounterJob):
         touched = keys_to_refresh(self.feeders, self._count_houses(rows, batch, slot_of_arrival()))
         homes, needed = self.topology.read(), None
         if touched is not None:
-            homes = homes.selectExpr("*", "coalesce(feeder_id, household_id) AS branch")
-            homes = restrict(homes, restrict(homes, touched).select("branch"))
-            needed = homes.select("hse_id")
+            links = homes.selectExpr("*", "coalesce(feeder_id, household_id) AS device_id")
+            homes, needed = links_around(links, touched)
         houses = self.houses.read(matching=needed).join(homes, "hse_id")
         feeders = self.feeders.upsert(counters.feeder_counters(houses), batch)
         self._write_flags(houses, feeders, batch)
@@ -114,7 +113,8 @@ class LegacyMonitor(FeederCounterJob):
     def _write_flags(self, houses: DataFrame, feeders: DataFrame, batch: str) -> None:
         # A household can feed other households, and then its level-2 flag has the last word.
         written_to = feeders.select("device_id").union(houses.select("household_id"))
-        second = counters.second_level_counters(self.feeders.read(matching=written_to))
+        as_feeders = self.feeders.read(matching=counted_keys(written_to))
+        second = counters.second_level_counters(as_feeders)
         flags = (
             _flags(houses, "household_id", 0)
             .union(_flags(feeders, "last_household_id", 1))

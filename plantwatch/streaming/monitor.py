@@ -1,7 +1,7 @@
 """The monitoring job: readings in, red and green flags out, on three levels of the device tree.
 
 The state is a keyed table with each house modem's last flag. A micro-batch upserts it and recounts
-only the houses or devices that it touched. Counts are recomputed rather than added to, so a batch
+only the houses or devices that it affects. Counts are recomputed rather than added to, so a batch
 that is repeated, cut elsewhere or out of order leads to the same tables.
 """
 
@@ -16,6 +16,7 @@ from plantwatch.operators.health import (
     DEVICE_COUNTS,
     DEVICE_LEVEL,
     HOUSE_LINKS,
+    HOUSE_MODEM,
     house_counts,
     house_links,
     house_modems,
@@ -24,7 +25,7 @@ from plantwatch.operators.health import (
     links_around,
     with_health_flag,
 )
-from plantwatch.operators.keyed import latest
+from plantwatch.operators.keyed import counted_keys, latest
 from plantwatch.operators.readings import housed, message_readings, poll_readings
 from plantwatch.storage.warehouse import BEFORE_ANY_MESSAGE, Warehouse
 from plantwatch.streaming.base import BatchwiseJob, TopologyBound, keys_to_refresh
@@ -85,12 +86,17 @@ class HealthMonitor(TopologyBound, BatchwiseJob):
         touched = self.modems.append(housed(last_readings), batch)
         links, needed = self.topology.read(), None
         if self.devices.is_written():
-            links = links_around(links, touched)
-            needed = links.select("hse_id")
+            links, needed = links_around(links, self._changed_houses(touched, batch))
         houses = house_counts(self.modems.read(matching=needed))
         counts = self.devices.upsert(level_totals(links, houses), batch)
         self.warehouse.lookup.set_flags(_highest_level_flags(counts), batch)
 
+    def _changed_houses(self, touched: DataFrame, batch: str) -> DataFrame:
+        """The houses with a modem that is new or shows another flag; few readings bring either."""
+        known = self.modems.read(matching=touched.select(*HOUSE_MODEM), before=batch)
+        news = touched.join(known, [*HOUSE_MODEM, "mer_flag"], "left_anti")
+        return counted_keys(news.select("hse_id"))
+
 
 def _highest_level_flags(counts: DataFrame) -> DataFrame:
     """The lookup table shows a device by the highest level at which it has modems."""

@@ -68,8 +68,8 @@ class _RollupHistoryJob(TopologyBound, OrderedJob):
             # Most readings change nothing. They matter only for revising provisional output.
             changes = count_changes(closing, "slot", "msg_offset").where("joined > 0 OR moved <> 0")
         else:
-            links = links_around(links, readings)
-            known = step.recall(self.modems, links.select("hse_id"))
+            links, needed = links_around(links, readings)
+            known = step.recall(self.modems, needed)
             closing = closing.unionByName(known.withColumn("slot", F.lit(step.start - 1)))
             changes = count_changes(closing, "slot", "msg_offset")
         return step.unreported(level_timeline(changes, links, "slot"))

@@ -66,6 +66,7 @@ def test_from_the_exports_to_the_dashboard(run, tmp_path):
     run("monitor --folder @topic --warehouse @w --once")
     run("compact --warehouse @w")
     run("compact --warehouse @w --job health")
+    run("obsolete --warehouse @w")
     assert [row[0] for row in run(f"{red} --warehouse @w")] == ["amp", "home1", "home2", "tap"]
     assert ["tap", "1", "2", "1", "1.0"] in run("result health --warehouse @w")
     relatives = run("device tap --relatives --warehouse @w")

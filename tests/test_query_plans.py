@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from plantwatch.operators.keyed import attach
+from plantwatch.operators.health import links_around
+from plantwatch.operators.keyed import attach, restrict
 from plantwatch.plans import health
 from plantwatch.plans.inputs import Inputs
-from plantwatch.reports.dashboard import answer_request, descendants_of
+from plantwatch.reports.dashboard import ancestors_of, answer_request, descendants_of
 
 
 @pytest.fixture
@@ -43,9 +44,21 @@ def test_questions_about_one_device_reach_the_files(data, plan_of):
     lookup = data.flagged_warehouse().lookup.read()
     pushed = re.findall("PushedFilters: .*", plan_of(answer_request(lookup, "root")))
     assert pushed and all(re.search(r"Equal(To|NullSafe)\(id,root\)", scan) for scan in pushed)
+    pushed = re.findall("PushedFilters: .*", plan_of(ancestors_of(lookup, "line0")))
+    assert pushed and all("In(id, [line0,root])" in scan for scan in pushed)
     assert "hashpartitioning" not in plan_of(descendants_of(lookup, "root"))
 
 
+def test_a_small_batch_does_not_shuffle_large_state(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    links = session.range(10_000).selectExpr("id AS hse_id", "id DIV 4 AS device_id")
+    around, houses = links_around(links, session.range(2).toDF("hse_id"))
+    assert around.count() == 4
+    for rows in (around, restrict(links, houses)):
+        assert "SortMergeJoin" not in plan_of(rows)
+
+
 def test_a_hot_key_is_split_even_if_an_aggregation_on_it_follows(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
