@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 import plantwatch
@@ -13,6 +14,8 @@ from plantwatch.session import build_session
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand. Missing or contradictory arguments end the process with status 2."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("plantwatch").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         args.run(build_session(f"plantwatch {args.command}"), args)
     except UsageError as error:
@@ -22,6 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for each command, named and described by its function."""
     parser = argparse.ArgumentParser(prog="plantwatch", description=plantwatch.__doc__)
+    parser.add_argument("--verbose", action="store_true", help="log every write to a table")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for run, options in (*loads.COMMANDS, *streams.COMMANDS, *queries.COMMANDS):
         description = inspect.getdoc(run)

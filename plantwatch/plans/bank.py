@@ -8,20 +8,31 @@ from plantwatch.reports import bank
 
 
 def bank_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed accounts, as SQL finds them under the name `bank`."""
+    """The typed accounts, as SQL finds them under the name `bank`.
+
+    One row per account line. Headers are dropped wherever they stand, and other bad lines set
+    aside.
+    """
     data = Inputs(spark, data_dir)
     load_bank(data.new_warehouse(), data.table("bank_lines"))
     return spark.table("bank")
 
 
 def bank_ages_below(spark: SparkSession, data_dir: str, max_age: int = 35) -> DataFrame:
-    """Accounts per age below the default limit, and below `max_age`."""
+    """Accounts per age below the default limit, and below `max_age`.
+
+    One row per limit and age, in ascending order. The limits are bound as parameters, never pasted
+    into the SQL.
+    """
     _register_accounts(Inputs(spark, data_dir))
     return bank.ages_below(spark, bank.DEFAULT_MAX_AGE, max_age)
 
 
 def bank_ages_by_marital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts per age for each marital status that the form offers."""
+    """Accounts per age for each marital status that the form offers.
+
+    One row per status and age, in ascending order. Any other status counts nowhere.
+    """
     _register_accounts(Inputs(spark, data_dir))
     return bank.ages_by_marital(spark, *bank.MARITAL_STATUSES)
 

@@ -9,26 +9,43 @@ from plantwatch.streaming.legacy import FeederCounterJob, HouseCounterJob, Secon
 
 
 def house_state_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mapped house's final incremental counters."""
+    """Each mapped house's final incremental counters.
+
+    One row per house. Only a change of a known modem's flag moves `red`, so it can be too low, even
+    negative. See `operators.counters`.
+    """
     return Inputs(spark, data_dir).run_stream(HouseCounterJob)
 
 
 def upstream_state_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each first-level device's final incremental counters."""
+    """Each first-level device's final incremental counters.
+
+    A house brings its counts as of its first batch; afterwards only changes of its flag reach the
+    device.
+    """
     return Inputs(spark, data_dir).run_stream(FeederCounterJob)
 
 
 def second_level_state_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The level-2 counters that the first deployment keeps for each first-level device."""
+    """The level-2 counters that the first deployment keeps for each first-level device.
+
+    By a flaw of that job the key is not the device above. The flags also go to the lookup table.
+    """
     return Inputs(spark, data_dir).run_stream(SecondLevelCounterJob)
 
 
 def house_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every matched reading, its house's incremental counters right after it."""
+    """For every matched reading, its house's incremental counters right after it.
+
+    One row per message, also if it changed nothing: the trail by which to explain an odd counter.
+    """
     return Inputs(spark, data_dir).run_stream(CounterChangeJob)
 
 
 def rollup_mode_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The houses that the incremental counters flag otherwise than a true count does."""
+    """The houses that the incremental counters flag otherwise than a true count does.
+
+    These are the houses that will change colour on moving from the legacy job to the monitor.
+    """
     data = Inputs(spark, data_dir)
     return counter_drift(data.message_readings(), data.devices())

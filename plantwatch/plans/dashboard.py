@@ -11,7 +11,11 @@ from plantwatch.reports import dashboard
 
 
 def device_explorer(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
-    """Each requested device, or just `device_id`, with its ancestors and descendants."""
+    """Each requested device, or just `device_id`, with its ancestors and descendants.
+
+    One row per selected id, `relation` and related device, with the `hops` between them and the
+    colour for the map.
+    """
     data = Inputs(spark, data_dir)
     lookup = _lookup(data)
     if device_id is not None:
@@ -22,7 +26,10 @@ def device_explorer(spark: SparkSession, data_dir: str, device_id: str | None =
 def device_point_lookup(
     spark: SparkSession, data_dir: str, device_id: str | None = None
 ) -> DataFrame:
-    """The lookup row for each request, or just for `device_id`, and whether there is one."""
+    """The lookup row for each request, or just for `device_id`, and whether there is one.
+
+    Ids are compared exactly as typed, so a stray blank or a leading zero is not `found`.
+    """
     data = Inputs(spark, data_dir)
     lookup = _lookup(data)
     if device_id is not None:
@@ -31,13 +38,20 @@ def device_point_lookup(
 
 
 def device_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices fed directly by any requested id."""
+    """The devices fed directly by any requested id.
+
+    One row per child with its colour, for unfolding the tree one step at a time.
+    """
     data = Inputs(spark, data_dir)
     return dashboard.children(data.devices(), data.flags(), data.table("device_requests"))
 
 
 def route_to_root(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map points from each requested device up to its root."""
+    """The map points from each requested device up to its root.
+
+    One row per route and `step`, from the device itself at 0. A point without coordinates stays in
+    the route.
+    """
     data = Inputs(spark, data_dir)
     return dashboard.routes_to_root(_mapped_devices(data), data.table("device_requests"))
 
@@ -45,35 +59,55 @@ def route_to_root(spark: SparkSession, data_dir: str) -> DataFrame:
 def routes_from_descendants(
     spark: SparkSession, data_dir: str, max_routes: int = dashboard.MAX_ROUTES
 ) -> DataFrame:
-    """The map points up to each requested device from its first `max_routes` descendants."""
+    """The map points up to each requested device from its first `max_routes` descendants.
+
+    First goes by id. The limit keeps the map legible; `subtree_map_edges` draws a whole subtree.
+    """
     data = Inputs(spark, data_dir)
     requests = data.table("device_requests")
     return dashboard.routes_from_below(_mapped_devices(data), requests, max_routes)
 
 
 def subtree_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stretch of cable below each requested device."""
+    """Every stretch of cable below each requested device.
+
+    One row per selected id and descendant, with both ends' coordinates. Unlike routes, no stretch
+    is drawn twice.
+    """
     data = Inputs(spark, data_dir)
     return dashboard.subtree_edges(_mapped_devices(data), data.table("device_requests"))
 
 
 def flagged_devices(spark: SparkSession, data_dir: str, row_limit: int = 10) -> DataFrame:
-    """The first red devices of the lookup table."""
+    """The first red devices of the lookup table.
+
+    First goes by id, so the list is the same each time it is asked for.
+    """
     return dashboard.first_flagged(_lookup_without_paths(Inputs(spark, data_dir)), row_limit)
 
 
 def device_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup table's devices by type, for the pie chart."""
+    """The lookup table's devices by type, for the pie chart.
+
+    One row per type with its `share` of all rows. Rows without a type form one null group.
+    """
     return dashboard.type_shares(_lookup_without_paths(Inputs(spark, data_dir)))
 
 
 def node_modem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The household table's modems per node, for the bar chart."""
+    """The household table's modems per node, for the bar chart.
+
+    One row per node, with how many modems each rule has flagged. A modem counts where it last
+    reported.
+    """
     return dashboard.modems_per_node(_household_info(Inputs(spark, data_dir)))
 
 
 def household_info_page(spark: SparkSession, data_dir: str, row_limit: int = 100) -> DataFrame:
-    """The first rows of the household table."""
+    """The first rows of the household table.
+
+    First goes by modem address, so the page is the same each time it is asked for.
+    """
     return dashboard.household_page(_household_info(Inputs(spark, data_dir)), row_limit)
 
 

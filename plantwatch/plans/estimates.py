@@ -18,17 +18,27 @@ DEFAULT_CUTOFF = "2024-03-01 00:00:00"
 
 
 def node_distinct_modems_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many modems reported, and were ever red, per node and day, per node and in all."""
+    """About how many modems reported, and were ever red, per node and day, per node and in all.
+
+    `scope` tells the three kinds of row apart. The sketches of the days are merged for the wider
+    scopes, so the readings are read once.
+    """
     return estimates.distinct_modems(Inputs(spark, data_dir).poll_readings())
 
 
 def signal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per node, estimated percentiles of the measurements that the rules test."""
+    """Per node, estimated percentiles of the measurements that the rules test.
+
+    One row per node, measure and percentile. They show how near a node runs to the limits.
+    """
     return estimates.signal_percentiles(Inputs(spark, data_dir).poll_readings())
 
 
 def affected_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many billing accounts below each device ever had a red reading."""
+    """About how many billing accounts below each device ever had a red reading.
+
+    It ranks repairs by the customers they help. An account with several houses counts once.
+    """
     data = Inputs(spark, data_dir)
     return estimates.affected_accounts(data.poll_readings(), data.devices())
 
@@ -36,14 +46,21 @@ def affected_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def modem_snr_trend(
     spark: SparkSession, data_dir: str, since: datetime | str = trend.DEFAULT_SINCE
 ) -> DataFrame:
-    """Each modem's SNR trend, now and a week ahead."""
+    """Each modem's SNR trend, now and a week ahead.
+
+    It is a straight line through at least five readings since `since`, and warns of a fading modem
+    while it is still green.
+    """
     return trend.snr_trends(Inputs(spark, data_dir).poll_readings(), since)
 
 
 def expected_snr_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Each modem's mean SNR beside what its wiring predicts; the model is saved to `model_dir`."""
+    """Each modem's mean SNR beside what its wiring predicts; the model is saved to `model_dir`.
+
+    A modem far below its `expected_snr` has trouble that the wiring does not explain.
+    """
     readings = Inputs(spark, data_dir).poll_readings()
     model = ExpectedSnrModel.fit(readings)
     model.save(spark, model_dir or scratch_folder(spark, "model"))
@@ -56,7 +73,11 @@ def next_reading_red_forecast(
     cutoff: datetime | str = DEFAULT_CUTOFF,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Forecasts and outcomes from `cutoff` on, by a model that has seen only the time before."""
+    """Forecasts and outcomes from `cutoff` on, by a model that has seen only the time before.
+
+    One row per reading, with the probability that its modem's next reading is red. The model is
+    saved to `model_dir`.
+    """
     examples = forecast_examples(Inputs(spark, data_dir).poll_readings())
     examples = materialize(examples.where("next_red IS NOT NULL"))
     is_training = F.col("next_time") < instant(cutoff)
@@ -70,7 +91,11 @@ def next_reading_red_forecast(
 def impairment_clusters(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Each modem's group of similar echo signatures, beside the verdict of the wiring rule."""
+    """Each modem's group of similar echo signatures, beside the verdict of the wiring rule.
+
+    A group that the rule never flags but that lies far from the healthy one is a kind of fault
+    without a rule. The model is saved to `model_dir`.
+    """
     readings = Inputs(spark, data_dir).poll_readings()
     columns = ["equip_addr", "poll_no", "inhome_wiring_flag", *impairments.FEATURES]
     modems = materialize(latest(readings.select(columns), ["equip_addr"], ["poll_no"]))

@@ -7,67 +7,107 @@ from plantwatch.reports import health, maps
 
 
 def house_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mapped house, red or green by the last readings of its modems."""
+    """Each mapped house, red or green by the last readings of its modems.
+
+    One row per house that has reported. A tie is red, so one red modem of two is enough.
+    """
     data = Inputs(spark, data_dir)
     return health.mapped_house_health(data.house_modems(), data.devices())
 
 
 def upstream_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Modem health rolled up to the first and second device above each household."""
+    """Modem health rolled up to the first and second device above each household.
+
+    One row per device and level. A house with several households below a device counts there once.
+    """
     data = Inputs(spark, data_dir)
     return health.upstream_health(data.house_modems(), data.devices())
 
 
 def health_rollup_full_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both rule flags rolled up through every level of the tree."""
+    """Both rule flags rolled up through every level of the tree.
+
+    One row per device with modems at or below it. Every modem weighs the same, however deep it
+    hangs.
+    """
     data = Inputs(spark, data_dir)
     return health.tree_health(data.house_modems(), data.devices())
 
 
 def health_rollup_by_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole tree flagged from the bottom up, each device by a vote of its direct children."""
+    """The whole tree flagged from the bottom up, each device by a vote of its direct children.
+
+    Every child has one vote, so a single large building cannot outvote its street. Devices on a
+    loop have no top and get no row.
+    """
     data = Inputs(spark, data_dir)
     return health.health_by_vote(data.house_modems(), data.devices())
 
 
 def fault_root_causes(spark: SparkSession, data_dir: str, min_houses: int = 3) -> DataFrame:
-    """The topmost red devices, at which repairs should start."""
+    """The topmost red devices, at which repairs should start.
+
+    A fault turns everything below it red. Each row stands for all the red devices below it, which
+    `suspects_below` counts. Devices with fewer than `min_houses` houses are too small to tell.
+    """
     data = Inputs(spark, data_dir)
     return health.root_causes(data.house_modems(), data.devices(), min_houses)
 
 
 def house_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reporting household, whether its trouble is the plant, its wiring or a modem."""
+    """For each reporting household, whether its trouble is the plant, its wiring or a modem.
+
+    It decides whom to send. If the neighbours on the same feeder are mostly red as well, the
+    `cause` is the plant.
+    """
     data = Inputs(spark, data_dir)
     return health.triage(data.house_modems(), data.devices())
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many devices would be red under other SNR limits and red shares."""
+    """How many devices would be red under other SNR limits and red shares.
+
+    One row per SNR limit, red percentage and level, to see what a change of the rules would do
+    before making it.
+    """
     data = Inputs(spark, data_dir)
     return health.sweep_thresholds(data.house_modems(), data.devices())
 
 
 def device_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each first-level device's health as it stood at the end of each day."""
+    """Each first-level device's health as it stood at the end of each day.
+
+    One row per device and day on which it was heard from. A silent modem keeps its last flag, and a
+    late row counts on the day it was polled.
+    """
     data = Inputs(spark, data_dir)
     return health.daily_feeder_health(data.poll_readings(), data.devices())
 
 
 def amplifier_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signal quality by the number of amplifiers above a household."""
+    """Signal quality by the number of amplifiers above a household.
+
+    Each amplifier adds noise. One row per number of amplifiers shows from which depth on it hurts.
+    """
     data = Inputs(spark, data_dir)
     return health.health_by_cascade(data.house_modems(), data.devices())
 
 
 def modem_peer_comparison(spark: SparkSession, data_dir: str, gap_db: float = 3.0) -> DataFrame:
-    """The modems whose signal is far worse than that of the others on their tap."""
+    """The modems whose signal is far worse than that of the others on their tap.
+
+    Far worse is at least `gap_db` below their median. It finds a bad drop cable while the modem is
+    still green.
+    """
     data = Inputs(spark, data_dir)
     return health.worse_than_peers(data.house_modems(), data.devices(), gap_db)
 
 
 def health_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Household health summed into map cells at three zoom levels."""
+    """Household health summed into map cells at three zoom levels.
+
+    One row per zoom level and cell, for a map too wide to show single households.
+    """
     data = Inputs(spark, data_dir)
     return maps.health_grid(data.house_modems(), data.devices())
 
@@ -75,6 +115,10 @@ def health_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def red_household_clusters(
     spark: SparkSession, data_dir: str, radius_metres: float = 100.0
 ) -> DataFrame:
-    """Red households grouped into trouble spots by how close they lie."""
+    """Red households grouped into trouble spots by how close they lie.
+
+    One row per located red household. It goes by position alone, so it also finds faults that a
+    wrong topology hides.
+    """
     data = Inputs(spark, data_dir)
     return maps.trouble_spots(data.house_modems(), data.devices(), radius_metres)

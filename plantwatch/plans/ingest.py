@@ -20,44 +20,74 @@ from plantwatch.streaming.slots import BatchGateJob
 
 
 def telemetry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages on a topic to which the poll export has been published."""
+    """The messages on a topic to which the poll export has been published.
+
+    One message per record, valid or not. Nothing is escaped, so a '|' inside a field shifts the
+    later ones for whoever reads the message.
+    """
     topic = FolderTopic(scratch_folder(spark, "topic"))
     topic.publish(encode_lines(Inputs(spark, data_dir).table("modem_polls")))
     return topic.read(spark).selectExpr("msg_offset AS poll_no", "msg_value")
 
 
 def telemetry_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid message as a typed reading with both rule flags."""
+    """Every valid message as a typed reading with both rule flags.
+
+    One row per message; lines that were sent again are kept. `poll_time` is null if the record's
+    clock cannot be read.
+    """
     return Inputs(spark, data_dir).run_stream(ReadingsJob)
 
 
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every malformed message, with what is wrong with it."""
+    """Every malformed message, with what is wrong with it.
+
+    The line is kept exactly as it came, so that it can be repaired and published again.
+    """
     return Inputs(spark, data_dir).run_stream(QuarantineJob)
 
 
 def telemetry_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of each 10-second batch when one malformed line fails it."""
+    """The fate of each 10-second batch when one malformed line fails it.
+
+    One row per batch with messages. It is for consumers who would rather miss a batch than get part
+    of one.
+    """
     return Inputs(spark, data_dir).run_stream(BatchGateJob)
 
 
 def reading_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings without those that were delivered again."""
+    """The readings without those that were delivered again.
+
+    A modem and poll time name one measurement, and its first delivery stays. Readings without a
+    poll time cannot be matched, so all of them stay.
+    """
     return Inputs(spark, data_dir).run_stream(DeduplicationJob)
 
 
 def household_info_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The household table after the stream: each modem's last written reading."""
+    """The household table after the stream: each modem's last written reading.
+
+    One row per modem. Last goes by offset, not by poll time; `stale_overwrites` shows where the two
+    differ.
+    """
     return Inputs(spark, data_dir).run_stream(HouseholdJob)
 
 
 def readings_topology_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with its household and that household's first two upstream devices."""
+    """Each reading with its household and that household's first two upstream devices.
+
+    One row per reading and export line of its house. Readings of unknown houses are left out.
+    """
     return Inputs(spark, data_dir).run_stream(MappedReadingsJob)
 
 
 def packet_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings inside the byte payloads of the packet port."""
+    """The readings inside the byte payloads of the packet port.
+
+    One row per packet and line. A packet delivered twice counts once; one that is not UTF-8 is set
+    aside whole.
+    """
     data = Inputs(spark, data_dir)
     job = PacketJob(data.new_warehouse())
     job.catch_up(data.stream("port_packets"))
@@ -65,7 +95,11 @@ def packet_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_info_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The household table, backfilled from the polls, with what the messages did to each row."""
+    """The household table, backfilled from the polls, with what the messages did to each row.
+
+    One row per modem, whose `action` is kept, updated or inserted. A live message always outranks a
+    poll.
+    """
     data = Inputs(spark, data_dir)
     warehouse = data.new_warehouse()
     backfill_households(warehouse, data.table("modem_polls"))
@@ -75,7 +109,10 @@ def household_info_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of the archive made from the poll export: one row per day."""
+    """The manifest of the archive made from the poll export: one row per day.
+
+    Days are UTC days of the poll time; readings without one share a null day.
+    """
     archive = ReadingsArchive(spark, scratch_folder(spark, "archive"))
     archive.add(Inputs(spark, data_dir).table("modem_polls"))
     return archive.manifest.read()

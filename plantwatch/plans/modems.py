@@ -7,49 +7,84 @@ from plantwatch.reports import coverage, modems
 
 
 def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per node, the share of mapped houses that send readings at all."""
+    """Per node, the share of mapped houses that send readings at all.
+
+    A silent house never turns anything red, so a green node with low `coverage` proves little.
+    """
     data = Inputs(spark, data_dir)
     return coverage.reporting_share(data.poll_readings(), data.devices())
 
 
 def unmapped_houses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The houses whose readings count nowhere because the topology lacks them."""
+    """The houses whose readings count nowhere because the topology lacks them.
+
+    One row per house id, with the node of its last reading as a hint where to look. Readings
+    without a house form a null row.
+    """
     data = Inputs(spark, data_dir)
     return coverage.unknown_houses(data.poll_readings(), data.devices())
 
 
 def house_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unmapped house ids that are only a padded spelling of a mapped one."""
+    """The unmapped house ids that are only a padded spelling of a mapped one.
+
+    One row per such id, with the house to correct it to. Ids that could be several houses get no
+    suggestion.
+    """
     data = Inputs(spark, data_dir)
     return coverage.house_id_suggestions(data.poll_readings(), data.devices())
 
 
 def node_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modems that report another node than the topology gives their house."""
+    """The modems that report another node than the topology gives their house.
+
+    Either the topology is out of date or the modem has moved. `mapped_nodes` lists what the
+    topology says.
+    """
     data = Inputs(spark, data_dir)
     return coverage.misplaced_modems(data.poll_readings(), data.devices())
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The household rows in which a late message replaced a newer measurement."""
+    """The household rows in which a late message replaced a newer measurement.
+
+    One row per modem, with how many seconds its stored reading is behind and whether that changes
+    its flag.
+    """
     return modems.stale_rows(Inputs(spark, data_dir).message_readings())
 
 
 def modem_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stays of each modem that has moved from house to house."""
+    """The stays of each modem that has moved from house to house.
+
+    A moved modem keeps counting in its old house, so these explain counts that look too high. One
+    row per stay; the last has no `valid_to`.
+    """
     return modems.stays(Inputs(spark, data_dir).poll_readings())
 
 
 def modem_red_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each modem's red episodes with their start, recovery and length."""
+    """Each modem's red episodes with their start, recovery and length.
+
+    An episode is an unbroken run of red readings by poll time. One that has not ended has no
+    recovery and no length.
+    """
     return modems.red_episodes(Inputs(spark, data_dir).poll_readings())
 
 
 def node_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's signal health per day, beside that of the day before."""
+    """Each node's signal health per day, beside that of the day before.
+
+    One row per node and UTC day of the poll time. After a day without readings there is nothing to
+    compare with.
+    """
     return modems.daily_node_health(Inputs(spark, data_dir).poll_readings())
 
 
 def worst_modems_per_node(spark: SparkSession, data_dir: str, min_readings: int = 5) -> DataFrame:
-    """Each node's ten most often red modems."""
+    """Each node's ten most often red modems.
+
+    They are ranked by their share of red readings, as a replacement list. Modems with fewer than
+    `min_readings` are left out.
+    """
     return modems.worst_modems(Inputs(spark, data_dir).poll_readings(), min_readings)

@@ -26,7 +26,11 @@ DEFAULT_BREAK = "2024-03-05 00:00:00"
 
 
 def network_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every device with the flag and level that the monitor leaves in the lookup table."""
+    """Every device with the flag and level that the monitor leaves in the lookup table.
+
+    This is the whole monitoring job. A device is shown at the highest of the three levels at which
+    it has modems, and is red if at least half of these are. One without modems has no flag.
+    """
     data = Inputs(spark, data_dir)
     monitor, placed = HealthMonitor(data.new_warehouse()), lookup_rows(data.devices())
     monitor.use_paths(placed)
@@ -34,7 +38,11 @@ def network_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_health_stream_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every device with the flag and level that the first deployment would have left."""
+    """Every device with the flag and level that the first deployment would have left.
+
+    It is for comparing with old dashboards: the counters undercount, and level-1 flags land on
+    households. See `streaming.legacy`.
+    """
     data = Inputs(spark, data_dir)
     monitor = LegacyMonitor(data.new_warehouse())
     placed, _ = side_by_side(
@@ -48,7 +56,11 @@ def network_health_stream_legacy(spark: SparkSession, data_dir: str) -> DataFram
 def health_state_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime | str = DEFAULT_BREAK
 ) -> DataFrame:
-    """The monitor's three-level state after it was stopped at `stop_at` and started again."""
+    """The monitor's three-level state after it was stopped at `stop_at` and started again.
+
+    One row per device and level. The messages reach the topic in two portions, and a new job object
+    reads the second, so all that it knows of the first comes from saved state.
+    """
     monitor, topic = _monitor_until(Inputs(spark, data_dir), stop_at)
     restarted = HealthMonitor(monitor.warehouse)
     restarted.catch_up(topic.read_stream(spark))
@@ -58,7 +70,11 @@ def health_state_restart(
 def topology_refresh_stream(
     spark: SparkSession, data_dir: str, refresh_at: datetime | str = DEFAULT_BREAK
 ) -> DataFrame:
-    """The monitor's three-level state after it took in the topology updates at `refresh_at`."""
+    """The monitor's three-level state after it took in the topology updates at `refresh_at`.
+
+    One row per device and level. Houses that have moved count under their new devices at once,
+    without any message being read again.
+    """
     data = Inputs(spark, data_dir)
     updated = apply_updates(data.devices(), current_devices(data.table("topology_updates")))
     (monitor, topic), new_links = side_by_side(
@@ -70,7 +86,11 @@ def topology_refresh_stream(
 
 
 def household_map_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitor's three-level state when it takes its topology from the household map CSV."""
+    """The monitor's three-level state when it takes its topology from the household map CSV.
+
+    One row per device and level. In the map, every line of a household counts and an id stands for
+    its first line, so repeated ids can give other counts than the lookup table does.
+    """
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "household-map")
     map_households(data.table("topology_rows"), folder)
     monitor = HealthMonitor(data.new_warehouse())
@@ -80,14 +100,22 @@ def household_map_health_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def export_replay_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The red devices after both exports have gone through every job in turn."""
+    """The red devices after both exports have gone through every job in turn.
+
+    It shows what the dashboard would have shown, and that each stage can read what the one before
+    it writes.
+    """
     data = Inputs(spark, data_dir)
     folder = scratch_folder(spark, "replay")
     return replay_export(data.table("modem_polls"), data.table("topology_rows"), folder)
 
 
 def house_state_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each house's state when it starts from the poll history and goes on with the stream."""
+    """Each house's state when it starts from the poll history and goes on with the stream.
+
+    A new job then need not wait until every modem has reported. One row per house, mapped or not;
+    `initial_flag` is its flag by the history alone.
+    """
     data = Inputs(spark, data_dir)
     job = HouseStateJob(data.new_warehouse())
     job.bootstrap(data.table("modem_polls"))
@@ -96,22 +124,37 @@ def house_state_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_state_timeout(spark: SparkSession, data_dir: str, timeout_seconds: int = 60) -> DataFrame:
-    """Each spell of state that a house has if it is forgotten after `timeout_seconds` idle."""
+    """Each spell of state that a house has if it is forgotten after `timeout_seconds` idle.
+
+    One row per house and spell, the one still open included. Counts start from nothing in each
+    spell.
+    """
     return Inputs(spark, data_dir).run_stream(SpellJob, timeout_seconds=timeout_seconds)
 
 
 def modem_flag_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with which a modem turned red or green again."""
+    """Every reading with which a modem turned red or green again.
+
+    Modems are followed per house, in offset order. A first reading is no change, even if it is red.
+    """
     return Inputs(spark, data_dir).run_stream(TransitionJob)
 
 
 def state_snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After every batch, the number of known and of red devices at each level."""
+    """After every batch, the number of known and of red devices at each level.
+
+    One row per batch and level, for a chart over time. Devices that a batch did not touch still
+    count.
+    """
     return Inputs(spark, data_dir).run_stream(SnapshotJob)
 
 
 def device_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised and cleared for first- and second-level devices."""
+    """The alerts raised and cleared for first- and second-level devices.
+
+    One row for each batch that ends with a device in another colour than it began. A change that is
+    undone within one batch wakes nobody.
+    """
     return Inputs(spark, data_dir).run_stream(AlertJob)
 
 

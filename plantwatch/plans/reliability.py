@@ -9,23 +9,36 @@ from plantwatch.streaming.slots import AlertJob
 
 
 def outage_root_causes(spark: SparkSession, data_dir: str, min_houses: int = 3) -> DataFrame:
-    """The topmost devices of which at least half of the polled modems are missing from the feed."""
+    """The topmost devices of which at least half of the polled modems are missing from the feed.
+
+    Everything below a cut cable falls silent instead of red, so the rollup does not see it.
+    """
     data = Inputs(spark, data_dir)
     live = data.message_readings()
     return reliability.outages(data.house_modems(), live, data.devices(), min_houses)
 
 
 def flapping_devices(spark: SparkSession, data_dir: str, min_flips: int = 3) -> DataFrame:
-    """The devices whose stored flag keeps changing colour, a sign of a loose connection."""
+    """The devices whose stored flag keeps changing colour, a sign of a loose connection.
+
+    One row per id with at least `min_flips` changes. A write that was replayed counts once.
+    """
     return reliability.flapping(Inputs(spark, data_dir).table("flag_writes"), min_flips)
 
 
 def device_red_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and for how long each first- and second-level device was under alert."""
+    """How often and for how long each first- and second-level device was under alert.
+
+    `seconds_red` covers the alerts that were cleared; `red_since` is the start of one that is still
+    open.
+    """
     return reliability.time_in_red(Inputs(spark, data_dir).run_stream(AlertJob))
 
 
 def equipment_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each modem model's red modems, beside the number to expect on the nodes where it is used."""
+    """Each modem model's red modems, beside the number to expect on the nodes where it is used.
+
+    A model with far more `red` than `expected_red` has a fault of its own.
+    """
     polls = Inputs(spark, data_dir).table("modem_polls")
     return reliability.health_by_model(poll_readings(polls, "model_name"))

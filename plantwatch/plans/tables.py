@@ -18,7 +18,10 @@ from plantwatch.storage.scratch import scratch_folder
 
 
 def lookup_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup table as filled from the exported device JSON lines."""
+    """The lookup table as filled from the exported device JSON lines.
+
+    One row per device, with numeric coordinates and no flags yet.
+    """
     data = Inputs(spark, data_dir)
     warehouse = data.new_warehouse()
     location = export_devices(data.table("topology_rows"), scratch_folder(spark, "export"))
@@ -27,7 +30,11 @@ def lookup_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_flag_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup table after the flag writes have been applied to it."""
+    """The lookup table after the flag writes have been applied to it.
+
+    An id's last write sets its flag and level and nothing else. An id that is no device gets a row
+    all the same.
+    """
     data = Inputs(spark, data_dir)
     warehouse = data.new_warehouse()
     load_devices(warehouse, data.devices())
@@ -36,7 +43,11 @@ def lookup_flag_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_topology_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagged lookup table after the topology updates, and which paths they changed."""
+    """The flagged lookup table after the topology updates, and which paths they changed.
+
+    Moving one device changes the path of everything below it, named in the update or not. Flags
+    stay as they were.
+    """
     data = Inputs(spark, data_dir)
     warehouse = data.flagged_warehouse()
     rerouted = reload_topology(warehouse, data.table("topology_updates"))
@@ -48,12 +59,19 @@ def lookup_topology_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_text_scan(
     spark: SparkSession, data_dir: str, sql: str = "SELECT * FROM lookup"
 ) -> DataFrame:
-    """The result of a query on the flagged lookup table, with every value as trimmed text."""
+    """The result of a query on the flagged lookup table, with every value as trimmed text.
+
+    That is the form in which a table widget wants it; null becomes ''.
+    """
     return query_as_text(Inputs(spark, data_dir).flagged_warehouse(), sql)
 
 
 def topology_flags_save(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topology flag table after each house's flag and next device have been saved to it."""
+    """The topology flag table after each house's flag and next device have been saved to it.
+
+    One row per mapped house that has reported. Rows too wide for the table's 30-character columns
+    are set aside, not cut.
+    """
     data = Inputs(spark, data_dir)
     warehouse = data.new_warehouse()
     save_topology_flags(warehouse, data.table("modem_polls"), data.devices())

@@ -12,57 +12,94 @@ from plantwatch.storage.scratch import scratch_folder
 
 
 def device_paths_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every device with its path to the root, read back from the exported JSON lines."""
+    """Every device with its path to the root, read back from the exported JSON lines.
+
+    All fields are text, with '' for a missing value. `node_path` joins the ids upstream with '|',
+    nearest first.
+    """
     lines = Inputs(spark, data_dir).table("topology_rows")
     location = export_devices(lines, scratch_folder(spark, "export"))
     return read_device_json(spark, location).select(*DEVICE_JSON_FIELDS)
 
 
 def household_topology_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every household line with its chain of upstream devices, as written to the CSV map."""
+    """Every household line with its chain of upstream devices, as written to the CSV map.
+
+    One row per export line with a house. `upstream_path` joins `id_type` names with '|', nearest
+    first.
+    """
     lines = Inputs(spark, data_dir).table("topology_rows")
     return map_households(lines, scratch_folder(spark, "household-map"))
 
 
 def household_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every household, the device at each level above it."""
+    """For every household, the device at each level above it.
+
+    One row per household and level, from itself at 0 up to its root: the table to join for a rollup
+    at any depth.
+    """
     return topology.levels_above(Inputs(spark, data_dir).devices())
 
 
 def subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every device, how much of the network depends on it."""
+    """For every device, how much of the network depends on it.
+
+    It counts the devices, households and distinct houses below, which is who loses service when
+    that device is worked on.
+    """
     return topology.dependants(Inputs(spark, data_dir).devices())
 
 
 def topology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flaws of the topology export, line by line."""
+    """The flaws of the topology export, line by line.
+
+    One row per line and issue, for those who maintain the export. Sound lines give no row.
+    """
     data = Inputs(spark, data_dir)
     return topology.audit(data.table("topology_rows"), data.devices())
 
 
 def topology_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the topology updates would change, field by field, to check before loading them."""
+    """What the topology updates would change, field by field, to check before loading them.
+
+    A device that `is_new` has a row for each field that it fills.
+    """
     data = Inputs(spark, data_dir)
     return topology.field_changes(data.devices(), current_devices(data.table("topology_updates")))
 
 
 def topology_loops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that a loop in the upstream links cuts off from any root."""
+    """The devices that a loop in the upstream links cuts off from any root.
+
+    One row per device on or below a loop. A loop is named by its smallest id, so that its rows can
+    be repaired together.
+    """
     devices = Inputs(spark, data_dir).devices()
     return topology.loops(with_paths(devices.select(*LINK)))
 
 
 def plant_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected trees of the plant, with the fragments that hang on no optical node."""
+    """The connected trees of the plant, with the fragments that hang on no optical node.
+
+    One row per root, with the size, depth and bounding box of its tree. Devices cut off by a loop
+    are in no tree.
+    """
     return topology.trees(Inputs(spark, data_dir).devices())
 
 
 def route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length in metres of each located device's route to its root."""
+    """The length in metres of each located device's route to its root.
+
+    It is measured as the crow flies from device to device, so it is a lower bound on the cable.
+    """
     return topology.route_lengths(Inputs(spark, data_dir).devices())
 
 
 def flagged_device_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The households below a device that the lookup table shows as red."""
+    """The households below a device that the lookup table shows as red.
+
+    These are the customers to notify. Each comes with the nearest and the topmost red device on its
+    path.
+    """
     data = Inputs(spark, data_dir)
     return topology.below_flagged(data.devices(), data.flags())

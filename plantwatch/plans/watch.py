@@ -13,29 +13,48 @@ from plantwatch.streaming.watch import (
 
 
 def batch_preview_stream(spark: SparkSession, data_dir: str, row_limit: int = 10) -> DataFrame:
-    """The first readings of every batch."""
+    """The first readings of every batch.
+
+    They are numbered in `place` by offset, and give a quick look at whether a running feed makes
+    sense.
+    """
     return Inputs(spark, data_dir).run_stream(PreviewJob, row_limit=row_limit)
 
 
 def node_sliding_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's readings in 10-second windows that slide every 2 seconds."""
+    """Each node's readings in 10-second windows that slide every 2 seconds.
+
+    One row per window and node, with its red readings and lowest SNR, to see a burst of noise as it
+    happens.
+    """
     return Inputs(spark, data_dir).run_stream(SlidingWindowJob)
 
 
 def node_minute_health_stream(
     spark: SparkSession, data_dir: str, allowed_seconds: int = 600
 ) -> DataFrame:
-    """Each node's timely, red and late readings by the minute in which they were measured."""
+    """Each node's timely, red and late readings by the minute in which they were measured.
+
+    A reading is late if it arrives more than `allowed_seconds` after its poll time. Late ones are
+    counted apart, so that they do not rewrite old minutes unnoticed.
+    """
     return Inputs(spark, data_dir).run_stream(MinuteHealthJob, allowed_seconds=allowed_seconds)
 
 
 def silent_modems_stream(
     spark: SparkSession, data_dir: str, silence_seconds: int = 600
 ) -> DataFrame:
-    """The modems that have stopped reporting, with their last reading."""
+    """The modems that have stopped reporting, with their last reading.
+
+    Their stored flags are going stale. Silence is measured up to the newest message, not to the
+    wall clock, so a paused feed raises no alarm.
+    """
     return Inputs(spark, data_dir).run_stream(SilentModemJob, silence_seconds=silence_seconds)
 
 
 def chatty_sources_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The houses and modems that flood the feed, with estimated counts."""
+    """The houses and modems that flood the feed, with estimated counts.
+
+    Every source with at least 0.5% of the readings is listed, and none with less than half of that.
+    """
     return Inputs(spark, data_dir).run_stream(ChattySourceJob)

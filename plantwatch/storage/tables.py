@@ -8,6 +8,7 @@ A streaming job labels its commits with the micro-batch. If Spark runs that batc
 failure, the new commit takes the place of the first attempt, which makes writes exactly-once.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
@@ -25,6 +26,7 @@ COMMIT_NO = "commit_no"
 COMPACT_AFTER = 16
 
 _ADD, _ALL = "add", "all"
+_log = logging.getLogger(__name__)
 
 
 class Commit(NamedTuple):
@@ -153,6 +155,7 @@ class Table:
         rows.selectExpr(*self.schema.names).to(self.schema).write.option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
         ).parquet(self._folder(commit))
+        _log.info("committed %s", self._folder(commit))
         return self._scan([commit])
 
 

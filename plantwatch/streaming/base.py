@@ -114,6 +114,8 @@ def keys_to_refresh(table: Table, changed: DataFrame) -> DataFrame | None:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several writes of one micro-batch use them."""
     try:
-        yield rows.persist()
+        # Filled first, or each of the writes would start to compute it.
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
