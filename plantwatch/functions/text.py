@@ -38,13 +38,19 @@ def are_numbers(kinds: Mapping[str, str]) -> str:
         f"abs(double(try_cast({text} AS {kind}))) < double('Infinity')"
         for text, kind in kinds.items()
     ]
+    return " AND ".join([*finite, _plainly_spelled(kinds)])
+
+
+def _plainly_spelled(kinds: Mapping[str, str]) -> str:
     pattern = r"\|".join(_SPELLING[kind] for kind in kinds.values())
-    return " AND ".join([*finite, rf"concat_ws('|', {', '.join(kinds)}) RLIKE r'\A{pattern}\z'"])
+    return rf"concat_ws('|', {', '.join(kinds)}) RLIKE r'\A{pattern}\z'"
 
 
 def to_number(text: str, kind: str) -> Column:
     """The number in the SQL expression `text` as an "int", "float" or "double", else null."""
-    return F.expr(f"IF({are_numbers({text: kind})}, try_cast({text} AS {kind}), NULL)")
+    # A cast that fails is slow, and for an integer the pattern alone keeps nearly all such away.
+    sound = _plainly_spelled({text: kind}) if kind == "int" else are_numbers({text: kind})
+    return F.expr(f"IF({sound}, try_cast({text} AS {kind}), NULL)")
 
 
 def plain_decimal(column: str, kind: str) -> Column:

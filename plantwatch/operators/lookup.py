@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from plantwatch.functions.text import token_id
 from plantwatch.operators.keyed import latest
 
+_FLAG_COLUMNS = ("id", "mer_flag", "topology_level")
+
 
 def with_node_path(devices: DataFrame) -> DataFrame:
     """Add `node_path`, the ids of `path` joined by '|'."""
@@ -34,6 +36,15 @@ def combine_lookup(devices: DataFrame, flags: DataFrame) -> DataFrame:
     This is a full outer join spelled as a union, because Spark pushes a filter on `id` through
     this form down to the files, and a point lookup then reads next to nothing.
     """
-    flags = flags.select("id", "mer_flag", "topology_level")
-    strangers = flags.join(devices.select("id"), "id", "left_anti")
-    return devices.join(flags, "id", "left").unionByName(strangers, allowMissingColumns=True)
+    unlisted = strangers(devices, flags)
+    return with_flags(devices, flags).unionByName(unlisted, allowMissingColumns=True)
+
+
+def with_flags(devices: DataFrame, flags: DataFrame) -> DataFrame:
+    """Add each device's `mer_flag` and `topology_level`, null if none was written."""
+    return devices.join(flags.select(*_FLAG_COLUMNS), "id", "left")
+
+
+def strangers(devices: DataFrame, flags: DataFrame) -> DataFrame:
+    """The flags of the ids that are no device."""
+    return flags.select(*_FLAG_COLUMNS).join(devices.select("id"), "id", "left_anti")

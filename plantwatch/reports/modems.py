@@ -60,14 +60,16 @@ def red_episodes(readings: DataFrame) -> DataFrame:
     The readings of a run and the green one after it have the same number of greens before them.
     """
     history = snr_history(readings).drop("poll_no")
-    counted = scan(history, ["equip_addr"], ["poll_time"], {"greens": Total("1 - mer_flag")})
-    runs = counted.groupBy("equip_addr", F.expr("greens + mer_flag AS run")).agg(
+    measures = {"greens": Total("1 - mer_flag"), "flag_before": Previous("mer_flag")}
+    counted = scan(history, ["equip_addr"], ["poll_time"], measures)
+    in_episodes = counted.where("mer_flag = 1 OR flag_before = 1")
+    runs = in_episodes.groupBy("equip_addr", F.expr("greens + mer_flag AS run")).agg(
         F.expr("min(poll_time) AS started_at"),
         F.expr("max(IF(mer_flag = 0, poll_time, NULL)) AS recovered_at"),
         F.expr("sum(mer_flag) AS readings"),
         F.expr(f"min({SNR}) AS min_snr"),
     )
-    return runs.where("readings > 0").selectExpr(
+    return runs.selectExpr(
         "equip_addr",
         "started_at",
         "recovered_at",

@@ -108,9 +108,11 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither a new reader nor a retry needs, for a retention job to clear."""
+        # Listed first, so that a commit which lands meanwhile is not taken for an unneeded one.
+        history = list(self._history())
         commits = self._commits()
         needed = {*commits, *self._commits(commits[-1].batch if commits else "")}
-        return [self._folder(commit) for commit in self._history() if commit not in needed]
+        return [self._folder(commit) for commit in history if commit not in needed]
 
     def _history(self) -> Iterator[Commit]:
         return map(Commit.parse, folders.finished_subfolders(self.spark, self.location))

@@ -92,3 +92,12 @@ def test_a_database_runs_the_query_itself_and_hides_its_options():
     with_options.assert_called_once_with(password="made-up")
     with_options().options.assert_called_once_with(url=database.url, dbtable="(SELECT 1) answer")
     assert "made-up" not in repr(database)
+
+
+def test_a_bulk_save_appends_only_the_named_columns():
+    rows = MagicMock()
+    Database("jdbc:example://host").save(rows, "flags", ["id", "mer_flag"])
+    rows.select.assert_called_once_with("id", "mer_flag")
+    addressed = rows.select().write.format("jdbc").options().options
+    addressed.assert_called_once_with(url="jdbc:example://host", dbtable="flags")
+    addressed().mode.assert_called_once_with("append")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from plantwatch.concurrency import side_by_side
+from plantwatch.storage import folders
 from plantwatch.storage.scratch import materialize_measuring, scratch_folder
 from plantwatch.storage.tables import KeyedTable, ProvisionalTable, Table
 from tests.compare import as_rows
@@ -74,6 +75,16 @@ def test_compaction_keeps_the_rows_and_frees_only_unread_folders(spark, tmp_path
     assert obsolete == {folder.name for folder in tmp_path.iterdir()} - in_use
 
 
+def test_a_commit_that_lands_during_the_search_is_not_obsolete(spark, tmp_path, rows, monkeypatch):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for batch in "012":
+        table.append(rows(a=1), batch)
+    names = list(folders.finished_subfolders(spark, table.location))
+    growing = iter([names[2:], names[1:], names])
+    monkeypatch.setattr(folders, "finished_subfolders", lambda *_: next(growing))
+    assert table.obsolete_folders() == []
+
+
 def test_provisional_rows_last_until_the_next_commit(spark, tmp_path, rows):
     table = ProvisionalTable(spark, str(tmp_path), SCHEMA)
     table.append(rows(a=1, b=2).selectExpr("*", "key = 'a' AS settled"))
