@@ -1,5 +1,6 @@
 """Commands that read an export and write files, tables or messages."""
 
+import logging
 from argparse import Namespace
 from functools import partial
 
@@ -31,18 +32,22 @@ from plantwatch.storage.warehouse import Warehouse
 
 COMMANDS: list[Command] = []
 command = partial(register, COMMANDS)
+_log = logging.getLogger(__name__)
 
 
 @command(TOPOLOGY, OUTPUT, ONE_LINE)
 def export_devices(spark: SparkSession, args: Namespace) -> None:
     """Write every device with its path to the root as JSON lines."""
     topology.export_devices(_topology_lines(spark, args), args.output)
+    _point_out(spark, "lines without an id", f"{args.output}/quarantine")
+    _point_out(spark, "devices on loops", f"{args.output}/loops")
 
 
 @command(TOPOLOGY, OUTPUT, ONE_LINE)
 def map_households(spark: SparkSession, args: Namespace) -> None:
     """Write every household with its chain of upstream devices as CSV."""
     topology.map_households(_topology_lines(spark, args, by_position=True), args.output)
+    _point_out(spark, "households below a gap or a loop", f"{args.output}/broken")
 
 
 @command(location("--devices", "the JSON lines from export-devices"), WAREHOUSE)
@@ -119,6 +124,11 @@ def load_bank(spark: SparkSession, args: Namespace) -> None:
     bank.load_bank(Warehouse(spark, args.warehouse), files.read_text_lines(spark, args.lines))
 
 
+def _point_out(spark: SparkSession, findings: str, report: str) -> None:
+    if count := spark.read.parquet(report).count():
+        _log.warning("%s: %d, listed in %s", findings, count, report)
+
+
 def _polls(spark: SparkSession, args: Namespace) -> DataFrame:
     return files.read_poll_export(spark, args.polls, line_breaks=args.line_breaks)
 

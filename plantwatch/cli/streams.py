@@ -61,6 +61,7 @@ JOBS = {**TOPIC_JOBS, ingest.PacketJob.name: ingest.PacketJob}
 
 _SOURCE = (
     *TOPIC,
+    option("--text", "the folder holds text files named by first offset", action="store_true"),
     option("--group", "a prefix for the Kafka consumer group"),
     option("--batch-limit", "the most Kafka messages, or files, in a micro-batch", type=int),
 )
@@ -163,7 +164,10 @@ def _tables(spark: SparkSession, args: Namespace) -> list[Table]:
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return topic_of(args, group=args.group, batch_limit=args.batch_limit).read_stream(spark)
+    topic = topic_of(args, group=args.group, batch_limit=args.batch_limit)
+    if args.text and args.folder:
+        return topics.stream_line_files(spark, args.folder, args.batch_limit)
+    return topic.read_stream(spark)
 
 
 def _run(job: StreamJob, source: DataFrame, args: Namespace) -> None:

@@ -1,7 +1,7 @@
 """The telemetry topic, on Kafka or in a folder, and the packet port.
 
-Both kinds of topic deliver the same three columns: `msg_offset`, a unique number that orders the
-messages, `received_at` and `msg_value`. So every streaming job runs unchanged on either.
+All kinds of topic deliver the same three columns: `msg_offset`, a unique number that orders the
+messages, `received_at` and `msg_value`. So every streaming job runs unchanged on any.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from plantwatch.schemas import MESSAGES, PACKETS
 from plantwatch.storage import folders
@@ -81,10 +82,7 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
-        reader = spark.readStream.schema(MESSAGES)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.folder)
+        return _file_reader(spark, self.max_files_per_batch).schema(MESSAGES).parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
@@ -126,6 +124,23 @@ def open_topic(
     raise ValueError("give either brokers and topics, or a folder")
 
 
+def stream_line_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Messages from a folder into which small text files are dropped, one record per line.
+
+    A file's name starts with the offset of its first line, as in `000500.txt`, and the time at
+    which it was written is the arrival time of all its lines.
+    """
+    files = _file_reader(spark, max_files).text(folder, wholetext=True)
+    named_offset = r"try_cast(regexp_extract(_metadata.file_name, r'\A\d+', 0) AS bigint)"
+    complaint = "concat('no offset in the name of ', _metadata.file_path)"
+    lines = files.selectExpr(
+        f"coalesce({named_offset}, raise_error({complaint})) AS first_offset",
+        "_metadata.file_modification_time AS received_at",
+        r"posexplode(split(regexp_replace(value, r'\r?\n\z', ''), r'\r?\n')) AS (place, msg_value)",
+    )
+    return lines.selectExpr("first_offset + place AS msg_offset", "received_at", "msg_value")
+
+
 def stream_packets(spark: SparkSession, folder: str) -> DataFrame:
     """The packets in a folder of Parquet files, as a stream."""
     return spark.readStream.schema(PACKETS).parquet(folder)
@@ -138,3 +153,8 @@ def stream_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr(
         "xxhash64(path) AS packet_id", "modificationTime AS sent_at", "content AS payload"
     )
+
+
+def _file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -5,6 +5,7 @@ import json
 import shlex
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from plantwatch.cli import main
 from plantwatch.schemas import DEVICE_FIELDS, FLAG_WRITES, RECORD_FIELDS
@@ -86,6 +87,27 @@ def test_monitoring_by_the_household_map(run, tmp_path):
     assert ["amp", "2", "3", "1", "0.0"] in run("result health --warehouse @w")
 
 
+def test_flaws_of_an_export_are_pointed_out(run, tmp_path, caplog):
+    (tmp_path / "flawed.csv").write_text("ID,UPSTREAM_DEVICE_ID\np,q\nq,p\n")
+    run("export-devices --topology @flawed.csv --output @export")
+    assert caplog.messages == [f"devices on loops: 2, listed in {tmp_path}/export/loops"]
+
+
+def test_dropped_text_files_are_a_topic_too(run, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "007.txt").write_text(f"{as_line(POLLS[0])}\r\n\r\n{as_line(POLLS[1])}\n")
+    (tmp_path / "drop" / "010.txt").write_text(as_line(POLLS[2]))
+    for job in ("readings", "quarantine"):
+        run(f"stream {job} --folder @drop --text --batch-limit 1 --warehouse @w --once")
+    readings = run("result readings --warehouse @w")
+    assert {row[0]: row[1] for row in readings} == {"7": "M1", "9": "M2", "10": "M3"}
+    assert [row[0] for row in run("result quarantine --warehouse @w")] == ["8"]
+
+    (tmp_path / "drop" / "notes.txt").write_text("not a part of the topic")
+    with pytest.raises(StreamingQueryException, match="no offset in the name"):
+        run("stream quarantine --folder @drop --text --warehouse @w --once")
+
+
 def test_replay_writes_the_red_devices(spark, run, tmp_path):
     run("replay --polls @polls.csv --topology @plant.csv --output @replay")
     red = spark.read.parquet(str(tmp_path / "replay" / "red_devices"))
