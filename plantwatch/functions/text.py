@@ -48,7 +48,7 @@ def _plainly_spelled(kinds: Mapping[str, str]) -> str:
 
 def to_number(text: str, kind: str) -> Column:
     """The number in the SQL expression `text` as an "int", "float" or "double", else null."""
-    # A cast that fails is slow, and for an integer the pattern alone keeps nearly all such away.
+    # A failing cast is slow. An integer is always finite, so there the pattern alone goes first.
     sound = _plainly_spelled({text: kind}) if kind == "int" else are_numbers({text: kind})
     return F.expr(f"IF({sound}, try_cast({text} AS {kind}), NULL)")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
 from plantwatch.operators.devices import current_devices, lines_without_id, with_coordinates
-from plantwatch.operators.keyed import latest
+from plantwatch.operators.keyed import counted_keys, latest
 from plantwatch.operators.lookup import split_path, with_target
 from plantwatch.operators.paths import with_paths
 from plantwatch.reports.dashboard import as_text
@@ -71,7 +71,7 @@ def reload_topology(warehouse: Warehouse, update_lines: DataFrame) -> DataFrame:
         lambda: table.upsert(changed),
         lambda: warehouse.quarantine("topology_lines").append(lines_without_id(update_lines)),
     )
-    return changed.where("rerouted").select("id")
+    return counted_keys(changed.where("rerouted").select("id"))
 
 
 def _changed_devices(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from plantwatch.operators.paths import ends_in_loop, on_loop, with_paths
 from plantwatch.reports.topology import loops
 from plantwatch.schemas import HOUSEHOLD_MAP_FIELDS
 from plantwatch.sources.files import write_device_json, write_household_map
+from plantwatch.storage.scratch import materialize
 
 
 def export_devices(lines: DataFrame, folder: str) -> str:
@@ -36,7 +37,7 @@ def map_households(lines: DataFrame, folder: str) -> DataFrame:
     first line. `broken` gets the households whose climb ends at an unknown id or in a loop.
     Returns the map with the `line_no` of each line.
     """
-    climbs = _household_climbs(lines)
+    climbs = materialize(_household_climbs(lines))
     mapped = climbs.select("line_no", *HOUSEHOLD_MAP_FIELDS).fillna("")
     broken = climbs.where("problem IS NOT NULL")
     broken = broken.select("line_no", "id", "house_id", "stop_id", "problem")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.text import token_id
 from plantwatch.operators.keyed import latest
+from plantwatch.operators.paths import with_paths
 
 _FLAG_COLUMNS = ("id", "mer_flag", "topology_level")
 
@@ -36,15 +37,19 @@ def combine_lookup(devices: DataFrame, flags: DataFrame) -> DataFrame:
     This is a full outer join spelled as a union, because Spark pushes a filter on `id` through
     this form down to the files, and a point lookup then reads next to nothing.
     """
-    unlisted = strangers(devices, flags)
-    return with_flags(devices, flags).unionByName(unlisted, allowMissingColumns=True)
+    flags = flags.select(*_FLAG_COLUMNS)
+    strangers = flags.join(devices.select("id"), "id", "left_anti")
+    return devices.join(flags, "id", "left").unionByName(strangers, allowMissingColumns=True)
 
 
-def with_flags(devices: DataFrame, flags: DataFrame) -> DataFrame:
-    """Add each device's `mer_flag` and `topology_level`, null if none was written."""
-    return devices.join(flags.select(*_FLAG_COLUMNS), "id", "left")
+def build_lookup(devices: DataFrame, flags: DataFrame) -> DataFrame:
+    """The rows of `combine_lookup` with their paths, for devices that have none yet.
 
-
-def strangers(devices: DataFrame, flags: DataFrame) -> DataFrame:
-    """The flags of the ids that are no device."""
-    return flags.select(*_FLAG_COLUMNS).join(devices.select("id"), "id", "left_anti")
+    Flags are joined first, while the rows are narrow. An id that is no device is hidden during
+    the walk, so that no path leads through it, and gets a null path.
+    """
+    listed = devices.withColumn("lookup_id", F.col("id"))
+    flagged = flags.select(*_FLAG_COLUMNS).withColumnRenamed("id", "lookup_id")
+    placed = with_paths(listed.join(flagged, "lookup_id", "full"))
+    restored = {"id": F.col("lookup_id"), "path": F.expr("IF(id IS NULL, NULL, path)")}
+    return with_node_path(placed.withColumns(restored))

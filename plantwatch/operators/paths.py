@@ -75,6 +75,7 @@ def ends_in_loop() -> Column:
 
 
 def _walk_by_node(devices: DataFrame, arrays: dict[str, str]) -> DataFrame:
+    # Only its schema is used; the NULL lets the arrays hold nulls.
     added = devices.selectExpr(
         "*",
         *[f"array({source}, NULL) AS {name}" for name, source in arrays.items()],

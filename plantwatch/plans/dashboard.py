@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantwatch.concurrency import side_by_side
 from plantwatch.operators.devices import with_coordinates
 from plantwatch.operators.keyed import latest
-from plantwatch.operators.lookup import strangers, with_flags, with_node_path
+from plantwatch.operators.lookup import build_lookup
 from plantwatch.operators.paths import LINK, with_paths
 from plantwatch.plans.inputs import Inputs
 from plantwatch.reports import dashboard
-from plantwatch.storage.scratch import materialize
 
 
 def device_explorer(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
@@ -118,14 +116,7 @@ def _mapped_devices(data: Inputs) -> DataFrame:
 
 
 def _lookup(data: Inputs) -> DataFrame:
-    """The lookup table's rows. Flags are joined before the walk, while the rows are narrow."""
-    devices, flags = with_coordinates(data.devices()), data.flags()
-    placed, unlisted = side_by_side(
-        data.spark,
-        lambda: with_paths(with_flags(devices, flags)),
-        lambda: materialize(strangers(devices, flags)),
-    )
-    return with_node_path(placed).unionByName(unlisted, allowMissingColumns=True)
+    return build_lookup(with_coordinates(data.devices()), data.flags())
 
 
 def _lookup_without_paths(data: Inputs) -> DataFrame:

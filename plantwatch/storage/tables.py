@@ -26,6 +26,8 @@ COMMIT_NO = "commit_no"
 COMPACT_AFTER = 16
 
 _ADD, _ALL = "add", "all"
+# A commit counts from the moment its _SUCCESS file exists, so that file must not be turned off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _log = logging.getLogger(__name__)
 
 
@@ -154,9 +156,8 @@ class Table:
         if "_" in batch:
             raise ValueError(f"a batch label cannot contain an underscore: {batch!r}")
         commit = Commit(number, kind, batch, uuid.uuid4().hex[:8])
-        rows.selectExpr(*self.schema.names).to(self.schema).write.option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-        ).parquet(self._folder(commit))
+        typed = rows.selectExpr(*self.schema.names).to(self.schema)
+        typed.write.option(_MARK_SUCCESS, "true").parquet(self._folder(commit))
         _log.info("committed %s", self._folder(commit))
         return self._scan([commit])
 
