@@ -15,7 +15,7 @@ ARROW_BATCHES_PER_PIECE = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each `node` of the edges (`a`, `b`; text, never equal) the `label` of its component.
+    """Give each `node` of the edges (`a`, `b`; never equal) its component's least as `label`.
 
     The edges are sorted, so that similar names lie together, and each task contracts them in
     pieces of bounded size. A node that got different labels in different pieces links those
@@ -45,4 +45,5 @@ def _contract_pieces(edges: DataFrame) -> DataFrame:
                 a, b = label[a], label[b]
             yield pd.DataFrame({"node": names, "label": names[label]})
 
-    return edges.mapInPandas(least_connected_name, "node string, label string")
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.mapInPandas(least_connected_name, f"node {kind}, label {kind}")

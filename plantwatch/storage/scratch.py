@@ -34,6 +34,13 @@ def materialize_measuring(rows: DataFrame, *measures: str) -> tuple[DataFrame, *
     return stored, *(values[f"m{index}"] or 0 for index in range(len(measures)))
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: smaller on disk, and read only in the columns needed."""
+    location = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(location, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The folder that the session names. Only a local session may go without and get its own."""
     context = spark.sparkContext
