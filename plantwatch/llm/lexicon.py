@@ -1,5 +1,6 @@
 """A weighted lexicon of abusive terms, and matching it in texts that try to disguise them."""
 
+import string
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -37,7 +38,7 @@ _LOOK_ALIKES = str.maketrans(
 _STAND_INS = str.maketrans("0134578@$!", "oieastbasi")
 
 _INVISIBLE = regex.compile(r"\p{Cf}+")
-_DISGUISE = regex.compile(r"(?=[0-9@$!])(?:(?<=\pL)[0-9]+|(?<![0-9@$])[0-9@$]++(?=\pL)|(?<=\pL)!(?=\pL))")
+_DISGUISE = regex.compile(r"(?<=\pL)[0-9]+|(?<![0-9@$])[0-9@$]++(?=\pL)|(?<=\pL)!(?=\pL)")
 _NOT_A_WORD = regex.compile(r"[^\pL\pM\pN\n]+")
 _SHORT_TEXT_WORDS = 200
 
@@ -61,18 +62,25 @@ def fold(texts: pa.Array) -> Iterator[tuple[str, int]]:
     Invisible characters go. Accents stay, because they tell words apart.
     """
     for rows in chunks(texts):
-        words = split_words(texts[rows])
-        entries = "\n".join(words.vocabulary.to_numpy(zero_copy_only=False))
-        entries = _INVISIBLE.sub("", unicodedata.normalize("NFKC", entries))
-        entries = entries.translate(_LOOK_ALIKES).casefold()
-        entries = _DISGUISE.sub(lambda found: found[0].translate(_STAND_INS), entries)
-        plain = pc.ascii_trim(pa.array(_NOT_A_WORD.sub(" ", entries).split("\n")), " ")
+        words = split_words(texts[rows].cast(pa.string()))
+        plain = pc.ascii_lower(pc.ascii_rtrim(words.vocabulary, string.punctuation))
+        unusual = pc.invert(pc.match_substring_regex(plain, "^[a-zß-öø-ÿ]*$"))
+        plain = pc.replace_with_mask(plain, unusual, _unmask(words.vocabulary.filter(unusual)))
         spaced = pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise(plain, "", " "))
         lists = pa.LargeListArray.from_arrays(offsets_of(words.counts), spaced.take(words.codes))
         folded = pc.binary_join(lists, "").to_numpy(zero_copy_only=False)
         yield from zip((f" {text}" for text in folded), words.counts.tolist(), strict=True)
 
 
+def _unmask(words: pa.Array) -> pa.Array:
+    entries = "\n".join(words.to_numpy(zero_copy_only=False))
+    entries = _INVISIBLE.sub("", unicodedata.normalize("NFKC", entries))
+    entries = entries.translate(_LOOK_ALIKES).lower()
+    entries = _DISGUISE.sub(lambda found: found[0].translate(_STAND_INS), entries)
+    entries = _NOT_A_WORD.sub(" ", entries).split("\n")
+    return pc.ascii_trim(pa.array(entries[: len(words)], pa.string()), " ")
+
+
 def density(weight: float | np.ndarray, words: int | np.ndarray) -> float | np.ndarray:
     """Matched weight by the root of the length, so padding a rant dilutes it only slowly."""
     return weight / (1 + words / _SHORT_TEXT_WORDS) ** 0.5

@@ -36,7 +36,7 @@ SIGNALS = {
     "word_length": Signal("try_divide(word_chars, n_words)", 0.5, low_is_bad=True),
     "symbols": Signal("try_divide(n_symbols, n_words)", 0.03),
     "capitals": Signal("try_divide(n_capitals, word_chars)", 0.06),
-    "repeated_lines": Signal("try_divide(n_dup_lines, n_lines)", 0.1),
+    "repeated_lines": Signal("try_divide(n_dup_lines, n_lines)", 0.15),
     "repeated_words": Signal("try_divide(n_repeat_words, n_words)", 0.1),
 }
 
@@ -57,15 +57,8 @@ def measure(docs: DataFrame) -> DataFrame:
         _characters("[#*$%&|<>]").alias("n_symbols"),
         _characters(r"\p{Lu}").alias("n_capitals"),
     )
-    # Sorting puts equal runs side by side, which takes n log n steps for a text of any length.
-    runs = """sort_array(transform(
-        slice(words, 1, greatest(size(words) - 2, 0)),
-        (word, at) -> named_struct('run', concat_ws(' ', word, words[at + 1], words[at + 2]),
-                                   'start', at)))"""
-    starts = """sort_array(filter(runs,
-        (own, at) -> own.run = get(runs, at - 1).run OR own.run = get(runs, at + 1).run).start)"""
+    repeated = _with_repeated_runs(split)
     covered = "transform(starts, (start, at) -> least(start - get(starts, at - 1), 3))"
-    repeated = split.withColumn("runs", F.expr(runs)).withColumn("starts", F.expr(starts))
     return repeated.selectExpr(
         "doc_id",
         *GROUP,
@@ -121,16 +114,37 @@ def judge_quality(
     measured = materialize(measure(docs))
     limits = adaptive_limits(measured, signals, reach, min_documents)
     limits = broadcast_if_few(*materialize_measuring(limits, f"count(*) * {len(signals)}"))
-    breaches = [
-        F.expr(f"IF({signal.value} NOT BETWEEN limits.{name}.low AND limits.{name}.high, "
-               f"'{name}', NULL)")
-        for name, signal in signals.items()
-    ]
+    breach = "IF({1} NOT BETWEEN limits.{0}.low AND limits.{0}.high, '{0}', NULL)".format
+    breaches = [F.expr(breach(name, signal.value)) for name, signal in signals.items()]
     judged = attach(measured, limits, GROUP, "left")
     judged = judged.withColumn("out_of_limits", F.array_compact(F.array(*breaches))).drop("limits")
     return judged.withColumn("passed", F.expr("n_words > 0 AND size(out_of_limits) = 0"))
 
 
+def _with_repeated_runs(texts: DataFrame) -> DataFrame:
+    """Add the ascending `starts` of the runs of three `words` that come more than once.
+
+    Sorting puts equal runs side by side, in n log n steps for a text of any length. It is done on
+    longs made of a hash and a start; only runs whose hash repeats are then compared as text.
+    """
+    run = "words[{0}], words[{0} + 1], words[{0} + 2]".format
+    start = "int(key & 4294967295)"
+    steps = {
+        "keys": f"""sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)),
+            (word, at) -> shiftleft(xxhash64({run("at")}), 32) | at))""",
+        "runs": f"""sort_array(transform(
+            filter(keys, (key, at) -> shiftright(key ^ get(keys, at - 1), 32) = 0
+                                   OR shiftright(key ^ get(keys, at + 1), 32) = 0),
+            key -> named_struct('hash', shiftright(key, 32), 'run', concat_ws(' ', {run(start)}),
+                                'start', {start})))""",
+        "starts": """sort_array(filter(runs, (own, at) -> own.run = get(runs, at - 1).run
+                                                       OR own.run = get(runs, at + 1).run).start)""",
+    }
+    for name, step in steps.items():
+        texts = texts.withColumn(name, F.expr(step))
+    return texts
+
+
 def _characters(pattern: str) -> Column:
     rest = F.regexp_replace("text", f"{pattern}+", "")
     return (F.length("text") - F.length(rest)).cast("long")

@@ -1,13 +1,14 @@
 """Encoding texts segment by segment, so that a word which comes again is not encoded again.
 
-A segment ends where a blank or a line feed follows a visible character. The pre-tokenizers of
-byte-level and word-level BPE never reach across such a point, so the ids of a text are those of
-its segments in a row.
+A segment ends where a blank or a line feed follows a visible character, or a punctuation mark
+follows an ASCII letter. The pre-tokenizers of byte-level and word-level BPE never reach across
+such a point, so the ids of a text are those of its segments in a row.
 """
 
 import os
 import re
-from itertools import batched
+import string
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,12 +18,15 @@ from tokenizers import Tokenizer
 
 from plantwatch.llm.texts import cut_bytes, offsets_of, raw_bytes
 
-SEGMENT_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
-CACHE_BYTES = 64 << 20
+MARKS = "!#$%&*,.:;?"
+SEGMENT_BOUNDARY = re.compile(rf"(?<=\S)(?=[ \n])|(?<=[A-Za-z])(?=[{MARKS}])")
+CACHE_BYTES = 24 << 20
 
-_CACHE_ENTRY_BYTES = 150
-_SEGMENTS_PER_CALL = 512
-_PROBE = "It's  a test,\n\n of 12 cuts \nin one text. "
+_SEGMENTS_PER_CALL = 128
+_PROBE = "It's  a test,\n\n of 12 cuts \nin one text... "
+_ALL_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_ALL_BYTES, list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(_ALL_BYTES, list(MARKS.encode()))
 
 
 def read_tokenizer(file: str) -> str:
@@ -31,9 +35,7 @@ def read_tokenizer(file: str) -> str:
     The content is sent along with a job, so executors need not see the file.
     """
     spec = Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
-    encoder = Encoder(spec)
-    in_pieces = [token for piece in SEGMENT_BOUNDARY.split(_PROBE) for token in encoder.ids(piece)]
-    if in_pieces != encoder.ids(_PROBE):
+    if not Encoder(spec).respects_segments():
         raise ValueError(f"the tokenizer {file} forms tokens across the ends of words")
     return spec
 
@@ -53,13 +55,18 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def ids(self, text: str) -> list[int]:
         """The ids of one text, without special tokens added."""
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def respects_segments(self) -> bool:
+        """True if a trial text and all added tokens get the same ids whole as in segments."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        text = _PROBE + " ".join(token.content for token in added)
+        return self.ids(text) == list(chain(*map(self.ids, SEGMENT_BOUNDARY.split(text))))
+
     def segments(self, texts: pa.Array) -> Segments:
         """Cut texts, none of them null, into segments and encode these."""
         data, bounds = raw_bytes(texts)
@@ -67,23 +74,25 @@ class Encoder:
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         pieces = cut_bytes(data, cuts).view(pa.string())
-        encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [piece for piece in distinct if piece not in self._known]
-        for some in batched(unknown, _SEGMENTS_PER_CALL):
-            self._learn(some)
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        return Segments(pieces, ids.take(encoded.indices), np.searchsorted(cuts, bounds))
-
-    def _learn(self, pieces: tuple[str, ...]) -> None:
+        if self._known.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            self._forget()
+        # The known segments come first, so they keep their numbers and the new ones follow.
+        known = len(self._known)
+        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
+        self._known = numbered.dictionary
+        unknown = batched(self._known[known:].to_numpy(zero_copy_only=False), _SEGMENTS_PER_CALL)
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode, unknown)])
+        ids = self._known_ids.take(numbered.indices[known:])
+        return Segments(pieces, ids, np.searchsorted(cuts, bounds))
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _encode(self, pieces: tuple[str, ...]) -> pa.Array:
         encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        values = cut_bytes(ids, ids.itemsize * offsets_of(lengths)).to_numpy(zero_copy_only=False)
-        self._known.update(zip(pieces, values, strict=True))
-        self._known_bytes += ids.nbytes + sum(map(len, pieces)) + _CACHE_ENTRY_BYTES * len(pieces)
+        return cut_bytes(ids, ids.itemsize * offsets_of(lengths))
 
 
 def _boundaries(data: np.ndarray) -> np.ndarray:
@@ -93,4 +102,6 @@ def _boundaries(data: np.ndarray) -> np.ndarray:
     # White space beyond ASCII starts with these bytes. A cut less is always safe.
     cuts[2:] &= data[:-1] != 0xC2
     cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    marks = np.flatnonzero(_IS_MARK[data[1:]])
+    cuts[marks + 1] = _IS_LETTER[data[marks]]
     return cuts
