@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
     settings = {
         **STARTUP,
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
@@ -37,14 +39,24 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+class DataFolders(dict):
+    """Looks the sample up only when a test asks for it, so that all others run without it."""
+
+    def __missing__(self, name: str) -> str:
+        if name != "sample":
+            raise KeyError(name)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Data folders by name: a realistic sample, a small one full of flaws, one without rows."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_data_folder(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """Data folders by name: a realistic `sample`, a small one full of flaws, one without rows."""
+    return DataFolders(
+        awkward=write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_data_folder(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="module")
