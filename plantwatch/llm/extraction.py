@@ -125,7 +125,8 @@ def _nest(tokens: pa.Table) -> pa.Table:
         fixed[text["within"]] += text["prose"]
     all_copies = all(element["prose"] == fixed[place] for place, element in elements.items())
     for place, prose in list(fixed.items()):
-        if all_copies or _FIXED_SHARE_OF_SLOT * elements[place]["prose"] < prose < elements[place]["prose"]:
+        in_slot = elements[place]["prose"]
+        if all_copies or _FIXED_SHARE_OF_SLOT * in_slot < prose < in_slot:
             del fixed[place]
     template = {
         "host": tokens["host"][0].as_py(),

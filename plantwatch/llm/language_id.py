@@ -29,6 +29,7 @@ _DIMENSIONS = 1 << DIMENSION_BITS
 _KMEANS_PASSES = 8
 _MIN_CLUSTER_TEXTS = 25
 _STRAY_CLUSTER_SHARE = 0.2
+_LIKE_SCRIPT_SHARE = 0.3
 # So much of its cosine can a text of one or two words lose by chance.
 _CHANCE_COSINE = 0.05
 _CLUSTERS = "lang string, texts long, centroid array<float>, saturation double"
@@ -65,8 +66,8 @@ def learn_languages(
     sample = labelled.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw")
     sample = materialize(sample.agg(F.max("text").alias("text")))
 
-    holders = sample.mapInArrow(_count_holders, "gram long, texts long").groupBy("gram").sum("texts")
-    grams, counts = (column.to_numpy() for column in holders.toArrow().columns)
+    holders = sample.mapInArrow(_count_holders, "gram long, texts long").groupBy("gram")
+    grams, counts = (column.to_numpy() for column in holders.sum("texts").toArrow().columns)
     idf = 1 + np.log((1 + texts) / (1 + np.bincount(grams, counts, _DIMENSIONS)), dtype=np.float32)
 
     def cluster(rows: pa.Table) -> pa.Table:
@@ -174,8 +175,11 @@ def _cluster(rows: pa.Table, idf: np.ndarray, most: int) -> pa.Table:
         cosines = np.array([weights @ columns.take(grams, axis=0) for grams, weights in vectors])
         nearest = cosines.argmax(axis=1)
     sizes = np.array([len(grams) for grams, _ in vectors])
-    # Over all of the language's texts, so that a cluster of near copies does not set the bar.
-    saturation = np.median(sizes[:, None] * (1 / cosines.clip(1e-3, 1) ** 2 - 1), axis=0)
+    # Over all texts of a like script, so that a cluster of near copies does not set its own bar.
+    best = np.minimum.outer(cosines.max(axis=1), cosines.max(axis=0))
+    is_alike = cosines >= _LIKE_SCRIPT_SHARE * best
+    needed = sizes[:, None] * (1 / cosines.clip(1e-3, 1) ** 2 - 1)
+    saturation = np.nanmedian(np.where(is_alike, needed, np.nan), axis=0)
     return pa.table(
         {
             "lang": pa.repeat(rows["lang"][0], len(centroids)),

@@ -20,7 +20,8 @@ PARAGRAPHS = HEADINGS | frozenset(
 
 # Elements whose content no reader sees as text, and those that have no content.
 _UNREAD = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio canvas iframe noscript object script select style svg template textarea title"
+    " video".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 

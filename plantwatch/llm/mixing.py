@@ -88,7 +88,7 @@ class Mixer:
         """
         keys = ["doc_id", "content"]
         chosen = self._select(targets, max_repeats, seed).groupBy(*keys)
-        chosen = chosen.agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0")
+        chosen = chosen.agg(F.expr("int(round(avg(copies))) AS copies")).where("copies > 0")
         chosen = broadcast_if_few(*materialize_measuring(chosen, "3 * count(*)"))
         rows = self._rows.select("doc_id", self._content, F.struct("*").alias("row"))
         repeated = attach(rows, chosen, keys).selectExpr("row", "explode(sequence(1, copies))")
@@ -129,7 +129,10 @@ def _with_start(docs: DataFrame, seed: int) -> DataFrame:
     earlier = (Window.unboundedPreceding, -1)
     across = Window.partitionBy("pattern").orderBy("bucket").rowsBetween(*earlier)
     within = Window.partitionBy("pattern", "bucket").orderBy("draw", "content", "size")
-    buckets = alike.groupBy("pattern", "bucket").agg(F.sum(F.sum("tokens")).over(across).alias("a"))
-    placed = alike.withColumn("b", F.sum("tokens").over(within.rowsBetween(*earlier)))
-    rows = placed.join(buckets, ["pattern", "bucket"]).selectExpr("*", "explode(sequence(1, rows)) n")
-    return rows.selectExpr(*docs.columns, "nvl(a, 0) + nvl(b, 0) + (n - 1) * size AS start")
+    before_bucket = F.sum(F.sum("tokens")).over(across).alias("before_bucket")
+    buckets = alike.groupBy("pattern", "bucket").agg(before_bucket)
+    placed = alike.withColumn("in_bucket", F.sum("tokens").over(within.rowsBetween(*earlier)))
+    rows = placed.join(buckets, ["pattern", "bucket"])
+    rows = rows.selectExpr("*", "explode(sequence(0, rows - 1)) AS twins_before")
+    start = "nvl(before_bucket, 0) + nvl(in_bucket, 0) + twins_before * size AS start"
+    return rows.selectExpr(*docs.columns, start)

@@ -137,8 +137,8 @@ def _with_repeated_runs(texts: DataFrame) -> DataFrame:
                                    OR shiftright(key ^ get(keys, at + 1), 32) = 0),
             key -> named_struct('hash', shiftright(key, 32), 'run', concat_ws(' ', {run(start)}),
                                 'start', {start})))""",
-        "starts": """sort_array(filter(runs, (own, at) -> own.run = get(runs, at - 1).run
-                                                       OR own.run = get(runs, at + 1).run).start)""",
+        "starts": """sort_array(filter(runs,
+            (own, at) -> own.run IN (get(runs, at - 1).run, get(runs, at + 1).run)).start)""",
     }
     for name, step in steps.items():
         texts = texts.withColumn(name, F.expr(step))

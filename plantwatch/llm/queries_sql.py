@@ -17,7 +17,8 @@ SHINGLE_COMPONENTS = f"""
         SELECT doc_id, doc_id FROM documents
         UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other)
     SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
-        min(other) AS component_id, (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+        min(other) AS component_id,
+        (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
     FROM reached r GROUP BY doc_id
 """
 
@@ -31,7 +32,8 @@ QUALITY_COUNTS = rf"""
     runs AS (
         SELECT doc_id, n, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS run
         FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY n)),
-    repeated AS (FROM runs WHERE run IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+    repeated AS (
+        FROM runs WHERE run IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
     covered AS (SELECT DISTINCT doc_id, unnest([n, n + 1, n + 2]) FROM repeated)
     SELECT doc_id, len(words) AS n_words,
         length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

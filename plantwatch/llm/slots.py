@@ -140,13 +140,11 @@ def _main_slot(page: Page, data: list[Run], furniture: list[bool], template: Tem
     while nested[slot] and elements[slot].tag != "article":
         best = max(nested[slot], key=lambda i: total[i] * (_LANDMARK_BONUS if landmarks[i] else 1))
         kind, tag = elements[best].kind, elements[best].tag
-        is_column = kind in template.steady or landmarks[best]
-        is_item = kinds[kind] > 1 and (tag in ("section", "tr") and not landmarks[best] or not is_column)
-        if tag not in ("article", "main") and (
-            own[slot] >= _OWN_TEXT_SHARE * total[best]
-            or (is_item or tag == "section" and kinds[kind] > 1)
-            and total[best] < _LONE_ITEM_SHARE * total[slot]
-        ):
+        is_column = landmarks[best] or (kind in template.steady and tag != "tr")
+        is_item = kinds[kind] > 1 and (tag == "section" or not is_column)
+        is_one_of_several = is_item and total[best] < _LONE_ITEM_SHARE * total[slot]
+        has_own_text = own[slot] >= _OWN_TEXT_SHARE * total[best]
+        if tag not in ("article", "main") and (has_own_text or is_one_of_several):
             break
         slot = best
     return slot

@@ -40,7 +40,8 @@ def lowered(text: str | None) -> str:
 
 def prose(rng: random.Random, words: int, lang: str = "ka") -> str:
     """A text of so many words in one of the made-up languages."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    syllables = SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def documents(spark: SparkSession, rows: Iterable[str | None | tuple]) -> DataFrame:

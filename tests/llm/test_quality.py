@@ -39,8 +39,9 @@ def test_what_is_junk_depends_on_the_group(spark):
     def code() -> str:
         return prose(rng, 60).replace(" ", "& ")
 
-    usual = [(prose(rng, 60), "ka", "news") for _ in range(200)]
-    usual += [(code(), "ka", None) for _ in range(40)] + [(code(), None, "forum") for _ in range(40)]
+    # Code is under a quarter of `ka` and of all documents, but all there is without a language.
+    usual = [(prose(rng, 60), "ka", "news") for _ in range(300)]
+    usual += [(code(), *group) for group in [("ka", None), (None, "forum")] * 40]
     cases = {
         (code(), "ka", "news"): ["symbols"],
         (prose(rng, 60).upper(), "ka", "news"): ["capitals"],
