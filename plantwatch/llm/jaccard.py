@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.llm.overlaps import overlap_counts, shingle_sets
-from plantwatch.llm.tally import Block, Counted, key_bits, with_corpus_counts
+from plantwatch.llm.tally import Block, Counted, estimate_words, key_bits, with_corpus_counts
 from plantwatch.llm.texts import long_id, offsets_of, owners_of, places_in, whole_text
 from plantwatch.operators.components import connected_components
 from plantwatch.operators.keyed import attach, broadcast_if_few, sums
@@ -36,7 +36,6 @@ from plantwatch.storage.scratch import materialize, materialize_measuring
 TILE_DOCUMENTS = 1024
 TILE_SHINGLES = 400_000
 
-_BYTES_PER_WORD = 6
 # Shortened hashes only rank and group shingles. Where two meet, a pair more gets compared.
 _SPARE_KEY_BITS = 8
 _SETS = "doc_id long, n_shingles long, set_high long, set_low long, rarest array<long>"
@@ -109,7 +108,7 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
 
 def _describe_sets(docs: DataFrame, rule: _Rule) -> DataFrame:
     """Per document: its set's size and fingerprint, and those rarest shingles that others share."""
-    words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+    words = estimate_words(docs)
     count = partial(_count_shingles, rule, key_bits(words, _SPARE_KEY_BITS))
     return with_corpus_counts(docs, count, partial(_pick_rarest, rule), _SETS, words)
 

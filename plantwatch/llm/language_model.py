@@ -24,9 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.llm.tally import BLOCK_BYTES, Block, Counted, key_bits, with_corpus_counts
+from plantwatch.llm.tally import Block, Counted, estimate_words, key_bits, with_corpus_counts
 from plantwatch.llm.texts import (
-    chunks,
     extend_hash,
     long_id,
     offsets_of,
@@ -64,20 +63,15 @@ def score_texts(
     if order < 1 or smoothing <= 0:
         raise ValueError("the order must be at least 1 and the smoothing positive")
     rows = docs.select(long_id(), training.eqNullSafe(True).alias("trained_on"), whole_text())
-    per_word = rows.mapInArrow(_word_counts, "word long, seen long, trained long").groupBy("word")
-    per_word = per_word.agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
-    sizes = per_word.selectExpr("sum(seen)", "sum(trained)", "count_if(trained > 0)").first()
-    tokens, train_tokens, vocabulary = (size or 0 for size in sizes)
-    model = _Model(order, smoothing, train_tokens, vocabulary, key_bits(tokens, _SPARE_KEY_BITS))
+    words = estimate_words(rows)
+    model = _Model(order, smoothing, key_bits(words, _SPARE_KEY_BITS))
     count, score = partial(_count_block, model), partial(_score_block, model)
-    return with_corpus_counts(rows, count, score, _SCORES, tokens)
+    return with_corpus_counts(rows, count, score, _SCORES, words, census=True)
 
 
 class _Model(NamedTuple):
     order: int
     smoothing: float
-    train_tokens: int
-    vocabulary: int
     bits: int
 
 
@@ -133,16 +127,6 @@ def _read(batch: pa.RecordBatch) -> tuple[_Stream, np.ndarray]:
     return stream, batch["trained_on"].to_numpy(zero_copy_only=False)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["text"], BLOCK_BYTES):
-            stream, trained_on = _read(batch[rows])
-            seen = np.bincount(stream.tokens)
-            trained = np.bincount(stream.tokens, np.repeat(trained_on, stream.lengths))
-            columns = [stream.hashes.view(np.int64), seen, trained.astype(np.int64)]
-            yield pa.record_batch(columns, ["word", "seen", "trained"])
-
-
 def _ngrams(stream: _Stream, model: _Model) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each length from 2: the distinct keys, where n-grams end, and the key index of each.
 
@@ -170,12 +154,18 @@ def _count_block(model: _Model, batch: pa.RecordBatch) -> Block:
     return Block(tables, [*stream, ids.fill_null(0).to_numpy(), unnamed, trained_on])
 
 
-def _score_block(model: _Model, parked: list[np.ndarray], totals: list[np.ndarray]) -> pa.Table:
+def _score_block(
+    model: _Model,
+    parked: list[np.ndarray],
+    totals: list[np.ndarray],
+    train_tokens: int,
+    vocabulary: int,
+) -> pa.Table:
     hashes, tokens, lengths, ids, unnamed, trained_on = parked
     stream = _Stream(hashes.view(np.uint64), tokens, lengths)
     counts = np.empty_like(totals[0])
     counts[np.argsort(stream.hashes, kind="stable")] = totals[0]
-    unigram = (counts + 1) / (model.train_tokens + model.vocabulary + 1)
+    unigram = (counts + 1) / (train_tokens + vocabulary + 1)
     automaton = _compile(model, stream, unigram, [counts, *totals[1:]])
     per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
     return pa.table(
@@ -184,7 +174,7 @@ def _score_block(model: _Model, parked: list[np.ndarray], totals: list[np.ndarra
             "trained_on": trained_on > 0,
             "n_tokens": lengths,
             "n_known": per_text(np.sign(counts)[tokens]),
-            "train_tokens": np.full(len(ids), model.train_tokens, np.int64),
+            "train_tokens": np.full(len(ids), train_tokens, np.int64),
             "unigram_score": per_text(np.log10(unigram)[tokens]),
             "score": per_text(automaton.traverse(tokens, model.order - 1)),
         }

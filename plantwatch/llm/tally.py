@@ -16,12 +16,15 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantwatch.llm.texts import chunks, cut_bytes, offsets_of, raw_bytes
+from plantwatch.operators.projection import compute_once
 
 BLOCK_BYTES = 7 << 20
 KEYS_PER_SHARD = 1_000_000
 
+_BYTES_PER_WORD = 6
 # Counted tables are numbered from 0. The arrays that a block parks are numbered from -1 down.
 _MESSAGES = "block long, part int, shard long, entries long, keys binary, counts binary"
 
@@ -41,6 +44,11 @@ class Block(NamedTuple):
     parked: Sequence[np.ndarray]
 
 
+def estimate_words(docs: DataFrame) -> int:
+    """Roughly how many words all texts have, by their bytes."""
+    return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+
+
 def key_bits(keys: int, spare_bits: int) -> int:
     """The width at which one hash in `2 ** spare_bits` meets another among so many keys."""
     return min(64, max(32, keys.bit_length() + spare_bits))
@@ -49,9 +57,11 @@ def key_bits(keys: int, spare_bits: int) -> int:
 def with_corpus_counts(
     docs: DataFrame,
     count: Callable[[pa.RecordBatch], Block],
-    finish: Callable[[list[np.ndarray], list[np.ndarray]], pa.Table],
+    finish: Callable[..., pa.Table],
     schema: str,
     expected_keys: int,
+    *,
+    census: bool = False,
 ) -> DataFrame:
     """Run `count` on blocks of `docs`, then `finish(parked, totals)` on each, giving `schema`.
 
@@ -59,6 +69,9 @@ def with_corpus_counts(
     each table; parked arrays come back as int64. `expected_keys`, a rough sum of one table's
     lengths over all blocks, only sets the number of shards. Partitions are sorted first, so a
     task that runs again forms the same blocks.
+
+    With `census`, `finish` is also given the sum of all counts of the first table, and the number
+    of its keys whose count is not 0.
     """
     shards = expected_keys // KEYS_PER_SHARD + 1
     block_bytes = BLOCK_BYTES
@@ -72,44 +85,59 @@ def with_corpus_counts(
             for place, values in enumerate(block.parked, start=1):
                 yield _messages(number, -place, [number], [len(values)], [None], [_park(values)])
 
-    def resume(messages: pa.Table) -> pa.Table:
-        messages = messages.sort_by("shard")
-        parts = {
-            part: messages.filter(pc.field("part") == part)["counts"].combine_chunks()
-            for part in sorted(pc.unique(messages["part"]).to_pylist(), key=abs)
-        }
-        parked = [_unpark(data[0].as_py()) for part, data in parts.items() if part < 0]
-        totals = [_decode(data).view(np.int64) for part, data in parts.items() if part >= 0]
-        return finish(parked, totals)
-
-    questions = docs.sortWithinPartitions(*docs.columns).mapInArrow(ask, _MESSAGES)
-    answers = questions.groupBy("part", "shard").applyInArrow(_answer, _MESSAGES)
-    return answers.groupBy("block").applyInArrow(resume, schema)
+    def resume(parked: pa.Table, answers: pa.Table) -> pa.Table:
+        parked, answers = parked.sort_by([("part", "descending")]), answers.sort_by("shard")
+        parts = sorted(pc.unique(answers["part"]).to_pylist())
+        tables = [answers.filter(pc.field("part") == part)["counts"] for part in parts]
+        totals = [_decode(table.combine_chunks()).view(np.int64) for table in tables]
+        arrays = [_unpark(data.as_py()) for data in parked["counts"]]
+        return finish(arrays, totals, *parked["census"][0].as_py())
+
+    sent = docs.sortWithinPartitions(*docs.columns).mapInArrow(ask, _MESSAGES)
+    # All branches read this one shuffle, in which the parked arrays wait for their answers.
+    sent = compute_once(sent.repartition("shard"), "is_parked", F.col("part") < 0)
+    questions = sent.where("NOT is_parked").drop("is_parked").groupBy("shard")
+    summary = F.array().cast("array<long>")
+    if census:
+        per_shard = questions.applyInArrow(_census, "total long, used long")
+        summary = per_shard.select(F.array(F.sum("total"), F.sum("used"))).scalar()
+    parked = sent.where("is_parked").withColumn("census", summary).groupBy("shard")
+    answers = questions.applyInArrow(_answer, _MESSAGES).groupBy("block")
+    return parked.cogroup(answers).applyInArrow(resume, schema)
 
 
 def _questions(block: int, part: int, table: Counted, shards: int) -> pa.RecordBatch:
+    """One message for each shard that owns some of the keys. Each table has shards of its own."""
     if not len(table.keys):
-        return _messages(block, part, [block % shards], [0], [b""], [b""])
+        return _messages(block, part, [part * shards + block % shards], [0], [b""], [b""])
     shard = ((table.keys >> np.uint64(table.bits - 32)) * np.uint64(shards)) >> np.uint64(32)
     starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]])
     bounds = np.r_[starts, len(shard)]
     steps = np.diff(table.keys, prepend=np.uint64(0))
     steps[starts] = table.keys[starts]
     keys, counts = _encode(steps, bounds), _encode(table.counts, bounds)
-    return _messages(block, part, shard[starts], np.diff(bounds), keys, counts)
+    return _messages(block, part, part * shards + shard[starts], np.diff(bounds), keys, counts)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    if questions["part"][0].as_py() < 0:
-        return questions
+def _add_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The total of each distinct key of a shard, and which of these keys each entry asks for."""
     entries = questions["entries"].to_numpy()
-    bounds = offsets_of(entries)
     running = np.cumulative_sum(_decode(questions["keys"].combine_chunks()), include_initial=True)
-    _, key = np.unique(running[1:] - np.repeat(running[bounds[:-1]], entries), return_inverse=True)
-    totals = np.bincount(key, _decode(questions["counts"].combine_chunks()))
-    answers = questions.drop_columns(["keys", "counts"])
-    answers = answers.append_column("keys", pa.nulls(len(entries), pa.binary()))
-    return answers.append_column("counts", _encode(totals[key], bounds))
+    keys = running[1:] - np.repeat(running[offsets_of(entries)[:-1]], entries)
+    _, asked = np.unique(keys, return_inverse=True)
+    return np.bincount(asked, _decode(questions["counts"].combine_chunks())), asked
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    totals, asked = _add_up(questions)
+    counts = _encode(totals[asked], offsets_of(questions["entries"].to_numpy()))
+    answers = questions.drop_columns(["keys", "counts"]).append_column("counts", counts)
+    return answers.append_column("keys", pa.nulls(len(answers), pa.binary()))
+
+
+def _census(questions: pa.Table) -> pa.Table:
+    totals = _add_up(questions)[0] if questions["part"][0].as_py() == 0 else np.zeros(0)
+    return pa.table({"total": [int(totals.sum())], "used": [int(np.count_nonzero(totals))]})
 
 
 def _messages(block: int, part: int, shards, entries, keys, counts) -> pa.RecordBatch:

@@ -71,3 +71,10 @@ def test_without_training_rows_every_text_scores_zero(spark):
     docs = frame(spark, DOCUMENTS, [(None, "a b", None, None, None)] * 2)
     assert as_rows(score_texts(docs, F.col("doc_id") > 0)) == [(None, False, 3, 0, 0, 0, 0)] * 2
     assert score_texts(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_the_corpus_is_counted_and_shuffled_only_once(spark):
+    scores = score_texts(documents(spark, ["a b c", "b c d"]).checkpoint(), F.lit(True))
+    scores.collect()
+    final_plan, _ = scores._jdf.queryExecution().executedPlan().toString().rsplit("Initial Plan", 1)
+    assert "ReusedExchange" in final_plan
