@@ -37,8 +37,8 @@ _log = logging.getLogger(__name__)
 
 @command(TOPOLOGY, OUTPUT, ONE_LINE)
 def export_devices(spark: SparkSession, args: Namespace) -> None:
-    """Write every device with its path to the root as JSON lines."""
-    topology.export_devices(_topology_lines(spark, args), args.output)
+    """Write every device with all of its columns and its path to the root as JSON lines."""
+    topology.export_devices(_topology_lines(spark, args, with_attributes=True), args.output)
     _point_out(spark, "lines without an id", f"{args.output}/quarantine")
     _point_out(spark, "devices on loops", f"{args.output}/loops")
 
@@ -93,7 +93,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     WAREHOUSE,
     ONE_LINE,
     *DATABASE,
-    option("--jdbc-table", "the database table to append to", default="topology_flags"),
+    option("--jdbc-table", "the database table whose rows to replace", default="topology_flags"),
 )
 def save_flags(spark: SparkSession, args: Namespace) -> None:
     """Save each house's flag and next device to the topology flag table, and to a database."""
@@ -105,10 +105,15 @@ def save_flags(spark: SparkSession, args: Namespace) -> None:
         database.save(saved, args.jdbc_table, saved.columns)
 
 
-@command(POLLS, location("--archive", "the folder of the archive"), ONE_LINE)
+@command(
+    POLLS,
+    location("--archive", "the folder of the archive"),
+    option("--export-id", "a name for this export, in place of its checksum"),
+    ONE_LINE,
+)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Add a poll export to the archive of typed readings, one folder per day."""
-    ReadingsArchive(spark, args.archive).add(_polls(spark, args))
+    ReadingsArchive(spark, args.archive).add(_polls(spark, args), args.export_id)
 
 
 @command(POLLS, TOPOLOGY, OUTPUT, ONE_LINE)
@@ -133,7 +138,5 @@ def _polls(spark: SparkSession, args: Namespace) -> DataFrame:
     return files.read_poll_export(spark, args.polls, line_breaks=args.line_breaks)
 
 
-def _topology_lines(spark: SparkSession, args: Namespace, by_position: bool = False) -> DataFrame:
-    return files.read_topology_export(
-        spark, args.topology, by_position=by_position, line_breaks=args.line_breaks
-    )
+def _topology_lines(spark: SparkSession, args: Namespace, **options: bool) -> DataFrame:
+    return files.read_topology_export(spark, args.topology, line_breaks=args.line_breaks, **options)

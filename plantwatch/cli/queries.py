@@ -30,6 +30,24 @@ _DELIVERY = (
     option("--output", "write all rows to this new folder as Parquet instead of printing"),
     option("--rows", "how many rows to print", type=int, default=100),
 )
+_DRAWINGS = {
+    "lines": dashboard.map_lines,
+    "route": dashboard.routes_to_root,
+    "routes-from-below": dashboard.routes_from_below,
+    "edges": dashboard.subtree_edges,
+}
+
+
+@command(
+    option("device_id", "the id, exactly as in the topology"),
+    option("--drawing", "what to draw", choices=_DRAWINGS, default="lines"),
+    WAREHOUSE,
+    *_DELIVERY,
+)
+def device_map(spark: SparkSession, args: Namespace) -> None:
+    """Draw one device's map, routes or subtree from the paths stored in the lookup table."""
+    lookup = Warehouse(spark, args.warehouse).lookup.read()
+    _deliver(_DRAWINGS[args.drawing](*dashboard.one_request(lookup, args.device_id)), args)
 
 
 @command(

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.cli.options import (
+    ONE_LINE,
     SETTINGS,
     TOPIC,
     WAREHOUSE,
@@ -38,10 +39,12 @@ TOPIC_JOBS = {
         ingest.ReadingsJob,
         ingest.QuarantineJob,
         ingest.HouseholdJob,
+        ingest.PartitionedHouseholdJob,
         ingest.MappedReadingsJob,
         ingest.DeduplicationJob,
         slots.AlertJob,
         slots.SnapshotJob,
+        slots.StatePreviewJob,
         slots.BatchGateJob,
         changes.TransitionJob,
         changes.SpellJob,
@@ -81,6 +84,8 @@ _TABLES = (
     WAREHOUSE,
     *_TRIGGER,
     option("--household-map", "take the topology from this output of map-households"),
+    option("--database", "keep the views lookup and household_info current in this database"),
+    ONE_LINE,
 )
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep the household table and the lookup table's flags current.
@@ -88,10 +93,10 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     Every start takes in the topology anew, by default from the lookup table.
     """
     messages = _messages(spark, args)
-    job = HealthMonitor(Warehouse(spark, args.warehouse))
+    job = HealthMonitor(Warehouse(spark, args.warehouse, args.database))
     loaded = job.warehouse.lookup.devices
     if args.household_map:
-        job.use_paths(mapped_paths(files.read_household_map(spark, args.household_map)))
+        job.use_paths(mapped_paths(job.warehouse, args.household_map, line_breaks=args.line_breaks))
     elif loaded.is_written():
         job.use_links(house_links(loaded.read()))
     else:
@@ -112,6 +117,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Run any of the streaming jobs on the telemetry topic."""
     messages = _messages(spark, args)
     job = open_job(TOPIC_JOBS[args.job], spark, args)
+    if isinstance(job, ingest.PartitionedHouseholdJob) and args.folder:
+        messages = topics.stream_records(spark, args.folder, args.batch_limit)
     if isinstance(job, TopologyBound):
         if args.topology:
             job.use_topology(files.read_topology_export(spark, args.topology))

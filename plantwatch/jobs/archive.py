@@ -11,14 +11,16 @@ from plantwatch.schemas import READING_COLUMNS, READING_DDL
 from plantwatch.storage import folders
 from plantwatch.storage.tables import KeyedTable, distinct_table
 
-_READINGS = f"poll_no bigint, poll_time timestamp, {READING_DDL}, poll_day date"
-_QUARANTINE = "poll_no bigint, record array<string>, reason string, bad_position int"
+_READINGS = f"export_id string, poll_no bigint, poll_time timestamp, {READING_DDL}, poll_day date"
+_QUARANTINE = """
+    export_id string, poll_no bigint, record array<string>, reason string, bad_position int
+"""
 _MANIFEST = """
     poll_day date, readings bigint, modems bigint, red_readings bigint,
     bad_wiring_readings bigint, first_poll_no bigint, last_poll_no bigint
 """
 # Every export numbers its rows anew, so a poll_no alone does not identify a reading.
-_IDENTITY = ("poll_no", "equip_addr", "poll_time")
+_IDENTITY = ("export_id", "poll_no")
 
 
 class ReadingsArchive:
@@ -30,15 +32,16 @@ class ReadingsArchive:
         self.quarantine = distinct_table(spark, f"{folder}/quarantine", _QUARANTINE)
         self.manifest = KeyedTable(spark, f"{folder}/manifest", _MANIFEST, key=["poll_day"])
 
-    def add(self, polls: DataFrame) -> None:
+    def add(self, polls: DataFrame, export_id: str | None = None) -> None:
         """Archive the readings of an export that are not there yet, and recount their days.
 
         Days are added to, not overwritten, because an export also brings late rows of past days.
         The folders of other days are not read, so the cost does not grow with the archive.
+        Unless `export_id` names it, an export is known by a checksum of all its rows.
         """
-        parsed = parse_polls(polls)
+        parsed = parse_polls(polls).withColumn("export_id", F.lit(export_id or _checksum(polls)))
         readings = accepted(parsed).select(
-            "poll_no", "poll_time", *READING_COLUMNS, utc_day("poll_time").alias("poll_day")
+            *_IDENTITY, "poll_time", *READING_COLUMNS, utc_day("poll_time").alias("poll_day")
         )
         same_days = F.lit(True)
         if folders.exists(self.spark, self.location):
@@ -62,6 +65,11 @@ class ReadingsArchive:
         by_day.mode("append").parquet(self.location)
 
 
+def _checksum(polls: DataFrame) -> str:
+    total = F.sum(F.xxhash64(*polls.columns).cast("decimal(38)"))
+    return polls.agg(F.hex(F.xxhash64(total))).first()[0]
+
+
 def _on_days_of(readings: DataFrame) -> Column:
     """A filter for the days that occur. Poll times have two-digit years, which bounds the list."""
     days = [row.poll_day for row in readings.select("poll_day").distinct().collect()]

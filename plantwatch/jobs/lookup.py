@@ -28,10 +28,14 @@ def load_device_json(warehouse: Warehouse, location: str) -> None:
     listed = latest(lines.where("readable"), ["id"], FILE_PLACE).selectExpr(
         *[f"nullif({name}, '') AS {name}" for name in DEVICE_FIELDS], "node_path"
     )
-    devices = with_coordinates(listed).withColumn("path", split_path("node_path"))
+    devices, path = with_coordinates(listed), split_path("node_path")
+    if not lines.where("readable AND contains(id, '|')").isEmpty():
+        # Splitting would cut such an id in two, so the links decide wherever they fit the text.
+        devices = with_paths(devices)
+        path = F.when(F.expr("array_join(path, '|') = node_path"), F.col("path")).otherwise(path)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.lookup.devices.upsert(devices),
+        lambda: warehouse.lookup.devices.upsert(devices.withColumn("path", path)),
         lambda: warehouse.quarantine("device_json").append(lines.where("NOT readable")),
     )
 

@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
-from plantwatch.functions.text import device_token, null_if_empty, token_id
-from plantwatch.operators.devices import clean_lines, current_devices, households, lines_without_id
+from plantwatch.functions.text import device_token, null_if_empty
+from plantwatch.operators.devices import (
+    clean_lines,
+    current_devices,
+    first_listed_devices,
+    households,
+    lines_without_id,
+)
+from plantwatch.operators.health import LEVELS
+from plantwatch.operators.keyed import attach
 from plantwatch.operators.lookup import split_path, with_node_path
 from plantwatch.operators.paths import ends_in_loop, on_loop, with_paths
 from plantwatch.reports.topology import loops
 from plantwatch.schemas import HOUSEHOLD_MAP_FIELDS
-from plantwatch.sources.files import write_device_json, write_household_map
+from plantwatch.sources.files import read_household_map, write_device_json, write_household_map
 from plantwatch.storage.scratch import materialize
+from plantwatch.storage.warehouse import Warehouse
 
 
 def export_devices(lines: DataFrame, folder: str) -> str:
@@ -19,7 +28,10 @@ def export_devices(lines: DataFrame, folder: str) -> str:
 
     Beside them, `quarantine` gets the lines without an id and `loops` the devices on a loop.
     """
-    placed = with_paths(current_devices(lines))
+    devices = current_devices(lines)
+    if "attributes" in lines.columns:
+        devices = devices.join(lines.select("line_no", "attributes").hint("merge"), "line_no")
+    placed = with_paths(devices)
     location = f"{folder}/devices"
     side_by_side(
         lines.sparkSession,
@@ -35,26 +47,54 @@ def map_households(lines: DataFrame, folder: str) -> DataFrame:
 
     Every line with a house counts, repeated ones too, and an id met on the way up stands for its
     first line. `broken` gets the households whose climb ends at an unknown id or in a loop.
-    Returns the map with the `line_no` of each line.
+    `legend` tells the id of each `id_type`, since both parts may hold '_' or '|'. Returns the map
+    with the `line_no` of each line.
     """
     climbs = materialize(_household_climbs(lines))
     mapped = climbs.select("line_no", *HOUSEHOLD_MAP_FIELDS).fillna("")
     broken = climbs.where("problem IS NOT NULL")
     broken = broken.select("line_no", "id", "house_id", "stop_id", "problem")
+    token = device_token("id", "device_type").alias("token")
     side_by_side(
         lines.sparkSession,
         lambda: write_household_map(mapped, f"{folder}/map"),
+        lambda: first_listed_devices(lines).select(token, "id").write.parquet(f"{folder}/legend"),
         lambda: broken.write.parquet(f"{folder}/broken"),
     )
     return mapped
 
 
-def mapped_paths(household_map: DataFrame) -> DataFrame:
-    """The `id`, `house_id` and `path` of each line of a household map."""
-    return household_map.select(
-        null_if_empty("id").alias("id"),
+def mapped_paths(warehouse: Warehouse, folder: str, *, line_breaks: bool = True) -> DataFrame:
+    """From what `map_households` wrote, each household's `id`, `house_id` and monitored `path`.
+
+    Each step up must be spelled by exactly one device of the legend. Where it is not, the path
+    ends, and the line goes to the warehouse's quarantine with its `unresolved` rest.
+    """
+    legend = warehouse.spark.read.schema("token string, id string").parquet(f"{folder}/legend")
+    (most_pieces,) = legend.agg(F.max(F.size(split_path("token")))).first()
+    lines = read_household_map(warehouse.spark, f"{folder}/map", line_breaks=line_breaks)
+    lines = lines.withColumn("id", null_if_empty("id")).selectExpr(
+        "id", "house_id", "CAST(array() AS array<string>) AS path", "upstream_path AS unresolved"
+    )
+    for _ in range(max(LEVELS)):
+        lines = _climb_one(materialize(lines.distinct()), legend, most_pieces or 1)
+    lines = materialize(lines)
+    stuck = lines.where(f"unresolved <> '' AND size(path) < {max(LEVELS)}")
+    warehouse.quarantine("household_map").append(stuck)
+    return lines.drop("unresolved")
+
+
+def _climb_one(lines: DataFrame, legend: DataFrame, most_pieces: int) -> DataFrame:
+    """Move the device with which `unresolved` begins to the `path`, if only one device fits."""
+    tries = rf"transform(sequence(1, {most_pieces}), n -> substring_index(unresolved, '|', n))"
+    beginnings = lines.selectExpr("*", f"explode(array_distinct({tries})) AS token")
+    tried = attach(beginnings, legend.toDF("token", "above"), ["token"], "left")
+    only_fit = "IF(count(above) = 1, max_by(struct(above, token), above), NULL) AS fit"
+    return tried.groupBy(lines.columns).agg(F.expr(only_fit)).selectExpr(
+        "id",
         "house_id",
-        F.transform(split_path("upstream_path"), token_id).alias("path"),
+        "array_compact(array_append(path, fit.above)) AS path",
+        "coalesce(substr(unresolved, length(fit.token) + 2), unresolved) AS unresolved",
     )
 
 

@@ -109,11 +109,11 @@ def second_level_counters(feeders: DataFrame) -> DataFrame:
     return with_health_flag(counters).withColumn("topology_level", F.lit(2))
 
 
-def counter_changes(readings: DataFrame, *, stored: bool = False) -> DataFrame:
+def counter_changes(readings: DataFrame) -> DataFrame:
     """For every reading, the counters of its house right after it."""
     order = ["msg_offset"]
     flags = readings.select(*order, *HOUSE_MODEM, "mer_flag")
-    linked = scan(flags, HOUSE_MODEM, order, {"flag_before": Previous("mer_flag")}, stored=stored)
+    linked = scan(flags, HOUSE_MODEM, order, {"flag_before": Previous("mer_flag")})
     per_house = {
         "modems": Total("int(flag_before IS NULL)"),
         "moved": Total("coalesce(mer_flag - flag_before, 0)"),

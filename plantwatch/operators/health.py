@@ -38,6 +38,20 @@ def house_counts(modems: DataFrame, *more: Column) -> DataFrame:
     return modems.groupBy("hse_id").agg(*counts, *more)
 
 
+def house_moves(known: DataFrame, readings: DataFrame) -> DataFrame:
+    """What the `readings` add to the `modems` and `red` of each house, where they change either.
+
+    Both frames have one row per house modem. A reading older than the `known` one changes nothing.
+    """
+    before = known.selectExpr(*HOUSE_MODEM, "msg_offset AS old_offset", "mer_flag AS old_flag")
+    compared = readings.join(before, list(HOUSE_MODEM), "left")
+    moves = compared.where("old_offset IS NULL OR old_offset < msg_offset").groupBy("hse_id").agg(
+        F.expr("count_if(old_flag IS NULL) AS modems"),
+        F.expr("sum(mer_flag - coalesce(old_flag, 0)) AS red"),
+    )
+    return moves.where("modems <> 0 OR red <> 0")
+
+
 def with_health_flag(counts: DataFrame) -> DataFrame:
     """Add `mer_flag` to rows that have `modems` and `red`."""
     return counts.withColumn("mer_flag", health_flag())

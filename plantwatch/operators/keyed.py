@@ -1,6 +1,6 @@
 """Per-key steps that stay spread out when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 from plantwatch.storage.scratch import materialize_measuring
 
 MAX_BROADCAST_IDS = 500_000
+MAX_LISTED_KEYS = 128
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
@@ -61,6 +62,32 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return attach(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`restrict` to `wanted`, which should be stored, in a form that lets a scan skip data.
+
+    Up to `MAX_LISTED_KEYS` keys become filters that reach the files. Of more keys, only the range
+    of their first column does, and a join does the rest.
+    """
+    listed = wanted.distinct().limit(MAX_LISTED_KEYS + 1).toArrow()
+    if len(listed) <= MAX_LISTED_KEYS:
+        test = reduce(and_, [_among(name, listed[name].to_pylist()) for name in wanted.columns])
+        if len(wanted.columns) == 1:
+            return lambda rows: rows.where(test)
+        keys = F.broadcast(wanted.sparkSession.createDataFrame(listed, wanted.schema))
+    else:
+        first = F.col(wanted.columns[0])
+        extent = wanted.agg(F.min(first), F.max(first), F.count("*")).toArrow()
+        low, high, count = (column[0].as_py() for column in extent.columns)
+        test, keys = first.between(low, high) | first.isNull(), wanted.distinct()
+        keys = broadcast_if_few(keys, count)
+    return lambda rows: attach(rows.where(test), keys, wanted.columns, "left_semi")
+
+
+def _among(name: str, values: list) -> Column:
+    named = F.col(name).isin(list(set(values) - {None}))
+    return named | F.col(name).isNull() if None in values else named
+
+
 def are_few(ids: int) -> bool:
     """True if a frame that holds this many ids in all can be broadcast."""
     return ids <= MAX_BROADCAST_IDS

@@ -83,6 +83,19 @@ class Total(Measure):
         return inside + F.coalesce(outside, F.lit(0))
 
 
+class Greatest(Measure):
+    """The greatest of the values up to and including the row."""
+
+    def inside(self, rows: WindowSpec) -> Column:
+        return F.max(self.value).over(_up_to(rows, Window.currentRow))
+
+    def outside(self, pieces: WindowSpec, position: Column) -> Column:
+        return F.max(F.max(self.value)).over(_up_to(pieces, -1))
+
+    def combine(self, inside: Column, outside: Column) -> Column:
+        return F.greatest(inside, outside)
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],

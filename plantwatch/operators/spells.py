@@ -30,17 +30,20 @@ def as_sightings(readings: DataFrame) -> DataFrame:
     )
 
 
-def find_spells(sightings: DataFrame, timeout_seconds: int) -> DataFrame:
-    """One row per house and spell, with its bounds, its counts and its closing flag.
+def merge_sightings(sightings: DataFrame, timeout_seconds: int) -> DataFrame:
+    """One sighting per house modem and spell, whose `first_at` is the start of that spell.
 
     No spell can end inside a period as long as the timeout, so the gaps are looked for between
-    such periods. The window then holds one row per period, however busy the house is.
+    such periods. The windows then hold one row per period, however busy the house is.
     """
     binned = sightings.withColumn("period", period_number("last_at", timeout_seconds))
+    in_order = Window.partitionBy("hse_id").orderBy("period")
+    backwards = Window.partitionBy("hse_id").orderBy(F.desc("period"))
+    # A long sighting is filed under its last period, and covers the earlier ones from there.
     periods = binned.groupBy("hse_id", "period").agg(
-        F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at")
+        F.min(F.min("first_at")).over(backwards).alias("first_at"),
+        F.expr("max(last_at) AS last_at"),
     )
-    in_order = Window.partitionBy("hse_id").orderBy("period")
     silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
     goes_on = silence <= timeout_seconds * MICROS_PER_SECOND
     opening = F.when(goes_on, None).otherwise(F.col("first_at"))
@@ -49,22 +52,18 @@ def find_spells(sightings: DataFrame, timeout_seconds: int) -> DataFrame:
     )
     per_period = binned.groupBy(*HOUSE_MODEM, "period").agg(*_merged())
     modems = attach(per_period, starts, ["hse_id", "period"]).groupBy(*HOUSE_MODEM, "first_at")
-    counts = modems.agg(*_merged()).groupBy("hse_id", "first_at")
-    return with_health_flag(
-        counts.agg(
-            F.expr("max(last_at) AS last_at"),
-            F.expr("sum(readings) AS readings"),
-            F.expr("count(*) AS modems"),
-            F.expr("sum(mer_flag) AS red"),
-        )
-    )
+    return modems.agg(*_merged())
 
 
-def carry_over(sightings: DataFrame, open_spells: DataFrame) -> DataFrame:
-    """Condense the sightings of each house's first open spell to one per modem; drop older ones."""
-    starts = open_spells.groupBy("hse_id").agg(F.expr("min(first_at) AS first_at"))
-    current = attach(sightings.drop("first_at"), starts, ["hse_id"]).where("last_at >= first_at")
-    return current.groupBy(*HOUSE_MODEM, "first_at").agg(*_merged())
+def spell_totals(merged: DataFrame) -> DataFrame:
+    """From `merge_sightings`, one row per house and spell, with its counts and closing flag."""
+    counts = merged.groupBy("hse_id", "first_at").agg(
+        F.expr("max(last_at) AS last_at"),
+        F.expr("sum(readings) AS readings"),
+        F.expr("count(*) AS modems"),
+        F.expr("sum(mer_flag) AS red"),
+    )
+    return with_health_flag(counts)
 
 
 def _merged() -> list[Column]:

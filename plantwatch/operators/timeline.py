@@ -13,10 +13,10 @@ from plantwatch.operators.keyed import attach, sums
 from plantwatch.operators.sequences import Previous, scan
 
 
-def flag_transitions(readings: DataFrame, *, stored: bool = False) -> DataFrame:
+def flag_transitions(readings: DataFrame) -> DataFrame:
     """The readings whose flag differs from that of their house modem's reading before."""
     before = {"previous_offset": Previous("msg_offset"), "previous_flag": Previous("mer_flag")}
-    linked = scan(readings, HOUSE_MODEM, ["msg_offset"], before, stored=stored)
+    linked = scan(readings, HOUSE_MODEM, ["msg_offset"], before)
     return linked.where("mer_flag <> previous_flag").drop("previous_flag")
 
 
@@ -39,14 +39,24 @@ def count_changes(closing: DataFrame, period: str, order: str) -> DataFrame:
     )
 
 
+def net_changes(changes: DataFrame, *keys: str) -> DataFrame:
+    """Add up `joined` and `moved` per key, and drop the keys for which nothing remains."""
+    return changes.groupBy(*keys).agg(*sums("joined", "moved")).where("joined <> 0 OR moved <> 0")
+
+
 def level_timeline(changes: DataFrame, links: DataFrame, period: str) -> DataFrame:
-    """Each device's counts at the end of every period for which it has `count_changes`.
+    """Each device's `running_counts` for every period in which its houses have `count_changes`."""
+    by_house = changes.groupBy("hse_id", period).agg(*sums("joined", "moved"))
+    return running_counts(attach(by_house, links, ["hse_id"]), period)
+
+
+def running_counts(changes: DataFrame, period: str) -> DataFrame:
+    """Each device's counts at the end of every period for which it has changes.
 
     Silent modems carry forward. Besides `modems` and `red`, the result tells whether the device
     `is_new`, `is_red` and `was_red`.
     """
-    by_house = changes.groupBy("hse_id", period).agg(*sums("joined", "moved"))
-    by_device = attach(by_house, links, ["hse_id"]).groupBy(*DEVICE_LEVEL, period)
+    by_device = changes.groupBy(*DEVICE_LEVEL, period)
     so_far = Window.partitionBy(*DEVICE_LEVEL).orderBy(period)
     counts = by_device.agg(*sums("joined", "moved")).withColumns(
         {"modems": F.sum("joined").over(so_far), "red": F.sum("moved").over(so_far)}

@@ -78,6 +78,18 @@ def subtree_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.subtree_edges(_mapped_devices(data), data.table("device_requests"))
 
 
+def stored_device_map(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
+    """The whole map of each requested device, or just of `device_id`, from the stored lookup table.
+
+    One row per line, with its points and their colours. The export is read only to fill the table.
+    """
+    data = Inputs(spark, data_dir)
+    lookup = data.flagged_warehouse().lookup.read()
+    if device_id is not None:
+        return dashboard.map_lines(*dashboard.one_request(lookup, device_id))
+    return dashboard.map_lines(lookup, data.table("device_requests"))
+
+
 def flagged_devices(spark: SparkSession, data_dir: str, row_limit: int = 10) -> DataFrame:
     """The first red devices of the lookup table.
 

@@ -90,3 +90,19 @@ MODEMS_PER_NODE = statement(
 HOUSEHOLD_PAGE = statement(
     f"SELECT {READING} FROM household_info ORDER BY equip_addr LIMIT 100", HOUSEHOLD_INFO
 )
+
+MAP_LINES = statement(
+    f"""
+    SELECT selected_id, start_id, dashed, list(id ORDER BY step) AS point_ids,
+        list(latitude ORDER BY step) AS latitudes, list(longitude ORDER BY step) AS longitudes,
+        list(colour ORDER BY step) AS colours
+    FROM (
+        SELECT id AS selected_id, id AS start_id, true AS dashed, 0 AS step, id FROM lookup
+        UNION ALL SELECT id, id, true, hops, at_id FROM walk WHERE hops > 0
+        UNION ALL SELECT above.at_id, id, false, own.hops, own.at_id
+        FROM walk above JOIN walk own USING (id) WHERE above.hops > 0 AND own.hops <= 1)
+    JOIN (SELECT *, {_COLOUR} FROM lookup) USING (id)
+    WHERE selected_id IN {_REQUESTED} GROUP BY ALL
+    """,
+    LOOKUP,
+)

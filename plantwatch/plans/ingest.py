@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.jobs.archive import ReadingsArchive
 from plantwatch.jobs.households import backfill_households, merge_messages
+from plantwatch.operators.partitions import ORIGIN, audit_offsets
 from plantwatch.operators.readings import encode_lines
 from plantwatch.plans.inputs import Inputs
+from plantwatch.schemas import SNR
 from plantwatch.sources.topics import FolderTopic
 from plantwatch.storage.scratch import scratch_folder
 from plantwatch.streaming.ingest import (
@@ -13,6 +15,7 @@ from plantwatch.streaming.ingest import (
     HouseholdJob,
     MappedReadingsJob,
     PacketJob,
+    PartitionedHouseholdJob,
     QuarantineJob,
     ReadingsJob,
 )
@@ -74,6 +77,28 @@ def household_info_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).run_stream(HouseholdJob)
 
 
+def topic_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each modem's last reading from the partitioned topics, and the message that brought it.
+
+    Within a partition, only the offset says which reading is last. Between partitions, the time of
+    arrival does.
+    """
+    data = Inputs(spark, data_dir)
+    job = PartitionedHouseholdJob(data.new_warehouse())
+    job.catch_up(data.stream("topic_records"))
+    reading = ["hse_id", SNR, "inhome_wiring_flag", "mer_flag"]
+    return job.result().select("equip_addr", *ORIGIN, "received_at", *reading)
+
+
+def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every partition, its range of offsets and what went wrong in it.
+
+    Gaps mean lost messages, redeliveries a consumer that restarts, and messages out of order a
+    producer with a bad clock.
+    """
+    return audit_offsets(Inputs(spark, data_dir).table("topic_records"))
+
+
 def readings_topology_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its household and that household's first two upstream devices.
 

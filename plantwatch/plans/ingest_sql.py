@@ -6,6 +6,7 @@ from plantwatch.plans.inputs_sql import (
     MESSAGES,
     POLLS,
     READING,
+    RECORDS,
     SLOT,
     last_per,
     readings_of,
@@ -101,3 +102,34 @@ ARCHIVE_MANIFEST = statement(
     """,
     POLLS,
 )
+
+LAST_READINGS_OF_PARTITIONS = statement(
+    """
+    SELECT equip_addr, topic, partition_no, partition_offset, received_at, hse_id,
+        equip_stats_snr_val, inhome_wiring_flag, mer_flag
+    FROM (FROM record_readings QUALIFY 1 = row_number() OVER (
+        PARTITION BY equip_addr, topic, partition_no ORDER BY partition_offset DESC, record_no))
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY equip_addr ORDER BY received_at DESC, topic DESC, partition_no DESC)
+    """,
+    RECORDS,
+)
+
+PARTITION_AUDIT = statement(
+    """
+    WITH firsts AS (
+        SELECT *, count(*) OVER message - 1 AS repeats FROM record_parsed
+        WINDOW message AS (PARTITION BY topic, partition_no, partition_offset)
+        QUALIFY record_no = min(record_no) OVER message),
+    compared AS (
+        SELECT *, partition_offset - lag(partition_offset) OVER w > 1 AS after_gap,
+            received_at < max(received_at) OVER w AS is_early
+        FROM firsts WINDOW w AS (PARTITION BY topic, partition_no ORDER BY partition_offset))
+    SELECT topic, partition_no, min(partition_offset) AS first_offset,
+        max(partition_offset) AS last_offset, count(*) AS messages,
+        sum(repeats)::BIGINT AS redelivered, count(*) FILTER (after_gap) AS gaps,
+        count(*) FILTER (NOT valid) AS invalid_messages, count(*) FILTER (is_early) AS out_of_order
+    FROM compared GROUP BY ALL
+    """,
+    RECORDS,
+)

@@ -51,9 +51,9 @@ class Inputs:
         """The last flag written for each id."""
         return latest_flags(self.table("flag_writes"))
 
-    def new_warehouse(self) -> Warehouse:
+    def new_warehouse(self, database: str | None = None) -> Warehouse:
         """An empty warehouse in scratch space."""
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), database)
 
     def flagged_warehouse(self) -> Warehouse:
         """A new warehouse whose lookup table holds the devices and the flags written for them."""

@@ -118,6 +118,11 @@ MESSAGES = readings_of(
     """SELECT msg_offset, make_timestamp(epoch_us(received_at)) AS received_at, msg_value,
         string_split(msg_value, '|') AS f FROM telemetry_messages""",
 )
+RECORDS = readings_of(
+    "record",
+    """SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at),
+        string_split(msg_value, '|') AS f FROM topic_records""",
+)
 POLL_MODEMS = (*POLLS, *house_modems_of("poll", "poll_no"))
 MESSAGE_MODEMS = (*MESSAGES, *house_modems_of("message", "msg_offset"))
 HOUSEHOLD_INFO = (

@@ -1,6 +1,8 @@
 """The monitoring job and its relatives, run over the recorded topic."""
 
+import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,15 @@ from plantwatch.jobs.topology import map_households, mapped_paths
 from plantwatch.operators.devices import apply_updates, current_devices
 from plantwatch.operators.health import house_links
 from plantwatch.plans.inputs import Inputs
-from plantwatch.sources.files import read_household_map
+from plantwatch.reports.dashboard import flag_overview
 from plantwatch.sources.topics import FolderTopic
+from plantwatch.storage import folders
 from plantwatch.storage.scratch import materialize, scratch_folder
 from plantwatch.streaming.base import StreamJob
 from plantwatch.streaming.changes import SpellJob, TransitionJob
 from plantwatch.streaming.legacy import LegacyMonitor
 from plantwatch.streaming.monitor import HealthMonitor, HouseStateJob
-from plantwatch.streaming.slots import AlertJob, SnapshotJob
+from plantwatch.streaming.slots import AlertJob, SnapshotJob, StatePreviewJob
 
 DEFAULT_BREAK = "2024-03-05 00:00:00"
 
@@ -85,6 +88,39 @@ def topology_refresh_stream(
     return monitor.result()
 
 
+def live_dashboard_stream(
+    spark: SparkSession, data_dir: str, ask_at: datetime | str = DEFAULT_BREAK
+) -> DataFrame:
+    """What the same SQL says of both tables before the monitor starts, at `ask_at`, and at the end.
+
+    One row per `stage`, table and group. The monitor keeps running between the questions, and the
+    asker knows nothing but the names of the two views.
+    """
+    data = Inputs(spark, data_dir)
+    warehouse = data.new_warehouse(database=f"plant_{uuid.uuid4().hex}")
+    monitor, placed = HealthMonitor(warehouse), lookup_rows(data.devices())
+    monitor.use_paths(warehouse.lookup.devices.upsert(placed))
+    warehouse.create()
+
+    def ask(stage: str) -> DataFrame:
+        answer = flag_overview(spark, warehouse.database)
+        return materialize(answer.select(F.lit(stage).alias("stage"), "*"))
+
+    messages, is_early = data.table("telemetry_messages"), F.col("received_at") < instant(ask_at)
+    topic, answers = FolderTopic(scratch_folder(spark, "topic")), [ask("start")]
+    folders.make_folder(spark, topic.folder)
+    query = monitor.start(topic.read_stream(spark), every_seconds=1)
+    try:
+        for stage, portion in {"midway": is_early, "end": ~is_early}.items():
+            topic.append(messages.where(portion))
+            query.processAllAvailable()
+            answers.append(ask(stage))
+    finally:
+        query.stop()
+        monitor.release_topology()
+    return reduce(DataFrame.union, answers)
+
+
 def household_map_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's three-level state when it takes its topology from the household map CSV.
 
@@ -94,7 +130,7 @@ def household_map_health_stream(spark: SparkSession, data_dir: str) -> DataFrame
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "household-map")
     map_households(data.table("topology_rows"), folder)
     monitor = HealthMonitor(data.new_warehouse())
-    monitor.use_paths(mapped_paths(read_household_map(spark, f"{folder}/map")))
+    monitor.use_paths(mapped_paths(monitor.warehouse, folder))
     monitor.catch_up(data.stream())
     return monitor.result()
 
@@ -149,6 +185,14 @@ def state_snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).run_stream(SnapshotJob)
 
 
+def state_preview_stream(spark: SparkSession, data_dir: str, row_limit: int = 10) -> DataFrame:
+    """After every batch, the counts and flags of the first devices at each level.
+
+    First goes by id, so whoever watches a running rollup can follow the same few devices.
+    """
+    return Inputs(spark, data_dir).run_stream(StatePreviewJob, row_limit=row_limit)
+
+
 def device_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised and cleared for first- and second-level devices.
 

@@ -4,6 +4,7 @@ from plantwatch.plans.counters_sql import SECOND_LEVEL
 from plantwatch.plans.ingest_sql import PUBLISHED_MESSAGES
 from plantwatch.plans.inputs_sql import (
     FLAG,
+    LINE_WALK,
     LINKS,
     LOOKUP,
     MESSAGE_MODEMS,
@@ -17,7 +18,6 @@ from plantwatch.plans.inputs_sql import (
     readings_of,
     statement,
 )
-from plantwatch.plans.topology_sql import HOUSEHOLD_MAP
 
 
 def _level_state(links: str, modems: str) -> str:
@@ -31,6 +31,20 @@ def _highest_level(modems: str) -> str:
     return last_per(_level_state("links", modems), "device_id", "topology_level")
 
 
+def _overview(stage: str, is_read: str) -> str:
+    readings = f"message_readings WHERE {is_read}"
+    modems = last_per(f"{readings} AND hse_id IS NOT NULL", "hse_id, equip_addr", "msg_offset")
+    return f"""
+        SELECT '{stage}' AS stage, table_name, group_name, count(*) AS entries,
+            count(mer_flag) AS rated, count(*) FILTER (mer_flag = 1) AS red
+        FROM (
+            SELECT 'lookup' AS table_name, device_type AS group_name, mer_flag
+            FROM devices LEFT JOIN {_highest_level(modems)} ON device_id = id
+            UNION ALL
+            SELECT 'household', node, mer_flag FROM {last_per(readings, "equip_addr", "msg_offset")})
+        GROUP BY ALL"""
+
+
 _SNAPSHOTS = (
     *MESSAGES,
     *LINKS,
@@ -76,15 +90,12 @@ LEVEL_STATE_AFTER_UPDATES = statement(
     (*UPDATED_WALK, links_of("updated_links", "updated", "updated_walk")),
 )
 
-_MAP_LINKS = f"""map_links AS (
-    SELECT DISTINCT house_id AS hse_id, topology_level,
-        IF(topology_level = 0, id, split_part(tokens[topology_level], '_', 1)) AS device_id
-    FROM (SELECT *, string_split(upstream_path, '|') AS tokens, unnest([0, 1, 2]) AS topology_level
-        FROM ({HOUSEHOLD_MAP}))
-    WHERE device_id <> '')"""
+_MAP_LINKS = """map_links AS (
+    SELECT DISTINCT house_id AS hse_id, at_id AS device_id, hops AS topology_level
+    FROM lines JOIN line_walk USING (line_no) WHERE at_id IS NOT NULL AND hops <= 2)"""
 
 LEVEL_STATE_BY_HOUSEHOLD_MAP = statement(
-    f"FROM {_level_state('map_links', 'message_modems')}", MESSAGE_MODEMS, (_MAP_LINKS,)
+    f"FROM {_level_state('map_links', 'message_modems')}", MESSAGE_MODEMS, (*LINE_WALK, _MAP_LINKS)
 )
 
 RED_DEVICES_AFTER_REPLAY = statement(
@@ -164,3 +175,19 @@ DEVICE_ALERTS = statement(
     """,
     _SNAPSHOTS,
 )
+
+STATE_PREVIEWS = statement(
+    f"""
+    SELECT batch_start, topology_level,
+        row_number() OVER (PARTITION BY batch_start, topology_level ORDER BY device_id)::INT AS place,
+        device_id, modems, red, {FLAG} AS mer_flag
+    FROM snapshots QUALIFY place <= 10
+    """,
+    _SNAPSHOTS,
+)
+
+_STAGES = {"start": "false", "midway": "received_at < '2024-03-05'", "end": "true"}
+
+OVERVIEWS_BY_STAGE = statement(
+    " UNION ALL ".join(_overview(*stage) for stage in _STAGES.items()), MESSAGES, LINKS
+)

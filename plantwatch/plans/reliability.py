@@ -2,20 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantwatch.operators.readings import poll_readings
+from plantwatch.operators.readings import message_readings, poll_readings
 from plantwatch.plans.inputs import Inputs
 from plantwatch.reports import reliability
 from plantwatch.streaming.slots import AlertJob
 
 
-def outage_root_causes(spark: SparkSession, data_dir: str, min_houses: int = 3) -> DataFrame:
-    """The topmost devices of which at least half of the polled modems are missing from the feed.
+def outage_root_causes(
+    spark: SparkSession, data_dir: str, silence_seconds: int = 600, min_houses: int = 3
+) -> DataFrame:
+    """The topmost devices of which nine in ten modems are silent at the end of the live feed.
 
-    Everything below a cut cable falls silent instead of red, so the rollup does not see it.
+    Everything below a cut cable falls silent instead of red, so the rollup does not see it. The
+    feed is the recorded topic, followed by the records of the partitioned topics.
     """
-    data = Inputs(spark, data_dir)
-    live = data.message_readings()
-    return reliability.outages(data.house_modems(), live, data.devices(), min_houses)
+    data, shown = Inputs(spark, data_dir), ["received_at", "msg_value"]
+    feed = data.table("telemetry_messages").select(shown)
+    readings = message_readings(feed.union(data.table("topic_records").select(shown)))
+    return reliability.outages(readings, data.devices(), silence_seconds, min_houses)
 
 
 def flapping_devices(spark: SparkSession, data_dir: str, min_flips: int = 3) -> DataFrame:

@@ -1,18 +1,25 @@
 """DuckDB SQL for the results of `plans.reliability`."""
 
-from plantwatch.plans.inputs_sql import LOOPED, MESSAGES, POLL_MODEMS, POLLS, last_per, statement
+from plantwatch.plans.inputs_sql import LOOPED, MESSAGES, POLLS, RECORDS, last_per, statement
 from plantwatch.plans.monitoring_sql import DEVICE_ALERTS
 
 OUTAGES = statement(
     """
-    WITH suspects AS (
+    WITH feed AS (
+        SELECT equip_addr, hse_id, floor(epoch(received_at)) AS heard
+        FROM (FROM message_readings UNION ALL BY NAME FROM record_readings)
+        WHERE hse_id IS NOT NULL),
+    last_heard AS (
+        FROM feed
+        QUALIFY row_number() OVER (PARTITION BY equip_addr ORDER BY heard DESC, hse_id DESC) = 1),
+    suspects AS (
         SELECT device_id, count(DISTINCT hse_id) AS houses, count(*) AS modems,
-            count(*) FILTER (equip_addr NOT IN (SELECT equip_addr FROM message_readings)) AS silent
+            count(*) FILTER (heard < (SELECT max(heard) FROM feed) - 600) AS silent
         FROM (SELECT DISTINCT at_id AS device_id, house_id AS hse_id
             FROM devices JOIN walk USING (id))
-        JOIN poll_modems USING (hse_id) WHERE device_id NOT IN (FROM looped)
+        JOIN last_heard USING (hse_id) WHERE device_id NOT IN (FROM looped)
         GROUP BY device_id HAVING houses >= 3),
-    quiet AS (FROM suspects WHERE 2 * silent >= modems),
+    quiet AS (FROM suspects WHERE 10 * silent >= 9 * modems),
     stacked AS (
         FROM walk WHERE hops > 0 AND id IN (SELECT device_id FROM quiet)
             AND at_id IN (SELECT device_id FROM quiet))
@@ -20,7 +27,7 @@ OUTAGES = statement(
         (SELECT count(*) FROM stacked WHERE at_id = device_id) AS suspects_below
     FROM quiet JOIN devices ON id = device_id WHERE device_id NOT IN (SELECT id FROM stacked)
     """,
-    POLL_MODEMS,
+    RECORDS,
     MESSAGES,
     LOOPED,
 )

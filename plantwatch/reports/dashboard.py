@@ -4,7 +4,7 @@ Relatives come from the stored `path` arrays, so a subtree of any depth takes on
 query per level. Ids typed by a user are only ever compared as values.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.functions.rules import map_colour
@@ -27,6 +27,16 @@ _SHOWN = (
     "node_path",
     "mer_flag",
 )
+_OVERVIEW = """
+    SELECT table_name, group_name, count(*) AS entries, count(mer_flag) AS rated,
+        count_if(mer_flag = 1) AS red
+    FROM (
+        SELECT 'lookup' AS table_name, device_type AS group_name, mer_flag
+        FROM IDENTIFIER(:database || '.lookup')
+        UNION ALL
+        SELECT 'household', node, mer_flag FROM IDENTIFIER(:database || '.household_info'))
+    GROUP BY ALL
+"""
 
 
 def answer_requests(lookup: DataFrame, requests: DataFrame) -> DataFrame:
@@ -38,9 +48,13 @@ def answer_requests(lookup: DataFrame, requests: DataFrame) -> DataFrame:
 
 def answer_request(lookup: DataFrame, device_id: str) -> DataFrame:
     """`answer_requests` for one id, whose filter reaches the files."""
-    request = lookup.sparkSession.range(1, numPartitions=1).toDF("request_id")
-    found = lookup.where(F.col("id") == device_id)
-    return answer_requests(found, request.withColumn("device_id", F.lit(device_id)))
+    return answer_requests(lookup.where(F.col("id") == device_id), _request(lookup, device_id))
+
+
+def one_request(lookup: DataFrame, device_id: str) -> tuple[DataFrame, DataFrame]:
+    """The rows above and below one id, and a request for it: the input for its routes or its map."""
+    is_related = F.col("id").isin(_line_of(lookup, device_id)) | F.array_contains("path", device_id)
+    return lookup.where(is_related), _request(lookup, device_id)
 
 
 def explore(lookup: DataFrame, requests: DataFrame) -> DataFrame:
@@ -60,12 +74,8 @@ def explore_device(lookup: DataFrame, device_id: str) -> DataFrame:
 
 
 def ancestors_of(lookup: DataFrame, device_id: str) -> DataFrame:
-    """One device and the devices on its path; no rows for an unknown id.
-
-    That one path is fetched first, so that the filter on its ids reaches the files.
-    """
-    selected = lookup.where(F.col("id") == device_id).where("path IS NOT NULL").select("path")
-    line = [device_id, *(above for row in selected.collect() for above in row.path)]
+    """One device and the devices on its path; no rows for an unknown id."""
+    line = _line_of(lookup, device_id)
     hops = F.array_position(F.lit(line), F.col("id")).cast("int") - 1
     described = {
         "selected_id": F.lit(device_id),
@@ -135,6 +145,33 @@ def subtree_edges(devices: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def map_lines(lookup: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each requested device's map: a dashed line to its root, and a line for each stretch below."""
+    point = F.struct("id", "latitude", "longitude", map_colour())
+    points = lookup.select("id", point.alias("point"))
+    upward = attach(_lines_up(lookup, requests), points, ["id"]).groupBy("selected_id").agg(
+        F.expr("true AS dashed"),
+        F.expr("sort_array(collect_list(struct(step, point))).point AS points"),
+    )
+    lower = lookup.select(point.alias("start"), F.expr("get(path, 0) AS id"), "path")
+    stretches = attach(_descendants(lower, requests), points, ["id"])
+    downward = stretches.selectExpr("selected_id", "false", "array(start, point)")
+    return upward.union(downward).selectExpr(
+        "selected_id",
+        "points[0].id AS start_id",
+        "dashed",
+        "points.id AS point_ids",
+        "points.latitude AS latitudes",
+        "points.longitude AS longitudes",
+        "points.colour AS colours",
+    )
+
+
+def flag_overview(spark: SparkSession, database: str) -> DataFrame:
+    """The rows, rated rows and red rows of a warehouse's two views, by device type and by node."""
+    return spark.sql(_OVERVIEW, {"database": database})
+
+
 def first_flagged(lookup: DataFrame, row_limit: int = 10) -> DataFrame:
     """The red devices with the smallest ids, and where they are."""
     red = lookup.where("mer_flag = 1").select(
@@ -174,6 +211,17 @@ def as_text(result: DataFrame) -> DataFrame:
     return by_position.select(*trimmed).toDF(*result.columns)
 
 
+def _request(lookup: DataFrame, device_id: str) -> DataFrame:
+    request = lookup.sparkSession.range(1, numPartitions=1).toDF("request_id")
+    return request.withColumn("device_id", F.lit(device_id))
+
+
+def _line_of(lookup: DataFrame, device_id: str) -> list[str]:
+    """An id and its path. Fetching them first lets a filter on these ids reach the files."""
+    selected = lookup.where(F.col("id") == device_id).where("path IS NOT NULL").select("path")
+    return [device_id, *(above for row in selected.collect() for above in row.path)]
+
+
 def _lines_up(devices: DataFrame, requests: DataFrame) -> DataFrame:
     selected = restrict(devices, requests.selectExpr("device_id AS id"))
     return selected.selectExpr("id AS selected_id", f"posexplode({_LINE}) AS (step, id)")

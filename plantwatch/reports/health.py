@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.functions.rules import health_flag, mostly_red
+from plantwatch.functions.rules import RED_SHARE, health_flag, mostly_red
 from plantwatch.functions.times import utc_day
 from plantwatch.operators.counters import house_counters, modem_marks
 from plantwatch.operators.devices import households, mapped_houses
@@ -67,11 +67,14 @@ def health_by_vote(modems: DataFrame, devices: DataFrame) -> DataFrame:
     return votes.withColumn("mer_flag", health_flag("red_voters", "voters"))
 
 
-def root_causes(modems: DataFrame, devices: DataFrame, min_houses: int = 3) -> DataFrame:
+def root_causes(
+    modems: DataFrame, devices: DataFrame, min_houses: int = 3, min_share: float = RED_SHARE
+) -> DataFrame:
     """The topmost red devices that serve at least `min_houses`: one repair order per fault."""
     counts = ("houses", "modems", "red")
     placed = place_houses(devices, house_counts(modems))
-    red = tree_totals(placed, *counts).where(f"houses >= {min_houses:d}").where(mostly_red())
+    large = tree_totals(placed, *counts).where(f"houses >= {min_houses:d}")
+    red = large.where(F.col("red") / F.col("modems") >= min_share)
     lines = placed.where(~on_loop()).selectExpr("id AS device_id", "line")
     suspects = materialize(lines.hint("merge").join(red, "device_id"))
 

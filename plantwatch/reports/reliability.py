@@ -7,21 +7,32 @@ from plantwatch.functions.text import null_if_empty
 from plantwatch.operators.health import DEVICE_LEVEL
 from plantwatch.operators.keyed import attach, latest, sums
 from plantwatch.operators.lookup import with_target
+from plantwatch.operators.readings import housed
 from plantwatch.operators.sequences import Previous, scan
 from plantwatch.reports.health import root_causes
+from plantwatch.storage.scratch import materialize_measuring
 
 
 def outages(
-    modems: DataFrame, live_readings: DataFrame, devices: DataFrame, min_houses: int = 3
+    readings: DataFrame,
+    devices: DataFrame,
+    silence_seconds: int = 600,
+    min_houses: int = 3,
+    min_share: float = 0.9,
 ) -> DataFrame:
-    """The topmost devices below which at least half of the known house modems are silent.
+    """The topmost devices below which at least `min_share` of the modems have fallen silent.
 
-    A cut cable sends no red readings, it sends none at all, so the rollup never sees it.
+    A cut cable sends no red readings, it sends none at all, so the rollup never sees it. A modem
+    is silent if it was last heard more than `silence_seconds` before the feed's newest reading, and
+    counts in the house that it named then.
     """
-    heard = live_readings.select("equip_addr").distinct().withColumn("heard", F.lit(True))
-    marked = attach(modems, heard, ["equip_addr"], "left")
-    silence_as_red = marked.withColumn("mer_flag", F.expr("int(heard IS NULL)"))
-    return root_causes(silence_as_red, devices, min_houses).withColumnRenamed("red", "silent")
+    heard = housed(readings).selectExpr("equip_addr", "hse_id", "unix_seconds(received_at) AS heard")
+    last_heard = latest(heard, ["equip_addr"], ["heard", "hse_id"])
+    last_heard, clock = materialize_measuring(last_heard, "max(heard)")
+    is_silent = F.col("heard") < clock - silence_seconds
+    silence_as_red = last_heard.withColumn("mer_flag", is_silent.cast("int"))
+    causes = root_causes(silence_as_red, devices, min_houses, min_share)
+    return causes.withColumnRenamed("red", "silent")
 
 
 def flapping(flag_writes: DataFrame, min_flips: int = 3) -> DataFrame:

@@ -100,6 +100,14 @@ LOOKUP_COLUMNS = (*DEVICE_FIELDS, "node_path", "mer_flag", "topology_level")
 POLLS = StructType([StructField("poll_no", LongType()), *text_schema(RECORD_FIELDS)])
 TOPOLOGY_LINES = StructType([StructField("line_no", LongType()), *text_schema(DEVICE_FIELDS)])
 MESSAGES = _struct(msg_offset=LongType(), received_at=TimestampType(), msg_value=StringType())
+TOPIC_RECORDS = _struct(
+    record_no=LongType(),
+    topic=StringType(),
+    partition_no=IntegerType(),
+    partition_offset=LongType(),
+    received_at=TimestampType(),
+    msg_value=StringType(),
+)
 PACKETS = _struct(packet_id=LongType(), sent_at=TimestampType(), payload=BinaryType())
 FLAG_WRITES = _struct(
     write_no=LongType(),

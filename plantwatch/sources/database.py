@@ -23,6 +23,9 @@ class Database:
         return reader.options(url=self.url, dbtable=f"({sql}) answer").load()
 
     def save(self, rows: DataFrame, table: str, columns: Sequence[str]) -> None:
-        """Append the named columns to `table` in bulk, creating it if it is missing."""
+        """Make the named columns of `rows` the whole content of `table`, in bulk.
+
+        A missing table is created. An existing one is emptied, so it keeps its keys and grants.
+        """
         writer = rows.select(*columns).write.format("jdbc").options(**self.options)
-        writer.options(url=self.url, dbtable=table).mode("append").save()
+        writer.options(url=self.url, dbtable=table, truncate=True).mode("overwrite").save()

@@ -7,6 +7,7 @@ from plantwatch import schemas
 TABLES = {
     "modem_polls": schemas.POLLS,
     "telemetry_messages": schemas.MESSAGES,
+    "topic_records": schemas.TOPIC_RECORDS,
     "port_packets": schemas.PACKETS,
     "topology_rows": schemas.TOPOLOGY_LINES,
     "topology_updates": schemas.TOPOLOGY_LINES,
@@ -14,6 +15,7 @@ TABLES = {
     "device_requests": schemas.REQUESTS,
     "bank_lines": schemas.TEXT_LINES,
 }
+MAX_BATCH_BYTES = 1 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -22,6 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of `TABLES`, read as a stream."""
+    """One of `TABLES`, read as a stream whose micro-batches take whole files up to a size."""
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # The braces make the location a pattern; a file stream takes a single file only in that form.
-    return spark.readStream.schema(TABLES[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -6,6 +6,7 @@ Writers refuse a location that already exists; they never overwrite.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantwatch.functions.text import empty_if_null
 from plantwatch.operators.keyed import attach
 from plantwatch.operators.projection import compute_once
 from plantwatch.schemas import DEVICE_FIELDS, HOUSEHOLD_MAP_FIELDS, RECORD_FIELDS, text_schema
@@ -16,7 +17,7 @@ DEVICE_JSON_FIELDS = (*DEVICE_FIELDS, "node_path")
 FILE_PLACE = ("file_path", "file_block_start", "row_id")
 
 # Standard CSV quoting, with the blanks around values kept.
-_CSV = {
+CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -31,29 +32,41 @@ def read_poll_export(spark: SparkSession, location: str, *, line_breaks: bool =
     Spark cannot split a file whose quoted fields may hold `line_breaks`. Deliver a large export
     as many files, or turn the option off if every record is on one line.
     """
-    reader = spark.read.schema(text_schema(RECORD_FIELDS)).options(**_CSV)
+    reader = spark.read.schema(text_schema(RECORD_FIELDS)).options(**CSV_OPTIONS)
     return _numbered(reader.csv(location, header=True, multiLine=line_breaks), "poll_no")
 
 
 def read_topology_export(
-    spark: SparkSession, location: str, *, by_position: bool = False, line_breaks: bool = True
+    spark: SparkSession,
+    location: str,
+    *,
+    by_position: bool = False,
+    line_breaks: bool = True,
+    with_attributes: bool = False,
 ) -> DataFrame:
     """The plant's CSV export, numbered in `line_no`.
 
     Columns are found by the names in the header, in any case and order; only ID and
     UPSTREAM_DEVICE_ID must be there. With `by_position` the header is skipped instead. For
-    `line_breaks`, see `read_poll_export`.
+    `line_breaks`, see `read_poll_export`. `with_attributes` adds the map `attributes`, which has
+    the text of every column under its name in the header; the usual eight names are upper case.
     """
-    reader = spark.read.options(header=True, multiLine=line_breaks, **_CSV)
+    reader = spark.read.options(header=True, multiLine=line_breaks, **CSV_OPTIONS)
     if by_position:
         return _numbered(reader.schema(text_schema(DEVICE_FIELDS)).csv(location), "line_no")
     lines = reader.csv(location, enforceSchema=False)
-    lines = lines.toDF(*[name.strip().lower() for name in lines.columns])
-    missing = [name.upper() for name in _REQUIRED_TOPOLOGY_FIELDS if name not in lines.columns]
+    usual = {name: name.strip().lower() for name in lines.columns}
+    header = [usual[name].upper() if usual[name] in DEVICE_FIELDS else name for name in usual]
+    column = {name: f"field{place}" for place, name in enumerate(header)}
+    missing = [name.upper() for name in _REQUIRED_TOPOLOGY_FIELDS if name.upper() not in column]
     if missing:
         raise ValueError(f"the topology export has no column {' or '.join(missing)}")
-    absent = [f"string(NULL) AS {name}" for name in DEVICE_FIELDS if name not in lines.columns]
-    return _numbered(lines.selectExpr("*", *absent).select(*DEVICE_FIELDS), "line_no")
+    fields = [F.expr(column.get(name.upper(), "string(NULL)")).alias(name) for name in DEVICE_FIELDS]
+    if with_attributes:
+        texts = F.array(*map(empty_if_null, column.values()))
+        fields.append(F.map_from_arrays(F.lit(list(column)), texts).alias("attributes"))
+    by_place = lines.toDF(*[f"field{place}" for place in range(len(header))])
+    return _numbered(by_place.select(*fields), "line_no")
 
 
 def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -86,20 +99,29 @@ def _numbered(records: DataFrame, name: str) -> DataFrame:
 
 def write_household_map(household_map: DataFrame, location: str) -> None:
     """Write the household map as CSV without a header."""
-    household_map.select(*HOUSEHOLD_MAP_FIELDS).write.options(emptyValue="", **_CSV).csv(location)
+    household_map.select(*HOUSEHOLD_MAP_FIELDS).write.options(emptyValue="", **CSV_OPTIONS).csv(location)
 
 
-def read_household_map(spark: SparkSession, location: str) -> DataFrame:
-    """Read what `write_household_map` wrote; empty fields come back as ''."""
-    reader = spark.read.schema(text_schema(HOUSEHOLD_MAP_FIELDS)).options(**_CSV)
-    return reader.csv(location, multiLine=True, lineSep="\n").fillna("")
+def read_household_map(spark: SparkSession, location: str, *, line_breaks: bool = True) -> DataFrame:
+    """Read what `write_household_map` wrote; empty fields come back as ''.
+
+    For `line_breaks`, see `read_poll_export`.
+    """
+    reader = spark.read.schema(text_schema(HOUSEHOLD_MAP_FIELDS)).options(**CSV_OPTIONS)
+    return reader.csv(location, multiLine=line_breaks, lineSep="\n").fillna("")
 
 
 def write_device_json(devices: DataFrame, location: str) -> None:
-    """Write one JSON object per device, with upper-case names and an empty CHILDREN object."""
-    fields = [f"coalesce({name}, '') AS {name.upper()}" for name in DEVICE_JSON_FIELDS]
-    no_children = "CAST(map() AS map<string, string>) AS CHILDREN"
-    devices.selectExpr(*fields, no_children).write.json(location)
+    """Write one JSON object per device: its fields, NODE_PATH and an empty CHILDREN object.
+
+    The fields are the `attributes` if the devices have them, else the usual eight in upper case.
+    """
+    usual = ", ".join(f"'{name.upper()}', coalesce({name}, '')" for name in DEVICE_FIELDS)
+    fields = "attributes" if "attributes" in devices.columns else f"map({usual})"
+    kept = f"map_filter({fields}, (name, text) -> name NOT IN ('NODE_PATH', 'CHILDREN'))"
+    texts = F.to_json(F.expr(f"map_concat({kept}, map('NODE_PATH', node_path))"))
+    # A map holds only one type of value, so the one member that is no text is added afterwards.
+    devices.select(F.regexp_replace(texts, r"\}\z", ',"CHILDREN":{}}')).write.text(location)
 
 
 def read_device_json(spark: SparkSession, location: str) -> DataFrame:

@@ -1,24 +1,19 @@
 """The telemetry topic, on Kafka or in a folder, and the packet port.
 
-All kinds of topic deliver the same three columns: `msg_offset`, a unique number that orders the
-messages, `received_at` and `msg_value`. So every streaming job runs unchanged on any.
+All kinds of topic deliver `msg_offset`, `received_at` and `msg_value`, so every streaming job runs
+unchanged on any. Kafka's offsets hold only within a partition, so its messages also name their
+origin. A job that depends on order then lines each micro-batch up; see `operators.partitions`.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from plantwatch.schemas import MESSAGES, PACKETS
+from plantwatch.schemas import MESSAGES, PACKETS, TOPIC_RECORDS
 from plantwatch.storage import folders
 
-# A Kafka message's offset is made of its time in milliseconds, its partition and a running count.
-_LANES = 1 << 10
-_MESSAGES_PER_MILLISECOND = 1 << 13
-_EPOCH_MILLIS = 1_577_836_800_000
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -43,7 +38,7 @@ class KafkaTopic:
         """The messages as a stream. A busy partition is read by several tasks."""
         reader = spark.readStream.format("kafka").options(**self.source_options())
         records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load()
-        return kafka_messages(records, self.topics)
+        return kafka_messages(records)
 
     def publish(self, lines: DataFrame) -> None:
         """Send each `msg_value` without a key. Each task sends a range of `poll_no` in order."""
@@ -54,20 +49,13 @@ class KafkaTopic:
         values.write.format("kafka").options(**options).save()
 
 
-def kafka_messages(records: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Turn the rows of Spark's Kafka source into messages; their keys are dropped.
-
-    Kafka's own offsets order only one partition, while a modem's messages may go to any. The
-    `msg_offset` made here orders them by time, to the millisecond. It is unique for up to 1,024
-    partitions over all topics, each taking up to 8,192 messages in a millisecond.
-    """
-    topic_no = F.array_position(F.lit(sorted(topics)), F.col("topic")) - 1
-    lane = F.col("partition") * len(topics) + topic_no
-    lane = F.when(lane < _LANES, lane).otherwise(F.raise_error(f"over {_LANES} Kafka partitions"))
-    moment = (F.unix_millis("timestamp") - _EPOCH_MILLIS) * _LANES + lane
-    offset = moment * _MESSAGES_PER_MILLISECOND + F.col("offset") % _MESSAGES_PER_MILLISECOND
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Turn the rows of Spark's Kafka source into messages with their origin; keys are dropped."""
     return records.select(
-        offset.alias("msg_offset"),
+        "topic",
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("partition_offset"),
+        F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("msg_value"),
     )
@@ -141,6 +129,11 @@ def stream_line_files(spark: SparkSession, folder: str, max_files: int | None =
     return lines.selectExpr("first_offset + place AS msg_offset", "received_at", "msg_value")
 
 
+def stream_records(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The records of partitioned topics in a folder of Parquet files, as a stream."""
+    return _file_reader(spark, max_files).schema(TOPIC_RECORDS).parquet(folder)
+
+
 def stream_packets(spark: SparkSession, folder: str) -> DataFrame:
     """The packets in a folder of Parquet files, as a stream."""
     return spark.readStream.schema(PACKETS).parquet(folder)

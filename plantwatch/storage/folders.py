@@ -17,16 +17,22 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def finished_subfolders(spark: SparkSession, location: str) -> Iterator[str]:
-    """The names of the subfolders whose Spark write ran to its end, from the last to the first.
-
-    They are checked one at a time, so a caller that needs only the last few pays only for these.
-    """
-    file_system, pattern = _resolve(spark, f"{location}/*")
-    for entry in reversed(file_system.globStatus(pattern) or ()):
-        folder = entry.getPath()
-        if file_system.exists(folder.suffix("/_SUCCESS")):
-            yield folder.getName()
+def names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match a pattern, from the last to the first."""
+    file_system, path = _resolve(spark, pattern)
+    return (entry.getPath().getName() for entry in reversed(file_system.globStatus(path) or ()))
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from its root, as any other application needs it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def _resolve(spark: SparkSession, location: str):

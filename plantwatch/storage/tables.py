@@ -1,60 +1,47 @@
 """Tables that take upserts, kept as an append-only log of Parquet folders.
 
-Every write adds one numbered folder, a commit, and never touches earlier ones. So a write costs
-what the new rows cost, readers keep a consistent view while a job runs, and a write that dies
-halfway is never seen. A table has one writer at a time.
+Every write adds one commit and never touches earlier ones. So a write costs what the new rows
+cost, readers keep a consistent view while a job runs, and a write that dies halfway is never seen.
+A table has one writer at a time.
 
 A streaming job labels its commits with the micro-batch. If Spark runs that batch again after a
 failure, the new commit takes the place of the first attempt, which makes writes exactly-once.
 """
 
 import logging
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from itertools import islice
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantwatch.operators.keyed import attach, latest, restrict
+from plantwatch.operators.keyed import attach, key_filter, latest, sums
 from plantwatch.storage import folders
+from plantwatch.storage.commits import Commit, history, in_force
+from plantwatch.storage.scratch import materialize_measuring
 
 COMMIT_NO = "commit_no"
-COMPACT_AFTER = 16
+FOLD_WIDTH = 8
+MAX_FOLD_BYTES = 1 << 30
 
-_ADD, _ALL = "add", "all"
 # A commit counts from the moment its _SUCCESS file exists, so that file must not be turned off.
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Parquet skips the pages of a sorted file that cannot hold a key; small pages make that finer.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 _log = logging.getLogger(__name__)
 
-
-class Commit(NamedTuple):
-    """One folder of a table. It either adds rows to the earlier commits or holds all rows."""
-
-    number: int
-    kind: str
-    batch: str
-    attempt: str
-
-    @classmethod
-    def parse(cls, name: str) -> "Commit":
-        number, *rest = name.split("_")
-        return cls(int(number), *rest)
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}_{self.kind}_{self.batch}_{self.attempt}"
+type Step = Callable[[DataFrame], DataFrame]
 
 
 class Table:
     """A log of rows with a declared schema.
 
     `merge` combines the rows of several commits, for instance by summing partial counts. It must
-    not matter in which portions it is given the rows. With `compact_after`, the commits are
-    folded into one whenever there are that many, which bounds the cost of reading.
+    not matter in which portions it is given the rows. Files are sorted by the columns `sort_by`,
+    so that a few keys can be read without the rest.
+
+    Whenever `FOLD_WIDTH` commits of like age have gathered, a write folds these into one, unless
+    they exceed `MAX_FOLD_BYTES`. The first commit, which holds the bulk, is left to `compact`.
     """
 
     def __init__(
@@ -63,109 +50,113 @@ class Table:
         location: str,
         schema: str,
         *,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int | None = None,
+        merge: Step | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema)
         self._merge = merge
-        self._compact_after = compact_after
+        self._sort_by = list(sort_by)
 
     def create(self) -> None:
         """Create the table, empty, if it is missing."""
         folders.make_folder(self.spark, self.location)
 
-    def is_written(self) -> bool:
-        """True once any write has been committed, even one without rows."""
-        return self._next_number() > 0
+    def version(self) -> int:
+        """The number of writes that have been committed."""
+        newest = next(history(self.spark, self.location), None)
+        return newest.number + 1 if newest else 0
+
+    def is_written(self, before: str = "") -> bool:
+        """True once any write has been committed, even one without rows; see `read`."""
+        return bool(self._commits(before) if before else self.version())
 
     def read(self, *, matching: DataFrame | None = None, before: str = "") -> DataFrame:
         """The table's rows.
 
-        `matching` keeps only the keys that occur in that frame, before any merging, so a
-        micro-batch shuffles only the state it touches. `before` leaves out what a failed attempt
-        at that micro-batch has written.
+        `matching` keeps only the keys that occur in that frame, which should be stored. That
+        happens before any merging, so a micro-batch reads and shuffles only the state it touches.
+        `before` leaves out what a failed attempt at that micro-batch has written.
         """
-        return self._rows(self._commits(before), matching)
+        commits = self._commits(before)
+        keep = key_filter(matching) if commits and matching is not None else _unchanged
+        return self._rows(commits, keep).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add rows that are already merged among themselves; returns them as stored."""
-        limit = self._compact_after
-        if limit and len(list(islice(self._newest_first(), limit))) == limit:
-            self.compact()
-        return self._write(rows, self._next_number(), _ADD, batch)
+        number = self.version()
+        while number > FOLD_WIDTH and self._fold_newest():
+            continue
+        return self._write(rows, Commit.new(number, 1, batch))
 
     def replace(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Make `rows` the whole content of the table; returns them as stored."""
-        return self._write(rows, self._next_number(), _ALL, batch)
+        number = self.version()
+        return self._write(rows, Commit.new(number, number + 1, batch))
 
     def compact(self) -> None:
-        """Fold the commits into one, but for that of a micro-batch that may yet be run again."""
-        commits = self._commits()
-        if commits and commits[-1].batch:
-            commits.pop()
+        """Fold all commits into one, but for that of a micro-batch that may yet be run again."""
+        commits = self._final_commits()
         if len(commits) > 1:
-            self._write(self._rows(commits, None), commits[-1].number, _ALL, "")
+            self._fold(commits, above=-1)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither a new reader nor a retry needs, for a retention job to clear."""
         # Listed first, so that a commit which lands meanwhile is not taken for an unneeded one.
-        history = list(self._history())
+        listed = list(history(self.spark, self.location))
         commits = self._commits()
         needed = {*commits, *self._commits(commits[-1].batch if commits else "")}
-        return [self._folder(commit) for commit in history if commit not in needed]
-
-    def _history(self) -> Iterator[Commit]:
-        return map(Commit.parse, folders.finished_subfolders(self.spark, self.location))
-
-    def _newest_first(self, before: str = "") -> Iterator[Commit]:
-        """The commits that make up the table now, with only the last attempt at each batch."""
-        batches_seen = {before}
-        for commit in self._history():
-            if commit.batch and commit.batch in batches_seen:
-                continue
-            batches_seen.add(commit.batch)
-            yield commit
-            if commit.kind == _ALL:
-                return
+        return [self._folder(commit) for commit in listed if commit not in needed]
 
     def _commits(self, before: str = "") -> list[Commit]:
-        return list(self._newest_first(before))[::-1]
+        return in_force(self.spark, self.location, before)
 
-    def _next_number(self) -> int:
-        newest = next(self._history(), None)
-        return newest.number + 1 if newest else 0
+    def _final_commits(self) -> list[Commit]:
+        commits = self._commits()
+        return commits[:-1] if commits and commits[-1].batch else commits
+
+    def _fold_newest(self) -> bool:
+        commits = self._final_commits()
+        older, newest = commits[:-FOLD_WIDTH], commits[-FOLD_WIDTH:]
+        if not older or newest[0].span >= FOLD_WIDTH * newest[-1].span:
+            return False
+        if sum(folders.size(self.spark, self._folder(part)) for part in newest) > MAX_FOLD_BYTES:
+            return False
+        self._fold(newest, above=older[-1].number)
+        return True
+
+    def _fold(self, commits: Sequence[Commit], above: int) -> None:
+        rows, number = self._rows(commits, _unchanged), commits[-1].number
+        rows = rows.orderBy(self._sort_by) if self._sort_by else rows.hint("rebalance")
+        self._write(rows, Commit.new(number, number - above, ""))
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.location}/{commit.name}"
+        return f"{self.location}/{commit.folder}"
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, commits))
+        stored = StructType(list(self.schema)).add(COMMIT_NO, "long")
+        rows = self.spark.read.schema(stored).parquet(*map(self._folder, commits))
         return rows if commits else rows.limit(0)
 
-    def _rows(self, commits: Sequence[Commit], matching: DataFrame | None) -> DataFrame:
-        rows = self._scan(commits)
-        if matching is not None:
-            rows = restrict(rows, matching)
-        if self._merge and len(commits) > 1:
-            rows = self._merge(rows).selectExpr(*self.schema.names)
-        return rows
-
-    def _write(self, rows: DataFrame, number: int, kind: str, batch: str) -> DataFrame:
-        if "_" in batch:
-            raise ValueError(f"a batch label cannot contain an underscore: {batch!r}")
-        commit = Commit(number, kind, batch, uuid.uuid4().hex[:8])
-        typed = rows.selectExpr(*self.schema.names).to(self.schema)
-        typed.write.option(_MARK_SUCCESS, "true").parquet(self._folder(commit))
+    def _rows(self, commits: Sequence[Commit], keep: Step) -> DataFrame:
+        rows = keep(self._scan(commits).drop(COMMIT_NO))
+        return self._merge(rows) if self._merge and len(commits) > 1 else rows
+
+    def _write(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        rows, options = rows.selectExpr(*self.schema.names).to(self.schema), _MARK_SUCCESS
+        if self._sort_by:
+            rows, options = rows.sortWithinPartitions(self._sort_by), options | _SMALL_PAGES
+        numbered = rows.selectExpr("*", f"{commit.number}L AS {COMMIT_NO}")
+        numbered.write.options(**options).parquet(self._folder(commit))
         _log.info("committed %s", self._folder(commit))
-        return self._scan([commit])
+        return self._scan([commit]).drop(COMMIT_NO)
 
 
 class KeyedTable(Table):
     """A table with one row per key.
 
-    Of several rows for a key, the greatest by the columns in `order` wins. `COMMIT_NO` stands
+    Of several rows for a key, the greatest by the SQL expressions `order` wins. `COMMIT_NO` stands
     for the order of the writes. Ordering by a column of the data, such as the message offset,
     makes the table independent of the order and the portions in which rows arrive.
     """
@@ -178,9 +169,8 @@ class KeyedTable(Table):
         *,
         key: Sequence[str],
         order: Sequence[str] = (COMMIT_NO,),
-        compact_after: int | None = COMPACT_AFTER,
     ):
-        super().__init__(spark, location, schema, compact_after=compact_after)
+        super().__init__(spark, location, schema, sort_by=key)
         self.key = list(key)
         self._order = list(order)
 
@@ -194,51 +184,74 @@ class KeyedTable(Table):
             rows = latest(rows.selectExpr(*self.schema.names), self.key, order)
         return self.append(rows, batch)
 
-    def _rows(self, commits: Sequence[Commit], matching: DataFrame | None) -> DataFrame:
-        if len(commits) < 2 or self._order != [COMMIT_NO]:
-            return self._winners(commits, matching)
+    def as_sql(self) -> str:
+        """A query for the table's present rows, which any Spark application can run."""
+        commits = ",".join(commit.folder for commit in self._commits())
+        if not commits:
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+            return f"SELECT {', '.join(nulls)} LIMIT 0"
+        files = f"{folders.qualified(self.spark, self.location)}/{{{commits}}}".replace("`", "``")
+        order = ", ".join(f"{term} DESC" for term in self._order)
+        place = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {order})"
+        placed = f"SELECT *, {place} AS place FROM parquet.`{files}`"
+        return f"SELECT {', '.join(self.schema.names)} FROM ({placed}) WHERE place = 1"
+
+    def _rows(self, commits: Sequence[Commit], keep: Step) -> DataFrame:
+        if len(commits) < 2 or self._order != [COMMIT_NO] or keep is not _unchanged:
+            return self._winners(commits, keep)
         # The first commit holds the bulk. It is not shuffled while the later ones are small.
-        base, later = self._winners(commits[:1], matching), self._winners(commits[1:], matching)
+        base, later = self._scan(commits[:1]), self._winners(commits[1:], keep)
         overwritten = self._scan(commits[1:]).select(self.key)
         return attach(base, overwritten, self.key, "left_anti").union(later)
 
-    def _winners(self, commits: Sequence[Commit], matching: DataFrame | None) -> DataFrame:
-        if len(commits) < 2:
-            return super()._rows(commits, matching)
-        if COMMIT_NO in self._order:
-            numbered = [self._scan([c]).withColumn(COMMIT_NO, F.lit(c.number)) for c in commits]
-            rows = reduce(DataFrame.union, numbered)
-        else:
-            rows = self._scan(commits)
-        if matching is not None:
-            rows = restrict(rows, matching)
-        return latest(rows, self.key, self._order).drop(COMMIT_NO)
+    def _winners(self, commits: Sequence[Commit], keep: Step) -> DataFrame:
+        rows = keep(self._scan(commits))
+        return latest(rows, self.key, self._order) if len(commits) > 1 else rows
 
 
-class ProvisionalTable(Table):
-    """A log whose newest rows may still be revised.
+class RevisableTable:
+    """Output whose rows are appended to `rows` once, and can be corrected if data comes late.
 
-    Rows are written with a boolean `settled`. Settled rows stay for good; the others last only
-    until the next commit, which states them anew.
+    A correction lists the rows that no longer hold in `withdrawals`, so a consumer can follow both
+    logs. While there are none, reading is a plain scan.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
-        super().__init__(spark, location, f"{schema}, settled boolean")
+    def __init__(self, spark: SparkSession, location: str, schema: str, *, key: Sequence[str]):
+        stamped = f"{schema}, revision bigint"
+        self.rows = Table(spark, f"{location}/rows", stamped, sort_by=key)
+        self.withdrawals = Table(spark, f"{location}/withdrawals", stamped)
+        self.columns = self.rows.schema.names[:-1]
+        self._key = list(key)
 
     def read(self, *, matching: DataFrame | None = None, before: str = "") -> DataFrame:
-        return super().read(matching=matching, before=before).drop("settled")
-
-    def read_settled(self) -> DataFrame:
-        """Only the rows that messages arriving in time can no longer change."""
-        return super().read().where("settled").drop("settled")
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        newest = super()._scan(commits[-1:])
-        if len(commits) < 2:
-            return newest
-        return super()._scan(commits[:-1]).where("settled").union(newest)
+        """The rows that hold; see `Table.read`."""
+        rows = self.rows.read(matching=matching, before=before)
+        if self.withdrawals.is_written():
+            void = self.withdrawals.read(before=before)
+            same_key = [rows[name].eqNullSafe(void[name]) for name in self._key]
+            rows = rows.join(void, [*same_key, rows.revision < void.revision], "left_anti")
+        return rows.drop("revision")
+
+    def revise(self, old: DataFrame | None, new: DataFrame, batch: str) -> DataFrame:
+        """Put the rows `new` in place of `old`, writing only what differs; returns those added."""
+        revision = F.lit(self.rows.version()).cast("long")
+        if old is not None:
+            signed = new.selectExpr(*self.columns, "1 AS sign")
+            signed = signed.union(old.selectExpr(*self.columns, "-1"))
+            differing = signed.groupBy(self.columns).agg(*sums("sign")).where("sign <> 0")
+            differing, gone = materialize_measuring(differing, "count_if(sign < 0)")
+            newest = next(history(new.sparkSession, self.withdrawals.location), None)
+            if gone or (newest and newest.batch == batch):
+                withdrawn = differing.where("sign < 0").withColumn("revision", revision)
+                self.withdrawals.append(withdrawn, batch)
+            new = differing.where("sign > 0")
+        return self.rows.append(new.withColumn("revision", revision), batch).drop("revision")
 
 
 def distinct_table(spark: SparkSession, location: str, schema: str) -> Table:
     """A log that shows a row once however often it is written, as quarantine tables need."""
     return Table(spark, location, schema, merge=DataFrame.distinct)
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows

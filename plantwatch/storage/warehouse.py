@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.operators.lookup import combine_lookup, with_node_path
 from plantwatch.schemas import LOOKUP_COLUMNS, READING_COLUMNS, READING_DDL
+from plantwatch.storage import folders
 from plantwatch.storage.tables import COMMIT_NO, KeyedTable, Table, distinct_table
 
 # Rows loaded from the poll history carry this offset, so that any live message replaces them.
@@ -30,6 +31,7 @@ _QUARANTINES = {
         longitude string, house_id string, node_number string, upstream_device_id string
     """,
     "device_json": "line string",
+    "household_map": "id string, house_id string, unresolved string",
     "flag_writes": "write_no bigint, device_key string, mer_flag float, topology_level int",
     "topology_flags": _TOPOLOGY_FLAGS,
     "bank_lines": "line_no bigint, raw_line string",
@@ -69,15 +71,27 @@ class LookupTable:
         rows = combine_lookup(with_node_path(self.devices.read()), self.flags.read())
         return rows.select(*LOOKUP_COLUMNS, "path")
 
+    def as_sql(self) -> str:
+        """A query for the present lookup columns, which any Spark application can run."""
+        devices = f"SELECT *, array_join(path, '|') AS node_path FROM ({self.devices.as_sql()})"
+        joined = f"({devices}) FULL JOIN ({self.flags.as_sql()}) USING (id)"
+        return f"SELECT {', '.join(LOOKUP_COLUMNS)} FROM {joined}"
+
 
 class Warehouse:
-    """The lookup, household, topology flag and bank tables, and a quarantine for each input."""
+    """The lookup, household, topology flag and bank tables, and a quarantine for each input.
+
+    With a `database`, the first two are also views in that database of Spark's catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         if not root:
             raise ValueError("the warehouse needs a location")
+        if database is not None and not database.isidentifier():
+            raise ValueError(f"{database!r} is no plain name for a database")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
 
     @property
     def lookup(self) -> LookupTable:
@@ -123,13 +137,31 @@ class Warehouse:
         """Create the lookup and household tables if they are missing."""
         self.lookup.create()
         self.households.create()
+        if self.database:
+            place = folders.qualified(self.spark, f"{self.root}/catalog").replace("'", r"\'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{place}'")
+        self.publish_views()
+
+    def publish_views(self) -> None:
+        """Point the views of `database`, if there is one, at the tables as they are now.
+
+        Streaming jobs do so after each micro-batch. Every session that shares the catalog then
+        sees whole batches, and the newest, without doing anything.
+        """
+        if not self.database:
+            return
+        households = f"SELECT {', '.join(READING_COLUMNS)} FROM ({self.households.as_sql()})"
+        for name, query in {"lookup": self.lookup.as_sql(), "household_info": households}.items():
+            view = f"{self.database}.{name}"
+            verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+            self.spark.sql(f"{verb} VIEW {view} AS {query}")
 
     def read_households(self) -> DataFrame:
         """The household table without its bookkeeping column."""
         return self.households.read().select(*READING_COLUMNS)
 
     def register_views(self) -> None:
-        """Offer the tables, as they are now, to SQL under their names."""
+        """Offer the tables, as they are now, to this session's SQL under their names."""
         self.lookup.read().drop("path").createOrReplaceTempView("lookup")
         self.read_households().createOrReplaceTempView("household_info")
         self.topology_flags.read().createOrReplaceTempView("topology_flags")

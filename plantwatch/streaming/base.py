@@ -5,11 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantwatch.functions.times import BATCH_SECONDS
 from plantwatch.operators.health import HOUSE_MODEM, MODEM_FLAGS
-from plantwatch.storage.tables import KeyedTable, Table
+from plantwatch.operators.partitions import ORIGIN, line_up
+from plantwatch.storage.scratch import materialize, materialize_measuring
+from plantwatch.storage.tables import KeyedTable, RevisableTable, Table
 from plantwatch.storage.warehouse import Warehouse
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -24,6 +27,7 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.folder = warehouse.job_folder(self.name)
+        self._tables: list[Table] = []
 
     @abstractmethod
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -47,16 +51,23 @@ class StreamJob(ABC):
 
     def tables(self) -> list[Table]:
         """The job's own tables, for upkeep."""
-        return [value for value in vars(self).values() if isinstance(value, Table)]
+        return list(self._tables)
 
     def _checkpointed(self, source: DataFrame) -> DataStreamWriter:
         return self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
 
     def _table(self, name: str, schema: str, **options) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, **options)
+        self._tables.append(Table(self.spark, f"{self.folder}/{name}", schema, **options))
+        return self._tables[-1]
 
     def _keyed_table(self, name: str, schema: str, **options) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, **options)
+        self._tables.append(KeyedTable(self.spark, f"{self.folder}/{name}", schema, **options))
+        return self._tables[-1]
+
+    def _revisable_table(self, name: str, schema: str, *key: str) -> RevisableTable:
+        table = RevisableTable(self.spark, f"{self.folder}/{name}", schema, key=key)
+        self._tables += [table.rows, table.withdrawals]
+        return table
 
     def _modem_flags_table(self) -> KeyedTable:
         """Each house modem's flag by its last message."""
@@ -66,6 +77,10 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that updates its tables with ordinary DataFrame code after each micro-batch."""
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._numbering = self._table("numbering", "next_offset bigint")
+
     @abstractmethod
     def process(self, rows: DataFrame, batch: str) -> None:
         """Handle one micro-batch. `batch` is the label for its writes, the same on every retry."""
@@ -78,17 +93,35 @@ class BatchwiseJob(StreamJob):
         rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
         # Batch ids start again with a new checkpoint; the query's id tells the two runs apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(rows, f"{query_id}-{batch_id}")
+        batch = f"{query_id}-{batch_id}"
+        if {"msg_offset", *ORIGIN} <= set(rows.columns):
+            rows = self._lined_up(rows, batch)
+        self.process(rows, batch)
+        self.warehouse.publish_views()
+
+    def _lined_up(self, records: DataFrame, batch: str) -> DataFrame:
+        """Give the messages of several partitions one order, after those of all earlier batches.
+
+        Numbers keep up with the clock, so a new job also outranks what an old one has written.
+        """
+        measures = ("count(*)", "unix_micros(min(received_at))")
+        records, count, earliest = materialize_measuring(records, *measures)
+        (unused,) = self._numbering.read(before=batch).agg(F.max("next_offset")).first()
+        first = max(unused or 0, earliest)
+        self._numbering.replace(self.spark.sql(f"SELECT {first + count}L AS next_offset"), batch)
+        return materialize(line_up(records, first))
 
 
 class TopologyBound(StreamJob):
     """A job that needs the topology, and stores the part that it needs with its state."""
 
     topology_schema: str
+    house_column = "hse_id"
 
     def __init__(self, warehouse: Warehouse, **settings):
         super().__init__(warehouse, **settings)
-        self.topology = self._table("topology", self.topology_schema)
+        self.topology = self._table("topology", self.topology_schema, sort_by=[self.house_column])
+        self._cached: DataFrame | None = None
 
     @abstractmethod
     def _condense_topology(self, lines: DataFrame) -> DataFrame:
@@ -99,6 +132,25 @@ class TopologyBound(StreamJob):
         if not self.topology.is_written():
             self.topology.replace(self._condense_topology(lines))
 
+    def catch_up(self, source: DataFrame) -> None:
+        try:
+            super().catch_up(source)
+        finally:
+            self.release_topology()
+
+    def cached_topology(self) -> DataFrame:
+        """The table `topology`, read once for all micro-batches and kept partitioned by house."""
+        if self._cached is None:
+            by_house = self.topology.read().repartition(self.house_column)
+            self._cached = by_house.sortWithinPartitions(self.house_column).persist()
+        return self._cached
+
+    def release_topology(self) -> None:
+        """Free the cached topology, for instance after stopping the job."""
+        if self._cached is not None:
+            self._cached.unpersist()
+            self._cached = None
+
     def _checkpointed(self, source: DataFrame) -> DataStreamWriter:
         if not self.topology.is_written():
             raise RuntimeError(f"the job {self.name} has no topology yet; call use_topology first")

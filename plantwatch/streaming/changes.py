@@ -1,128 +1,151 @@
-"""Jobs that follow single houses and modems through the stream, message by message."""
+"""Jobs that follow single houses and modems through the stream, message by message.
+
+Each output row is appended once. A message that comes late is worked into the history of its own
+house or modem, and only the rows that it alters are withdrawn and stated anew.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
-from plantwatch.functions.times import MICROS_PER_SECOND
-from plantwatch.operators import spells
 from plantwatch.operators.counters import counter_changes, first_and_last
 from plantwatch.operators.devices import current_devices, mapped_houses
 from plantwatch.operators.health import HOUSE_MODEM, MODEM_FLAGS
-from plantwatch.operators.keyed import latest
+from plantwatch.operators.keyed import attach, latest
 from plantwatch.operators.readings import housed, message_readings
+from plantwatch.operators.spells import SIGHTINGS, as_sightings, merge_sightings, spell_totals
 from plantwatch.operators.timeline import flag_transitions
-from plantwatch.storage.tables import COMPACT_AFTER
+from plantwatch.storage.scratch import materialize, materialize_measuring
 from plantwatch.storage.warehouse import Warehouse
-from plantwatch.streaming.base import TopologyBound
-from plantwatch.streaming.ordered import OPEN_SLOTS, OrderedJob, Step
-
-
-class _HouseReadingsJob(OrderedJob):
-    """An ordered job whose events are the valid readings that name a house."""
-
-    position = "msg_offset"
-    event_columns = "hse_id string, equip_addr string, received_at timestamp, mer_flag int"
+from plantwatch.streaming.base import BatchwiseJob, TopologyBound
+from plantwatch.streaming.history import KeyHistory
 
-    def events(self, messages: DataFrame) -> DataFrame:
-        return housed(message_readings(messages))
+_TIMED_FLAGS = """
+    msg_offset bigint, hse_id string, equip_addr string, received_at timestamp, mer_flag int
+"""
+_COUNTS = "modems bigint, red bigint, mer_flag float"
 
 
-class TransitionJob(_HouseReadingsJob):
+class TransitionJob(BatchwiseJob):
     """Appends an event whenever a house modem turns from green to red or back."""
 
     name = "transitions"
 
-    def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
-        super().__init__(warehouse, open_slots)
-        self.modems = self._modem_flags_table()
-        self.transitions = self._output_table(
-            "transitions", f"msg_offset bigint, {self.event_columns}, previous_offset bigint"
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.modems = KeyHistory(
+            self._table,
+            "modems",
+            _TIMED_FLAGS,
+            keys=HOUSE_MODEM,
+            position="msg_offset",
+            condense=lambda readings: latest(readings, HOUSE_MODEM, ["msg_offset"]),
         )
+        schema = f"{_TIMED_FLAGS}, previous_offset bigint"
+        self.transitions = self._revisable_table("transitions", schema, "msg_offset")
 
-    def advance(self, step: Step) -> None:
-        known = step.recall(self.modems, step.events.select(*HOUSE_MODEM))
-        readings = step.events.drop("slot").unionByName(known, allowMissingColumns=True)
-        transitions = flag_transitions(readings, stored=step.from_nothing)
-        last_settled = latest(step.events.where(step.is_settled), HOUSE_MODEM, ["msg_offset"])
-        side_by_side(
-            self.spark,
-            lambda: step.report(self.transitions, transitions),
-            lambda: step.save(self.modems, last_settled),
-        )
+    def process(self, rows: DataFrame, batch: str) -> None:
+        readings = self.modems.add(housed(message_readings(rows)), batch).map(DataFrame.distinct)
+        self.transitions.revise(*readings.map(flag_transitions), batch)
 
     def result(self) -> DataFrame:
         return self.transitions.read()
 
 
-class CounterChangeJob(TopologyBound, _HouseReadingsJob):
+class CounterChangeJob(TopologyBound, BatchwiseJob):
     """Appends, for each reading of a mapped house, the house's incremental counters after it."""
 
     name = "counter_changes"
     topology_schema = "hse_id string"
 
-    def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
-        super().__init__(warehouse, open_slots=open_slots)
-        self.modems = self._table(
-            "modems", MODEM_FLAGS, merge=first_and_last, compact_after=COMPACT_AFTER
-        )
-        self.changes = self._output_table(
-            "changes",
-            """
-            msg_offset bigint, hse_id string, equip_addr string, modems bigint, red bigint,
-            mer_flag float
-            """,
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.houses = KeyHistory(
+            self._table,
+            "houses",
+            MODEM_FLAGS,
+            keys=["hse_id"],
+            position="msg_offset",
+            condense=first_and_last,
         )
+        schema = f"msg_offset bigint, hse_id string, equip_addr string, {_COUNTS}"
+        self.changes = self._revisable_table("changes", schema, "msg_offset")
 
     def _condense_topology(self, lines: DataFrame) -> DataFrame:
         return mapped_houses(current_devices(lines))
 
-    def events(self, messages: DataFrame) -> DataFrame:
-        return super().events(messages).join(self.topology.read(), "hse_id", "left_semi")
-
-    def advance(self, step: Step) -> None:
-        known = step.recall(self.modems, step.events.select("hse_id"))
-        readings = step.events.select(known.columns).union(known)
-        side_by_side(
-            self.spark,
-            lambda: step.report(self.changes, counter_changes(readings, stored=step.from_nothing)),
-            lambda: step.save(self.modems, first_and_last(step.events.where(step.is_settled))),
-        )
+    def process(self, rows: DataFrame, batch: str) -> None:
+        mapped = attach(message_readings(rows), self.cached_topology(), ["hse_id"], "left_semi")
+        readings = self.houses.add(mapped, batch).map(DataFrame.distinct)
+        self.changes.revise(*readings.map(counter_changes), batch)
 
     def result(self) -> DataFrame:
         return self.changes.read()
 
 
-class SpellJob(_HouseReadingsJob):
-    """Forgets a house after `timeout_seconds` of silence, and reports each spell of state."""
+class SpellJob(BatchwiseJob):
+    """Forgets a house after `timeout_seconds` of silence, and reports each spell of state.
+
+    Only `open_spells` is state. An expired spell is appended to `spells`; should a late reading
+    belong to it after all, that one spell is opened again from the logged `readings`.
+    """
 
     name = "spells"
-    position = "unix_micros(received_at)"
 
-    def __init__(
-        self, warehouse: Warehouse, timeout_seconds: int = 60, open_slots: int = OPEN_SLOTS
-    ):
-        super().__init__(warehouse, open_slots)
+    def __init__(self, warehouse: Warehouse, timeout_seconds: int = 60):
+        super().__init__(warehouse)
         if timeout_seconds < 1:
             raise ValueError(f"the timeout must be at least a second, not {timeout_seconds}")
         self._timeout_seconds = timeout_seconds
-        self.open_spells = self._table("open_spells", spells.SIGHTINGS)
-        self.spells = self._output_table(
-            "spells",
-            """
-            hse_id string, first_at timestamp, last_at timestamp, readings bigint, modems bigint,
-            red bigint, mer_flag float
-            """,
+        self._timeout = timedelta(seconds=timeout_seconds)
+        self.readings = self._table("readings", _TIMED_FLAGS, sort_by=["hse_id"])
+        self.open_spells = self._table("open_spells", SIGHTINGS)
+        schema = f"hse_id string, first_at timestamp, last_at timestamp, readings bigint, {_COUNTS}"
+        self.spells = self._revisable_table("spells", schema, "hse_id", "first_at")
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        arrived = self._log_once(housed(message_readings(rows)), batch)
+        sightings = as_sightings(arrived).union(self.open_spells.read(before=batch))
+        # The clock is the last message's time, not the greatest, so one wrong stamp cannot hold it.
+        times = arrived.selectExpr("min(received_at)", "max_by(received_at, msg_offset)").toArrow()
+        earliest, clock = (F.lit(time[0].as_py()).cast("timestamp") for time in times.columns)
+        recent = self.spells.read(before=batch).where(F.col("last_at") >= earliest - self._timeout)
+        reopened, count = materialize_measuring(self._reached(recent, arrived), "count(*)")
+        if count:
+            sightings = sightings.union(as_sightings(self._readings_of(reopened, batch)))
+        merged = materialize(merge_sightings(sightings, self._timeout_seconds))
+        expired = spell_totals(merged).where(F.col("last_at") < clock - self._timeout)
+        ended = expired.select("hse_id", "first_at")
+        still_open = attach(merged, ended, ended.columns, "left_anti")
+        side_by_side(
+            self.spark,
+            lambda: self.spells.revise(reopened if count else None, expired, batch),
+            lambda: self.open_spells.replace(still_open, batch),
         )
 
-    def advance(self, step: Step) -> None:
-        sightings = spells.as_sightings(step.events).union(step.recall(self.open_spells))
-        found = spells.find_spells(sightings, self._timeout_seconds)
-        last_at = F.unix_micros("last_at")
-        expired = last_at + self._timeout_seconds * MICROS_PER_SECOND < step.horizon
-        written = step.save(self.spells, found.withColumn("settled", expired))
-        settled = sightings.where(last_at < step.horizon)
-        self.open_spells.replace(spells.carry_over(settled, written.where(~expired)), step.batch)
-
     def result(self) -> DataFrame:
-        return self.spells.read()
+        return self.spells.read().union(spell_totals(self.open_spells.read()))
+
+    def _log_once(self, readings: DataFrame, batch: str) -> DataFrame:
+        """Log the readings that were not delivered before, and return these."""
+        fresh = readings.select(self.readings.schema.names).distinct()
+        if self.readings.is_written():
+            fresh = materialize(fresh)
+            logged = self.readings.read(matching=fresh.select("msg_offset"), before=batch)
+            fresh = fresh.join(logged, "msg_offset", "left_anti")
+        return self.readings.append(fresh, batch)
+
+    def _reached(self, spells: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The expired spells that lie within the timeout of their house's arrivals."""
+        reach = arrived.groupBy("hse_id").agg(
+            (F.min("received_at") - self._timeout).alias("since"),
+            (F.max("received_at") + self._timeout).alias("until"),
+        )
+        return spells.join(reach, "hse_id").where("last_at >= since AND first_at <= until")
+
+    def _readings_of(self, spells: DataFrame, batch: str) -> DataFrame:
+        logged = self.readings.read(matching=spells.select("hse_id"), before=batch)
+        spans = attach(logged, spells.select("hse_id", "first_at", "last_at"), ["hse_id"])
+        return spans.where("received_at BETWEEN first_at AND last_at").select(logged.columns)

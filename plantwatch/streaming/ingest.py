@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plantwatch.concurrency import side_by_side
+from plantwatch.functions.times import utc_day
 from plantwatch.operators.devices import clean_lines, first_listed_devices, households
 from plantwatch.operators.health import HOUSE_MODEM
-from plantwatch.operators.keyed import latest
+from plantwatch.operators.keyed import key_filter, latest
+from plantwatch.operators.partitions import ORIGIN_DDL, PARTITION, last_of_any_partition
 from plantwatch.operators.paths import with_two_upstream
 from plantwatch.operators.readings import (
     accepted,
@@ -22,8 +24,15 @@ from plantwatch.operators.readings import (
     undecodable_packets,
 )
 from plantwatch.schemas import READING_COLUMNS, READING_DDL, SNR
+from plantwatch.storage.scratch import materialize
 from plantwatch.storage.warehouse import Warehouse
-from plantwatch.streaming.base import BatchwiseJob, StreamJob, TopologyBound, cached
+from plantwatch.streaming.base import (
+    BatchwiseJob,
+    StreamJob,
+    TopologyBound,
+    cached,
+    keys_to_refresh,
+)
 
 
 def quarantine_messages(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
@@ -57,6 +66,11 @@ def record_messages(
         )
 
 
+def _partition_of(source: DataFrame) -> list[str]:
+    """The columns that tell whose offset `msg_offset` is, if the topic has partitions."""
+    return [name for name in PARTITION if name in source.columns]
+
+
 class ReadingsJob(StreamJob):
     """Appends every valid message as a typed, flagged reading. If `strict`, a bad line stops it."""
 
@@ -69,7 +83,7 @@ class ReadingsJob(StreamJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         valid = self._valid(parse_lines(source))
-        readings = valid.select("msg_offset", *READING_COLUMNS, "poll_time")
+        readings = valid.select("msg_offset", *READING_COLUMNS, "poll_time", *_partition_of(source))
         return readings.writeStream.format("parquet").option("path", self._location)
 
     def result(self) -> DataFrame:
@@ -105,10 +119,45 @@ class HouseholdJob(BatchwiseJob):
         return self.warehouse.read_households()
 
 
+class PartitionedHouseholdJob(BatchwiseJob):
+    """Keeps each modem's last reading from partitioned topics, with the message it came from.
+
+    Any partition may be fetched late or again. So the job keeps a modem's last reading of each
+    partition in `candidates`, and picks among these whenever the modem reports.
+    """
+
+    name = "partitioned_households"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        schema = f"{READING_DDL}, {ORIGIN_DDL}, received_at timestamp"
+        self.households = self._keyed_table("household_info", schema, key=["equip_addr"])
+        self.candidates = self._keyed_table(
+            "candidates",
+            f"{schema}, record_no bigint",
+            key=["equip_addr", *PARTITION],
+            order=["partition_offset", "~record_no"],
+        )
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        if "record_no" not in source.columns:
+            source = source.withColumn("record_no", F.lit(0))
+        return super().writer(source.drop("msg_offset"))
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        touched = self.candidates.upsert(message_readings(rows), batch).select("equip_addr")
+        candidates = self.candidates.read(matching=keys_to_refresh(self.households, touched))
+        self.households.upsert(last_of_any_partition(candidates), batch)
+
+    def result(self) -> DataFrame:
+        return self.households.read()
+
+
 class MappedReadingsJob(TopologyBound):
     """Appends each reading once per household line of its house, with the two devices above."""
 
     name = "mapped_readings"
+    house_column = "house_id"
     topology_schema = """
         line_no bigint, id string, house_id string, feeder_id string, second_id string
     """
@@ -125,7 +174,7 @@ class MappedReadingsJob(TopologyBound):
         return with_two_upstream(households(clean_lines(lines)), first_listed_devices(lines))
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        matched = message_readings(source).join(self.topology.read(), F.expr("hse_id = house_id"))
+        matched = message_readings(source).join(self.cached_topology(), F.expr("hse_id = house_id"))
         enriched = matched.selectExpr(
             "msg_offset",
             "line_no",
@@ -135,6 +184,7 @@ class MappedReadingsJob(TopologyBound):
             "id AS household_id",
             "feeder_id AS first_upstream_id",
             "second_id AS second_upstream_id",
+            *_partition_of(source),
         )
         return enriched.writeStream.format("parquet").option("path", self._location)
 
@@ -145,32 +195,38 @@ class MappedReadingsJob(TopologyBound):
 class DeduplicationJob(BatchwiseJob):
     """Keeps the first delivery of each modem and poll time, however much later a copy comes.
 
-    Copies are dropped within each batch and again across batches when the table is read or
-    compacted. So there is no state that grows, and no watermark beyond which a copy slips through.
+    Copies are dropped before they are written, by a look at the stored readings of the same poll
+    days. So there is no watermark beyond which a copy slips through, and reading is a plain scan.
     """
 
     name = "deduplication"
+    # A reading without a poll time cannot be told to be a copy, so its offset is part of its key.
+    _MEASUREMENT = ("equip_addr", "poll_time", "untimed_offset")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         schema = f"""
             msg_offset bigint, equip_addr string, poll_time timestamp, hse_id string,
-            {SNR} float, mer_flag int
+            {SNR} float, mer_flag int, poll_day date, untimed_offset bigint
         """
-        self.readings = self._table("readings", schema, merge=_first_deliveries)
+        self.readings = self._revisable_table("readings", schema, "poll_day", *self._MEASUREMENT)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        readings = message_readings(rows).select(self.readings.schema.names)
-        self.readings.append(_first_deliveries(readings), batch)
+        untimed_offset = F.expr("IF(poll_time IS NULL, msg_offset, NULL)")
+        keys = {"poll_day": utc_day("poll_time"), "untimed_offset": untimed_offset}
+        first, known = self._first_deliveries(message_readings(rows).withColumns(keys)), None
+        if self.readings.rows.is_written():
+            first = materialize(first)
+            known = self.readings.read(matching=first.select(*self._MEASUREMENT), before=batch)
+            known = materialize(known.transform(key_filter(first.select("poll_day"))))
+            first = self._first_deliveries(known.union(first))
+        self.readings.revise(known, first, batch)
 
     def result(self) -> DataFrame:
-        return self.readings.read()
-
+        return self.readings.read().drop("poll_day", "untimed_offset")
 
-def _first_deliveries(readings: DataFrame) -> DataFrame:
-    """A reading without a poll time cannot be told to be a copy, so it is a group of its own."""
-    marked = readings.withColumn("untimed", F.expr("IF(poll_time IS NULL, msg_offset, NULL)"))
-    return latest(marked, ["equip_addr", "poll_time", "untimed"], ["-msg_offset"]).drop("untimed")
+    def _first_deliveries(self, readings: DataFrame) -> DataFrame:
+        return latest(readings.select(self.readings.columns), self._MEASUREMENT, ["~msg_offset"])
 
 
 class PacketJob(BatchwiseJob):
@@ -182,16 +238,19 @@ class PacketJob(BatchwiseJob):
         super().__init__(warehouse)
         place = "packet_id bigint, line_index int"
         fault = "msg_value string, reason string, bad_position int"
-        each_row_once = partial(self._table, merge=DataFrame.distinct)
-        self.readings = each_row_once("readings", f"{place}, {READING_DDL}")
-        self.bad_lines = each_row_once("bad_lines", f"{place}, {fault}")
-        self.bad_packets = each_row_once("bad_packets", "packet_id bigint, payload binary")
+        self.packet_ids = self._table("packet_ids", "packet_id bigint", sort_by=["packet_id"])
+        self.readings = self._table("readings", f"{place}, {READING_DDL}")
+        self.bad_lines = self._table("bad_lines", f"{place}, {fault}")
+        self.bad_packets = self._table("bad_packets", "packet_id bigint, payload binary")
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows.select("packet_id", "payload").distinct()) as packets:
+        known = self.packet_ids.read(matching=rows.select("packet_id"), before=batch)
+        fresh = rows.select("packet_id", "payload").distinct().join(known, "packet_id", "left_anti")
+        with cached(fresh) as packets:
             parsed = parse_lines(packet_lines(packets).where("msg_value <> ''"))
             side_by_side(
                 self.spark,
+                lambda: self.packet_ids.append(packets, batch),
                 lambda: self.readings.append(accepted(parsed), batch),
                 lambda: self.bad_lines.append(rejected(parsed), batch),
                 lambda: self.bad_packets.append(undecodable_packets(packets), batch),

@@ -12,7 +12,6 @@ from plantwatch.operators.devices import current_devices
 from plantwatch.operators.health import links_around, main_households, with_health_flag
 from plantwatch.operators.keyed import counted_keys, latest
 from plantwatch.operators.readings import message_readings
-from plantwatch.storage.tables import COMPACT_AFTER
 from plantwatch.storage.warehouse import Warehouse
 from plantwatch.streaming.base import BatchwiseJob, TopologyBound, keys_to_refresh
 from plantwatch.streaming.ingest import record_messages
@@ -27,7 +26,7 @@ class HouseCounterJob(TopologyBound, BatchwiseJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.marks = self._table(
-            "marks", counters.MODEM_MARKS, merge=counters.merge_marks, compact_after=COMPACT_AFTER
+            "marks", counters.MODEM_MARKS, merge=counters.merge_marks, sort_by=["hse_id"]
         )
         self.houses = self._keyed_table("houses", counters.HOUSE_COUNTERS, key=["hse_id"])
 
@@ -62,8 +61,8 @@ class FeederCounterJob(HouseCounterJob):
         touched = keys_to_refresh(self.feeders, self._count_houses(rows, batch, slot_of_arrival()))
         homes, needed = self.topology.read(), None
         if touched is not None:
-            links = homes.selectExpr("*", "coalesce(feeder_id, household_id) AS device_id")
-            homes, needed = links_around(links, touched)
+            device = "coalesce(feeder_id, household_id) AS device_id"
+            homes, needed = links_around(self.cached_topology().selectExpr("*", device), touched)
         houses = self.houses.read(matching=needed).join(homes, "hse_id")
         feeders = self.feeders.upsert(counters.feeder_counters(houses), batch)
         self._write_flags(houses, feeders, batch)

@@ -1,11 +1,12 @@
 """The monitoring job: readings in, red and green flags out, on three levels of the device tree.
 
-The state is a keyed table with each house modem's last flag. A micro-batch upserts it and recounts
-only the houses or devices that it affects. Counts are recomputed rather than added to, so a batch
-that is repeated, cut elsewhere or out of order leads to the same tables.
+The state is each house modem's last flag, and each device's counts. A micro-batch looks up the
+modems that it names, and passes only their changes up through the cached links. It reads and
+writes what it touches, however many other modems share a house or a device with them.
 """
 
 import threading
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +21,60 @@ from plantwatch.operators.health import (
     house_counts,
     house_links,
     house_modems,
+    house_moves,
     level_totals,
     links_along_paths,
-    links_around,
     with_health_flag,
 )
-from plantwatch.operators.keyed import counted_keys, latest
+from plantwatch.operators.keyed import key_filter, latest, sums
 from plantwatch.operators.readings import housed, message_readings, poll_readings
+from plantwatch.storage.scratch import materialize, materialize_measuring
+from plantwatch.storage.tables import KeyedTable
 from plantwatch.storage.warehouse import BEFORE_ANY_MESSAGE, Warehouse
-from plantwatch.streaming.base import BatchwiseJob, TopologyBound, keys_to_refresh
+from plantwatch.streaming.base import BatchwiseJob, TopologyBound, cached
 from plantwatch.streaming.ingest import record_messages
 
 _HOUSES = "hse_id string, modems bigint, red bigint"
 
 
-class HealthMonitor(TopologyBound, BatchwiseJob):
+class _ModemCountJob(BatchwiseJob):
+    """Keeps counts of modems in step with each house modem's last flag.
+
+    The flags are written last, and changes are measured against them. So a batch that is repeated,
+    cut elsewhere or out of order leads to the same counts.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.modems = self._modem_flags_table()
+
+    @abstractmethod
+    def _count(self, moves: DataFrame, batch: str) -> None:
+        """Take in how many `modems` and `red` ones each house has gained."""
+
+    def _take_in(self, last_readings: DataFrame, batch: str) -> None:
+        readings = housed(last_readings).select(self.modems.schema.names)
+        if self.modems.is_written():
+            known = self.modems.read(matching=readings.select(*HOUSE_MODEM))
+            moves, moved_houses = materialize_measuring(house_moves(known, readings), "count(*)")
+            if moved_houses:
+                self._count(moves, batch)
+        else:
+            self._count(house_counts(readings), batch)
+        self.modems.append(readings, batch)
+
+
+def _add_counts(table: KeyedTable, moves: DataFrame, batch: str) -> DataFrame:
+    """Add to `modems` and `red`; returns all rows that share the first key column with a move."""
+    counts = moves.select(table.schema.names)
+    if table.is_written():
+        counts = materialize(counts)
+        known = table.read(matching=counts.select(table.key[0]), before=batch)
+        counts = known.union(counts).groupBy(table.key).agg(*sums("modems", "red"))
+    return table.upsert(counts, batch)
+
+
+class HealthMonitor(TopologyBound, _ModemCountJob):
     """Keeps the household table and the flags of the lookup table current.
 
     Its topology can be switched at any time, even between two batches of a running job. Houses
@@ -47,7 +87,6 @@ class HealthMonitor(TopologyBound, BatchwiseJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.modems = self._modem_flags_table()
         self.devices = self._keyed_table("devices", DEVICE_COUNTS, key=DEVICE_LEVEL)
         self._turn = threading.Lock()
 
@@ -63,6 +102,7 @@ class HealthMonitor(TopologyBound, BatchwiseJob):
         """Set or switch the topology, given the rows of `house_links`."""
         with self._turn:
             links = self.topology.replace(links)
+            self.release_topology()
             if self.modems.is_written():
                 counts = self.devices.replace(level_totals(links, house_counts(self.modems.read())))
                 self.warehouse.lookup.restate_flags(_highest_level_flags(counts))
@@ -73,7 +113,7 @@ class HealthMonitor(TopologyBound, BatchwiseJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         with self._turn:
-            record_messages(self.warehouse, rows, batch, lambda last: self._roll_up(last, batch))
+            record_messages(self.warehouse, rows, batch, lambda last: self._take_in(last, batch))
 
     def result(self) -> DataFrame:
         """The whole state: counts and flag of every device at each level at which it has modems."""
@@ -82,21 +122,13 @@ class HealthMonitor(TopologyBound, BatchwiseJob):
     def _condense_topology(self, lines: DataFrame) -> DataFrame:
         return house_links(current_devices(lines))
 
-    def _roll_up(self, last_readings: DataFrame, batch: str) -> None:
-        touched = self.modems.append(housed(last_readings), batch)
-        links, needed = self.topology.read(), None
+    def _count(self, moves: DataFrame, batch: str) -> None:
+        links = self.topology.read()
         if self.devices.is_written():
-            links, needed = links_around(links, self._changed_houses(touched, batch))
-        houses = house_counts(self.modems.read(matching=needed))
-        counts = self.devices.upsert(level_totals(links, houses), batch)
+            links = self.cached_topology().transform(key_filter(moves.select("hse_id")))
+        counts = _add_counts(self.devices, level_totals(links, moves), batch)
         self.warehouse.lookup.set_flags(_highest_level_flags(counts), batch)
 
-    def _changed_houses(self, touched: DataFrame, batch: str) -> DataFrame:
-        """The houses with a modem that is new or shows another flag; few readings bring either."""
-        known = self.modems.read(matching=touched.select(*HOUSE_MODEM), before=batch)
-        news = touched.join(known, [*HOUSE_MODEM, "mer_flag"], "left_anti")
-        return counted_keys(news.select("hse_id"))
-
 
 def _highest_level_flags(counts: DataFrame) -> DataFrame:
     """The lookup table shows a device by the highest level at which it has modems."""
@@ -104,14 +136,13 @@ def _highest_level_flags(counts: DataFrame) -> DataFrame:
     return latest(flags, ["id"], ["topology_level"])
 
 
-class HouseStateJob(BatchwiseJob):
+class HouseStateJob(_ModemCountJob):
     """Keeps every house's count of modems and red modems, optionally starting from the polls."""
 
     name = "house_state"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.modems = self._modem_flags_table()
         self.houses = self._keyed_table("houses", _HOUSES, key=["hse_id"])
         self.initial_houses = self._table("initial_houses", _HOUSES)
 
@@ -125,12 +156,15 @@ class HouseStateJob(BatchwiseJob):
         self.initial_houses.replace(house_counts(loaded))
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        touched = self.modems.upsert(housed(message_readings(rows)), batch).select("hse_id")
-        modems = self.modems.read(matching=keys_to_refresh(self.houses, touched))
-        self.houses.upsert(house_counts(modems), batch)
+        readings = message_readings(rows).select(self.modems.schema.names)
+        with cached(latest(readings, HOUSE_MODEM, ["msg_offset"])) as last_readings:
+            self._take_in(last_readings, batch)
 
     def result(self) -> DataFrame:
         """Each house's counts and flag, and the flag with which it was bootstrapped, if it was."""
         initial = with_health_flag(self.initial_houses.read())
         initial = initial.selectExpr("hse_id", "mer_flag AS initial_flag")
         return with_health_flag(self.houses.read()).join(initial, "hse_id", "left")
+
+    def _count(self, moves: DataFrame, batch: str) -> None:
+        _add_counts(self.houses, moves, batch)

@@ -1,12 +1,19 @@
-"""Jobs that report once per batch, where a batch is a 10-second slot of arrival time."""
+"""Jobs that report once per batch, where a batch is a 10-second slot of arrival time.
+
+A trigger may fire in the middle of a slot, so a slot's output is appended only when the slot has
+closed. A message for a closed slot is never dropped: it is worked into the history of its own
+modem and devices, or of its own slot, and only the rows that it alters are corrected.
+"""
 
 from abc import abstractmethod
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
-from plantwatch.functions.times import slot_start
+from plantwatch.functions.times import slot_of_arrival, slot_start
 from plantwatch.operators.devices import current_devices
 from plantwatch.operators.health import (
     DEVICE_COUNTS,
@@ -14,65 +21,126 @@ from plantwatch.operators.health import (
     HOUSE_LINKS,
     HOUSE_MODEM,
     LEVELS,
+    MODEM_FLAGS,
     house_links,
-    links_around,
     with_health_flag,
 )
-from plantwatch.operators.keyed import attach, latest
+from plantwatch.operators.keyed import attach, latest, sums, top_per_key
 from plantwatch.operators.readings import housed, message_readings, parse_lines
-from plantwatch.operators.timeline import count_changes, level_timeline
+from plantwatch.operators.timeline import count_changes, net_changes, running_counts
 from plantwatch.schemas import READING_DDL
-from plantwatch.storage.scratch import materialize
+from plantwatch.storage.scratch import materialize, materialize_measuring
 from plantwatch.storage.warehouse import Warehouse
-from plantwatch.streaming.base import TopologyBound
-from plantwatch.streaming.ordered import OPEN_SLOTS, OrderedJob, Step
+from plantwatch.streaming.base import BatchwiseJob, TopologyBound
+from plantwatch.streaming.history import KeyHistory, Revision
+
+OPEN_SLOTS = 2
+
+
+class SlotJob(BatchwiseJob):
+    """A job that is handed whole slots. The events of the others are `waiting`.
+
+    A slot closes once the last message by offset lies `open_slots` or more after it, so a stamp
+    from the future closes nothing for good. The end of a bounded run closes all slots.
+    """
+
+    event_columns: str
+
+    def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
+        super().__init__(warehouse)
+        if open_slots < 1:
+            raise ValueError(f"at least one slot must stay open, not {open_slots}")
+        self._open_slots = open_slots
+        self._event_schema = f"slot bigint, msg_offset bigint, {self.event_columns}"
+        self.waiting = self._table("waiting", self._event_schema)
+
+    @abstractmethod
+    def _events(self, messages: DataFrame) -> DataFrame:
+        """Turn each message, which has its `slot` already, into an event."""
+
+    @abstractmethod
+    def _close(self, events: DataFrame, step: str) -> None:
+        """Write the output for stored events. `step` is the label for the writes."""
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        waiting = self.waiting.read()
+        arrivals = self._events(rows.withColumn("slot", slot_of_arrival())).select(waiting.columns)
+        events, current = materialize_measuring(waiting.union(arrivals), "max_by(slot, msg_offset)")
+        is_open = F.col("slot") > current - self._open_slots
+        self._advance(events.where(~is_open), events.where(is_open))
 
+    def catch_up(self, source: DataFrame) -> None:
+        super().catch_up(source)
+        self.close_all_slots()
 
-class _RollupHistoryJob(TopologyBound, OrderedJob):
-    """Follows the counts of every device from slot to slot."""
+    def close_all_slots(self) -> None:
+        """Report the open slots too. The job must not be running."""
+        waiting = self.waiting.read()
+        if not waiting.isEmpty():
+            self._advance(waiting, waiting.limit(0))
+
+    def _advance(self, due: DataFrame, still_open: DataFrame) -> None:
+        # Only the last write changes the label, so any next step takes a failed one's place.
+        self._close(due, f"step-{self.waiting.version()}")
+        self.waiting.replace(still_open)
+
+
+class _RollupHistoryJob(TopologyBound, SlotJob):
+    """Follows the counts of every device from slot to slot, by their changes alone."""
 
-    position = "slot"
     event_columns = "hse_id string, equip_addr string, mer_flag int"
     topology_schema = HOUSE_LINKS
-    levels: tuple[int, ...]
+    levels = LEVELS
 
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
         super().__init__(warehouse, open_slots=open_slots)
-        self.modems = self._modem_flags_table()
+        by_slot = partial(KeyHistory, self._table, position="slot")
+        flags = f"{MODEM_FLAGS}, slot bigint"
+        changes = "device_id string, topology_level int, slot bigint, joined bigint, moved bigint"
+        self.modems = by_slot("modems", flags, keys=HOUSE_MODEM, condense=_flag_in_force)
+        self.devices = by_slot("devices", changes, keys=DEVICE_LEVEL, condense=_changes_so_far)
 
     @abstractmethod
-    def _report(self, step: Step, timeline: DataFrame) -> None:
-        """Write the output, given the new rows of `level_timeline`."""
+    def _report(self, timeline: Revision, slots: DataFrame, step: str) -> None:
+        """Write the output, given the `running_counts` that changed and each slot at each level."""
+
+    def snapshot(self) -> DataFrame:
+        """The counts and flag of every device and level after the latest closed slot."""
+        changes = self.devices.digest.read()
+        return with_health_flag(changes.selectExpr(*DEVICE_LEVEL, "joined modems", "moved red"))
 
     def _condense_topology(self, lines: DataFrame) -> DataFrame:
         return house_links(current_devices(lines), self.levels)
 
-    def events(self, messages: DataFrame) -> DataFrame:
-        """Every message is an event, since it marks its slot as used; a bad one has no house."""
+    def _events(self, messages: DataFrame) -> DataFrame:
+        """A bad message marks its slot as used all the same, but has no house."""
         return parse_lines(messages).withColumn("hse_id", F.expr("IF(valid, hse_id, NULL)"))
 
-    def advance(self, step: Step) -> None:
-        readings = housed(step.events)
-        timeline = self._timeline(step, readings)
-        last_settled = latest(readings.where(step.is_settled), HOUSE_MODEM, ["msg_offset"])
-        side_by_side(
-            self.spark,
-            lambda: self._report(step, timeline),
-            lambda: step.save(self.modems, last_settled),
-        )
+    def _close(self, events: DataFrame, step: str) -> None:
+        flags = self.modems.add(_closing_flags(housed(events)), step).map(_closing_flags)
+        changes = flags.map(partial(count_changes, period="slot", order="msg_offset"))
+        by_house = net_changes(changes.difference("joined", "moved"), "hse_id", "slot")
+        linked = attach(by_house, self.cached_topology(), ["hse_id"])
+        by_device = self.devices.add(net_changes(linked, *DEVICE_LEVEL, "slot"), step)
+        level = F.explode(F.lit(list(self.levels)))
+        slots = events.select("slot").distinct().withColumn("topology_level", level)
+        self._report(by_device.map(partial(running_counts, period="slot")), slots, step)
 
-    def _timeline(self, step: Step, readings: DataFrame) -> DataFrame:
-        closing = latest(readings, [*HOUSE_MODEM, "slot"], ["msg_offset"])
-        links = self.topology.read()
-        if step.from_nothing:
-            # Most readings change nothing. They matter only for revising provisional output.
-            changes = count_changes(closing, "slot", "msg_offset").where("joined > 0 OR moved <> 0")
-        else:
-            links, needed = links_around(links, readings)
-            known = step.recall(self.modems, needed)
-            closing = closing.unionByName(known.withColumn("slot", F.lit(step.start - 1)))
-            changes = count_changes(closing, "slot", "msg_offset")
-        return step.unreported(level_timeline(changes, links, "slot"))
+
+def _closing_flags(readings: DataFrame) -> DataFrame:
+    return latest(readings, [*HOUSE_MODEM, "slot"], ["msg_offset"])
+
+
+def _flag_in_force(flags: DataFrame) -> DataFrame:
+    return flags.groupBy(*HOUSE_MODEM).agg(
+        F.expr("max(msg_offset) AS msg_offset"),
+        F.expr("max_by(mer_flag, msg_offset) AS mer_flag"),
+        F.expr("max(slot) AS slot"),
+    )
+
+
+def _changes_so_far(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*DEVICE_LEVEL).agg(F.expr("max(slot) AS slot"), *sums("joined", "moved"))
 
 
 class AlertJob(_RollupHistoryJob):
@@ -83,11 +151,13 @@ class AlertJob(_RollupHistoryJob):
 
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
         super().__init__(warehouse, open_slots)
-        self.alerts = self._output_table("alerts", f"slot bigint, alert string, {DEVICE_COUNTS}")
+        schema = f"slot bigint, alert string, {DEVICE_COUNTS}"
+        self.alerts = self._revisable_table("alerts", schema, "slot", *DEVICE_LEVEL)
 
-    def _report(self, step: Step, timeline: DataFrame) -> None:
+    def _report(self, timeline: Revision, slots: DataFrame, step: str) -> None:
         alert = F.expr("IF(is_red, 'raised', 'cleared')")
-        step.report(self.alerts, timeline.where("is_red <> was_red").withColumn("alert", alert))
+        turns = timeline.map(lambda rows: rows.where("is_red <> was_red").withColumn("alert", alert))
+        self.alerts.revise(*turns, step)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*DEVICE_LEVEL, slot_start(), "alert", "modems", "red")
@@ -100,37 +170,17 @@ class SnapshotJob(_RollupHistoryJob):
     """
 
     name = "snapshots"
-    levels = LEVELS
 
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
         super().__init__(warehouse, open_slots)
-        self.devices = self._keyed_table("devices", DEVICE_COUNTS, key=DEVICE_LEVEL)
-        self.moves = self._output_table(
-            "moves", "slot bigint, topology_level int, appeared bigint, reddened bigint"
-        )
+        schema = "slot bigint, topology_level int, appeared bigint, reddened bigint"
+        self.moves = self._table("moves", schema, merge=self._totals)
 
-    def _report(self, step: Step, timeline: DataFrame) -> None:
-        slots = step.events.select("slot").distinct()
-        every_level = slots.withColumn("topology_level", F.explode(F.lit(list(self.levels))))
-        timeline = materialize(timeline)
-        moves = (
-            timeline.unionByName(every_level, allowMissingColumns=True)
-            .groupBy("slot", "topology_level")
-            .agg(
-                F.expr("count_if(is_new) AS appeared"),
-                F.expr("count_if(is_red) - count_if(was_red) AS reddened"),
-            )
-        )
-        closing = latest(timeline, DEVICE_LEVEL, ["slot"])
-        side_by_side(
-            self.spark,
-            lambda: step.report(self.moves, moves),
-            lambda: step.save(self.devices, closing),
-        )
-
-    def snapshot(self) -> DataFrame:
-        """The counts and flag of every device and level after the latest batch."""
-        return with_health_flag(self.devices.read())
+    def _report(self, timeline: Revision, slots: DataFrame, step: str) -> None:
+        counts = ["int(is_new) AS appeared", "int(is_red) - int(was_red) AS reddened"]
+        moves = timeline.map(lambda rows: rows.selectExpr(*slots.columns, *counts))
+        moves = moves.difference("appeared", "reddened").union(slots.selectExpr("*", "0", "0"))
+        self.moves.append(self._totals(moves), step)
 
     def result(self) -> DataFrame:
         so_far = Window.partitionBy("topology_level").orderBy("slot")
@@ -141,43 +191,116 @@ class SnapshotJob(_RollupHistoryJob):
             F.sum("reddened").over(so_far).alias("red_devices"),
         )
 
+    @staticmethod
+    def _totals(moves: DataFrame) -> DataFrame:
+        return moves.groupBy("slot", "topology_level").agg(*sums("appeared", "reddened"))
+
+
+class StatePreviewJob(_RollupHistoryJob):
+    """Keeps the first devices of each level after every batch, and prints them if asked to `show`.
+
+    No device ever leaves the state. So those to show are among the ones shown before and the
+    first that each slot changes, and the rest of the state is never read.
+    """
+
+    name = "state_preview"
+    _PLACES = "slot bigint, topology_level int, place int, device_id string"
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        row_limit: int = 10,
+        show: bool = False,
+        open_slots: int = OPEN_SLOTS,
+    ):
+        super().__init__(warehouse, open_slots)
+        self._row_limit, self._show = row_limit, show
+        self.slots = self._table("slots", "slot bigint, topology_level int")
+        schema = f"{self._PLACES}, modems bigint, red bigint"
+        self.previews = self._revisable_table("previews", schema, "slot", "topology_level", "place")
+
+    def _report(self, timeline: Revision, slots: DataFrame, step: str) -> None:
+        (first,) = self.slots.append(slots, step).agg(F.min("slot")).first()
+        slots, is_affected = self.slots.read(), F.col("slot") >= first
+        (previous,) = slots.where(~is_affected).agg(F.max("slot")).first()
+        old = self.previews.read(before=step).where(is_affected | (F.col("slot") == previous))
+        changed = top_per_key(timeline.new, slots.columns, ["device_id"], self._row_limit)
+        seen = changed.select(*slots.columns, "device_id")
+        seen = seen.union(old.select(seen.columns))
+        seen = seen.unionByName(slots.where(is_affected), allowMissingColumns=True)
+        first_ids = partial(_first_ids_so_far, self._row_limit)
+        places = seen.groupBy("topology_level").applyInPandas(lambda s: first_ids(s), self._PLACES)
+        places = materialize(places.where(is_affected))
+
+        changes = self.devices.log.read(matching=places.select(*DEVICE_LEVEL))
+        asked = places.selectExpr(*DEVICE_LEVEL, "slot", "0 AS joined", "0 AS moved")
+        counted = places.join(running_counts(changes.union(asked), "slot"), [*DEVICE_LEVEL, "slot"])
+        written = self.previews.revise(old.where(is_affected), counted, step)
+        if self._show:
+            newest_first = written.orderBy(F.desc("slot"), "topology_level", "place")
+            self._shown(newest_first).show(len(self.levels) * self._row_limit, truncate=False)
+
+    def result(self) -> DataFrame:
+        return self._shown(self.previews.read())
+
+    @staticmethod
+    def _shown(previews: DataFrame) -> DataFrame:
+        return with_health_flag(previews.select(slot_start(), *previews.drop("slot").columns))
 
-class BatchGateJob(OrderedJob):
+
+def _first_ids_so_far(limit: int, seen: pd.DataFrame) -> pd.DataFrame:
+    """Walk through one level's slots, each with a few ids, and place the smallest ones so far."""
+    first, places = [], []
+    for (slot, level), ids in seen.groupby(["slot", "topology_level"])["device_id"]:
+        first = sorted({*first, *ids.dropna()})[:limit]
+        places += [(slot, level, place, device_id) for place, device_id in enumerate(first, 1)]
+    return pd.DataFrame(places, columns=["slot", "topology_level", "place", "device_id"])
+
+
+class BatchGateJob(SlotJob):
     """Strict ingest: one malformed line fails its whole batch, but not the batches after it.
 
     `readings` gets the accepted batches, `held_back` all messages of the failed ones.
     """
 
     name = "batch_gate"
-    position = "slot"
     event_columns = "received_at timestamp, msg_value string, invalid boolean"
 
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
         super().__init__(warehouse, open_slots)
-        self.fates = self._output_table(
-            "fates",
-            "slot bigint, messages bigint, invalid_messages bigint, first_invalid_offset bigint"
-        )
-        self.readings = self._output_table("readings", f"msg_offset bigint, {READING_DDL}")
-        self.held_back = self._output_table(
-            "held_back", "msg_offset bigint, received_at timestamp, msg_value string"
-        )
+        fates = "slot bigint, messages bigint, invalid_messages bigint, first_invalid_offset bigint"
+        readings = f"{self._event_schema}, {READING_DDL}"
+        self.fates = self._revisable_table("fates", fates, "slot")
+        self.readings = self._revisable_table("readings", readings, "slot", "msg_offset")
+        self.held_back = self._revisable_table("held_back", self._event_schema, "slot", "msg_offset")
 
-    def events(self, messages: DataFrame) -> DataFrame:
+    def _events(self, messages: DataFrame) -> DataFrame:
         return parse_lines(messages).withColumn("invalid", F.expr("NOT valid"))
 
-    def advance(self, step: Step) -> None:
-        fates = step.events.groupBy("slot").agg(
+    def _close(self, events: DataFrame, step: str) -> None:
+        judged = self.fates.read(matching=events.select("slot"), before=step)
+        was_passed = was_held = None
+        if judged.isEmpty():
+            judged = None
+        else:
+            was_passed = self.readings.read(matching=judged.select("slot"), before=step)
+            was_held = self.held_back.read(matching=judged.select("slot"), before=step)
+            events = events.union(was_passed.select(events.columns)).union(was_held)
+        events = materialize(events.distinct())
+        fates = events.groupBy("slot").agg(
             F.expr("count(*) AS messages"),
             F.expr("count_if(invalid) AS invalid_messages"),
             F.expr("min(IF(invalid, msg_offset, NULL)) AS first_invalid_offset"),
         )
-        failed = step.report(self.fates, fates).where("invalid_messages > 0").select("slot")
-        passed = attach(step.events, failed, ["slot"], "left_anti")
+        failed = fates.where("invalid_messages > 0").select("slot")
+        held = attach(events, failed, ["slot"], "left_semi")
+        passed = attach(events, failed, ["slot"], "left_anti").selectExpr("*", "msg_value AS line")
+        passed = message_readings(passed).withColumnRenamed("line", "msg_value")
         side_by_side(
             self.spark,
-            lambda: step.report(self.readings, message_readings(passed)),
-            lambda: step.report(self.held_back, attach(step.events, failed, ["slot"], "left_semi")),
+            lambda: self.fates.revise(judged, fates, step),
+            lambda: self.readings.revise(was_passed, passed, step),
+            lambda: self.held_back.revise(was_held, held, step),
         )
 
     def result(self) -> DataFrame:

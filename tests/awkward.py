@@ -31,6 +31,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "flag_writes": _flag_writes(random, ids),
         "device_requests": numbered((START, asked) for asked in _requested(random, ids)),
         "bank_lines": numbered((_bank_line(random),) for _ in range(200)),
+        "topic_records": numbered(_topic_records(random)),
     }
 
 
@@ -122,6 +123,17 @@ def _messages(random: Random) -> list[tuple]:
     return rows
 
 
+def _topic_records(random: Random) -> list[tuple]:
+    """Offsets repeat and lack, times tie and step back, and few modems are heard to the end."""
+    rows = []
+    for minute in [*random.choices(range(26, 30), k=400), *[50] * 15]:
+        moment, partition = START + timedelta(minutes=minute), random.choice([0, 0, 1, 2000])
+        offset = 2**32 - 50 + random.randrange(100)
+        rows.append((random.choice(["", "a", "B"]), partition, offset, moment, _line(random, moment)))
+    random.shuffle(rows)
+    return rows
+
+
 def _packets(random: Random) -> list[tuple]:
     rows = []
     for packet_id in range(40):

@@ -40,6 +40,7 @@ def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     naive = pa.timestamp("us")
     types = [naive if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    types = [pa.list_(kind.value_type) if pa.types.is_list(kind) else kind for kind in types]
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 

@@ -70,6 +70,12 @@ def test_from_the_exports_to_the_dashboard(run, tmp_path):
     run("obsolete --warehouse @w")
     assert [row[0] for row in run(f"{red} --warehouse @w")] == ["amp", "home1", "home2", "tap"]
     assert ["tap", "1", "2", "1", "1.0"] in run("result health --warehouse @w")
+    assert [row[3] for row in run("device-map tap --warehouse @w")] == [
+        "[home2, tap]",
+        "[home3, tap]",
+        "[tap, amp]",
+    ]
+    assert [row[2] for row in run("device-map tap --drawing route --warehouse @w")] == ["tap", "amp"]
     relatives = run("device tap --relatives --warehouse @w")
     assert [(row[1], row[3], row[-1]) for row in relatives] == [
         ("ancestor", "amp", "red"),
@@ -83,10 +89,18 @@ def test_monitoring_by_the_household_map(run, tmp_path):
     run("map-households --topology @plant.csv --output @mapped --one-line")
     assert lines_in(tmp_path / "mapped" / "map")[0] == "home1,H1,,40.5,,,tap_tap|amp_amplifier"
     run("publish --polls @polls.csv --folder @topic")
-    run("monitor --folder @topic --warehouse @w --household-map @mapped/map --once")
+    run("monitor --folder @topic --warehouse @w --household-map @mapped --once")
     assert ["amp", "2", "3", "1", "0.0"] in run("result health --warehouse @w")
 
 
+def test_every_column_of_an_export_reaches_the_device_json(run, tmp_path):
+    (tmp_path / "wide.csv").write_text("Pole no.,upstream_device_id,NODE_PATH,ID\n 7,,stale,amp\n")
+    run("export-devices --topology @wide.csv --output @export")
+    assert list(map(json.loads, lines_in(tmp_path / "export" / "devices"))) == [
+        {"Pole no.": " 7", "UPSTREAM_DEVICE_ID": "", "ID": "amp", "NODE_PATH": "", "CHILDREN": {}}
+    ]
+
+
 def test_flaws_of_an_export_are_pointed_out(run, tmp_path, caplog):
     (tmp_path / "flawed.csv").write_text("ID,UPSTREAM_DEVICE_ID\np,q\nq,p\n")
     run("export-devices --topology @flawed.csv --output @export")

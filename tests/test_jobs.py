@@ -7,7 +7,7 @@ import pytest
 from plantwatch.jobs import households, lookup
 from plantwatch.jobs.archive import ReadingsArchive
 from plantwatch.jobs.bank import load_bank
-from plantwatch.jobs.topology import export_devices, map_households
+from plantwatch.jobs.topology import export_devices, map_households, mapped_paths
 from plantwatch.operators.devices import current_devices
 from plantwatch.plans import dashboard
 from plantwatch.reports import bank
@@ -32,6 +32,22 @@ def test_exports_report_nameless_lines_loops_and_gaps(spark, tmp_path):
     assert written("broken", "stop_id", "problem") == [("?", "unknown_id"), ("q", "loop")]
 
 
+def test_ids_and_types_with_separators_survive_the_map_and_the_json(spark, warehouse, tmp_path):
+    taps = [device("tap_1", "a|b", device_type="tap|old"), device("tap_2", "a|b"), device("a|b")]
+    twins = [device("x", device_type="y_z"), device("x_y", device_type="z")]
+    homes = [device("one", "tap_1", "H1"), device("two", "tap_2", "H2"), device("odd", "x", "H3")]
+    lines = topology(spark, *taps, *twins, *homes)
+    map_households(lines, str(tmp_path))
+    assert as_rows(mapped_paths(warehouse, str(tmp_path))) == [
+        ("odd", "H3", []),
+        ("one", "H1", ["tap_1", "a|b"]),
+        ("two", "H2", ["tap_2", "a|b"]),
+    ]
+    assert as_rows(warehouse.quarantine("household_map").read()) == [("odd", "H3", "x_y_z")]
+    lookup.load_device_json(warehouse, export_devices(lines, str(tmp_path)))
+    assert warehouse.lookup.read().where("id = 'one'").first().path == ["tap_1", "a|b"]
+
+
 def test_loading_json_twice_keeps_the_last_line_of_each_id(warehouse, tmp_path):
     # The cut line and the one without an id are made up for the test.
     unreadable = ['{"ID": "b", "NODE_', '{"ID": ""}']
@@ -101,6 +117,20 @@ def test_the_archive_adds_late_rows_to_a_day_but_no_row_twice(spark, tmp_path):
     assert (tmp_path / "readings" / "poll_day=2024-03-01").is_dir()
 
 
+def test_the_archive_keeps_the_same_line_of_two_exports(spark, tmp_path):
+    archive = ReadingsArchive(spark, str(tmp_path))
+    for export in (record(poll_time=""), record(poll_time="", snr=RED)):
+        archive.add(polls(spark, export))
+    assert as_rows(archive.read().select("poll_no", "mer_flag")) == [(1, 0), (1, 1)]
+
+
+@pytest.mark.parametrize("device_id", ["ring2", "a|b"])
+def test_one_device_gets_the_same_map_as_in_bulk(spark, data_dirs, device_id):
+    in_bulk = dashboard.stored_device_map(spark, data_dirs["awkward"])
+    alone = dashboard.stored_device_map(spark, data_dirs["awkward"], device_id)
+    assert_same(alone, in_bulk.where(in_bulk.selected_id == device_id))
+
+
 @pytest.mark.parametrize("device_id", ["ring2", "'; --", "stranger", " root"])
 def test_one_device_gets_the_same_answer_as_in_bulk(spark, data_dirs, device_id):
     in_bulk = dashboard.device_explorer(spark, data_dirs["awkward"])

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from plantwatch.jobs.lookup import load_devices
 from plantwatch.operators.devices import current_devices
 from plantwatch.sources.topics import FolderTopic
+from plantwatch.storage.warehouse import Warehouse
 from plantwatch.streaming.changes import CounterChangeJob, SpellJob
 from plantwatch.streaming.ingest import ReadingsJob
 from plantwatch.streaming.legacy import LegacyMonitor, SecondLevelCounterJob
@@ -113,20 +114,38 @@ def test_legacy_flags_land_one_device_too_low(warehouse, plant, feed, job_type,
     assert flags(warehouse) == expected
 
 
-def test_a_slot_that_a_trigger_cut_in_two_is_revised(spark, warehouse, plant):
-    alerts, snapshots = AlertJob(warehouse), SnapshotJob(warehouse)
+def test_nothing_of_a_slot_is_published_before_it_closes(spark, warehouse, plant):
+    alerts, snapshots = AlertJob(warehouse, open_slots=1), SnapshotJob(warehouse, open_slots=1)
     for job in (alerts, snapshots):
         job.use_topology(plant)
         job.process(messages(spark, message(1, 0), message(2, 11, snr=RED)), "first")
-    assert alerts.result().count() == 2
-    for job in (alerts, snapshots):
-        job.process(messages(spark, message(3, 19)), "second")
-    assert alerts.result().count() == 0
+        job.process(messages(spark, message(3, 19), message(4, 25, snr=RED)), "second")
+    assert alerts.alerts.rows.read().count() == 0
     assert as_rows(snapshots.snapshot().select("modems", "red")) == [(1, 0)] * 3
+    alerts.close_all_slots()
+    assert as_rows(alerts.result().select("device_id", "red")) == [("amp", 1), ("tap", 1)]
+
+
+def test_a_late_reading_joins_two_expired_spells(warehouse, feed):
+    job = SpellJob(warehouse)
+    feed(job, message(1, 0), message(2, 100), message(3, 300), message(4, 900, "M3", "H2"))
+    feed(job, message(5, 50, "M2"), message(2, 100), message(6, 910, "M3", "H2"))
+    assert as_rows(job.result().select("readings", "modems")) == [(1, 1), (2, 1), (3, 2)]
+    assert job.spells.withdrawals.read().count() == 2
+
+
+def test_sql_of_another_session_sees_each_finished_batch(spark, tmp_path, plant, feed):
+    job = HealthMonitor(Warehouse(spark, str(tmp_path / "tables"), database="followed"))
+    job.use_topology(plant)
+    notebook, red_ids = spark.newSession(), "SELECT id FROM followed.lookup WHERE mer_flag = 1"
+    feed(job, *ONE_RED_OF_FOUR)
+    assert as_rows(notebook.sql(red_ids)) == [("home1",)]
+    feed(job, message(5, 20, "M1", "H1"), message(6, 20, "M2", "H2", RED))
+    assert as_rows(notebook.sql(red_ids)) == [("home2",)]
 
 
 def test_an_idle_house_is_forgotten_after_more_than_the_timeout(warehouse, feed):
-    job = SpellJob(warehouse, open_slots=1)
+    job = SpellJob(warehouse)
     feed(job, message(1, 0, snr=RED), message(2, 60, "M2"), message(3, 120.001, "M2"))
     feed(job, message(4, 400, "M3", "H2"), message(5, 420, "M3", "H2"))
     spells = job.result().select("hse_id", "readings", "modems", "red")

@@ -37,11 +37,13 @@ DEFINITIONS = {
     monitoring.health_state_restart: monitoring_sql.LEVEL_STATE,
     monitoring.topology_refresh_stream: monitoring_sql.LEVEL_STATE_AFTER_UPDATES,
     monitoring.household_map_health_stream: monitoring_sql.LEVEL_STATE_BY_HOUSEHOLD_MAP,
+    monitoring.live_dashboard_stream: monitoring_sql.OVERVIEWS_BY_STAGE,
     monitoring.export_replay_health: monitoring_sql.RED_DEVICES_AFTER_REPLAY,
     monitoring.house_state_bootstrap: monitoring_sql.BOOTSTRAPPED_HOUSES,
     monitoring.house_state_timeout: monitoring_sql.HOUSE_SPELLS,
     monitoring.modem_flag_transitions: monitoring_sql.FLAG_TRANSITIONS,
     monitoring.state_snapshot_totals: monitoring_sql.SNAPSHOT_TOTALS,
+    monitoring.state_preview_stream: monitoring_sql.STATE_PREVIEWS,
     monitoring.device_alerts_stream: monitoring_sql.DEVICE_ALERTS,
     counters.house_state_incremental: counters_sql.HOUSE_COUNTERS,
     counters.upstream_state_incremental: counters_sql.FEEDER_COUNTERS,
@@ -54,6 +56,8 @@ DEFINITIONS = {
     ingest.telemetry_batch_gate: ingest_sql.BATCH_FATES,
     ingest.reading_dedup_stream: ingest_sql.FIRST_DELIVERIES,
     ingest.household_info_stream: ingest_sql.HOUSEHOLD_TABLE,
+    ingest.topic_ingest_stream: ingest_sql.LAST_READINGS_OF_PARTITIONS,
+    ingest.topic_offset_audit: ingest_sql.PARTITION_AUDIT,
     ingest.readings_topology_join: ingest_sql.MAPPED_READINGS,
     ingest.packet_stream_ingest: ingest_sql.PACKET_READINGS,
     ingest.household_info_merge: ingest_sql.MERGED_HOUSEHOLD_TABLE,
@@ -83,6 +87,7 @@ DEFINITIONS = {
     dashboard.route_to_root: dashboard_sql.ROUTES_TO_ROOT,
     dashboard.routes_from_descendants: dashboard_sql.ROUTES_FROM_BELOW,
     dashboard.subtree_map_edges: dashboard_sql.SUBTREE_EDGES,
+    dashboard.stored_device_map: dashboard_sql.MAP_LINES,
     dashboard.flagged_devices: dashboard_sql.FIRST_FLAGGED,
     dashboard.device_type_counts: dashboard_sql.TYPE_SHARES,
     dashboard.node_modem_counts: dashboard_sql.MODEMS_PER_NODE,

@@ -6,14 +6,17 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from plantwatch.operators.partitions import line_up
 from plantwatch.operators.readings import encode_lines
 from plantwatch.schemas import HOUSEHOLD_MAP_FIELDS, RECORD_FIELDS, text_schema
 from plantwatch.sources import files
 from plantwatch.sources.database import Database
 from plantwatch.sources.topics import FolderTopic, kafka_messages, open_topic
+from plantwatch.streaming.ingest import HouseholdJob, PartitionedHouseholdJob
 from tests.compare import as_rows, assert_same
-from tests.samples import START, as_line, frame, numbered, record
+from tests.samples import RED, START, as_line, frame, numbered, record
 
+KAFKA = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
 ODD_TEXTS = ['say "hi", go', "two\nlines", " padded ", "back\\slash", "Ü|x", "#1", ""]
 
 
@@ -57,20 +60,30 @@ def test_a_second_export_is_published_after_the_first(spark, tmp_path):
     assert as_rows(topic.read(spark).drop("received_at")) == numbered(zip("abcd"))
 
 
-def test_kafka_records_are_ordered_by_time_across_partitions(spark):
-    later = START + timedelta(milliseconds=1)
-    records = [
-        ("east", 0, 900, START, b"1"),
-        ("east", 0, 901, START, b"2"),
-        ("west", 0, 900, START, b"3"),
-        ("east", 1, 900, START, b"4"),
-        ("east", 0, 902, later, b"5"),
-        ("west", 3, 7, later, b"6"),
+def kafka_records(spark, *records: tuple):
+    """Rows as Spark's Kafka source gives them, from (partition, offset, millisecond, line)."""
+    rows = [
+        ("east", partition, offset, START + timedelta(milliseconds=delay), line.encode())
+        for partition, offset, delay, line in records
     ]
-    schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
-    found = as_rows(kafka_messages(frame(spark, schema, records), ["west", "east"]))
-    assert [value for _, _, value in found] == list("123456")
-    assert len({offset for offset, _, _ in found}) == len(records)
+    return frame(spark, KAFKA, rows)
+
+
+def test_partitions_are_interleaved_by_time_and_never_reordered(spark):
+    origins = [(0, 5, 0), (0, 8191, 0), (0, 8192, 0), (0, 8197, 0), (2000, 3, 1), (1, 10, 4)]
+    origins += [(1, 11, -2), (0, 2**40, 5)]
+    records = kafka_records(spark, *[(*origin, str(n)) for n, origin in enumerate(origins)][::-1])
+    found = line_up(kafka_messages(records), 100).drop("received_at")
+    assert as_rows(found) == [(100 + n, str(n)) for n in range(len(origins))]
+
+
+def test_the_last_offset_of_a_partition_wins_over_a_later_stamp(spark, warehouse, tmp_path):
+    folder, green, red = str(tmp_path / "records"), as_line(record()), as_line(record(snr=RED))
+    for batch in ([(2000, 8191, 9, red), (2000, 8192, 9, green)], [(2000, 8193, 0, red)]):
+        kafka_records(spark, *batch).write.mode("append").parquet(folder)
+        for job in (HouseholdJob(warehouse), PartitionedHouseholdJob(warehouse)):
+            job.catch_up(kafka_messages(spark.readStream.schema(KAFKA).parquet(folder)))
+            assert as_rows(job.result().select("mer_flag")) == [(batch[-1][-1] == red,)]
 
 
 def test_a_topic_is_either_on_kafka_or_in_a_folder():
@@ -94,10 +107,10 @@ def test_a_database_runs_the_query_itself_and_hides_its_options():
     assert "made-up" not in repr(database)
 
 
-def test_a_bulk_save_appends_only_the_named_columns():
+def test_a_bulk_save_replaces_the_rows_with_the_named_columns():
     rows = MagicMock()
     Database("jdbc:example://host").save(rows, "flags", ["id", "mer_flag"])
     rows.select.assert_called_once_with("id", "mer_flag")
     addressed = rows.select().write.format("jdbc").options().options
-    addressed.assert_called_once_with(url="jdbc:example://host", dbtable="flags")
-    addressed().mode.assert_called_once_with("append")
+    addressed.assert_called_once_with(url="jdbc:example://host", dbtable="flags", truncate=True)
+    addressed().mode.assert_called_once_with("overwrite")

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from plantwatch.jobs.lookup import load_devices
 from plantwatch.plans import counters_sql, ingest_sql, monitoring_sql, watch_sql
 from plantwatch.plans.inputs import Inputs
-from plantwatch.sources.topics import FolderTopic, stream_packets
+from plantwatch.sources.topics import FolderTopic, stream_packets, stream_records
 from plantwatch.streaming import changes, ingest, legacy, monitor, slots, watch
 from plantwatch.streaming.base import BatchwiseJob, TopologyBound
 from tests.compare import assert_same, run_sql
@@ -19,6 +19,7 @@ DEFINITIONS = {
     monitor.HouseStateJob: monitoring_sql.BOOTSTRAPPED_HOUSES,
     slots.AlertJob: monitoring_sql.DEVICE_ALERTS,
     slots.SnapshotJob: monitoring_sql.SNAPSHOT_TOTALS,
+    slots.StatePreviewJob: monitoring_sql.STATE_PREVIEWS,
     slots.BatchGateJob: ingest_sql.BATCH_FATES,
     changes.TransitionJob: monitoring_sql.FLAG_TRANSITIONS,
     changes.SpellJob: monitoring_sql.HOUSE_SPELLS,
@@ -30,6 +31,7 @@ DEFINITIONS = {
     ingest.ReadingsJob: ingest_sql.ENRICHED_READINGS,
     ingest.QuarantineJob: ingest_sql.QUARANTINED_MESSAGES,
     ingest.HouseholdJob: ingest_sql.HOUSEHOLD_TABLE,
+    ingest.PartitionedHouseholdJob: ingest_sql.LAST_READINGS_OF_PARTITIONS,
     ingest.MappedReadingsJob: ingest_sql.MAPPED_READINGS,
     ingest.DeduplicationJob: ingest_sql.FIRST_DELIVERIES,
     ingest.PacketJob: ingest_sql.PACKET_READINGS,
@@ -61,6 +63,8 @@ def run_in_portions(data: Inputs, job_type: type, folder: Path):
         job_type(warehouse).use_topology(data.table("topology_rows"))
     if job_type is ingest.PacketJob:
         table, source = "port_packets", stream_packets(data.spark, str(folder))
+    elif job_type is ingest.PartitionedHouseholdJob:
+        table, source = "topic_records", stream_records(data.spark, str(folder))
     else:
         table, source = "telemetry_messages", FolderTopic(str(folder)).read_stream(data.spark)
 
@@ -88,6 +92,7 @@ def test_late_data_restarts_and_a_crash_change_nothing(
         return run_in_portions(Inputs(spark.newSession(), data_dir), job_type, folder)
 
     job = ahead(request.node, run)
-    assert_same(job.result(), run_sql(data_dir, DEFINITIONS[job_type]))
+    wanted = run_sql(data_dir, DEFINITIONS[job_type])
+    assert_same(job.result().select(wanted.column_names), wanted)
     if job_type is slots.SnapshotJob:
         assert_same(job.snapshot(), run_sql(data_dir, monitoring_sql.LEVEL_STATE))

@@ -1,15 +1,19 @@
 """Upserts, retries and compaction of the stored tables, and where scratch data goes."""
 
+from glob import glob
+from os.path import basename
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from plantwatch.concurrency import side_by_side
-from plantwatch.storage import folders
+from plantwatch.operators import keyed
+from plantwatch.storage import commits, folders, tables
 from plantwatch.storage.scratch import materialize_measuring, scratch_folder
-from plantwatch.storage.tables import KeyedTable, ProvisionalTable, Table
+from plantwatch.storage.tables import KeyedTable, RevisableTable, Table
 from tests.compare import as_rows
 from tests.samples import frame
 
@@ -21,6 +25,11 @@ def rows(spark):
     return lambda **values: frame(spark, SCHEMA, values.items())
 
 
+@pytest.fixture
+def early_folds(monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
+
+
 def test_a_missing_table_reads_as_empty(spark, tmp_path):
     table = Table(spark, str(tmp_path / "absent"), SCHEMA)
     assert not table.is_written()
@@ -45,9 +54,9 @@ def test_an_order_column_outranks_the_order_of_writes(spark, tmp_path, rows):
     assert as_rows(table.read()) == [("a", 9)]
 
 
-def test_a_retried_batch_takes_the_place_of_its_first_attempt(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), SCHEMA, compact_after=3)
-    for batch in "01233":
+def test_a_retried_batch_takes_the_place_of_its_first_attempt(spark, tmp_path, rows, early_folds):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for batch in "0112233":
         table.append(rows(a=int(batch)), batch)
     table.compact()
     table.append(rows(a=30), "3")
@@ -64,34 +73,68 @@ def test_a_write_that_dies_is_never_seen(spark, tmp_path, rows):
     assert as_rows(table.read()) == [("a", 1)]
 
 
-def test_compaction_keeps_the_rows_and_frees_only_unread_folders(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], compact_after=3)
-    for number in range(5):
+def test_folds_spare_the_bulk_and_free_only_unread_folders(spark, tmp_path, rows, early_folds):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"])
+    bulk = table.upsert(rows(old=0, shared=0)).inputFiles()
+    for number in range(10):
         table.upsert(rows(shared=number, **{f"own{number}": number}), str(number))
-    assert as_rows(table.read()) == [*[(f"own{n}", n) for n in range(5)], ("shared", 4)]
+    assert as_rows(table.read()) == [("old", 0), *[(f"own{n}", n) for n in range(10)], ("shared", 9)]
+    assert set(bulk) <= set(table.read().inputFiles())
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     obsolete = {Path(folder).name for folder in table.obsolete_folders()}
-    assert len(in_use) <= 3
-    assert obsolete == {folder.name for folder in tmp_path.iterdir()} - in_use
+    assert len(in_use) == 4
+    assert obsolete == {folder.name for folder in tmp_path.glob("*/*")} - in_use
+
+
+def test_the_file_calls_of_a_write_stay_level_over_many_commits(spark, tmp_path, monkeypatch):
+    class FoldersOnly(Table):
+        def _rows(self, *_):
+            return MagicMock()
+
+        def _write(self, rows, commit):
+            (tmp_path / commit.folder).mkdir(parents=True)
+            (tmp_path / commit.folder / "_SUCCESS").touch()
+
+    table, calls = FoldersOnly(spark, str(tmp_path), SCHEMA), []
+    monkeypatch.setattr(folders, "exists", lambda _, at: calls.append(at) or Path(at).exists())
+    monkeypatch.setattr(folders, "names", lambda _, like: map(basename, sorted(glob(like))[::-1]))
+    for number in range(600):
+        calls.clear()
+        table.append(None, str(number))
+        assert len(calls) < 100
+    assert [commit.span for commit in commits.in_force(spark, table.location)[:3]] == [1, 512, 64]
 
 
 def test_a_commit_that_lands_during_the_search_is_not_obsolete(spark, tmp_path, rows, monkeypatch):
     table = Table(spark, str(tmp_path), SCHEMA)
     for batch in "012":
         table.append(rows(a=1), batch)
-    names = list(folders.finished_subfolders(spark, table.location))
-    growing = iter([names[2:], names[1:], names])
-    monkeypatch.setattr(folders, "finished_subfolders", lambda *_: next(growing))
+    landed = list(commits.history(spark, table.location))
+    growing = iter([landed[2:], landed[1:], landed])
+    for module in (tables, commits):
+        monkeypatch.setattr(module, "history", lambda *_: iter(next(growing)))
     assert table.obsolete_folders() == []
 
 
-def test_provisional_rows_last_until_the_next_commit(spark, tmp_path, rows):
-    table = ProvisionalTable(spark, str(tmp_path), SCHEMA)
-    table.append(rows(a=1, b=2).selectExpr("*", "key = 'a' AS settled"))
-    table.append(rows(b=3, c=4).selectExpr("*", "key = 'b' AS settled"))
-    assert as_rows(table.read_settled()) == [("a", 1), ("b", 3)]
-    table.compact()
-    assert as_rows(table.read()) == [("a", 1), ("b", 3), ("c", 4)]
+@pytest.mark.parametrize("listed_keys", [1, 10])
+def test_matching_finds_the_same_rows_by_list_and_by_range(
+    spark, tmp_path, monkeypatch, listed_keys
+):
+    monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", listed_keys)
+    table, wanted = Table(spark, str(tmp_path), SCHEMA), [(None, 1), ("a", None), ("c", 3)]
+    table.append(frame(spark, SCHEMA, [*wanted, ("a", 3), ("b", 1), ("d", 3)]))
+    assert as_rows(table.read(matching=frame(spark, SCHEMA, wanted * 2))) == wanted
+
+
+def test_a_revision_writes_only_what_differs(spark, tmp_path, rows):
+    table = RevisableTable(spark, str(tmp_path), SCHEMA, key=["key"])
+    table.revise(None, rows(a=1, b=2, c=3), "0")
+    table.revise(rows(a=1), rows(), "1")
+    table.revise(rows(a=1), rows(a=1), "1")
+    table.revise(rows(a=1, b=2, c=3), rows(a=1, b=5, d=4), "2")
+    assert as_rows(table.read()) == [("a", 1), ("b", 5), ("d", 4)]
+    assert table.rows.read().count() == 5
+    assert as_rows(table.withdrawals.read().drop("revision")) == [("b", 2), ("c", 3)]
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
