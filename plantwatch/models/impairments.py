@@ -1,28 +1,26 @@
 """k-means over the modems' echo signatures, to find kinds of impairment that no rule describes.
 
-One run of k-means often ends in a poor local optimum, and restarts over all modems would take
-hundreds of passes. So Spark first condenses the modems into a grid of bounded size, the restarts
-run on that summary, and only the best start is refined over all modems, in a few passes.
+One run of k-means often ends in a poor local optimum. So MLlib fits all modems from several seeds
+at once, and the run with the lowest cost is kept.
 """
 
+import logging
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantwatch.concurrency import side_by_side
 from plantwatch.models.saved import SavedModel
 
 FEATURES = ("cm_icfr", "ripples", "pre_eq_tap_9", "pre_eq_tap_10")
 CLUSTERS = 4
-MAX_GRID_CELLS = 4096
 
-_SCALED = tuple(f"scaled_{name}" for name in FEATURES)
-_RESTARTS = 24
-_MAX_PASSES = 50
-# Refining stops once moving the centres to their means would gain less than this share of the cost.
-_TOLERANCE = 1e-4
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,103 +32,37 @@ class ImpairmentModel(SavedModel):
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, modems: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> Self:
+    def fit(
+        cls, modems: DataFrame, clusters: int = CLUSTERS, runs: int = 8, max_passes: int = 100
+    ) -> Self:
         """Learn from one row per modem. They are read several times and should be stored."""
         averages = [F.expr(f"coalesce(avg({n}), 0)") for n in FEATURES]
         scales = [F.expr(f"IF(min({n}) < max({n}), 1 / stddev_pop({n}), 0)") for n in FEATURES]
         means, factors = modems.select(F.array(*averages), F.array(*scales)).first()
-        model = cls(means, factors, np.zeros((clusters, len(FEATURES))).tolist())
-        points, weights = _grid_summary(model._scaled(modems))
-        if not len(points):
+        model = cls(means, factors, [[0.0] * len(FEATURES)])
+        if not any(factors):
             return model
-        random = np.random.default_rng(seed)
-        tries = [_weighted_kmeans(points, weights, clusters, random) for _ in range(_RESTARTS)]
-        _, start = min(tries, key=lambda attempt: attempt[0])
-        return replace(model, centres=start.tolist())._refined(modems)
+        features = array_to_vector(F.array(*map(F.expr, model._scaled())))
+        points = modems.select(features.alias("features"))
+        settings = {"k": clusters, "maxIter": max_passes, "initSteps": 3, "tol": 0.005}
+        fits = [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(runs)]
+        fitted = side_by_side(modems.sparkSession, *fits)
+        best = min(fitted, key=lambda run: run.summary.trainingCost)
+        if best.summary.numIter == max_passes:
+            _log.warning("the clusters were still moving after %d passes", max_passes)
+        return replace(model, centres=[centre.tolist() for centre in best.clusterCenters()])
 
     def assign(self, modems: DataFrame) -> DataFrame:
         """Add the `cluster` whose centre is nearest."""
-        return self._measured(modems).drop(*_SCALED, "distance")
-
-    def _scaled(self, modems: DataFrame) -> DataFrame:
-        scaling = zip(FEATURES, self.means, self.factors, _SCALED, strict=True)
-        scaled = [f"({raw} - {mean!r}D) * {by!r}D AS {name}" for raw, mean, by, name in scaling]
-        return modems.selectExpr("*", *scaled)
-
-    def _measured(self, modems: DataFrame) -> DataFrame:
         distances = ", ".join(
-            " + ".join(f"pow({x} - {at!r}D, 2)" for x, at in zip(_SCALED, centre, strict=True))
+            " + ".join(f"pow({x} - {at!r}D, 2)" for x, at in zip(self._scaled(), centre))
             for centre in self.centres
         )
-        measured = self._scaled(modems).selectExpr("*", f"array({distances}) AS distances")
-        return measured.selectExpr(
+        return modems.selectExpr("*", f"array({distances}) AS distances").selectExpr(
             "* EXCEPT (distances)",
             "int(array_position(distances, array_min(distances))) - 1 AS cluster",
-            "array_min(distances) AS distance",
         )
 
-    def _refined(self, modems: DataFrame) -> Self:
-        """Lloyd's iteration over all modems. An empty cluster takes the worst-served point."""
-        model = self
-        for _ in range(_MAX_PASSES):
-            groups = model._measured(modems).groupBy("cluster").agg(
-                F.expr("count(*) AS modems"),
-                F.expr("sum(distance) AS cost"),
-                F.array(*[F.avg(name) for name in _SCALED]).alias("mean"),
-                F.expr("max(distance) AS worst"),
-            )
-            groups = {group.cluster: group for group in groups.collect()}
-            centres = np.array(model.centres)
-            empty = [cluster for cluster in range(len(centres)) if cluster not in groups]
-            if empty and any(group.worst > 0 for group in groups.values()):
-                worst = model._measured(modems).orderBy(F.desc("distance"), *_SCALED)
-                centres[empty[0]] = worst.select(*_SCALED).first()
-            else:
-                gain = 0.0
-                for cluster, group in groups.items():
-                    gain += group.modems * np.square(centres[cluster] - group.mean).sum()
-                    centres[cluster] = group.mean
-                cost = sum(group.cost for group in groups.values())
-                if cost == 0 or gain <= _TOLERANCE * cost or np.allclose(centres, model.centres):
-                    break
-            model = replace(model, centres=centres.tolist())
-        return model
-
-
-def _grid_summary(scaled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and size of each occupied grid cell, on the finest grid within MAX_GRID_CELLS.
-
-    Cells widen away from the centre, so that outliers stay apart without using up the cells.
-    """
-    cells_per_unit = 4.0
-    while True:
-        cell = [F.floor(F.asinh(name) * cells_per_unit) for name in _SCALED]
-        summary = scaled.groupBy(*cell).agg(F.count("*"), *[F.avg(name) for name in _SCALED])
-        rows = sorted(summary.take(MAX_GRID_CELLS + 1))
-        if len(rows) <= MAX_GRID_CELLS:
-            table = np.array([row[len(cell) :] for row in rows]).reshape(-1, len(_SCALED) + 1)
-            return table[:, 1:], table[:, 0]
-        cells_per_unit /= 2
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one run from a k-means++ start."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None] - centres).sum(axis=2)
-
-    centres = random.choice(points, 1, p=weights / weights.sum())
-    while len(centres) < clusters:
-        pull = weights * distances(centres).min(axis=1)
-        pull = pull if pull.any() else weights
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-    for _ in range(_MAX_PASSES):
-        before, nearest = centres.copy(), distances(centres).argmin(axis=1)
-        for cluster in np.unique(nearest):
-            members = nearest == cluster
-            centres[cluster] = np.average(points[members], axis=0, weights=weights[members])
-        if np.array_equal(before, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres
+    def _scaled(self) -> list[str]:
+        scaling = zip(FEATURES, self.means, self.factors, strict=True)
+        return [f"({raw} - {mean!r}D) * {factor!r}D" for raw, mean, factor in scaling]
