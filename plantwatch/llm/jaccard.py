@@ -12,10 +12,12 @@ Bounds that follow from the set sizes tell which blocks of that product can hold
 4. A task multiplies two tiles, discards the pairs whose overlap is below what their sizes demand,
    and returns one row per document: its number of links, and a neighbour to be joined with.
 
-Pairs are never written out. The work within a group of different near copies still grows with the
-square of its size, as its links do, but it is spread over tasks of equal size.
+Pairs are never written out. To count the links of a crowd of near copies, all pairs of its tiles
+are multiplied, each in a task of its own. To drop copies, only the components matter. A ring of
+tiles then connects the crowd first, and just the documents left outside meet all tiles.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -40,6 +42,9 @@ TILE_SHINGLES = 400_000
 _SPARE_KEY_BITS = 8
 _SETS = "doc_id long, n_shingles long, set_high long, set_low long, rarest array<long>"
 _SAME_SET = ["set_high", "set_low"]
+# The tiles that a document's own tile meets. Those of connected documents come after the `loose`.
+_ALL_TILES = "sequence(0, IF(tile < loose, tiles, loose) - 1)"
+_RING_OF_TILES = "array_distinct(array(pmod(tile - 1, tiles), tile, pmod(tile + 1, tiles)))"
 
 
 class _Rule(NamedTuple):
@@ -58,7 +63,7 @@ def similar_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     text. Other columns are ignored. Shingles are told apart by 64-bit hashes.
     """
     named = docs.select(long_id(), whole_text()).where("doc_id IS NOT NULL")
-    return _components(_one_per_id(named), width, threshold)
+    return _components(_one_per_id(named), width, threshold, _all_links)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -68,7 +73,8 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     """
     docs = _one_per_id(docs)
     named = docs.select(long_id(), whole_text()).where("doc_id IS NOT NULL")
-    copies = _components(named, width, threshold).where("doc_id <> component_id").select("doc_id")
+    components = _components(named, width, threshold, _connecting_links)
+    copies = components.where("doc_id <> component_id").select("doc_id")
     copies = broadcast_if_few(*materialize_measuring(copies, "count(*)"))
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
@@ -82,7 +88,7 @@ def _one_per_id(docs: DataFrame) -> DataFrame:
     return named.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
-def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+def _components(docs: DataFrame, width: int, threshold: float, find_links: Callable) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be at least 1, and the threshold above 0 and at most 1")
     rule = _Rule(width, Fraction(threshold).limit_denominator(1_000_000))
@@ -91,11 +97,8 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     classes = materialize(classes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
     leaders = sets.join(classes.selectExpr("node AS doc_id", "copies"), "doc_id")
-    tiles = _tiles(docs, _block_members(leaders)).groupBy("anchor", "low", "high")
-    found = tiles.applyInArrow(lambda rows: _link(rule, rows), "node long, other long, links long")
-    found = materialize(found)
-    labels = connected_components(found.where("node <> other").selectExpr("other a", "node b"))
-    linked = found.groupBy("node").agg(*sums("links")).join(labels, "node")
+    found = find_links(docs, _block_members(leaders), rule)
+    linked = found.groupBy("node").agg(*sums("links")).join(_labels(found), "node")
 
     outcomes = classes.join(linked, "node", "left").where("copies > 1 OR links > 0")
     return attach(sets.drop("rarest"), outcomes, _SAME_SET, "left").selectExpr(
@@ -147,32 +150,63 @@ def _pick_rarest(rule: _Rule, parked: list[np.ndarray], totals: list[np.ndarray]
 
 
 def _block_members(leaders: DataFrame) -> DataFrame:
-    """Per document that may have a link: its `blocks`, each an anchor and a number of tiles."""
+    """A row for each document that may have a link, and each `anchor` that it reaches."""
     postings = leaders.selectExpr("doc_id", "n_shingles", "copies", "explode(rarest) AS shingle")
     holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("anchor"), F.max("doc_id"))
     anchors = holders.where("anchor < `max(doc_id)`").select("shingle", "anchor")
-    members = materialize(attach(postings, anchors, ["shingle"]).drop("shingle").distinct())
-    load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
-    tiles = F.ceil(F.sum(F.least(load, F.lit(1)))).cast("int").alias("tiles")
-    sized = attach(members, materialize(members.groupBy("anchor").agg(tiles)), ["anchor"])
-    blocks = F.collect_list(F.struct("anchor", "tiles")).alias("blocks")
-    per_document = sized.groupBy("doc_id", "copies").agg(blocks)
-    return broadcast_if_few(*materialize_measuring(per_document, "sum(size(blocks))"))
+    members = attach(postings, anchors, ["shingle"]).drop("shingle").distinct()
+    return materialize(members.withColumn("connected", F.lit(False)))
+
+
+def _labels(found: DataFrame) -> DataFrame:
+    return connected_components(found.where("node <> other").selectExpr("other a", "node b"))
+
+
+def _all_links(docs: DataFrame, members: DataFrame, rule: _Rule) -> DataFrame:
+    return _multiply(docs, members, rule, _ALL_TILES)
+
 
+def _connecting_links(docs: DataFrame, members: DataFrame, rule: _Rule) -> DataFrame:
+    """Enough links to give the same components as all of them."""
+    found = _multiply(docs, members, rule, _RING_OF_TILES)
+    # In a ring of up to three tiles, each has met all others.
+    crowds = _tile_counts(members).where("tiles > 3").select("anchor")
+    if crowds.isEmpty():
+        return found
+    crowded = attach(members, crowds, ["anchor"], "left_semi")
+    labelled = materialize(crowded.join(_labels(found).toDF("doc_id", "label"), "doc_id", "left"))
+    sizes = labelled.groupBy("anchor", "label").agg(F.count("label").alias("size"))
+    largest = sizes.groupBy("anchor").agg(F.expr("max(struct(size, label)).label AS largest"))
+    is_connected = F.expr("coalesce(label = largest, false)")
+    marked = attach(labelled, largest, ["anchor"]).withColumn("connected", is_connected)
+    return found.union(_all_links(docs, materialize(marked), rule))
+
+
+def _tile_counts(members: DataFrame) -> DataFrame:
+    """Per block, its `tiles`, and how many of them hold the `loose` documents."""
+    load = f"least(greatest(n_shingles / {TILE_SHINGLES}, 1 / {TILE_DOCUMENTS}), 1)"
+    loose, connected = (f"ceil(sum(IF(connected = {own}, {load}, 0)))" for own in (False, True))
+    counts = [F.expr(f"{loose} AS loose"), F.expr(f"{loose} + {connected} AS tiles")]
+    return members.groupBy("anchor").agg(*counts).where("loose > 0")
+
+
+def _multiply(docs: DataFrame, members: DataFrame, rule: _Rule, partners: str) -> DataFrame:
+    """Send each member's text to every pair of its own tile and one of `partners`, and link."""
+    draw = "xxhash64(doc_id)"
+    tile = F.expr(f"IF(connected, loose + pmod({draw}, tiles - loose), pmod({draw}, loose)) AS tile")
+    blocks = F.collect_list(F.struct("anchor", tile, "loose", "tiles")).alias("blocks")
+    sized = attach(members, materialize(_tile_counts(members)), ["anchor"])
+    per_document = sized.groupBy("doc_id", "copies").agg(blocks)
+    per_document = broadcast_if_few(*materialize_measuring(per_document, "2 * sum(size(blocks))"))
 
-def _tiles(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's text once for every pair of tiles (`low`, `high`) that its own tile is in."""
     carried = ["doc_id", "text", "copies"]
-    placed = docs.join(members, "doc_id").selectExpr(*carried, "blocks", "inline(blocks)")
-    paired = placed.selectExpr(
-        *carried,
-        "anchor",
-        "filter(blocks.anchor, other -> other < anchor) AS earlier",
-        "pmod(xxhash64(doc_id), tiles) AS tile",
-        "explode(sequence(0L, tiles - 1)) AS partner",
-    )
+    placed = docs.join(per_document, "doc_id").selectExpr(*carried, "blocks", "inline(blocks)")
+    earlier = "filter(blocks.anchor, other -> other < anchor) AS earlier"
+    paired = placed.selectExpr(*carried, "anchor", "tile", earlier, f"explode({partners}) partner")
     ends = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
-    return paired.withColumns(ends).drop("partner")
+    pairs = paired.withColumns(ends).drop("partner").groupBy("anchor", "low", "high")
+    found = pairs.applyInArrow(lambda rows: _link(rule, rows), "node long, other long, links long")
+    return materialize(found)
 
 
 def _link(rule: _Rule, rows: pa.Table) -> pa.Table:

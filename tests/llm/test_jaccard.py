@@ -54,7 +54,10 @@ def test_components_and_links_are_exact_however_the_work_is_cut(
     texts = related_texts()
     docs = with_clashes(documents(spark, texts), "n_shingles", "anchor", "copies").repartition(3)
     found = jaccard.similar_components(docs, width, float(threshold))
-    assert as_rows(found) == by_all_pairs(texts, width, threshold)
+    wanted = by_all_pairs(texts, width, threshold)
+    assert as_rows(found) == wanted
+    kept = jaccard.drop_near_copies(docs, width, float(threshold)).select("doc_id")
+    assert as_rows(kept) == sorted({(component,) for _, _, component, _ in wanted})
 
 
 def test_a_similarity_right_on_the_threshold_links(spark):
