@@ -193,8 +193,8 @@ def _tile_counts(members: DataFrame) -> DataFrame:
 def _multiply(docs: DataFrame, members: DataFrame, rule: _Rule, partners: str) -> DataFrame:
     """Send each member's text to every pair of its own tile and one of `partners`, and link."""
     draw = "xxhash64(doc_id)"
-    tile = F.expr(f"IF(connected, loose + pmod({draw}, tiles - loose), pmod({draw}, loose)) AS tile")
-    blocks = F.collect_list(F.struct("anchor", tile, "loose", "tiles")).alias("blocks")
+    tile = f"IF(connected, loose + pmod({draw}, tiles - loose), pmod({draw}, loose)) AS tile"
+    blocks = F.collect_list(F.struct("anchor", F.expr(tile), "loose", "tiles")).alias("blocks")
     sized = attach(members, materialize(_tile_counts(members)), ["anchor"])
     per_document = sized.groupBy("doc_id", "copies").agg(blocks)
     per_document = broadcast_if_few(*materialize_measuring(per_document, "2 * sum(size(blocks))"))

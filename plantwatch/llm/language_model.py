@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from plantwatch.llm.tally import Block, Counted, estimate_words, key_bits, with_corpus_counts
 from plantwatch.llm.texts import (

@@ -20,12 +20,14 @@ LAYOUTS = {
         </article><section id="comments"><article><p>{long}</p></article></section></main>
         <aside>{other}</aside><footer>{other}</footer>""",
     "nameless": """<div>{menu}</div><div><div><h1>{title}</h1>{body}<p>Tell your friends.</p>
-        <div>All rights are ours.</div></div><div><h3>More</h3><p>{other}</p><p>{other}</p></div></div>
+        <div>All rights are ours.</div></div>
+        <div><h3>More</h3><p>{other}</p><p>{other}</p></div></div>
         <div>We use small files to remember you, and by going on you agree to that.</div>""",
     "generated": """<form><div class="x1">{menu}</div><div class="q7 post-{n}"><h1>{title}</h1>
         <div class="z3">{body}</div><div class="k9"><div class="c4"><p>{other}</p></div>
         <div class="c4"><p>{other}</p></div></div></div></form>""",
-    "table": """<TABLE><TR><TD>{menu}<TD><H1>{title}</H1>{body}<TD>{other}<TR><TD>Since 1999</TABLE>""",
+    "table": """<TABLE><TR><TD>{menu}<TD><H1>{title}</H1>{body}<TD>{other}
+        <TR><TD>Since 1999</TABLE>""",
 }
 
 
@@ -71,7 +73,7 @@ def test_lone_pages_copies_and_nulls_have_defined_results(spark):
         ("plain  text", "plain text"),
         ("<p><b>un\n closed<br><p>next", "un closed\nnext"),
         ("<p>a<i>b</i> &lt;p&gt; &#233;&nbsp;&amp;amp; 1 < 2</p>", "ab <p> é &amp; 1 < 2"),
-        ("<p title='a>b'>in<!-- <p>out --> <span hidden>out</span>side<button>x</button>", "in side"),
+        ("<p title='a>b'>in<!-- <p>out --> <i hidden>out</i>side<button>x</button>", "in side"),
         ("<p>cut off<script>never closed <p>x", "cut off"),
         ("<section><h1>T</h1><p>first part</section><section><p>second", "T\nfirst part\nsecond"),
         ("<article><p>text</p><ul><li>item<li><a href=x>link</a></ul></article>", "text\nitem"),

@@ -72,7 +72,8 @@ def test_one_row_of_each_group_stays_also_if_ids_repeat_or_lack(spark):
     docs = frame(spark, DOCUMENTS, [(*row, None, None, None) for row in rows])
     kept = jaccard.drop_near_copies(with_clashes(docs, "component_id", "row"))
     assert kept.columns == [*docs.columns, "component_id", "row"]
-    assert as_rows(kept.select("doc_id", "text")) == [(None, "same"), (5, "same"), (8, None), (9, "")]
+    wanted = [(None, "same"), (5, "same"), (8, None), (9, "")]
+    assert as_rows(kept.select("doc_id", "text")) == wanted
 
 
 def test_no_documents_give_no_components(spark):

@@ -42,7 +42,8 @@ def test_texts_far_from_every_centroid_are_rejected(spark, model):
 
 
 def test_kept_rows_are_unchanged(spark, model):
-    docs = with_clashes(documents(spark, [None, (prose(random.Random(1), 30), None, None)]), "score")
+    unlabelled = (prose(random.Random(1), 30), None, None)
+    docs = with_clashes(documents(spark, [None, unlabelled]), "score")
     kept = drop_unidentified(docs.union(docs), model)
     assert as_rows(kept) == as_rows(docs.where("doc_id = 1")) * 2
 

@@ -43,7 +43,8 @@ def test_no_flow_serves_more_or_repeats_less(seed):
 
     flows = route(dict.fromkeys(patterns, unit), quotas, max_repeats=1)
     every_flow = product(*(range(min(unit, quotas[source]) + 1) for _, source in arcs))
-    assert merit([flows[pattern][source] for pattern, source in arcs]) == max(map(merit, every_flow))
+    routed = [flows[pattern][source] for pattern, source in arcs]
+    assert merit(routed) == max(map(merit, every_flow))
 
 
 def test_overlapping_sources_meet_their_targets_with_whole_documents(spark):

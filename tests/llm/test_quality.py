@@ -56,6 +56,6 @@ def test_what_is_junk_depends_on_the_group(spark):
 
 
 def test_repeated_rows_and_no_rows(spark):
-    docs = documents(spark, ["same words"]).selectExpr("bigint(NULL) doc_id", "text", "lang", "source")
+    docs = documents(spark, ["same words"]).selectExpr("bigint(NULL) doc_id", "* EXCEPT (doc_id)")
     assert as_rows(judge_quality(docs.union(docs)).select("doc_id", "passed")) == [(None, True)] * 2
     assert judge_quality(docs.limit(0)).collect() == []

@@ -46,7 +46,8 @@ def test_similar_documents_match_their_definition(spark, sample, ask):
 def test_quality_counts_match_their_definition_and_verdicts_the_labels(spark, sample, ask):
     found, wanted = queries.quality_verdicts(spark, sample), ask(queries_sql.QUALITY_COUNTS)
     assert_same(found.select(wanted.column_names), wanted)
-    agreement = "SELECT avg((kept = quality)::INT) FROM found NATURAL JOIN labels WHERE n_words >= 50"
+    agreement = """SELECT avg((kept = quality)::INT) FROM found NATURAL JOIN labels
+        WHERE n_words >= 50"""
     assert as_rows(ask(agreement, found))[0][0] >= 0.98
 
 
@@ -71,7 +72,8 @@ def test_models_are_right_on_held_out_documents(spark, sample, ask, query, is_ri
 
 
 def test_main_text_is_what_the_article_element_holds(spark, sample, ask):
-    article = r"regexp_replace(regexp_extract(html, '(?s)<article>.*</article>'), '<.*?>|\s', '', 'g')"
+    element = "regexp_extract(html, '(?s)<article>.*</article>')"
+    article = rf"regexp_replace({element}, '<.*?>|\s', '', 'g')"
     wrong = rf"""SELECT page_id FROM pages LEFT JOIN found USING (page_id)
         WHERE regexp_replace(text, '[&<>"''\s]', '', 'g')
             IS DISTINCT FROM regexp_replace({article}, '&#?\w+;|''', '', 'g')"""

@@ -20,7 +20,8 @@ def test_words_are_split_at_ascii_white_space_only():
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 500), max_size=30))
 def test_chunks_cover_every_text_once(sizes):
-    runs = [range(len(sizes))[rows] for rows in chunks(pa.array(["x" * n for n in sizes], "str"), 200)]
+    texts = pa.array(["x" * n for n in sizes], "str")
+    runs = [range(len(sizes))[rows] for rows in chunks(texts, 200)]
     assert all(runs)
     assert [row for run in runs for row in run] == list(range(len(sizes)))
 

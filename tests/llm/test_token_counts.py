@@ -60,5 +60,6 @@ def test_null_edits_and_repeated_rows_have_defined_results(spark):
     odd = F.expr("array(NULL, (NULL, 1, 'x'), (0, NULL, 'a '), (5, 4, NULL), (-9, -1, '>'))")
     shown = ("doc_id", "text", "n_tokens")
     assert as_rows(apply_edits(trees, odd, BYTES).select(*shown)) == [(None, ">a one", 3)] * 2
-    assert as_rows(apply_edits(trees, F.lit(None), BYTES).select(*shown)) == [(None, "one two", 2)] * 2
+    unedited = apply_edits(trees, F.lit(None), BYTES)
+    assert as_rows(unedited.select(*shown)) == [(None, "one two", 2)] * 2
     assert apply_edits(build_trees(docs.limit(0), BYTES), odd, BYTES).collect() == []
