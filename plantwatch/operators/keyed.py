@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import starmap
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,21 +66,18 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """`restrict` to `wanted`, which should be stored, in a form that lets a scan skip data.
 
-    Up to `MAX_LISTED_KEYS` keys become filters that reach the files. Of more keys, only the range
+    Up to `MAX_LISTED_KEYS` rows become filters that reach the files. Of more rows, only the range
     of their first column does, and a join does the rest.
     """
-    listed = wanted.distinct().limit(MAX_LISTED_KEYS + 1).toArrow()
-    if len(listed) <= MAX_LISTED_KEYS:
-        test = reduce(and_, [_among(name, listed[name].to_pylist()) for name in wanted.columns])
+    first = F.col(wanted.columns[0])
+    extent = wanted.agg(F.min(first), F.max(first), F.count("*")).toArrow()
+    low, high, count = (column[0].as_py() for column in extent.columns)
+    test = first.between(low, high) | first.isNull()
+    if count <= MAX_LISTED_KEYS:
+        test = reduce(and_, starmap(_among, wanted.toArrow().to_pydict().items()))
         if len(wanted.columns) == 1:
             return lambda rows: rows.where(test)
-        keys = F.broadcast(wanted.sparkSession.createDataFrame(listed, wanted.schema))
-    else:
-        first = F.col(wanted.columns[0])
-        extent = wanted.agg(F.min(first), F.max(first), F.count("*")).toArrow()
-        low, high, count = (column[0].as_py() for column in extent.columns)
-        test, keys = first.between(low, high) | first.isNull(), wanted.distinct()
-        keys = broadcast_if_few(keys, count)
+    keys = F.broadcast(wanted) if are_few(count) else wanted.distinct().hint("merge")
     return lambda rows: attach(rows.where(test), keys, wanted.columns, "left_semi")
 
 

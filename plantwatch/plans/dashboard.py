@@ -78,7 +78,9 @@ def subtree_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.subtree_edges(_mapped_devices(data), data.table("device_requests"))
 
 
-def stored_device_map(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
+def stored_device_map(
+    spark: SparkSession, data_dir: str, device_id: str | None = None
+) -> DataFrame:
     """The whole map of each requested device, or just of `device_id`, from the stored lookup table.
 
     One row per line, with its points and their colours. The export is read only to fill the table.

@@ -41,7 +41,8 @@ def _overview(stage: str, is_read: str) -> str:
             SELECT 'lookup' AS table_name, device_type AS group_name, mer_flag
             FROM devices LEFT JOIN {_highest_level(modems)} ON device_id = id
             UNION ALL
-            SELECT 'household', node, mer_flag FROM {last_per(readings, "equip_addr", "msg_offset")})
+            SELECT 'household', node, mer_flag
+            FROM {last_per(readings, "equip_addr", "msg_offset")})
         GROUP BY ALL"""
 
 
@@ -179,7 +180,8 @@ DEVICE_ALERTS = statement(
 STATE_PREVIEWS = statement(
     f"""
     SELECT batch_start, topology_level,
-        row_number() OVER (PARTITION BY batch_start, topology_level ORDER BY device_id)::INT AS place,
+        row_number() OVER (PARTITION BY batch_start, topology_level ORDER BY device_id)::INT
+            AS place,
         device_id, modems, red, {FLAG} AS mer_flag
     FROM snapshots QUALIFY place <= 10
     """,

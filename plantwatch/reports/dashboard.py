@@ -52,7 +52,7 @@ def answer_request(lookup: DataFrame, device_id: str) -> DataFrame:
 
 
 def one_request(lookup: DataFrame, device_id: str) -> tuple[DataFrame, DataFrame]:
-    """The rows above and below one id, and a request for it: the input for its routes or its map."""
+    """The rows above and below one id, and a request for it, to draw its routes or map from."""
     is_related = F.col("id").isin(_line_of(lookup, device_id)) | F.array_contains("path", device_id)
     return lookup.where(is_related), _request(lookup, device_id)
 

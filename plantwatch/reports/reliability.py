@@ -26,8 +26,8 @@ def outages(
     is silent if it was last heard more than `silence_seconds` before the feed's newest reading, and
     counts in the house that it named then.
     """
-    heard = housed(readings).selectExpr("equip_addr", "hse_id", "unix_seconds(received_at) AS heard")
-    last_heard = latest(heard, ["equip_addr"], ["heard", "hse_id"])
+    heard = readings.selectExpr("equip_addr", "hse_id", "unix_seconds(received_at) AS heard")
+    last_heard = latest(housed(heard), ["equip_addr"], ["heard", "hse_id"])
     last_heard, clock = materialize_measuring(last_heard, "max(heard)")
     is_silent = F.col("heard") < clock - silence_seconds
     silence_as_red = last_heard.withColumn("mer_flag", is_silent.cast("int"))

@@ -61,7 +61,7 @@ def read_topology_export(
     missing = [name.upper() for name in _REQUIRED_TOPOLOGY_FIELDS if name.upper() not in column]
     if missing:
         raise ValueError(f"the topology export has no column {' or '.join(missing)}")
-    fields = [F.expr(column.get(name.upper(), "string(NULL)")).alias(name) for name in DEVICE_FIELDS]
+    fields = [F.expr(f"{column.get(n.upper(), 'string(NULL)')} AS {n}") for n in DEVICE_FIELDS]
     if with_attributes:
         texts = F.array(*map(empty_if_null, column.values()))
         fields.append(F.map_from_arrays(F.lit(list(column)), texts).alias("attributes"))
@@ -99,10 +99,13 @@ def _numbered(records: DataFrame, name: str) -> DataFrame:
 
 def write_household_map(household_map: DataFrame, location: str) -> None:
     """Write the household map as CSV without a header."""
-    household_map.select(*HOUSEHOLD_MAP_FIELDS).write.options(emptyValue="", **CSV_OPTIONS).csv(location)
+    fields = household_map.select(*HOUSEHOLD_MAP_FIELDS)
+    fields.write.options(emptyValue="", **CSV_OPTIONS).csv(location)
 
 
-def read_household_map(spark: SparkSession, location: str, *, line_breaks: bool = True) -> DataFrame:
+def read_household_map(
+    spark: SparkSession, location: str, *, line_breaks: bool = True
+) -> DataFrame:
     """Read what `write_household_map` wrote; empty fields come back as ''.
 
     For `line_breaks`, see `read_poll_export`.

@@ -70,6 +70,6 @@ class KeyHistory:
         known = compared.select(arrived.columns)
         if not overtaken:
             return known
-        late = compared.where("overtaken").select(self._keys)
-        on_time = attach(known, late.distinct(), self._keys, "left_anti")
+        late = compared.where("overtaken").select(self._keys).distinct()
+        on_time = attach(known, late, self._keys, "left_anti")
         return materialize(on_time.union(self.log.read(matching=late, before=batch)))

@@ -218,7 +218,7 @@ class DeduplicationJob(BatchwiseJob):
         if self.readings.rows.is_written():
             first = materialize(first)
             known = self.readings.read(matching=first.select(*self._MEASUREMENT), before=batch)
-            known = materialize(known.transform(key_filter(first.select("poll_day"))))
+            known = materialize(known.transform(key_filter(first.select("poll_day").distinct())))
             first = self._first_deliveries(known.union(first))
         self.readings.revise(known, first, batch)
 

@@ -156,8 +156,8 @@ class AlertJob(_RollupHistoryJob):
 
     def _report(self, timeline: Revision, slots: DataFrame, step: str) -> None:
         alert = F.expr("IF(is_red, 'raised', 'cleared')")
-        turns = timeline.map(lambda rows: rows.where("is_red <> was_red").withColumn("alert", alert))
-        self.alerts.revise(*turns, step)
+        turns = timeline.map(lambda counts: counts.where("is_red <> was_red"))
+        self.alerts.revise(*turns.map(lambda rows: rows.withColumn("alert", alert)), step)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*DEVICE_LEVEL, slot_start(), "alert", "modems", "red")
@@ -228,11 +228,11 @@ class StatePreviewJob(_RollupHistoryJob):
         seen = changed.select(*slots.columns, "device_id")
         seen = seen.union(old.select(seen.columns))
         seen = seen.unionByName(slots.where(is_affected), allowMissingColumns=True)
-        first_ids = partial(_first_ids_so_far, self._row_limit)
-        places = seen.groupBy("topology_level").applyInPandas(lambda s: first_ids(s), self._PLACES)
+        by_level, limit = seen.groupBy("topology_level"), self._row_limit
+        places = by_level.applyInPandas(lambda ids: _first_ids_so_far(limit, ids), self._PLACES)
         places = materialize(places.where(is_affected))
 
-        changes = self.devices.log.read(matching=places.select(*DEVICE_LEVEL))
+        changes = self.devices.log.read(matching=places.select(*DEVICE_LEVEL).distinct())
         asked = places.selectExpr(*DEVICE_LEVEL, "slot", "0 AS joined", "0 AS moved")
         counted = places.join(running_counts(changes.union(asked), "slot"), [*DEVICE_LEVEL, "slot"])
         written = self.previews.revise(old.where(is_affected), counted, step)
@@ -269,10 +269,10 @@ class BatchGateJob(SlotJob):
     def __init__(self, warehouse: Warehouse, open_slots: int = OPEN_SLOTS):
         super().__init__(warehouse, open_slots)
         fates = "slot bigint, messages bigint, invalid_messages bigint, first_invalid_offset bigint"
-        readings = f"{self._event_schema}, {READING_DDL}"
+        readings, key = f"{self._event_schema}, {READING_DDL}", ("slot", "msg_offset")
         self.fates = self._revisable_table("fates", fates, "slot")
-        self.readings = self._revisable_table("readings", readings, "slot", "msg_offset")
-        self.held_back = self._revisable_table("held_back", self._event_schema, "slot", "msg_offset")
+        self.readings = self._revisable_table("readings", readings, *key)
+        self.held_back = self._revisable_table("held_back", self._event_schema, *key)
 
     def _events(self, messages: DataFrame) -> DataFrame:
         return parse_lines(messages).withColumn("invalid", F.expr("NOT valid"))

@@ -128,8 +128,8 @@ def _topic_records(random: Random) -> list[tuple]:
     rows = []
     for minute in [*random.choices(range(26, 30), k=400), *[50] * 15]:
         moment, partition = START + timedelta(minutes=minute), random.choice([0, 0, 1, 2000])
-        offset = 2**32 - 50 + random.randrange(100)
-        rows.append((random.choice(["", "a", "B"]), partition, offset, moment, _line(random, moment)))
+        topic, offset = random.choice(["", "a", "B"]), 2**32 - 50 + random.randrange(100)
+        rows.append((topic, partition, offset, moment, _line(random, moment)))
     random.shuffle(rows)
     return rows
 

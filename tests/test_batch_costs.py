@@ -13,7 +13,18 @@ from plantwatch.streaming.ingest import DeduplicationJob, PacketJob
 from plantwatch.streaming.monitor import HealthMonitor
 from plantwatch.streaming.slots import AlertJob
 from tests.compare import as_rows
-from tests.samples import GREEN, RED, START, device, frame, message, messages, topology
+from tests.samples import (
+    GREEN,
+    RED,
+    START,
+    as_line,
+    device,
+    frame,
+    message,
+    messages,
+    record,
+    topology,
+)
 
 
 def plant_of(spark, houses: int):
@@ -83,7 +94,8 @@ def test_copies_are_dropped_on_writing_so_that_reading_takes_no_shuffle(spark, w
     readings, packets = DeduplicationJob(warehouse), PacketJob(warehouse)
     for batch in range(2):
         readings.process(messages(spark, reading(batch, 0, 1)), str(batch))
-        packets.process(frame(spark, PACKETS, [(7, START, reading(0, 0, 1)[2].encode())]), str(batch))
+        packet = (7, START, as_line(record()).encode())
+        packets.process(frame(spark, PACKETS, [packet]), str(batch))
     for result in (readings.result(), packets.result()):
         assert result.count() == 1
         assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()

@@ -75,7 +75,8 @@ def test_from_the_exports_to_the_dashboard(run, tmp_path):
         "[home3, tap]",
         "[tap, amp]",
     ]
-    assert [row[2] for row in run("device-map tap --drawing route --warehouse @w")] == ["tap", "amp"]
+    route = run("device-map tap --drawing route --warehouse @w")
+    assert [row[2] for row in route] == ["tap", "amp"]
     relatives = run("device tap --relatives --warehouse @w")
     assert [(row[1], row[3], row[-1]) for row in relatives] == [
         ("ancestor", "amp", "red"),

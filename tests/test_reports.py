@@ -1,6 +1,7 @@
 """Reports on cases that are worked out by hand."""
 
 from datetime import timedelta
+from itertools import product
 
 from plantwatch.operators.devices import current_devices
 from plantwatch.operators.readings import message_readings, poll_readings
@@ -30,14 +31,14 @@ def test_a_cut_in_mid_feed_is_blamed_on_its_amplifier(spark):
     homes = [device(f"home{n}", f"tap{n // 3}", f"H{n}") for n in range(9)]
     devices = current_devices(topology(spark, device("node"), *amplifiers, *taps, *homes))
     # Houses 0 to 5 are cut off after five minutes, and the modem of house 8 is switched off.
-    heard = [(time, n) for time in range(0, 1500, 300) for n in range(9) if time <= 300 or 5 < n < 8]
+    heard = [*product((0, 300), range(9)), *product((600, 900, 1200), (6, 7))]
     feed = messages(spark, *[message(time + n, time, f"M{n}", f"H{n}") for time, n in heard])
     found = reliability.outages(message_readings(feed), devices)
     assert as_rows(found) == [("cut", "amplifier", 6, 6, 6, 2)]
 
 
 def test_flips_skip_null_flags_and_replayed_writes(spark):
-    flags = [("a", 1.0), ("a_tap", 0.0), ("a", None), ("a", 0.0), ("b", 1.0), ("a", 1.0), ("b", 0.0)]
+    flags = [("a", 1), ("a_tap", 0), ("a", None), ("a", 0), ("b", 1), ("a", 1), ("b", 0)]
     writes = frame(spark, FLAG_WRITES, numbered((*write, 1) for write in flags) * 2)
     assert as_rows(reliability.flapping(writes, min_flips=2)) == [("a", 4, 2, True)]
 
@@ -47,7 +48,8 @@ def test_time_in_red_covers_cleared_alerts_and_dates_the_open_one(spark):
     rows = [("tap", 1, START + timedelta(seconds=second), alert) for second, alert in turns]
     schema = "device_id string, topology_level int, batch_start timestamp, alert string"
     since = (START + timedelta(seconds=200)).replace(tzinfo=None)
-    assert as_rows(reliability.time_in_red(frame(spark, schema, rows))) == [("tap", 1, 3, 40, since)]
+    found = reliability.time_in_red(frame(spark, schema, rows))
+    assert as_rows(found) == [("tap", 1, 3, 40, since)]
 
 
 def test_a_model_is_not_blamed_for_the_node_it_is_on(spark):

@@ -78,7 +78,8 @@ def test_folds_spare_the_bulk_and_free_only_unread_folders(spark, tmp_path, rows
     bulk = table.upsert(rows(old=0, shared=0)).inputFiles()
     for number in range(10):
         table.upsert(rows(shared=number, **{f"own{number}": number}), str(number))
-    assert as_rows(table.read()) == [("old", 0), *[(f"own{n}", n) for n in range(10)], ("shared", 9)]
+    own = [(f"own{n}", n) for n in range(10)]
+    assert as_rows(table.read()) == [("old", 0), *own, ("shared", 9)]
     assert set(bulk) <= set(table.read().inputFiles())
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     obsolete = {Path(folder).name for folder in table.obsolete_folders()}
