@@ -119,9 +119,12 @@ def write_device_json(devices: DataFrame, location: str) -> None:
 
     The fields are the `attributes` if the devices have them, else the usual eight in upper case.
     """
-    usual = ", ".join(f"'{name.upper()}', coalesce({name}, '')" for name in DEVICE_FIELDS)
-    fields = "attributes" if "attributes" in devices.columns else f"map({usual})"
-    kept = f"map_filter({fields}, (name, text) -> name NOT IN ('NODE_PATH', 'CHILDREN'))"
+    if "attributes" not in devices.columns:
+        fields = [f"coalesce({name}, '') AS {name.upper()}" for name in DEVICE_JSON_FIELDS]
+        no_children = "CAST(map() AS map<string, string>) AS CHILDREN"
+        devices.selectExpr(*fields, no_children).write.json(location)
+        return
+    kept = "map_filter(attributes, (name, text) -> name NOT IN ('NODE_PATH', 'CHILDREN'))"
     texts = F.to_json(F.expr(f"map_concat({kept}, map('NODE_PATH', node_path))"))
     # A map holds only one type of value, so the one member that is no text is added afterwards.
     devices.select(F.regexp_replace(texts, r"\}\z", ',"CHILDREN":{}}')).write.text(location)
