@@ -7,7 +7,8 @@ along its counters as they stood after its first batch, and later only the chang
 
 The steps of +1 and -1 cancel out: all that remains of a modem's history is its last flag minus its
 first. So these counters need no walk through the readings, only minima, maxima and sums, which
-combine in any order and on the map side.
+combine in any order and on the map side. For the same reason, stored counters can be revised by
+taking out a child's old share and putting in its new one, without a look at its siblings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +22,13 @@ from plantwatch.operators.sequences import First, Previous, Total, scan
 
 _MARK = "struct<slot: bigint, msg_offset: bigint, mer_flag: int>"
 MODEM_MARKS = f"hse_id string, equip_addr string, oldest {_MARK}, opening {_MARK}, newest {_MARK}"
-HOUSE_COUNTERS = """
-    hse_id string, modems bigint, red bigint, first_slot bigint, opening_modems bigint,
-    opening_red bigint, last_offset bigint, last_equip_addr string
+HOUSE_COUNTERS = f"""
+    hse_id string, modems bigint, red bigint, exact_red bigint, opening_modems bigint,
+    opening_red bigint, oldest {_MARK}, newest {_MARK}, last_equip_addr string
 """
-FEEDER_COUNTERS = """
+FEEDER_COUNTERS = f"""
     device_id string, modems bigint, red bigint, opening_modems bigint, opening_red bigint,
-    last_household_id string
+    first_slot bigint, last_report struct<newest: {_MARK}, hse_id: string, household_id: string>
 """
 
 
@@ -58,21 +59,52 @@ def merge_marks(marks: DataFrame) -> DataFrame:
 
 def house_counters(marks: DataFrame) -> DataFrame:
     """Each house's counters now and after its first batch, and the true count in `exact_red`."""
-    cohorts = marks.groupBy("hse_id", F.expr("oldest.slot AS slot")).agg(
-        F.expr("count(*) AS modems"),
-        F.expr("sum(newest.mer_flag) AS exact_red"),
-        F.expr("sum(newest.mer_flag - oldest.mer_flag) AS moved"),
-        F.expr("sum(opening.mer_flag - oldest.mer_flag) AS moved_at_opening"),
-        F.expr("min_by(oldest.mer_flag, oldest.msg_offset) AS first_flag"),
-        F.expr("max(struct(newest, equip_addr)) AS last_seen"),
+    return _add_up_houses(_modem_shares(marks, 1))
+
+
+def revise_houses(houses: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
+    """The counters of `houses` after further `marks`, given the `known` marks of those modems."""
+    standing = houses.selectExpr(
+        "hse_id",
+        "modems",
+        "exact_red",
+        "red - oldest.mer_flag AS moved",
+        "opening_modems",
+        "opening_red - oldest.mer_flag AS moved_at_opening",
+        "oldest",
+        "struct(newest, last_equip_addr AS equip_addr) AS last_seen",
+    )
+    changes = _modem_shares(known, -1).union(_modem_shares(merge_marks(known.union(marks)), 1))
+    return _add_up_houses(standing.unionByName(changes))
+
+
+def _modem_shares(marks: DataFrame, sign: int) -> DataFrame:
+    return marks.selectExpr(
+        "hse_id",
+        f"{sign} AS modems",
+        f"{sign} * newest.mer_flag AS exact_red",
+        f"{sign} * (newest.mer_flag - oldest.mer_flag) AS moved",
+        f"{sign} AS opening_modems",
+        f"{sign} * (opening.mer_flag - oldest.mer_flag) AS moved_at_opening",
+        "oldest",
+        "struct(newest, equip_addr) AS last_seen",
+    )
+
+
+def _add_up_houses(shares: DataFrame) -> DataFrame:
+    """A first slot can only move back, so the opening counts of later cohorts are never needed."""
+    cohorts = shares.groupBy("hse_id", F.expr("oldest.slot AS slot")).agg(
+        *sums("modems", "exact_red", "moved", "opening_modems", "moved_at_opening"),
+        F.expr("min(oldest) AS oldest"),
+        F.expr("max(last_seen) AS last_seen"),
     )
     return cohorts.groupBy("hse_id").agg(
         *sums("modems", "exact_red"),
-        F.expr("min_by(first_flag, slot) + sum(moved) AS red"),
-        F.expr("min(slot) AS first_slot"),
-        F.expr("min_by(modems, slot) AS opening_modems"),
-        F.expr("min_by(first_flag + moved_at_opening, slot) AS opening_red"),
-        F.expr("max(last_seen).newest.msg_offset AS last_offset"),
+        F.expr("min(oldest).mer_flag + sum(moved) AS red"),
+        F.expr("min_by(opening_modems, slot) AS opening_modems"),
+        F.expr("min(oldest).mer_flag + min_by(moved_at_opening, slot) AS opening_red"),
+        F.expr("min(oldest) AS oldest"),
+        F.expr("max(last_seen).newest AS newest"),
         F.expr("max(last_seen).equip_addr AS last_equip_addr"),
     )
 
@@ -86,18 +118,38 @@ def _red_as_reported() -> Column:
 
 def feeder_counters(houses: DataFrame) -> DataFrame:
     """The level-1 counters, from `house_counters` rows that name `feeder_id` and `household_id`."""
-    fed = houses.where("feeder_id IS NOT NULL")
-    cohorts = fed.groupBy(F.expr("feeder_id AS device_id"), "first_slot").agg(
-        *sums("opening_modems", "opening_red"),
-        F.sum(_red_as_reported()).alias("red"),
-        F.expr("max(struct(last_offset, household_id)) AS last_seen"),
+    return _add_up_feeders(_house_shares(houses, 1))
+
+
+def revise_feeders(feeders: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The counters of `feeders` once some of their houses have gone from `before` to `after`."""
+    changes = _house_shares(before, -1).union(_house_shares(after, 1))
+    return _add_up_feeders(feeders.unionByName(changes))
+
+
+def _house_shares(houses: DataFrame, sign: int) -> DataFrame:
+    return houses.where("feeder_id IS NOT NULL").select(
+        F.expr("feeder_id AS device_id"),
+        F.expr(f"{sign} * opening_modems AS modems"),
+        (sign * _red_as_reported()).alias("red"),
+        F.expr(f"{sign} * opening_modems AS opening_modems"),
+        F.expr(f"{sign} * opening_red AS opening_red"),
+        F.expr("oldest.slot AS first_slot"),
+        F.expr("struct(newest, hse_id, household_id) AS last_report"),
+    )
+
+
+def _add_up_feeders(shares: DataFrame) -> DataFrame:
+    last_report = F.expr("max(last_report) AS last_report")
+    cohorts = shares.groupBy("device_id", "first_slot").agg(
+        *sums("modems", "red", "opening_modems", "opening_red"), last_report
     )
     return cohorts.groupBy("device_id").agg(
-        F.expr("sum(opening_modems) AS modems"),
-        F.expr("sum(red) AS red"),
+        *sums("modems", "red"),
         F.expr("min_by(opening_modems, first_slot) AS opening_modems"),
         F.expr("min_by(opening_red, first_slot) AS opening_red"),
-        F.expr("max(last_seen).household_id AS last_household_id"),
+        F.expr("min(first_slot) AS first_slot"),
+        last_report,
     )
 
 

@@ -74,7 +74,7 @@ LEGACY_LOOKUP = statement(
         UNION ALL
         SELECT household_id, f.flag, 1
         FROM {last_per("feeder_reports", "device_id", "slot")} f
-        JOIN {last_per("houses", "device_id", "msg_offset")} USING (device_id)
+        JOIN {last_per("houses", "device_id", "(slot, msg_offset)")} USING (device_id)
         UNION ALL
         SELECT device_id, {FLAG}, 2 FROM second_level)
     SELECT id, device_type, house_id, mer_flag, topology_level

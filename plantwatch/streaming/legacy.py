@@ -1,6 +1,8 @@
 """The monitoring job as it was first deployed, level by level; see `operators.counters`.
 
 New installations want `HealthMonitor`. These jobs reproduce the old numbers, flaws included.
+A micro-batch reads the state of the modems that it names, of their houses and of their feeders,
+but not that of the other modems of a house or the other houses of a feeder.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +11,12 @@ from plantwatch.concurrency import side_by_side
 from plantwatch.functions.times import slot_of_arrival
 from plantwatch.operators import counters
 from plantwatch.operators.devices import current_devices
-from plantwatch.operators.health import links_around, main_households, with_health_flag
-from plantwatch.operators.keyed import counted_keys, latest
+from plantwatch.operators.health import HOUSE_MODEM, main_households, with_health_flag
+from plantwatch.operators.keyed import key_filter, latest
 from plantwatch.operators.readings import message_readings
+from plantwatch.storage.scratch import materialize
 from plantwatch.storage.warehouse import Warehouse
-from plantwatch.streaming.base import BatchwiseJob, TopologyBound, keys_to_refresh
+from plantwatch.streaming.base import BatchwiseJob, TopologyBound
 from plantwatch.streaming.ingest import record_messages
 
 
@@ -41,11 +44,16 @@ class HouseCounterJob(TopologyBound, BatchwiseJob):
         mapped = houses.join(self.topology.read(), "hse_id", "left_semi")
         return mapped.select("hse_id", "modems", "red", "mer_flag", "last_equip_addr")
 
-    def _count_houses(self, messages: DataFrame, batch: str, slot: Column | None) -> DataFrame:
-        """Take in messages; returns the `hse_id` of the houses that they touched."""
-        touched = self.marks.append(counters.modem_marks(message_readings(messages), slot), batch)
-        marks = self.marks.read(matching=keys_to_refresh(self.houses, touched.select("hse_id")))
-        return self.houses.upsert(counters.house_counters(marks), batch).select("hse_id")
+    def _count_houses(
+        self, messages: DataFrame, batch: str, slot: Column | None
+    ) -> tuple[DataFrame | None, DataFrame]:
+        """Take in messages; returns their houses' counters before (at first None) and after."""
+        marks = self.marks.append(counters.modem_marks(message_readings(messages), slot), batch)
+        if not self.houses.is_written(before=batch):
+            return None, self.houses.upsert(counters.house_counters(self.marks.read()), batch)
+        known = self.marks.read(matching=marks.select(*HOUSE_MODEM), before=batch)
+        before = self.houses.read(matching=marks.select("hse_id"), before=batch)
+        return before, self.houses.upsert(counters.revise_houses(before, known, marks), batch)
 
 
 class FeederCounterJob(HouseCounterJob):
@@ -58,20 +66,26 @@ class FeederCounterJob(HouseCounterJob):
         self.feeders = self._keyed_table("feeders", counters.FEEDER_COUNTERS, key=["device_id"])
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        touched = keys_to_refresh(self.feeders, self._count_houses(rows, batch, slot_of_arrival()))
-        homes, needed = self.topology.read(), None
-        if touched is not None:
-            device = "coalesce(feeder_id, household_id) AS device_id"
-            homes, needed = links_around(self.cached_topology().selectExpr("*", device), touched)
-        houses = self.houses.read(matching=needed).join(homes, "hse_id")
-        feeders = self.feeders.upsert(counters.feeder_counters(houses), batch)
-        self._write_flags(houses, feeders, batch)
+        before, after = self._count_houses(rows, batch, slot_of_arrival())
+        if before is None:
+            houses, known = after.join(self.topology.read(), "hse_id"), None
+            feeders = counters.feeder_counters(houses)
+        else:
+            homes = self.cached_topology().transform(key_filter(after.select("hse_id")))
+            houses = materialize(after.join(homes, "hse_id"))
+            before = before.join(houses.select(homes.columns), "hse_id")
+            above = houses.selectExpr("feeder_id AS device_id")
+            known = self.feeders.read(matching=above, before=batch)
+            feeders = counters.revise_feeders(known, before, houses)
+        self._write_flags(houses, known, self.feeders.upsert(feeders, batch), batch)
 
     def result(self) -> DataFrame:
         return with_health_flag(self.feeders.read().select("device_id", "modems", "red"))
 
-    def _write_flags(self, houses: DataFrame, feeders: DataFrame, batch: str) -> None:
-        """Given the feeders that a batch touched and all their houses, update the lookup table."""
+    def _write_flags(
+        self, houses: DataFrame, known: DataFrame | None, feeders: DataFrame, batch: str
+    ) -> None:
+        """Update the lookup table for a batch's `houses`, whose `feeders` were `known` before."""
 
 
 class SecondLevelCounterJob(FeederCounterJob):
@@ -82,7 +96,9 @@ class SecondLevelCounterJob(FeederCounterJob):
     def result(self) -> DataFrame:
         return counters.second_level_counters(self.feeders.read())
 
-    def _write_flags(self, houses: DataFrame, feeders: DataFrame, batch: str) -> None:
+    def _write_flags(
+        self, houses: DataFrame, known: DataFrame | None, feeders: DataFrame, batch: str
+    ) -> None:
         flags = _flags(counters.second_level_counters(feeders), "device_id", 2)
         self.warehouse.lookup.set_flags(flags, batch)
 
@@ -109,16 +125,19 @@ class LegacyMonitor(FeederCounterJob):
         lookup = self.warehouse.lookup.read()
         return lookup.select("id", "device_type", "house_id", "mer_flag", "topology_level")
 
-    def _write_flags(self, houses: DataFrame, feeders: DataFrame, batch: str) -> None:
-        # A household can feed other households, and then its level-2 flag has the last word.
-        written_to = feeders.select("device_id").union(houses.select("household_id"))
-        as_feeders = self.feeders.read(matching=counted_keys(written_to))
-        second = counters.second_level_counters(as_feeders)
-        flags = (
-            _flags(houses, "household_id", 0)
-            .union(_flags(feeders, "last_household_id", 1))
-            .union(_flags(second, "device_id", 2))
-        )
+    def _write_flags(
+        self, houses: DataFrame, known: DataFrame | None, feeders: DataFrame, batch: str
+    ) -> None:
+        flags = _flags(houses, "household_id", 0)
+        flags = flags.union(_flags(feeders, "last_report.household_id", 1))
+        if known is not None:
+            # The house that had reported last gets its own flag back, unless it still is the last.
+            former = materialize(known.select("last_report.hse_id", "last_report.household_id"))
+            former = self.houses.read(matching=former.select("hse_id")).join(former, "hse_id")
+            flags = materialize(flags.union(_flags(former, "household_id", 0)))
+            # A household can feed other households, and then its level-2 flag has the last word.
+            feeders = feeders.union(self.feeders.read(matching=flags.selectExpr("id AS device_id")))
+        flags = flags.union(_flags(counters.second_level_counters(feeders), "device_id", 2))
         self.warehouse.lookup.set_flags(latest(flags, ["id"], ["topology_level"]), batch)
 
 

@@ -10,6 +10,7 @@ from plantwatch.schemas import PACKETS
 from plantwatch.storage.warehouse import Warehouse
 from plantwatch.streaming.changes import CounterChangeJob
 from plantwatch.streaming.ingest import DeduplicationJob, PacketJob
+from plantwatch.streaming.legacy import LegacyMonitor
 from plantwatch.streaming.monitor import HealthMonitor
 from plantwatch.streaming.slots import AlertJob
 from tests.compare import as_rows
@@ -66,6 +67,24 @@ def test_a_new_and_a_late_message_read_no_more_of_a_tenfold_state(spark, tmp_pat
     assert 0 < large <= 2 * small
 
 
+def test_legacy_counters_read_neither_the_rest_of_a_house_nor_of_a_feeder(spark, tmp_path):
+    def rows_read(size: int) -> int:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", 1)
+        job = LegacyMonitor(Warehouse(session, str(tmp_path / str(size))))
+        homes = [device(f"home{n}", "tap", f"H{n}") for n in range(size)]
+        job.use_topology(topology(session, device("tap"), *homes))
+        bulk_site = [message(size + n, 50, f"bulk{n}", "H10") for n in range(size)]
+        history = messages(session, *bulk_site, *[reading(n, 50, n) for n in range(size)])
+        job.process(history.coalesce(1), "0")
+        job.cached_topology().count()
+        batch = messages(session, reading(-1, 0, 10, RED), reading(2 * size, 60, 11, RED))
+        return rows_read_by(session, lambda: job.process(batch, "1"))
+
+    small, large = side_by_side(spark, lambda: rows_read(3_000), lambda: rows_read(30_000))
+    assert 0 < large <= 2 * small
+
+
 def test_rows_are_written_once_and_a_late_message_corrects_only_its_own(spark, warehouse):
     def send(batch: int, *rows: tuple) -> list[tuple[int, list]]:
         """Give both jobs a batch after a restart; returns their rows written and withdrawn."""

@@ -46,19 +46,43 @@ def step_by_step(readings: list[tuple]) -> list[list[tuple]]:
     return [sorted((key, t.modems, t.red) for key, t in level.items()) for level in levels]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_closed_form_equals_the_rules_on_random_streams(spark, seed):
+def random_readings(seed: int) -> list[tuple]:
     pick = Random(seed).choice
     names = [f"{feeder}{n}" for feeder in "abcdefghijklmnopqrstuvwxyz" for n in range(4)]
-    readings = [
+    return [
         (pick(range(SLOTS)), offset, pick(names), pick("xyz"), pick([0, 1]))
         for offset in range(600)
     ]
-    marks = counters.modem_marks(frame(spark, READINGS, readings), F.col("slot"))
-    houses = counters.house_counters(marks).selectExpr(
-        "*", "left(hse_id, 1) AS feeder_id", "hse_id AS household_id"
-    )
-    feeders = counters.feeder_counters(houses)
+
+
+def marks_of(spark, readings: list[tuple]):
+    return counters.modem_marks(frame(spark, READINGS, readings), F.col("slot"))
+
+
+def placed(houses):
+    return houses.selectExpr("*", "left(hse_id, 1) AS feeder_id", "hse_id AS household_id")
+
+
+def counts_of(houses, feeders) -> list[list[tuple]]:
     levels = (houses, feeders, counters.second_level_counters(feeders))
-    found = [as_rows(level.select(level.columns[0], "modems", "red")) for level in levels]
-    assert found == step_by_step(readings)
+    return [as_rows(level.select(level.columns[0], "modems", "red")) for level in levels]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_closed_form_equals_the_rules_on_random_streams(spark, seed):
+    readings = random_readings(seed)
+    houses = placed(counters.house_counters(marks_of(spark, readings)))
+    assert counts_of(houses, counters.feeder_counters(houses)) == step_by_step(readings)
+
+
+@pytest.mark.parametrize("cut", [100, 450])
+def test_revised_counters_equal_the_rules_despite_late_and_repeated_readings(spark, cut):
+    readings = random_readings(cut)
+    stored, marks = marks_of(spark, readings[:cut]), marks_of(spark, readings[cut - 20 :])
+    before = counters.house_counters(stored).checkpoint()
+    known = stored.join(marks, ["hse_id", "equip_addr"], "left_semi")
+    after = placed(counters.revise_houses(before, known, marks)).checkpoint()
+    standing = counters.feeder_counters(placed(before))
+    feeders = counters.revise_feeders(standing, placed(before), after).checkpoint()
+    assert counts_of(after, feeders) == step_by_step(readings)
+    assert as_rows(feeders) == as_rows(counters.feeder_counters(after))

@@ -4,8 +4,7 @@ import re
 
 import pytest
 
-from plantwatch.operators.health import links_around
-from plantwatch.operators.keyed import attach, restrict
+from plantwatch.operators.keyed import attach, counted_keys, key_filter, restrict
 from plantwatch.plans import health
 from plantwatch.plans.inputs import Inputs
 from plantwatch.reports.dashboard import ancestors_of, answer_request, descendants_of
@@ -53,9 +52,10 @@ def test_a_small_batch_does_not_shuffle_large_state(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     links = session.range(10_000).selectExpr("id AS hse_id", "id DIV 4 AS device_id")
-    around, houses = links_around(links, session.range(2).toDF("hse_id"))
+    touched = links.transform(key_filter(session.range(2).toDF("hse_id")))
+    around = restrict(links, counted_keys(touched.select("device_id")))
     assert around.count() == 4
-    for rows in (around, restrict(links, houses)):
+    for rows in (around, links.transform(key_filter(around))):
         assert "SortMergeJoin" not in plan_of(rows)
 
 
