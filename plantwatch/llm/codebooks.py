@@ -11,10 +11,15 @@ _ROWS_PER_STEP = 2048
 
 
 class Codebooks(NamedTuple):
-    """Equally many centroids for each half of a vector. A cell is a pair of them."""
+    """Equally many centroids for each half of a vector. A cell is a pair of them.
+
+    A query's distance to a centroid is their negated inner product, or the `euclidean` one. The
+    latter often suits vectors of equal length, where a pair of long centroids promises too much.
+    """
 
     first: np.ndarray
     second: np.ndarray
+    euclidean: bool = False
 
     @property
     def cells(self) -> int:
@@ -26,16 +31,21 @@ class Codebooks(NamedTuple):
 
     def cells_of(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each row: the nearest centroid of its first half, and of its second."""
-        first, second = map(_nearest, np.hsplit(vectors, 2), self)
+        first, second = map(_nearest, np.hsplit(vectors, 2), (self.first, self.second))
         return first * len(self.second) + second
 
+    def distances(self, query: np.ndarray) -> list[np.ndarray]:
+        """For each half, the distance to every centroid, but for a term that all of them share."""
+        halves = zip((self.first, self.second), np.split(query, 2), strict=True)
+        return [self.euclidean * (book**2).sum(axis=1) / 2 - book @ half for book, half in halves]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells, by the sum of their two distances to the query: the multi-sequence algorithm.
 
-        A distance is a negated inner product. The centroids of each half are ranked, and a heap
-        holds the frontier in the grid of ranks, so only cells that get visited are ever scored.
+        The centroids of each half are ranked, and a heap holds the frontier in the grid of ranks,
+        so only cells that get visited are ever scored.
         """
-        distances = [-(book @ half) for book, half in zip(self, np.split(query, 2), strict=True)]
+        distances = self.distances(query)
         rows, columns = (np.argsort(half, kind="stable").tolist() for half in distances)
         down, across = (np.sort(half).tolist() for half in distances)
         frontier = [(down[0] + across[0], 0, 0)]
@@ -54,21 +64,20 @@ def fit_codebooks(sample: np.ndarray, centroids: int) -> Codebooks:
 
 
 def share_for_recall(
-    books: Codebooks, sample: np.ndarray, queries: np.ndarray, neighbours: int, recall: float
+    books: Codebooks, sizes: np.ndarray, queries: np.ndarray, homes: list[np.ndarray], recall: float
 ) -> float:
-    """The share of the sample that a traversal must pass to meet `recall` of the true neighbours.
+    """The share of all entries that a traversal must pass to meet `recall` of the true neighbours.
 
-    The true neighbours of the `queries` are found by brute force.
+    `sizes` counts the entries of every cell, and `homes` names the cells of each query's
+    neighbours. Without any neighbour, the share is 1.
     """
-    cells = books.cells_of(sample)
-    sizes = np.bincount(cells, minlength=books.cells)
     depths = []
-    for query in queries:
-        order = np.fromiter(books.traverse(query), np.int64, books.cells)
+    for query, cells in zip(queries, homes, strict=True):
+        order = np.argsort(np.add.outer(*books.distances(query)), axis=None)
         passed = np.empty(books.cells)
-        passed[order] = np.cumsum(sizes[order])
-        depths.append(passed[cells[np.argsort(sample @ query)[-neighbours:]]])
-    return float(np.quantile(depths, recall, method="higher")) / len(sample)
+        passed[order] = np.cumsum(sizes[order]) / sizes.sum()
+        depths += passed[cells].tolist()
+    return float(np.quantile(depths or [1], recall, method="higher"))
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 Each vector is filed under the pair of centroids nearest to its two halves. A query visits those
 cells from the nearest on, until it has passed a given share of all entries, and these are ranked
-by their exact inner products. That share is measured against brute force when the index is built:
-it is small for clustered vectors, and large for vectors without structure.
+by their exact inner products. That share is measured when the index is built, by an exact search
+of all entries for some trial queries. It shrinks as a table of clustered vectors grows, and stays
+large for vectors without structure.
 
 Cells are stored in shards of bounded size, and a crowded cell is spread over several. Queries go
 to the shards in blocks; the entries never move for a search more than once.
@@ -64,8 +65,7 @@ def build_index(vectors: DataFrame, neighbours: int = 20, recall: float = 0.96)
     count, longest = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width = 2 * ceil((longest or 1) / 2)
     drawn = usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(SAMPLE_VALUES // width + 1)
-    sample = _matrix(drawn.toArrow()["embedding"].combine_chunks(), width)
-    books, share = _fit(sample, count, neighbours, recall)
+    books, trials = _fit(drawn.toArrow(), width, count)
 
     @F.arrow_udf("long")
     def cell_of(embeddings: pa.Array) -> pa.Array:
@@ -83,7 +83,8 @@ def build_index(vectors: DataFrame, neighbours: int = 20, recall: float = 0.96)
 
     dealt = filed.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
     shards = materialize(dealt.groupBy("shard").applyInArrow(_pack_shard, _SHARDS))
-    return MultiIndex(shards, books, starts, shard_size, share)
+    index = MultiIndex(shards, books, starts, shard_size, share=1.0)
+    return _calibrated(index, filed, trials, neighbours, recall) if len(trials) else index
 
 
 def search(
@@ -126,15 +127,31 @@ def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _fit(sample: np.ndarray, count: int, neighbours: int, recall: float) -> tuple[Codebooks, float]:
-    sample = np.random.default_rng(0).permutation(np.unique(sample, axis=0))
-    if len(sample) <= 2 * _TRIAL_QUERIES:
-        return fit_codebooks(np.zeros((1, sample.shape[1])), 1), 1.0
-    trial, sample = np.split(sample, [_TRIAL_QUERIES])
-    # Vectors that shaped the centroids fit them too well, so the depth is measured on others.
-    fitted, unseen = np.array_split(sample, 2)
-    books = fit_codebooks(fitted, min(MAX_CENTROIDS, isqrt(count // _ENTRIES_PER_CELL) + 1))
-    return books, share_for_recall(books, unseen, trial, neighbours, recall)
+def _fit(drawn: pa.Table, width: int, count: int) -> tuple[Codebooks, pa.Table]:
+    """The codebooks, and the rows kept back as trial queries. Few vectors share a single cell."""
+    sample = _matrix(drawn["embedding"].combine_chunks(), width)
+    distinct = np.random.default_rng(0).permutation(np.unique(sample, axis=0, return_index=True)[1])
+    if len(distinct) <= 2 * _TRIAL_QUERIES:
+        return fit_codebooks(np.zeros((1, width)), 1), drawn[:0]
+    trials, fitted = np.split(distinct, [_TRIAL_QUERIES])
+    centroids = min(MAX_CENTROIDS, isqrt(count // _ENTRIES_PER_CELL) + 1)
+    return fit_codebooks(sample[fitted], centroids), drawn.take(trials)
+
+
+def _calibrated(
+    exact: MultiIndex, filed: DataFrame, trials: pa.Table, neighbours: int, recall: float
+) -> MultiIndex:
+    """Take the distance that meets `recall` of the true neighbours of the `trials` soonest."""
+    truth = search(exact, filed.sparkSession.createDataFrame(trials).coalesce(1), neighbours)
+    met = filed.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
+    met = met.agg(F.min("cell").alias("cell")).toArrow()
+    asker, cells = met["query_id"].to_numpy(), met["cell"].to_numpy()
+    homes = [cells[asker == own] for own in trials["vec_id"].to_pylist()]
+    queries = _matrix(trials["embedding"].combine_chunks(), exact.books.dimensions)
+    sizes = np.diff(exact.cell_starts)
+    options = [exact.books._replace(euclidean=euclidean) for euclidean in (False, True)]
+    shares = [share_for_recall(books, sizes, queries, homes, recall) for books in options]
+    return exact._replace(books=options[np.argmin(shares)], share=min(shares))
 
 
 def _row(**columns: int | np.ndarray) -> pa.RecordBatch:

@@ -47,6 +47,18 @@ def test_recall_is_high_and_a_full_traversal_is_exact(spark, monkeypatch):
     assert index.shards.selectExpr("max(size(ids))").first()[0] < 300
 
 
+def test_a_larger_table_is_searched_less_deeply_with_the_same_sample(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "SAMPLE_VALUES", 4 * 1000)
+    vectors = np.random.default_rng(2).normal(size=(20_000, 4)).astype("f4")
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = frame(spark, SCHEMA, enumerate(vectors))
+    small, large = build_index(table.where("vec_id < 1000")), build_index(table)
+    assert large.share < small.share / 8
+    found = as_rows(search(large, table.where("vec_id % 200 = 0")).select("query_id", "vec_id"))
+    wanted = {(row[0], row[2]) for row in by_brute_force(vectors, range(0, 20_000, 200), 20)}
+    assert len(wanted.intersection(found)) >= 0.9 * len(wanted)
+
+
 def test_unusable_vectors_take_no_part_and_repeated_ids_count_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 1.0]), (2, [3.0]), (2, [2.0]), (3, [1.0, 2.0, 5.0]), (None, [9.0, 9.0])]
