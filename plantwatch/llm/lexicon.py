@@ -2,6 +2,7 @@
 
 import string
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ import regex
 from plantwatch.llm.texts import chunks, offsets_of, split_words
 
 STEM_MARK = "*"
+PREFIX_MARK = "+"
 THRESHOLD = 0.7
 
 # Common English insults, the starting point before any label is seen.
@@ -44,10 +46,11 @@ _SHORT_TEXT_WORDS = 200
 
 
 class Lexicon(NamedTuple):
-    """Weights of words and phrases; a term that ends in `*` also matches longer words.
+    """Weights of words and phrases.
 
-    A term does not count inside one of the `exceptions`. `limit` is the density of weights at
-    which a text scores `THRESHOLD`.
+    A term that ends in `*` also matches longer words, and one that ends in `+` only those. A term
+    does not count inside one of the `exceptions`. `limit` is the density of weights at which a
+    text scores `THRESHOLD`.
     """
 
     weights: Mapping[str, float] = dict.fromkeys(INSULTS, 1.0)
@@ -96,27 +99,31 @@ class Matcher:
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str]):
         self._terms = len(terms)
-        self._automaton = ahocorasick.Automaton()
-        phrases = [*terms, *exceptions]
+        phrases, patterns = [*terms, *exceptions], defaultdict(list)
         for index, (folded, _) in enumerate(fold(pa.array(phrases, pa.string()))):
+            phrase = phrases[index]
             if folded.isspace():
-                raise ValueError(f"the phrase {phrases[index]!r} has no letter or digit")
-            pattern = folded.rstrip() if phrases[index].endswith(STEM_MARK) else folded
-            entry = (index, len(pattern) - 2, len(pattern.strip()))
-            self._automaton.add_word(pattern, entry)
-            # A typed 1 is folded to i, but may as well stand for l.
-            if (misread := pattern.replace("l", "i")) not in self._automaton:
-                self._automaton.add_word(misread, entry)
+                raise ValueError(f"the phrase {phrase!r} has no letter or digit")
+            pattern = folded.rstrip() if phrase.endswith((STEM_MARK, PREFIX_MARK)) else folded
+            patterns[pattern].append((index, phrase.endswith(PREFIX_MARK)))
+        # A typed 1 is folded to i, but may as well stand for l.
+        misread = {pattern.replace("l", "i"): meant for pattern, meant in patterns.items()}
+        self._automaton = ahocorasick.Automaton()
+        for pattern, meant in (misread | patterns).items():
+            self._automaton.add_word(pattern, (meant, len(pattern) - 2, len(pattern.strip())))
         self._automaton.make_automaton()
 
     def matches(self, folded: str) -> list[tuple[int, int]]:
         """The start and the index of each term in a folded text, outside of exception phrases."""
         found, excused = [], set()
-        for last, (index, back, size) in self._automaton.iter(folded) if self._automaton else ():
-            if index < self._terms:
-                found.append((last - back, index))
-            else:
-                excused.update(range(last - back, last - back + size))
+        for last, (meant, back, size) in self._automaton.iter(folded) if self._automaton else ():
+            for index, must_go_on in meant:
+                if must_go_on and folded[last + 1] == " ":
+                    continue
+                if index < self._terms:
+                    found.append((last - back, index))
+                else:
+                    excused.update(range(last - back, last - back + size))
         return [match for match in found if match[0] not in excused]
 
     def weight(self, folded: str, weights: Sequence[float]) -> float:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.llm.lexicon import (
-    STEM_MARK,
+    PREFIX_MARK,
     THRESHOLD,
     Lexicon,
     Matcher,
@@ -60,7 +60,8 @@ def learn_lexicon(
     It fits on at most `max_labelled` documents, drawn by a hash of the id. Words and stems found
     mostly in toxic texts are candidates. They are taken one by one, by how much they explain of
     the toxic texts that those before left unexplained. So the other words of a toxic text stay
-    out, even if it has many copies. The limit is the one that makes the fewest errors.
+    out, even if it has many copies. A stem is judged apart from the word that it spells, since a
+    harmless word can begin abusive compounds. The limit is the one that makes the fewest errors.
 
     Null ids and labels are skipped, a document with both labels is toxic, and one text counts for
     a repeated id. Without both a toxic and a clean text, `seed` is returned.
@@ -101,10 +102,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
         for length in (0, *STEM_LENGTHS):
             stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length)
-            stems = pc.binary_join_element_wise(stems, "", STEM_MARK)
+            stems = pc.binary_join_element_wise(stems, "", PREFIX_MARK)
             terms = (stems if length else words.vocabulary).dictionary_encode()
             pairs = terms.indices.to_numpy().astype(np.int64)[words.codes] * len(batch) + owner
-            pairs = np.sort(pairs[lengths >= length])
+            pairs = np.sort(pairs[lengths > length])
             term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
             texts = np.bincount(term, minlength=len(terms.dictionary))
             marked = np.bincount(term[toxic[text]], minlength=len(texts))
@@ -157,7 +158,7 @@ def _choose(hits: pa.Table, terms: Sequence[str], seeds: Mapping[str, float]) ->
     for term in seeds:
         take(term)
     # Among equal gains the narrowest term wins: a word before a stem, a long stem before a short.
-    waiting = [(-gain(t), t.endswith(STEM_MARK), -len(t), t) for t in terms if t not in seeds]
+    waiting = [(-gain(t), t.endswith(PREFIX_MARK), -len(t), t) for t in terms if t not in seeds]
     heapq.heapify(waiting)
     while waiting and -waiting[0][0] >= _MIN_GAIN:
         known, *rest, term = heapq.heappop(waiting)

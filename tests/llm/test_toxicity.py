@@ -40,6 +40,12 @@ def test_of_terms_that_start_together_the_heaviest_counts():
     assert matched_weight("anything", Lexicon({}, ())) == 0
 
 
+def test_a_prefix_needs_a_longer_word_and_hides_no_stem_of_the_same_letters():
+    assert matched_weight("mud, muddle mud", Lexicon({"mud+": 2.0}, ())) == 2
+    assert matched_weight("mud, muddle mud", Lexicon({"mud*": 0.5, "mud+": 2.0}, ())) == 3
+    assert matched_weight("mud, muddle mud", Lexicon({"mud*": 0.5}, ("mud+",))) == 1
+
+
 def test_length_dilutes_insults_and_odd_rows_stay(spark):
     texts = [*ODD_TEXTS, "stupid idiot" + " fine" * 50_000, "stupid idiot"]
     docs = with_clashes(documents(spark, texts), "score", "toxicity")
@@ -58,11 +64,12 @@ def test_a_learned_lexicon_is_right_on_held_out_texts(spark):
         toxic.append(int(number % 5 == 0))
         for _ in range(toxic[-1] * (2 + len(words) // 60)):
             words.insert(rng.randrange(len(words)), "grox" + prose(rng, 1))
-        texts.append(" ".join(words))
+        # By itself, the word that begins the insults is harmless and common.
+        texts.append(" ".join(words) + " grox" * (number % 2))
     docs = with_clashes(documents(spark, [*texts, *[texts[0]] * 30, *ODD_TEXTS]), "toxic")
     known = [*enumerate(toxic[:400]), *enumerate([1] * 30, 600), (0, 0), (630, 0), (631, None)]
     lexicon = learn_lexicon(docs, frame(spark, LABELS, [*known, (None, 1)]))
-    assert set(lexicon.weights) - set(Lexicon().weights) == {"grox*"}
+    assert set(lexicon.weights) - set(Lexicon().weights) == {"grox+"}
     scores = as_rows(docs.select("doc_id", toxicity_score(lexicon)))
     assert [int(score >= THRESHOLD) for _, score in scores[400:600]] == toxic[400:]
 
