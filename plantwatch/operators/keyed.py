@@ -13,7 +13,9 @@ from plantwatch.storage.scratch import materialize_measuring
 
 MAX_BROADCAST_IDS = 500_000
 MAX_LISTED_KEYS = 128
+BYTES_PER_ID = 64
 
+_MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
@@ -36,12 +38,21 @@ def top_per_key(
     """The first `limit` rows of each key, numbered from 1 in `place`.
 
     Spark cuts every task's rows to the limit before it shuffles them, as long as the limit is
-    within `spark.sql.optimizer.windowGroupLimitThreshold` (1000 unless set).
+    within `spark.sql.optimizer.windowGroupLimitThreshold` (1000 unless set). Beyond that, each
+    key's rows are first dealt over all tasks by a hash, and cut to the limit there.
     """
     if limit < 1:
         raise ValueError(f"the limit must be at least 1, not {limit}")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+    def first(rows: DataFrame, *within: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+    settings = rows.sparkSession.conf
+    if limit > int(settings.get(_MAP_SIDE_LIMIT)):
+        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        rows = first(rows, F.pmod(F.xxhash64("*"), F.lit(tasks)))
+    return first(rows)
 
 
 def attach(
@@ -70,14 +81,14 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     of their first column does, and a join does the rest.
     """
     first = F.col(wanted.columns[0])
-    extent = wanted.agg(F.min(first), F.max(first), F.count("*")).toArrow()
-    low, high, count = (column[0].as_py() for column in extent.columns)
+    extent = wanted.agg(F.min(first), F.max(first), F.count("*"), F.expr(_all_ids(wanted)))
+    low, high, count, ids = (column[0].as_py() for column in extent.toArrow().columns)
     test = first.between(low, high) | first.isNull()
     if count <= MAX_LISTED_KEYS:
         test = reduce(and_, starmap(_among, wanted.toArrow().to_pydict().items()))
         if len(wanted.columns) == 1:
             return lambda rows: rows.where(test)
-    keys = F.broadcast(wanted) if are_few(count) else wanted.distinct().hint("merge")
+    keys = F.broadcast(wanted) if are_few(ids) else wanted.distinct().hint("merge")
     return lambda rows: attach(rows.where(test), keys, wanted.columns, "left_semi")
 
 
@@ -86,6 +97,16 @@ def _among(name: str, values: list) -> Column:
     return named | F.col(name).isNull() if None in values else named
 
 
+def size_in_ids(columns: Sequence[str], at_least: str = "1") -> str:
+    """SQL for what a row weighs in `are_few`: long text counts as one id per `BYTES_PER_ID`."""
+    size = f"octet_length(string(struct({', '.join(columns)})))"
+    return f"greatest({at_least}, {size} DIV {BYTES_PER_ID})"
+
+
+def _all_ids(keys: DataFrame) -> str:
+    return f"coalesce(sum({size_in_ids(keys.columns)}), 0)"
+
+
 def are_few(ids: int) -> bool:
     """True if a frame that holds this many ids in all can be broadcast."""
     return ids <= MAX_BROADCAST_IDS
@@ -105,7 +126,7 @@ def counted_keys(keys: DataFrame) -> DataFrame:
     Use it on keys that were picked from a large table before they `restrict` another. Spark takes
     them to be as many as that table's rows, and would shuffle all of the other table.
     """
-    return broadcast_if_few(*materialize_measuring(keys.distinct(), "count(*)"))
+    return broadcast_if_few(*materialize_measuring(keys.distinct(), _all_ids(keys)))
 
 
 def sums(*names: str) -> list[Column]:

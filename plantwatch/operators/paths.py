@@ -15,7 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.operators.keyed import are_few, broadcast_if_few
+from plantwatch.operators.keyed import are_few, broadcast_if_few, size_in_ids
 from plantwatch.operators.walk import walk_pieces
 from plantwatch.storage.scratch import materialize, materialize_measuring
 
@@ -107,15 +107,15 @@ def _join_pieces(walked: DataFrame, unfinished: int, arrays: list[str]) -> DataF
 
 
 def _climb(climbing: DataFrame, arrays: list[str]) -> tuple[DataFrame, int]:
-    """The whole lines of the gates, and how many ids they hold in all.
+    """The whole lines of the gates, and their size in ids, with what they carry.
 
     Pointer jumping: a pass joins every unfinished line several times to the lines of the pass
     before, so their reach grows fourfold per pass. Finished lines are not written again.
     """
-    finished, finished_ids = [], 0
+    finished, finished_ids, size = [], 0, size_in_ids(arrays, at_least="size(line)")
     while True:
         stored, ids, open_ids = materialize_measuring(
-            climbing, "sum(size(line))", "sum(IF(unfinished, size(line), 0))"
+            climbing, f"sum({size})", f"sum(IF(unfinished, {size}, 0))"
         )
         chains = reduce(DataFrame.union, finished, stored)
         if not open_ids:

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from plantwatch.operators.keyed import attach, counted_keys, key_filter, restrict
+from plantwatch.operators import keyed
+from plantwatch.operators.keyed import attach, counted_keys, key_filter, restrict, top_per_key
 from plantwatch.plans import health
 from plantwatch.plans.inputs import Inputs
 from plantwatch.reports.dashboard import ancestors_of, answer_request, descendants_of
@@ -59,6 +60,27 @@ def test_a_small_batch_does_not_shuffle_large_state(spark, plan_of):
         assert "SortMergeJoin" not in plan_of(rows)
 
 
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (10_000, False)])
+def test_few_keys_are_not_broadcast_if_they_are_long(
+    spark, plan_of, monkeypatch, length, is_broadcast
+):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_IDS", 100)
+    rows = spark.range(5).selectExpr("id", f"repeat(string(id), {length}) AS note")
+    for found in (restrict(rows, counted_keys(rows)), rows.transform(key_filter(rows))):
+        assert ("BroadcastHashJoin" in plan_of(found)) == is_broadcast
+        assert found.count() == 5
+
+
+def test_a_limit_too_large_for_the_map_side_still_spreads_a_hot_key(spark, plan_of):
+    rows = spark.range(30_000).selectExpr("IF(id % 100 > 0, NULL, 1) AS key", "id")
+    top = top_per_key(rows, ["key"], ["id"], 1500)
+    assert re.search(r"hashpartitioning\(key#\d+, _w\d+#", plan_of(top))
+    hot = [(None, n) for n in range(30_000) if n % 100][:1500]
+    cold = [(1, n) for n in range(0, 30_000, 100)]
+    wanted = {(*row, place) for own in (hot, cold) for place, row in enumerate(own, 1)}
+    assert set(map(tuple, top.collect())) == wanted
+
+
 def test_a_hot_key_is_split_even_if_an_aggregation_on_it_follows(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
