@@ -87,15 +87,23 @@ def _densities(lexicon: Lexicon, batches: Iterator[pa.Array]) -> Iterator[np.nda
 
 
 def _candidates(sample: DataFrame) -> list[str]:
-    counts = sample.mapInArrow(_count_terms, "term string, toxic long, texts long")
-    counts = counts.groupBy("term").agg(*sums("toxic", "texts"))
-    likely = counts.where(f"toxic >= {_MIN_TOXIC_TEXTS} AND toxic >= {_MIN_PRECISION} * texts")
-    best = likely.orderBy(F.expr("toxic * pow(toxic / texts, 3)").desc(), "term")
+    counts = sample.mapInArrow(_count_terms, "term string, texts long, toxic long, total long")
+    counts = counts.groupBy("term").agg(*sums("texts", "toxic", "total"))
+    likely = counts.where(f"texts >= {_MIN_TOXIC_TEXTS} AND toxic >= {_MIN_PRECISION} * total")
+    best = likely.orderBy(F.expr("toxic * pow(toxic / total, 3)").desc(), "term")
     return [row.term for row in best.take(MAX_CANDIDATES)]
 
 
+def _evidence(densities: np.ndarray) -> np.ndarray:
+    """What a text says about a term, up to 1: a stray use in a long text says little."""
+    return np.minimum(densities / _EXPLAINED_DENSITY, 1)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word and per stem, the texts of a chunk that have it, and the toxic ones among them."""
+    """Per word and stem in a chunk: its toxic `texts`, their evidence, and that of all texts.
+
+    Evidence is counted in whole thousandths, so that the order of the sums does not matter.
+    """
     for batch in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         words = split_words(pa.array([text for text, _ in fold(batch["text"])]))
         toxic, owner = batch["toxic"].to_numpy(zero_copy_only=False), owners_of(words.counts)
@@ -105,12 +113,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stems = pc.binary_join_element_wise(stems, "", PREFIX_MARK)
             terms = (stems if length else words.vocabulary).dictionary_encode()
             pairs = terms.indices.to_numpy().astype(np.int64)[words.codes] * len(batch) + owner
-            pairs = np.sort(pairs[lengths > length])
-            term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
-            texts = np.bincount(term, minlength=len(terms.dictionary))
-            marked = np.bincount(term[toxic[text]], minlength=len(texts))
-            counts = {"term": terms.dictionary, "toxic": marked, "texts": texts}
-            yield pa.record_batch(counts).filter(texts > 0)
+            pairs, times = np.unique(pairs[lengths > length], return_counts=True)
+            term, text = np.divmod(pairs, len(batch))
+            evidence = np.ceil(1000 * _evidence(density(times, words.counts[text])))
+            parts = {"texts": toxic[text], "toxic": evidence * toxic[text], "total": evidence}
+            counts = {
+                name: np.bincount(term, part, len(terms.dictionary)).astype(np.int64)
+                for name, part in parts.items()
+            }
+            yield pa.record_batch({"term": terms.dictionary, **counts}).filter(counts["total"] > 0)
 
 
 def _hits(sample: DataFrame, terms: Sequence[str], seed: Lexicon) -> pa.Table:
@@ -141,10 +152,11 @@ def _choose(hits: pa.Table, terms: Sequence[str], seeds: Mapping[str, float]) ->
     chosen = {}
 
     def weight(term: str) -> float:
-        labels = toxic[rows[term]]
+        evidence = _evidence(densities[rows[term]])
+        against, total = evidence[toxic[rows[term]]].sum(), evidence.sum()
         if term in seeds:
-            return float(seeds[term] * (labels.sum() + _SEED_TEXTS) / (len(labels) + _SEED_TEXTS))
-        return float(labels.sum() / (len(labels) + 1))
+            return float(seeds[term] * (against + _SEED_TEXTS) / (total + _SEED_TEXTS))
+        return float(against / (total + 1))
 
     def gain(term: str) -> float:
         added = weight(term) * densities[rows[term]]
