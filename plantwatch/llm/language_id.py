@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.llm.texts import chunks, offsets_of, whole_text
 from plantwatch.operators.keyed import top_per_key
-from plantwatch.storage.scratch import materialize
+from plantwatch.storage.scratch import materialize, materialize_measuring
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (2, 3, 4)
@@ -27,6 +27,7 @@ MAX_LANGUAGES = 300
 
 _DIMENSIONS = 1 << DIMENSION_BITS
 _KMEANS_PASSES = 8
+_SPARE_DRAWS = 50
 _MIN_CLUSTER_TEXTS = 25
 _STRAY_CLUSTER_SHARE = 0.2
 _LIKE_SCRIPT_SHARE = 0.3
@@ -58,11 +59,7 @@ def learn_languages(
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
     labelled = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    drawn = top_per_key(labelled.drop("text").distinct(), ["lang"], ["draw"], texts_per_language)
-    drawn = materialize(drawn.drop("place"))
-    texts, languages = drawn.agg(F.count("*"), F.countDistinct("lang")).first()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} can be learned")
+    drawn, texts = materialize_measuring(_lowest_draws(labelled, texts_per_language), "count(*)")
     sample = labelled.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw")
     sample = materialize(sample.agg(F.max("text").alias("text")))
 
@@ -99,6 +96,21 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_fit: float = 0.
     return docs.where(~language_of(model, min_fit=min_fit)["rejected"])
 
 
+def _lowest_draws(labelled: DataFrame, most: int) -> DataFrame:
+    """Up to `most` distinct values of `draw` per `lang`.
+
+    Draws are spread evenly, so a language's size tells where its lowest lie. Only about twice as
+    many as are wanted meet in a task, however large the language is.
+    """
+    draws = materialize(labelled.select("lang", "draw").distinct())
+    sizes, languages = materialize_measuring(draws.groupBy("lang").count(), "count(*)")
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} can be learned")
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * most + _SPARE_DRAWS
+    low = draws.join(F.broadcast(sizes), "lang").where(is_low)
+    return top_per_key(low, ["lang"], ["draw"], most).select("lang", "draw")
+
+
 def _nearest(
     model: LanguageModel, grams: np.ndarray, weights: np.ndarray, min_fit: float
 ) -> tuple[str, float, bool]:

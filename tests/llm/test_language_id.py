@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantwatch.llm import language_id
 from plantwatch.llm.language_id import drop_unidentified, language_of, learn_languages
@@ -54,6 +55,16 @@ def test_without_training_texts_nothing_is_identified(spark):
     assert identified(spark, untrained, []) == []
 
 
+def test_a_large_language_is_learned_from_its_lowest_draws_and_a_small_one_whole(spark):
+    rng = random.Random(12)
+    large = documents(spark, [(prose(rng, 8), "one", None) for _ in range(900)])
+    small = documents(spark, [(prose(rng, 8, "st"), "two", None) for _ in range(7)])
+    lowest = large.orderBy(F.xxhash64("text")).limit(20)
+    sampled = learn_languages(large.union(large).union(small), texts_per_language=20)
+    whole = learn_languages(lowest.union(small))
+    assert (sampled.idf == whole.idf).all() and (sampled.centroids == whole.centroids).all()
+
+
 def test_too_many_languages_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="at most 1"):
