@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from plantwatch.concurrency import side_by_side
 from plantwatch.schemas import PACKETS
@@ -47,7 +48,17 @@ def rows_read_by(spark, work: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(rows_read_in(store, stage) for stage in stages)
+
+
+def rows_read_in(store, stage: int) -> int:
+    """A full status store keeps the newest stages that ran, but forgets skipped ones at once."""
+    try:
+        return store.lastStageAttempt(stage).inputRecords()
+    except Py4JJavaError as error:
+        if "No stage with id" not in str(error):
+            raise
+        return 0
 
 
 @pytest.mark.parametrize("job_type", [HealthMonitor, CounterChangeJob])
