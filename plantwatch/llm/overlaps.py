@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plantwatch.llm.texts import extend_hash, offsets_of, owners_of, places_in, split_words
+from plantwatch.llm.texts import chunks, extend_hash, offsets_of, owners_of, places_in, split_words
 
 _SPARSE_COLUMN_ENTRIES = 8
 _DENSE_SLAB_CELLS = 2 << 20
@@ -15,6 +15,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A text with fewer words has their whole sequence as its one shingle, or none without words.
     """
+    return [shingles for rows in chunks(texts) for shingles in _shingle_chunk(texts[rows], width)]
+
+
+def _shingle_chunk(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     # Blanks before each text keep its first words apart from the text before it.
     slots = np.arange(len(words.codes)) + (owners_of(words.counts) + 1) * (width - 1)

@@ -76,14 +76,18 @@ def with_corpus_counts(
     shards = expected_keys // KEYS_PER_SHARD + 1
     block_bytes = BLOCK_BYTES
 
+    def send(number: int, block: Block) -> Iterator[pa.RecordBatch]:
+        for part, table in enumerate(block.tables):
+            yield _questions(number, part, table, shards)
+        for place, values in enumerate(block.parked, start=1):
+            yield _messages(number, -place, [number], [len(values)], [None], [_park(values)])
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (batch[rows] for batch in batches for rows in chunks(batch["text"], block_bytes))
         for number, piece in enumerate(pieces, start=TaskContext.get().partitionId() << 32):
-            block = count(piece)
-            for part, table in enumerate(block.tables):
-                yield _questions(number, part, table, shards)
-            for place, values in enumerate(block.parked, start=1):
-                yield _messages(number, -place, [number], [len(values)], [None], [_park(values)])
+            yield from send(number, count(piece))
+            # Workers outlive their tasks, and Arrow's allocator keeps what it has once used.
+            pa.default_memory_pool().release_unused()
 
     def resume(parked: pa.Table, answers: pa.Table) -> pa.Table:
         parked, answers = parked.sort_by([("part", "descending")]), answers.sort_by("shard")
