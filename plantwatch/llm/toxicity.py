@@ -3,6 +3,7 @@
 import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from plantwatch.operators.keyed import sums
 from plantwatch.storage.scratch import store
 
 MAX_LABELLED = 50_000
-MAX_CANDIDATES = 2_000
+CANDIDATES_PER_PASS = 2_000
 STEM_LENGTHS = range(3, 9)
 
 _MIN_TOXIC_TEXTS = 3
@@ -64,17 +65,18 @@ def learn_lexicon(
     harmless word can begin abusive compounds. The limit is the one that makes the fewest errors.
 
     Null ids and labels are skipped, a document with both labels is toxic, and one text counts for
-    a repeated id. Without both a toxic and a clean text, `seed` is returned.
+    a repeated id. Exact copies of a text count once for each label that they have. Without both a
+    toxic and a clean text, `seed` is returned.
     """
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     sample = docs.select("doc_id", whole_text()).join(drawn, "doc_id").groupBy("doc_id", "toxic")
-    sample = store(sample.agg(F.max("text").alias("text")), "labelled")
+    sample = sample.agg(F.max("text").alias("text")).groupBy("text", "toxic")
+    sample = store(sample.agg(F.min(F.xxhash64("doc_id")).alias("key")), "labelled")
     if sample.select("toxic").distinct().count() < 2:
         return seed
-    terms = list(dict.fromkeys([*seed.weights, *_candidates(sample)]))
-    learned = seed._replace(weights=_choose(_hits(sample, terms, seed), terms, seed.weights))
+    learned = seed._replace(weights=_cover(sample, seed))
     return learned._replace(limit=_best_limit(sample, learned))
 
 
@@ -86,12 +88,38 @@ def _densities(lexicon: Lexicon, batches: Iterator[pa.Array]) -> Iterator[np.nda
         yield np.fromiter(found, np.float64, len(texts))
 
 
-def _candidates(sample: DataFrame) -> list[str]:
-    counts = sample.mapInArrow(_count_terms, "term string, texts long, toxic long, total long")
-    counts = counts.groupBy("term").agg(*sums("texts", "toxic", "total"))
+def _cover(sample: DataFrame, seed: Lexicon) -> dict[str, float]:
+    """Choose terms until no candidate gains, holding the hits of only one pass at a time.
+
+    After a pass that finds a new term, the candidates are ranked anew by what is still unexplained.
+    After one that finds none, the next goes further down the same ranking, to its very end. Terms
+    found earlier compete again in every pass, so a better one can still take their place.
+    """
+    found, unexplained, skipped = dict(seed.weights), {}, 0
+    while True:
+        drawn = _candidates(sample, unexplained, skipped)
+        terms = list(dict.fromkeys([*found, *drawn]))
+        weights, left = _choose(_hits(sample, terms, seed), terms, seed.weights)
+        saw_the_last = len(drawn) < CANDIDATES_PER_PASS
+        saw_all_at_once = saw_the_last and not skipped and not unexplained
+        if weights.keys() - found.keys() and not saw_all_at_once:
+            found, unexplained, skipped = found | weights, left, 0
+        elif saw_the_last:
+            return weights
+        else:
+            skipped += len(drawn)
+
+
+def _candidates(sample: DataFrame, unexplained: Mapping[int, float], skipped: int) -> list[str]:
+    """The terms for one pass: after `skipped`, those that could explain most of what is left."""
+    schema = "term string, texts long, toxic long, total long, fresh long"
+    counts = sample.mapInArrow(partial(_count_terms, unexplained), schema)
+    counts = counts.groupBy("term").agg(*sums("texts", "toxic", "total", "fresh"))
     likely = counts.where(f"texts >= {_MIN_TOXIC_TEXTS} AND toxic >= {_MIN_PRECISION} * total")
-    best = likely.orderBy(F.expr("toxic * pow(toxic / total, 3)").desc(), "term")
-    return [row.term for row in best.take(MAX_CANDIDATES)]
+    # No learned weight is above 1, so a term cannot gain more than its fresh evidence explains.
+    likely = likely.where(F.col("fresh") * _EXPLAINED_DENSITY >= 1000 * _MIN_GAIN)
+    best = likely.orderBy(F.expr("fresh * pow(toxic / total, 3)").desc(), "term")
+    return [row.term for row in best.offset(skipped).take(CANDIDATES_PER_PASS)]
 
 
 def _evidence(densities: np.ndarray) -> np.ndarray:
@@ -99,15 +127,20 @@ def _evidence(densities: np.ndarray) -> np.ndarray:
     return np.minimum(densities / _EXPLAINED_DENSITY, 1)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(
+    unexplained: Mapping[int, float], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per word and stem in a chunk: its toxic `texts`, their evidence, and that of all texts.
 
+    `fresh` is the toxic evidence up to what is `unexplained` of each text, by default all of it.
     Evidence is counted in whole thousandths, so that the order of the sums does not matter.
     """
     for batch in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         words = split_words(pa.array([text for text, _ in fold(batch["text"])]))
         toxic, owner = batch["toxic"].to_numpy(zero_copy_only=False), owners_of(words.counts)
         lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
+        left = [unexplained.get(key, _EXPLAINED_DENSITY) for key in batch["key"].to_pylist()]
+        room = np.ceil(1000 * _evidence(np.array(left))) * toxic
         for length in (0, *STEM_LENGTHS):
             stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length)
             stems = pc.binary_join_element_wise(stems, "", PREFIX_MARK)
@@ -117,6 +150,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             term, text = np.divmod(pairs, len(batch))
             evidence = np.ceil(1000 * _evidence(density(times, words.counts[text])))
             parts = {"texts": toxic[text], "toxic": evidence * toxic[text], "total": evidence}
+            parts["fresh"] = np.minimum(evidence, room[text])
             counts = {
                 name: np.bincount(term, part, len(terms.dictionary)).astype(np.int64)
                 for name, part in parts.items()
@@ -138,12 +172,17 @@ def _hits(sample: DataFrame, terms: Sequence[str], seed: Lexicon) -> pa.Table:
             yield pa.array(found, pa.map_(pa.int32(), pa.float64()))
 
     found = F.explode(densities.asNondeterministic()("text")).alias("term", "density")
-    hits = sample.select(F.xxhash64("doc_id").alias("text"), "toxic", found).toArrow()
+    hits = sample.select(F.col("key").alias("text"), "toxic", found).toArrow()
     return hits.sort_by([("term", "ascending"), ("text", "ascending")])
 
 
-def _choose(hits: pa.Table, terms: Sequence[str], seeds: Mapping[str, float]) -> dict[str, float]:
-    """A greedy cover of the toxic texts. Gains only fall, so a heap of old ones finds the best."""
+def _choose(
+    hits: pa.Table, terms: Sequence[str], seeds: Mapping[str, float]
+) -> tuple[dict[str, float], dict[int, float]]:
+    """A greedy cover of the toxic texts. Gains only fall, so a heap of old ones finds the best.
+
+    Returns the weights, and the density that they leave unexplained in each text with a hit.
+    """
     toxic, densities = hits["toxic"].to_numpy(), hits["density"].to_numpy()
     names, text = np.unique(hits["text"].to_numpy(), return_inverse=True)
     bounds = np.searchsorted(hits["term"].to_numpy(), np.arange(len(terms) + 1))
@@ -178,7 +217,7 @@ def _choose(hits: pa.Table, terms: Sequence[str], seeds: Mapping[str, float]) ->
             heapq.heappush(waiting, (current, *rest, term))
         else:
             take(term)
-    return chosen
+    return chosen, dict(zip(names.tolist(), unexplained.clip(min=0).tolist(), strict=True))
 
 
 def _best_limit(sample: DataFrame, lexicon: Lexicon) -> float:

@@ -74,6 +74,48 @@ def test_a_learned_lexicon_is_right_on_held_out_texts(spark):
     assert [int(score >= THRESHOLD) for _, score in scores[400:600]] == toxic[400:]
 
 
+def labelled_texts(rng: random.Random, count: int) -> list[tuple[str, int]]:
+    """Every fifth text is toxic, by three insults that have one stem."""
+    rows = []
+    for number in range(count):
+        insults = ["grox" + prose(rng, 1) for _ in range(3 * (number % 5 == 0))]
+        rows.append((" ".join([prose(rng, 40), *insults]), int(bool(insults))))
+    return rows
+
+
+def learned_from(spark, rows: list[tuple[str, int]]) -> Lexicon:
+    texts, toxic = zip(*rows)
+    return learn_lexicon(documents(spark, texts), frame(spark, LABELS, list(enumerate(toxic))))
+
+
+def long_rant(rng: random.Random) -> str:
+    """A made-up text with thousands of words and stems that no other text has."""
+    return " ".join(["".join(rng.choices("bcdfhjpqvwz", k=10)) for _ in range(700)] * 3)
+
+
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    rng = random.Random(9)
+    rant, held_out = long_rant(rng), labelled_texts(rng, 100)
+    copies = [*[(rant, 1)] * 200, *((f"{rant} {number}", 1) for number in range(200))]
+    lexicon = learned_from(spark, [*labelled_texts(rng, 200), *copies])
+    texts, toxic = zip(*held_out, (rant, 1))
+    scores = as_rows(documents(spark, texts).select("doc_id", toxicity_score(lexicon)))
+    assert tuple(int(score >= THRESHOLD) for _, score in scores) == toxic
+
+
+def test_exact_copies_teach_no_more_than_one_text(spark):
+    rows = labelled_texts(random.Random(10), 100)
+    assert learned_from(spark, [*rows, *rows[:2] * 300]) == learned_from(spark, rows)
+
+
+def test_a_pass_that_gains_nothing_does_not_end_the_search(spark, monkeypatch):
+    monkeypatch.setattr("plantwatch.llm.toxicity.CANDIDATES_PER_PASS", 2)
+    # The two decoys rank first, but cost more in the one clean text than they explain.
+    rows = [(f"qq zz {number}", 1) for number in range(10)] + [("qq zz " * 100, 0)]
+    rows += [(f"vex vex {number}", 1) for number in range(4)]
+    assert set(learned_from(spark, rows).weights) - set(Lexicon().weights) == {"vex"}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)]])
 def test_without_both_kinds_of_label_the_seed_stays(spark, labels):
     assert learn_lexicon(documents(spark, ["text"]), frame(spark, LABELS, labels)) == Lexicon()
