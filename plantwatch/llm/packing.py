@@ -102,10 +102,10 @@ def pack(
 ) -> DataFrame:
     """Replace the `draw` of each piece by its `sequence_id` and its `offset` in that sequence.
 
-    Pieces are dealt at random into lanes, each with a packer of its own that sees the longest
-    pieces first. `documents`, their rough number, sizes the lanes so that a packer seldom has to
-    close a bin early. The result does not depend on the order of the rows. Other columns are
-    carried along, except that `sequence_id` and `offset` are replaced.
+    Pieces are dealt at random into lanes, each with a packer of its own that places them in the
+    order of their draws, without looking ahead. `documents`, their rough number, sizes the lanes so
+    that a packer seldom has to close a bin early. The result does not depend on the order of the
+    rows. Other columns are carried along, except that `sequence_id` and `offset` are replaced.
     """
     if open_bins < 1:
         raise ValueError(f"at least one bin must be open, not {open_bins}")
@@ -113,7 +113,7 @@ def pack(
     pieces = pieces.drop("sequence_id", "offset")
     lane = F.pmod("draw", F.lit(lanes)).alias("lane")
     dealt = pieces.select(lane, F.struct("*").alias("piece")).repartition("lane")
-    queued = dealt.sortWithinPartitions("lane", F.desc("piece.length"), "piece.draw")
+    queued = dealt.sortWithinPartitions("lane", "piece.draw")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, packer = None, None

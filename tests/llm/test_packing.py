@@ -81,5 +81,12 @@ def test_the_sequences_hold_every_token_of_every_row_once(spark):
     assert as_rows(reordered) == as_rows(packed.drop("lane"))
 
 
+def test_pieces_are_placed_as_drawn_and_the_fullest_bin_closes_first(spark):
+    pieces = frame(spark, "draw long, length long", list(enumerate([7, 8, 6, 2, 4]))[::-1])
+    packed = pack(pieces, documents=1, capacity=10, open_bins=2)
+    # The 6 opens a third bin and so closes that of the 8, which the 2 would have filled.
+    assert as_rows(packed) == [(2, 0, 7), (4, 2, 6), (6, 2, 0), (7, 0, 0), (8, 1, 0)]
+
+
 def test_no_documents_give_no_sequences(spark):
     assert assemble(pack(cut_pieces(documents(spark, []), WORDS), 0)).collect() == []
