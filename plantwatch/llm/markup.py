@@ -70,6 +70,7 @@ class Element:
     place: int
     marked_as_furniture: bool = False
     in_article: bool = False
+    hidden: bool = False
 
 
 class Run(NamedTuple):
@@ -163,7 +164,7 @@ class _Reader:
     def _top(self) -> Element:
         return self.page.elements[self._stack[-1]]
 
-    def _push(self, tag: str, names: str, furniture: bool) -> None:
+    def _push(self, tag: str, names: str, furniture: bool, hidden: bool) -> None:
         parent, index = self._top(), len(self.page.elements)
         container = parent.container
         kind = place = token(self.page.elements[container].place, f"<{tag} {names}")
@@ -172,7 +173,7 @@ class _Reader:
             container, place = index, token(kind, f"<{self._siblings[kind]}")
         in_article = parent.in_article or tag == "article"
         self.page.elements.append(
-            Element(tag, self._stack[-1], container, kind, place, furniture, in_article)
+            Element(tag, self._stack[-1], container, kind, place, furniture, in_article, hidden)
         )
         self._stack.append(index)
         self._open_tags[tag] += 1
@@ -184,10 +185,10 @@ class _Reader:
         return tag
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's names without serial numbers, and whether it is marked as furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's names without serial numbers, whether it is marked as furniture, and hidden."""
     if not attributes:
-        return "", tag in _FURNITURE_TAGS
+        return "", tag in _FURNITURE_TAGS, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     names = _SERIAL_NUMBER.sub("", names).strip()
@@ -195,4 +196,4 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     spoken = [part for part in re.split(r"[\s_-]+", names) if part.rstrip("0123456789").isalpha()]
     words = {word.lower() for part in spoken for word in _NAME_WORD.findall(part)}
     hidden = "hidden" in values or _UNSEEN_STYLE.search(values.get("style", "").lower())
-    return names, bool(hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS)
+    return names, bool(hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS), bool(hidden)

@@ -12,6 +12,8 @@ _OWN_TEXT_SHARE = 0.25
 _LONE_ITEM_SHARE = 0.85
 _LANDMARK_BONUS = 3
 _LINK_LIST_PROSE_SHARE = 0.2
+# Marks of furniture that leave less than this share of a host's prose have hit its articles.
+_UNMARKED_SHARE = 0.05
 
 
 class Template(NamedTuple):
@@ -38,47 +40,115 @@ class Occurrence(NamedTuple):
 
 
 def occurrences(page: Page) -> Iterator[Occurrence]:
-    """The tokens of a page: one for each kind and place of element, and for each text in a kind.
-
-    What the page itself marks as furniture needs no template, and is left out.
-    """
-    furniture, times, prose = _furniture(page), Counter(), Counter()
-    for index, element in enumerate(page.elements):
-        if not furniture[index]:
-            around = page.elements[page.elements[element.parent].container].place
-            times[element.kind, around, False] += 1
-            if element.place != element.kind:
-                times[element.place, element.kind, False] += 1
+    """A page's tokens: one for each kind and place of element, and for each text in a kind."""
+    times, prose = Counter(), Counter()
+    for element in page.elements:
+        around = page.elements[page.elements[element.parent].container].place
+        times[element.kind, around, False] += 1
+        if element.place != element.kind:
+            times[element.place, element.kind, False] += 1
     for run in page.runs:
-        if not furniture[run.element]:
-            place = page.elements[run.element].place
-            times[text := token(place, run.text), place, True] += 1
-            prose.update({text: run.prose, place: run.prose})
+        place = page.elements[run.element].place
+        times[text := token(place, run.text), place, True] += 1
+        prose.update({text: run.prose, place: run.prose})
     return (Occurrence(*key, count, prose[key[0]]) for key, count in times.items())
 
 
 def main_text(page: Page, template: Template = Template()) -> str:
-    """The runs in the page's main slot, one to a line, after its headline if that lies outside."""
-    elements, furniture = page.elements, _furniture(page)
-    data = [
+    """The runs of the page's article, one to a line.
+
+    These are the runs in the main slot. If the headline lies outside of it, that comes first, and
+    the slots that share a container with both belong to the article too.
+    """
+    elements, marks = page.elements, _marks(page, template)
+    furniture = _furniture(page, marks)
+    varying = [
         run
         for run in page.runs
-        if not furniture[run.element]
-        and not _is_link_list(run, page)
-        and token(elements[run.element].place, run.text) not in template.fixed
+        if token(elements[run.element].place, run.text) not in template.fixed
     ]
+    data = [run for run in varying if not furniture[run.element] and not _is_link_list(run, page)]
     slot = _main_slot(page, data, furniture, template)
-    inside = [False] * len(elements)
-    for index in range(slot, len(elements)):
-        inside[index] = index == slot or inside[elements[index].parent]
-    article = [run for run in data if inside[run.element]]
-    if not any(elements[run.element].tag == "h1" for run in article):
-        before = [run for run in data if run.element < slot and elements[run.element].tag == "h1"]
-        article = before[-1:] + article
-    return "\n".join(run.text for run in article)
+    inside = _within(page, slot)
+    headlines, headline = [run for run in data if elements[run.element].tag == "h1"], []
+    if not any(inside[run.element] for run in headlines):
+        headline = [run for run in headlines if run.element < slot][-1:]
+    if headline:
+        inside = _with_siblings(page, slot, headline[0].element, template)
+
+    for index, element in enumerate(elements):
+        # What fills a slot without being part of the template was written for this article.
+        in_slot = elements[elements[element.parent].container].place in template.slots
+        if inside[index] and in_slot and element.kind not in template.slots:
+            marks[index] = element.hidden
+    furniture = _furniture(page, marks)
+    article = headline + [r for r in varying if inside[r.element] and not furniture[r.element]]
+    return "\n".join(run.text for run in _without_menus(page, slot, article))
+
+
+def _within(page: Page, top: int) -> list[bool]:
+    inside = [False] * len(page.elements)
+    for index in range(top, len(inside)):
+        inside[index] = index == top or inside[page.elements[index].parent]
+    return inside
+
+
+def _with_siblings(page: Page, slot: int, headline: int, template: Template) -> list[bool]:
+    """The elements of the slot, and those after the headline in a container around just the two.
+
+    Lists of like containers beside the slot are teasers or comments, and stay out. Only a template
+    can tell the article from the rest if that container is the whole page.
+    """
+    elements, inside = page.elements, _within(page, slot)
+    story = elements[elements[slot].parent].container
+    in_story = _within(page, story)
+    is_whole = elements[slot].tag in ("article", "main")
+    if is_whole or not in_story[headline] or not (story or template.slots):
+        return inside
+    kinds, listed = Counter(element.kind for element in elements), [False] * len(elements)
+    for index in range(headline + 1, len(elements)):
+        element = elements[index]
+        is_box = element.container == index and element.tag not in ("section", "tr", "td")
+        is_item = is_box and kinds[element.kind] > 1 and element.kind != elements[slot].kind
+        listed[index] = is_item or listed[element.parent]
+        inside[index] |= in_story[index] and not listed[index]
+    return inside
+
+
+def _without_menus(page: Page, slot: int, runs: list[Run]) -> list[Run]:
+    """Drop links before the text, and after it if it has no container; none in an `article`."""
+    texts = [
+        index
+        for index, run in enumerate(runs)
+        if page.elements[run.element].in_article or not _is_link_list(run, page)
+    ]
+    return runs[texts[0] : None if slot else texts[-1] + 1] if texts else []
+
+
+def _marks(page: Page, template: Template) -> list[bool]:
+    """Which elements are marked as furniture, but for those that hold the host's articles.
+
+    The template shows that: if the marks leave next to none of the prose in its slots, and none in
+    an `article`, they are wrong about the elements that hold most of it.
+    """
+    marks = [element.marked_as_furniture for element in page.elements]
+    usual, places = [0.0] * len(marks), set()
+    for index, element in enumerate(page.elements):
+        if element.tag not in HEADINGS and element.place not in places:
+            places.add(element.place)
+            usual[index] = template.slots.get(element.place, 0.0)
+    left = [index for index, out in enumerate(_furniture(page, marks)) if usual[index] and not out]
+    total = _subtree_sums(page, usual)
+    has_article = any(page.elements[index].in_article for index in left)
+    if has_article or sum(usual[index] for index in left) >= _UNMARKED_SHARE * total[0]:
+        return marks
+    return [
+        element.hidden or element.marked_as_furniture and 2 * prose <= total[0]
+        for element, prose in zip(page.elements, total, strict=True)
+    ]
 
 
-def _furniture(page: Page) -> list[bool]:
+def _furniture(page: Page, marks: list[bool]) -> list[bool]:
     """Which elements lie in one that is marked as furniture.
 
     The mark is ignored on a wrapper around the headline and most of the page, such as a form that
@@ -91,7 +161,7 @@ def _furniture(page: Page) -> list[bool]:
     landmarks = _subtree_sums(page, [element.tag in ("h1", "main") for element in page.elements])
     furniture, in_header = [False] * len(prose), [False] * len(prose)
     for index, element in enumerate(page.elements):
-        marked = element.marked_as_furniture
+        marked = marks[index]
         is_wrapper = landmarks[index] and 2 * prose[index] > prose[0] and element.tag != "header"
         heads_article = marked and element.in_article and not furniture[element.parent]
         in_header[index] = in_header[element.parent] or heads_article and element.tag == "header"

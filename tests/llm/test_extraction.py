@@ -58,6 +58,24 @@ def test_every_layout_gives_back_its_articles(spark):
     assert as_rows(found) == [(n, url, text, True) for n, (url, _, text) in enumerate(pages)]
 
 
+def test_the_template_overrules_marks_and_keeps_all_slots_of_an_article(spark):
+    layouts = {
+        "misnamed": "<div class='with-sidebar'><h2>{0}</h2><p>{1}<p>{2}<aside>{3}</aside></div>",
+        "split": """<div><h1>{0}</h1><div class="lead">{1}</div><div class="text"><p>{2}</div></div>
+            <div>{3}</div>""",
+        "one-off": """<article><h1>{0}</h1><h2 {name}>{1}</h2><p>{2}</p>{unseen}
+            <div class="ad">{3}</div></article>""",
+    }
+    rng, rows, wanted = random.Random(5), [], []
+    for host, layout in layouts.items():
+        for name, unseen in [('id="related-work"', "<p hidden>unseen</p>"), *[("", "")] * 7]:
+            parts = [prose(rng, words) for words in (5, 12, 150, 10)]
+            source = layout.format(*parts, name=name, unseen=unseen)
+            wanted.append((len(rows), "\n".join(parts[:3])))
+            rows.append((len(rows), f"https://{host}.example/", source))
+    assert as_rows(extract_main_text(frame(spark, PAGES, rows)).select("page_id", "text")) == wanted
+
+
 def test_lone_pages_copies_and_nulls_have_defined_results(spark):
     (url, source, article), *_ = site("semantic", 1)
     rows = [*[(1, url, source)] * 6, (2, None, source), (3, "http://lone.example", source)]
@@ -76,7 +94,12 @@ def test_lone_pages_copies_and_nulls_have_defined_results(spark):
         ("<p title='a>b'>in<!-- <p>out --> <i hidden>out</i>side<button>x</button>", "in side"),
         ("<p>cut off<script>never closed <p>x", "cut off"),
         ("<section><h1>T</h1><p>first part</section><section><p>second", "T\nfirst part\nsecond"),
-        ("<article><p>text</p><ul><li>item<li><a href=x>link</a></ul></article>", "text\nitem"),
+        (
+            "<article><p>text</p><ul><li>item<li><a href=x>link</a></ul></article>",
+            "text\nitem\nlink",
+        ),
+        ("<article><p>text<table><tr><td><a href=x>cell</a></table></article>", "text\ncell"),
+        ("<a href=x>up</a><p>a</p><li><a href=x>b</a></li><p>c</p><a href=x>on</a>", "a\nb\nc"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<p>word " * 20_000, "\n".join(["word"] * 20_000), id="long"),
         pytest.param(f"<p>&#{'9' * 5000};", "�", id="overlong reference"),
