@@ -9,7 +9,7 @@ from abc import abstractmethod
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.concurrency import side_by_side
@@ -25,7 +25,7 @@ from plantwatch.operators.health import (
     house_links,
     with_health_flag,
 )
-from plantwatch.operators.keyed import attach, latest, sums, top_per_key
+from plantwatch.operators.keyed import are_few, attach, broadcast_if_few, latest, sums, top_per_key
 from plantwatch.operators.readings import housed, message_readings, parse_lines
 from plantwatch.operators.timeline import count_changes, net_changes, running_counts
 from plantwatch.schemas import READING_DDL
@@ -278,7 +278,8 @@ class BatchGateJob(SlotJob):
         return parse_lines(messages).withColumn("invalid", F.expr("NOT valid"))
 
     def _close(self, events: DataFrame, step: str) -> None:
-        judged = self.fates.read(matching=events.select("slot"), before=step)
+        events, fates, failed = _judge(events)
+        judged = self.fates.read(matching=fates.select("slot"), before=step)
         was_passed = was_held = None
         if judged.isEmpty():
             judged = None
@@ -286,13 +287,7 @@ class BatchGateJob(SlotJob):
             was_passed = self.readings.read(matching=judged.select("slot"), before=step)
             was_held = self.held_back.read(matching=judged.select("slot"), before=step)
             events = events.union(was_passed.select(events.columns)).union(was_held)
-        events = materialize(events.distinct())
-        fates = events.groupBy("slot").agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(invalid) AS invalid_messages"),
-            F.expr("min(IF(invalid, msg_offset, NULL)) AS first_invalid_offset"),
-        )
-        failed = fates.where("invalid_messages > 0").select("slot")
+            events, fates, failed = _judge(materialize(events))
         held = attach(events, failed, ["slot"], "left_semi")
         passed = attach(events, failed, ["slot"], "left_anti").selectExpr("*", "msg_value AS line")
         passed = message_readings(passed).withColumnRenamed("line", "msg_value")
@@ -311,3 +306,41 @@ class BatchGateJob(SlotJob):
             "first_invalid_offset",
             F.expr("invalid_messages = 0 AS accepted"),
         )
+
+
+def _judge(events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Of stored events: the distinct ones, the fate of each slot, and the slots that fail.
+
+    Slots are judged without their lines. Only a slot with fewer offsets than messages can hold
+    copies, which swell its counts but cannot decide whether it fails.
+    """
+    # Rows this narrow compress so well that adaptive execution would give each task too many.
+    tasks = max(events.rdd.getNumPartitions(), 1)
+    marks = events.select("slot", "msg_offset", "invalid").repartition(tasks, "slot", "msg_offset")
+    fates, failures, suspects = materialize_measuring(
+        _fates(marks, F.expr("count(DISTINCT msg_offset) < count(*) AS suspect")),
+        "count_if(invalid_messages > 0)",
+        "count_if(suspect)",
+    )
+    if suspects:
+        events = materialize(_drop_copies(events, fates.where("suspect").select("slot"), suspects))
+        fates = materialize(_fates(events))
+    failed = fates.where("invalid_messages > 0").select("slot")
+    return events, fates, broadcast_if_few(failed, failures)
+
+
+def _fates(events: DataFrame, *more: Column) -> DataFrame:
+    return events.groupBy("slot").agg(
+        F.expr("count(*) AS messages"),
+        F.expr("count_if(invalid) AS invalid_messages"),
+        F.expr("min(IF(invalid, msg_offset, NULL)) AS first_invalid_offset"),
+        *more,
+    )
+
+
+def _drop_copies(events: DataFrame, slots: DataFrame, count: int) -> DataFrame:
+    """The distinct events. If the `slots` with copies are few, only their lines are shuffled."""
+    if not are_few(count):
+        return events.distinct()
+    unique = attach(events, F.broadcast(slots), ["slot"], "left_anti")
+    return unique.union(attach(events, F.broadcast(slots), ["slot"], "left_semi").distinct())
