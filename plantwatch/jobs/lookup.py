@@ -14,7 +14,7 @@ from plantwatch.reports.dashboard import as_text
 from plantwatch.schemas import DEVICE_FIELDS
 from plantwatch.sources.database import Database
 from plantwatch.sources.files import FILE_PLACE, read_device_json
-from plantwatch.storage.scratch import materialize
+from plantwatch.storage.scratch import materialize, materialize_measuring
 from plantwatch.storage.warehouse import Warehouse
 
 
@@ -24,19 +24,26 @@ def load_device_json(warehouse: Warehouse, location: str) -> None:
     Of several lines for one id, the last counts. Lines that give no device are set aside.
     """
     warehouse.create()
-    lines = read_device_json(warehouse.spark, location)
+    parsed = read_device_json(warehouse.spark, location)
+    # Parsed once for all steps below. Only the quarantine needs the raw line.
+    lines, unreadable, ids_with_separator = materialize_measuring(
+        parsed.withColumn("line", F.expr("IF(readable, NULL, line)")),
+        "count_if(NOT readable)",
+        "count_if(readable AND contains(id, '|'))",
+    )
+    set_aside = lines.where("NOT readable") if unreadable else lines.limit(0)
     listed = latest(lines.where("readable"), ["id"], FILE_PLACE).selectExpr(
         *[f"nullif({name}, '') AS {name}" for name in DEVICE_FIELDS], "node_path"
     )
     devices, path = with_coordinates(listed), split_path("node_path")
-    if not lines.where("readable AND contains(id, '|')").isEmpty():
+    if ids_with_separator:
         # Splitting would cut such an id in two, so the links decide wherever they fit the text.
         devices = with_paths(devices)
         path = F.when(F.expr("array_join(path, '|') = node_path"), F.col("path")).otherwise(path)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.lookup.devices.upsert(devices.withColumn("path", path)),
-        lambda: warehouse.quarantine("device_json").append(lines.where("NOT readable")),
+        lambda: warehouse.quarantine("device_json").append(set_aside),
     )
 
 

@@ -13,6 +13,7 @@ from plantwatch.plans import dashboard
 from plantwatch.reports import bank
 from plantwatch.schemas import FLAG_WRITES, TEXT_LINES
 from tests.compare import as_rows, assert_same
+from tests.costs import cost_of
 from tests.samples import RED, device, frame, message, messages, numbered, polls, record, topology
 
 PLANT = [device("amp"), device("tap", "amp"), device("home", "tap", "H1")]
@@ -60,6 +61,22 @@ def test_loading_json_twice_keeps_the_last_line_of_each_id(warehouse, tmp_path):
     assert as_rows(warehouse.quarantine("device_json").read()) == sorted(zip(unreadable))
 
 
+def test_device_json_is_read_once(spark, warehouse, tmp_path):
+    # The lines that give no device are made up for the test.
+    unreadable = ['{"ID": null}', '{"ID": "p|q", "NODE_', "null"]
+    listed = [
+        '{"ID": "tap", "NODE_PATH": "old"}',
+        '{"ID": "a|b", "NODE_PATH": null}',
+        *['{"ID": "tap", "UPSTREAM_DEVICE_ID": "a|b", "NODE_PATH": "a|b"}'] * 2,
+    ]
+    lines, file = [*listed, "", *unreadable], tmp_path / "devices.json"
+    file.write_text("\n".join(lines))
+    cost = cost_of(spark, lambda: lookup.load_device_json(warehouse, str(file)))
+    assert as_rows(warehouse.lookup.read().select("id", "path")) == [("a|b", []), ("tap", ["a|b"])]
+    assert as_rows(warehouse.quarantine("device_json").read()) == sorted(zip(unreadable))
+    assert cost.rows_read == len(lines)
+
+
 def test_flag_writes_may_come_in_any_order_and_again(spark, warehouse):
     lookup.load_devices(warehouse, current_devices(topology(spark, *PLANT)))
     early = [(1, "tap", 1.0, 1), (2, "amp_amplifier", 1.0, 2), (3, "_tap", 1.0, 1)]
