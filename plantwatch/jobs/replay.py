@@ -28,7 +28,8 @@ def replay_export(polls: DataFrame, topology_lines: DataFrame, folder: str) -> D
     monitor = HealthMonitor(warehouse)
     monitor.use_links(house_links(warehouse.lookup.devices.read()))
     monitor.catch_up(topic.read_stream(spark))
-    red = warehouse.lookup.read().where("mer_flag = 1")
+    # The links come from the table's own devices, so the monitor has flagged no other id.
+    red = warehouse.lookup.read(devices_only=True).where("mer_flag = 1")
     return red.select(
         "id", "device_type", "latitude", "longitude", "house_id", "node_path", "topology_level"
     )

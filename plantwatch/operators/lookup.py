@@ -31,15 +31,19 @@ def latest_flags(flag_writes: DataFrame) -> DataFrame:
     return latest(targeted.drop("device_key"), ["id"], ["write_no"])
 
 
-def combine_lookup(devices: DataFrame, flags: DataFrame) -> DataFrame:
+def combine_lookup(devices: DataFrame, flags: DataFrame, devices_only: bool = False) -> DataFrame:
     """One row per id that is a device or has a flag, with nulls for the side it lacks.
 
     This is a full outer join spelled as a union, because Spark pushes a filter on `id` through
     this form down to the files, and a point lookup then reads next to nothing.
+    `devices_only` leaves out the ids that are no device, which take a second scan of both sides.
     """
     flags = flags.select(*_FLAG_COLUMNS)
+    known = devices.join(flags, "id", "left")
+    if devices_only:
+        return known
     strangers = flags.join(devices.select("id"), "id", "left_anti")
-    return devices.join(flags, "id", "left").unionByName(strangers, allowMissingColumns=True)
+    return known.unionByName(strangers, allowMissingColumns=True)
 
 
 def build_lookup(devices: DataFrame, flags: DataFrame) -> DataFrame:

@@ -66,9 +66,9 @@ class LookupTable:
         withdrawn = standing.where("mer_flag IS NOT NULL").join(flags, "id", "left_anti")
         self.set_flags(flags.unionByName(withdrawn.select("id"), allowMissingColumns=True))
 
-    def read(self) -> DataFrame:
-        """The lookup columns, and the path once more as the array `path`."""
-        rows = combine_lookup(with_node_path(self.devices.read()), self.flags.read())
+    def read(self, *, devices_only: bool = False) -> DataFrame:
+        """The lookup columns, and the path once more as the array `path`; see `combine_lookup`."""
+        rows = combine_lookup(with_node_path(self.devices.read()), self.flags.read(), devices_only)
         return rows.select(*LOOKUP_COLUMNS, "path")
 
     def as_sql(self) -> str:

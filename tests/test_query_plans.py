@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from plantwatch.jobs.replay import replay_export
 from plantwatch.operators import keyed
 from plantwatch.operators.keyed import attach, counted_keys, key_filter, restrict, top_per_key
 from plantwatch.plans import health
 from plantwatch.plans.inputs import Inputs
 from plantwatch.reports.dashboard import ancestors_of, answer_request, descendants_of
+from plantwatch.storage.warehouse import Warehouse
+from tests.compare import as_rows
 
 
 @pytest.fixture
@@ -49,6 +52,13 @@ def test_questions_about_one_device_reach_the_files(data, plan_of):
     assert "hashpartitioning" not in plan_of(descendants_of(lookup, "root"))
 
 
+def test_a_replay_lists_all_that_is_red_by_one_scan_of_devices_and_flags(data, plan_of, tmp_path):
+    red = replay_export(data.table("modem_polls"), data.table("topology_rows"), str(tmp_path))
+    whole = Warehouse(data.spark, str(tmp_path / "warehouse")).lookup.read()
+    assert as_rows(red) == as_rows(whole.where("mer_flag = 1").select(red.columns)) != []
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan_of(red))) == 2
+
+
 def test_a_small_batch_does_not_shuffle_large_state(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
