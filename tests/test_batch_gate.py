@@ -32,6 +32,23 @@ def test_only_the_lines_of_a_slot_with_copies_are_shuffled(spark, warehouse):
     assert cost.shuffled_bytes < sum(len(line) for *_, line in rows) / 4
 
 
+def test_a_busy_slot_is_judged_without_shuffling_a_row_per_message(spark, warehouse):
+    job, rows = BatchGateJob(warehouse), [message(offset, 0) for offset in range(20_000)]
+    cost = cost_of(spark, lambda: run(spark, job, *rows))
+    assert outcome(job) == ([(len(rows), 0, None)], list(range(len(rows))), [])
+    assert cost.shuffled_bytes < 3 * len(rows)
+
+
+@pytest.mark.parametrize("copied", [-(2**63), 0, 4096])
+def test_a_copy_is_found_among_offsets_of_any_size_and_order(spark, warehouse, copied):
+    job, offsets = BatchGateJob(warehouse), [4096, -1, 2**63 - 1, 0, -4096, 4095, -(2**63), 2**40]
+    bad = [message(offset, 10, snr="?") for offset in (9000, -9000, None, 5)]
+    run(spark, job, *[message(offset, 0) for offset in offsets], *bad, message(copied, 0))
+    fates, passed, held = outcome(job)
+    assert fates == [(8, 0, None), (4, 4, -9000)]
+    assert (sorted(passed), set(held)) == (sorted(offsets), {9000, -9000, None, 5})
+
+
 @pytest.mark.parametrize("may_broadcast", [True, False])
 def test_copies_count_once_and_other_lines_of_an_offset_count_too(
     spark, warehouse, monkeypatch, may_broadcast
