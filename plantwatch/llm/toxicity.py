toxicity_scores, pipeline: shuffle only terms that can qualify

Symptom: Ranking candidate terms shuffled counts for every word and stem of the labelled sample.
Evidence: On 0.51 GB of input that stage wrote 95 MB in 4.48 million rows and had the query's highest task memory, 67 MB, although a term can qualify only if three toxic texts hold it.
Fix: The toxic texts are counted first, and the clean texts pass on counts only for the terms that remain. That list comes from the bounded sample and goes to the tasks only within the library's broadcast limit; beyond it all counts are shuffled as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 338 -> 303 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.48 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 68 -> 38 MB; at 6 GB of input CPU 843 -> 783 s, shuffle 0.30 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.26 -> 12.38 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 68 -> 50 MB; with hot keys, at 0.6 GB of input CPU 231 -> 246 s, shuffle 0.12 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -4,6 +4,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from plantwatch.llm.lexicon import (
     score_of,
 )
 from plantwatch.llm.texts import chunks, owners_of, split_words, whole_text
-from plantwatch.operators.keyed import sums
-from plantwatch.storage.scratch import store
+from plantwatch.operators.keyed import are_few, size_in_ids, sums
+from plantwatch.storage.scratch import materialize_measuring, store
 
 MAX_LABELLED = 50_000
 CANDIDATES_PER_PASS = 2_000
@@ -111,13 +112,24 @@ def _cover(sample: DataFrame, seed: Lexicon) -> dict[str, float]:
 
 
 def _candidates(sample: DataFrame, unexplained: Mapping[int, float], skipped: int) -> list[str]:
-    """The terms for one pass: after `skipped`, those that could explain most of what is left."""
+    """The terms for one pass: after `skipped`, those that could explain most of what is left.
+
+    The toxic texts alone rule out most terms, so they are counted first. If the terms that remain
+    are few enough to send to every task, the clean texts shuffle their counts for no others.
+    """
     schema = "term string, texts long, toxic long, total long, fresh long"
-    counts = sample.mapInArrow(partial(_count_terms, unexplained), schema)
-    counts = counts.groupBy("term").agg(*sums("texts", "toxic", "total", "fresh"))
-    likely = counts.where(f"texts >= {_MIN_TOXIC_TEXTS} AND toxic >= {_MIN_PRECISION} * total")
+    totals = sums("texts", "toxic", "total", "fresh")
+    in_toxic = sample.where("toxic").mapInArrow(partial(_count_terms, unexplained), schema)
+    possible = in_toxic.groupBy("term").agg(*totals).where(f"texts >= {_MIN_TOXIC_TEXTS}")
     # No learned weight is above 1, so a term cannot gain more than its fresh evidence explains.
-    likely = likely.where(F.col("fresh") * _EXPLAINED_DENSITY >= 1000 * _MIN_GAIN)
+    possible = possible.where(F.col("fresh") * _EXPLAINED_DENSITY >= 1000 * _MIN_GAIN)
+    possible, ids = materialize_measuring(possible, f"sum({size_in_ids(['term'])})")
+    count_clean = partial(_count_terms, {})
+    if are_few(ids):
+        count_clean = partial(_count_only, possible.select("term").toArrow()["term"])
+    in_clean = sample.where("NOT toxic").mapInArrow(count_clean, schema)
+    counts = possible.union(in_clean).groupBy("term").agg(*totals)
+    likely = counts.where(f"texts > 0 AND toxic >= {_MIN_PRECISION} * total")
     best = likely.orderBy(F.expr("fresh * pow(toxic / total, 3)").desc(), "term")
     return [row.term for row in best.offset(skipped).take(CANDIDATES_PER_PASS)]
 
@@ -158,6 +170,15 @@ def _count_terms(
             yield pa.record_batch({"term": terms.dictionary, **counts}).filter(counts["total"] > 0)
 
 
+def _count_only(
+    terms: pa.ChunkedArray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """`_count_terms` for just these terms. Each lookup hashes them anew, so a chunk makes one."""
+    for of_chunk in batched(_count_terms({}, batches), 1 + len(STEM_LENGTHS)):
+        counts = pa.concat_batches(of_chunk)
+        yield counts.filter(pc.is_in(counts["term"], terms))
+
+
 def _hits(sample: DataFrame, terms: Sequence[str], seed: Lexicon) -> pa.Table:
     """The density that each term by itself gives each text of the sample in which it is found."""
 

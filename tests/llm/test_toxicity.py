@@ -8,6 +8,7 @@ import pytest
 from plantwatch.llm.lexicon import THRESHOLD, Lexicon, Matcher, fold
 from plantwatch.llm.toxicity import drop_toxic, learn_lexicon, toxicity_score
 from tests.compare import as_rows
+from tests.costs import cost_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.samples import frame
 
@@ -116,6 +117,27 @@ def test_a_pass_that_gains_nothing_does_not_end_the_search(spark, monkeypatch):
     assert set(learned_from(spark, rows).weights) - set(Lexicon().weights) == {"vex"}
 
 
+def test_terms_of_clean_texts_alone_are_not_shuffled(spark):
+    rng = random.Random(11)
+    rows = [*labelled_texts(rng, 100), *((long_rant(rng), 0) for _ in range(40))]
+    cost = cost_of(spark, lambda: learned_from(spark, rows))
+    assert cost.shuffled_bytes < sum(len(text) for text, _ in rows)
+
+
+def test_too_many_terms_to_send_to_the_tasks_give_the_same_lexicon(spark, monkeypatch):
+    odd = [(text, toxic) for text in ODD_TEXTS for toxic in (0, 1)]
+    rows = [*labelled_texts(random.Random(12), 100), *odd]
+    lexicon = learned_from(spark, rows)
+    assert set(lexicon.weights) - set(Lexicon().weights) == {"grox+"}
+    monkeypatch.setattr("plantwatch.operators.keyed.MAX_BROADCAST_IDS", 0)
+    assert learned_from(spark, rows) == lexicon
+
+
+def test_a_single_toxic_text_teaches_no_term(spark):
+    lexicon = learned_from(spark, [("grox grox", 1), ("fine", 0), (None, 0), ("", 0)])
+    assert lexicon == Lexicon()
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)]])
 def test_without_both_kinds_of_label_the_seed_stays(spark, labels):
     assert learn_lexicon(documents(spark, ["text"]), frame(spark, LABELS, labels)) == Lexicon()
