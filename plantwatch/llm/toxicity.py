toxicity_scores, pipeline: shuffle only texts that repeat

Symptom: Building the labelled sample sent every text through two shuffles, one by id and one by text.
Evidence: On 0.51 GB of input these wrote about 110 MB each, to bring 50,000 rows down to 48,328.
Fix: The sample is stored as it comes and repeats are looked for by id and text hash. Only those rows are grouped, still by their whole text. The repeated keys are broadcast; there are at most max_labelled of them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 338 -> 303 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.48 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 68 -> 38 MB; at 6 GB of input CPU 843 -> 783 s, shuffle 0.30 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.26 -> 12.38 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 68 -> 50 MB; with hot keys, at 0.6 GB of input CPU 231 -> 246 s, shuffle 0.12 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -2,14 +2,14 @@
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plantwatch.llm.lexicon import (
@@ -21,7 +21,7 @@ from plantwatch.llm.lexicon import (
     fold,
     score_of,
 )
-from plantwatch.llm.texts import chunks, owners_of, split_words, whole_text
+from plantwatch.llm.texts import CHUNK_BYTES, chunks, owners_of, split_words, whole_text
 from plantwatch.operators.keyed import are_few, size_in_ids, sums
 from plantwatch.storage.scratch import materialize_measuring, store
 
@@ -36,6 +36,7 @@ _EXPLAINED_DENSITY = 1.5
 _MIN_GAIN = 2.0
 _CLEAN_HIT_COST = 0.5
 _SEED_TEXTS = 3
+_MAX_TASK_BYTES = 8 * CHUNK_BYTES
 
 
 def toxicity_score(lexicon: Lexicon = Lexicon(), column: str = "text") -> Column:
@@ -72,15 +73,51 @@ def learn_lexicon(
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    sample = docs.select("doc_id", whole_text()).join(drawn, "doc_id").groupBy("doc_id", "toxic")
-    sample = sample.agg(F.max("text").alias("text")).groupBy("text", "toxic")
-    sample = store(sample.agg(F.min(F.xxhash64("doc_id")).alias("key")), "labelled")
+    sample = _distinct_texts(docs.select("doc_id", whole_text()).join(drawn, "doc_id"))
     if sample.select("toxic").distinct().count() < 2:
         return seed
     learned = seed._replace(weights=_cover(sample, seed))
     return learned._replace(limit=_best_limit(sample, learned))
 
 
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Each id's greatest `text`, once per label, with the least hash of its ids as `key`.
+
+    The rows are stored as they come, and repeats are looked for by id and by a hash of the text.
+    That hash only picks the rows to compare, so a collision merges nothing.
+    """
+    seen, digest = Observation(), F.xxhash64("text", "toxic").alias("digest")
+    labelled = labelled.observe(seen, F.expr("coalesce(sum(octet_length(text)), 0) AS bytes"))
+    rows = store(labelled.select("*", digest), "labelled")
+    # A large corpus leaves many tiny files, whose terms would hardly be summed before a shuffle.
+    size, cores = seen.get["bytes"], rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(size // cores + 1, CHUNK_BYTES), _MAX_TASK_BYTES)
+    rows = rows.coalesce(size // task_bytes + 1)
+
+    def one_per_id(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).select("*", digest)
+
+    def one_per_text(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("digest", "text", "toxic").agg(F.min("key").alias("key"))
+
+    rows = _merge_repeats(rows, "doc_id", one_per_id)
+    rows = rows.withColumn("key", F.xxhash64("doc_id")).drop("doc_id")
+    return _merge_repeats(rows, "digest", one_per_text).drop("digest")
+
+
+def _merge_repeats(rows: DataFrame, by: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass only the stored rows that share their column `by` with another through `merge`.
+
+    No more values can repeat than ids were drawn, so the broadcast does not grow with the corpus.
+    """
+    repeated = rows.groupBy(by).count().where("count > 1").select(by)
+    repeated, count = materialize_measuring(repeated, "count(*)")
+    if not count:
+        return rows
+    merged = store(merge(rows.join(F.broadcast(repeated), by, "left_semi")), "merged")
+    return rows.join(F.broadcast(repeated), by, "left_anti").unionByName(merged)
+
+
 def _densities(lexicon: Lexicon, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
     matcher = Matcher(list(lexicon.weights), lexicon.exceptions)
     weights = list(lexicon.weights.values())

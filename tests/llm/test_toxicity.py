@@ -124,6 +124,27 @@ def test_terms_of_clean_texts_alone_are_not_shuffled(spark):
     assert cost.shuffled_bytes < sum(len(text) for text, _ in rows)
 
 
+def test_texts_that_do_not_repeat_are_not_shuffled(spark):
+    rng = random.Random(13)
+    rows = [*labelled_texts(rng, 100), *((rng.randbytes(10_000).hex(), 0) for _ in range(50))]
+    docs = documents(spark, [text for text, _ in [*rows, rows[0]]])
+    labels = frame(spark, LABELS, [(n, toxic) for n, (_, toxic) in enumerate([*rows, rows[0]])])
+    cost = cost_of(spark, lambda: learn_lexicon(docs.union(docs.where("doc_id = 1")), labels))
+    assert cost.shuffled_bytes < sum(len(text) for text, _ in rows) / 4
+
+
+def test_a_repeated_id_counts_by_its_greatest_text_and_a_copy_once_per_label(spark):
+    texts = [(1, "a moron"), (1, "scum"), (1, None), (2, "scum"), (3, "scum"), (None, "loser")]
+    texts += [*[(4, "trash")] * 3, (5, "trash"), (6, None), (7, ""), (8, "clown"), (8, "fine")]
+    labels = [(1, 1), (2, 1), (2, 0), (None, 0), *((doc_id, 0) for doc_id in range(3, 9))]
+    docs = frame(spark, "doc_id long, text string", texts)
+    lexicon = learn_lexicon(docs, frame(spark, LABELS, labels))
+    distinct = [("scum", 1), ("scum", 0), ("trash", 0), ("", 0), ("fine", 0)]
+    assert {term for term, weight in lexicon.weights.items() if weight < 1} == {"scum", "trash"}
+    assert lexicon == learned_from(spark, distinct)
+    assert learn_lexicon(docs.limit(0), frame(spark, LABELS, labels)) == Lexicon()
+
+
 def test_too_many_terms_to_send_to_the_tasks_give_the_same_lexicon(spark, monkeypatch):
     odd = [(text, toxic) for text in ODD_TEXTS for toxic in (0, 1)]
     rows = [*labelled_texts(random.Random(12), 100), *odd]
